@@ -1,0 +1,164 @@
+"""Gradient-boosted trees (Friedman 2001) on MLlib's distributed tree learner."""
+
+import math
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    GBTRegressionModel,
+    GBTRegressor,
+)
+from pyspark.sql import DataFrame, SparkSession
+
+from foldwise.errors import EmptyFoldError
+from foldwise.functions.sql import literal
+from foldwise.operators.frames import aggregate, with_columns
+from foldwise.operators.mllib import COLUMNS, RAW_PREDICTION, MLlibPredictor
+from foldwise.operators.quantiles import histograms, quantiles
+from foldwise.operators.training_set import FOLD, LABEL, VECTOR, TrainingSet
+from foldwise.runtime import checkpoint
+
+LOSSES = {"squared_error": "squared", "absolute_error": "absolute"}
+TREES_BETWEEN_CHECKPOINTS = 5
+
+
+class Stage(NamedTuple):
+    """The errors of the first ``n_trees`` trees."""
+
+    n_trees: int
+    train_rmse: float
+    validation_rmse: float
+
+
+@dataclass(frozen=True)
+class BoostingLearner:
+    """Boosting settings under their customary names.
+
+    Trees grow level by level, so ``num_leaves`` acts as the depth that holds that many leaves.
+    ``max_features`` (a count, a fraction, ``sqrt`` or ``log2``) is drawn for each node.
+    """
+
+    n_estimators: int = 100
+    learning_rate: float = 0.1
+    max_depth: int | None = 3
+    num_leaves: int | None = None
+    min_samples_leaf: int = 1
+    subsample: float = 1.0
+    max_features: int | float | str | None = None
+    max_bin: int = 255
+    loss: str = "squared_error"
+    reg_lambda: float = 0.0
+    random_state: int = 42
+
+    def __post_init__(self) -> None:
+        if self.loss not in LOSSES:
+            raise ValueError(f"Unknown loss {self.loss!r}; the known ones are {list(LOSSES)}")
+        if not 0 < self.learning_rate <= 1 or not 0 < self.subsample <= 1:
+            raise ValueError("learning_rate and subsample must be above 0 and at most 1")
+        if min(self.n_estimators, self.min_samples_leaf, self.depth) < 1:
+            raise ValueError("n_estimators, min_samples_leaf and the depth must be at least 1")
+
+    @property
+    def depth(self) -> int:
+        """The depth that both ``max_depth`` and ``num_leaves`` allow; 0 if neither is set."""
+        limits = [math.ceil(math.log2(self.num_leaves))] if self.num_leaves else []
+        if self.max_depth is not None and self.max_depth > 0:
+            limits.append(self.max_depth)
+        return min(limits, default=0)
+
+    def notes(self) -> list[str]:
+        """What the metadata should say about how these settings are applied."""
+        notes = []
+        if self.num_leaves:
+            notes.append(f"num_leaves={self.num_leaves} is applied as a depth of {self.depth}")
+        if self.reg_lambda:
+            notes.append(f"The leaf penalty reg_lambda={self.reg_lambda} is left out: MLlib has none")
+        return notes
+
+    def _tree_settings(self) -> dict:
+        return {
+            **COLUMNS,
+            "maxDepth": self.depth,
+            "maxBins": self.max_bin,
+            "minInstancesPerNode": math.ceil(self.min_samples_leaf),
+            "seed": self.random_state,
+        }
+
+    def fit(self, data: TrainingSet, held_out: int | None = None) -> MLlibPredictor:
+        """Fit on all rows outside the fold ``held_out``. MLlib does not shrink the first tree."""
+        center, scale, step = data.labels(held_out).mean, 1.0, self.learning_rate
+        rows = data.vectors(held_out)
+        if self.loss == "squared_error":
+            # MLlib's gradient is twice the residual.
+            step /= 2
+        else:
+            # Its gradient is a bare sign here, so steps only suit a label of about unit spread.
+            scale = _half_interquartile_range(rows) or data.labels(held_out).deviation() or 1.0
+        booster = GBTRegressor(
+            maxIter=self.n_estimators,
+            stepSize=step,
+            lossType=LOSSES[self.loss],
+            subsamplingRate=self.subsample,
+            featureSubsetStrategy=str(self.max_features or "all"),
+            **self._tree_settings(),
+        )
+        scaled = with_columns(rows, {LABEL: f"({LABEL} - {literal(center)}) / {literal(scale)}"})
+        return MLlibPredictor(booster.fit(scaled), center, scale)
+
+    def fit_until_stalled(
+        self, data: TrainingSet, held_out: int, patience: int
+    ) -> tuple[MLlibPredictor, list[Stage]]:
+        """Add trees until ``patience`` in succession bring no new lowest error on ``held_out``.
+
+        Returns the trees up to the best one, and the errors after every tree that was grown.
+        MLlib's own rule gives up at the first tree that does not help, so trees are grown one at
+        a time here, each on the residuals that the earlier ones leave.
+        """
+        if self.loss != "squared_error" or self.subsample < 1 or self.max_features:
+            raise ValueError("Early stopping supports squared error on all rows and features only")
+        center = data.labels(held_out).mean
+        if not data.fold_sizes()[held_out - 1]:
+            raise EmptyFoldError("Early stopping needs validation rows")
+
+        grower = DecisionTreeRegressor(**self._tree_settings())
+        step = f"{LABEL} - {literal(float(self.learning_rate))} * {RAW_PREDICTION}"
+        residuals = with_columns(data.snapshot(), {LABEL: f"{LABEL} - {literal(center)}"})
+        residuals = data.features.with_vector(residuals, VECTOR)
+        trees, stages, n_best = [], [], 0
+        while len(trees) < min(self.n_estimators, n_best + patience):
+            trees.append(grower.fit(residuals.where(f"{FOLD} <> {held_out}")))
+            residuals = with_columns(trees[-1].transform(residuals), {LABEL: step})
+            residuals = residuals.drop(RAW_PREDICTION)
+            if len(trees) % TREES_BETWEEN_CHECKPOINTS == 0:
+                residuals = data.features.with_vector(checkpoint(residuals.drop(VECTOR)), VECTOR)
+            stages.append(Stage(len(trees), *_rmse_by_side(residuals, held_out)))
+            n_best = min(stages, key=lambda stage: stage.validation_rmse).n_trees
+        ensemble = _ensemble(data.spark, trees[:n_best], self.learning_rate)
+        return MLlibPredictor(ensemble, center), stages
+
+
+def _half_interquartile_range(rows: DataFrame) -> float:
+    ((lower, upper),) = quantiles(rows, histograms(rows, [LABEL]), [0.25, 0.75], rank_error=0.02)
+    return (upper - lower) / 2
+
+
+def _rmse_by_side(residuals: DataFrame, held_out: int) -> tuple[float, float]:
+    sides = (f"{FOLD} <> {held_out}", f"{FOLD} = {held_out}")
+    errors = [f"sqrt(avg(IF({side}, {LABEL} * {LABEL}, NULL)))" for side in sides]
+    return tuple(aggregate(residuals, [], *errors).first())
+
+
+def _ensemble(
+    spark: SparkSession, trees: list[DecisionTreeRegressionModel], weight: float
+) -> GBTRegressionModel:
+    """Bundle equally weighted trees through a public constructor that PySpark does not wrap."""
+    gateway = spark.sparkContext._gateway
+    package = gateway.jvm.org.apache.spark.ml.regression
+    members = gateway.new_array(package.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for index, tree in enumerate(trees):
+        members[index], weights[index] = tree._java_obj, float(weight)
+    ensemble = GBTRegressionModel(package.GBTRegressionModel(GBTRegressor().uid, members, weights))
+    return ensemble.setFeaturesCol(VECTOR).setPredictionCol(RAW_PREDICTION)

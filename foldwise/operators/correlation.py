@@ -1,0 +1,83 @@
+"""Pearson correlations between columns with gaps, each pair over the rows that have both."""
+
+import itertools
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from foldwise.functions.sql import number
+from foldwise.operators.frames import aggregate, melt
+from foldwise.operators.moments import sum_products
+from foldwise.operators.summaries import summarize
+from foldwise.runtime import local_table
+
+# Sums of products lose too many digits where a spread is this small beside its raw moment.
+_RELIABLE_SHARE = 1e-5
+_PAIRS_PER_RECOUNT = 200
+
+Pair = tuple[int, int]
+
+
+def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row for each pair of columns; NULL under two rows or if either is constant there.
+
+    A single matrix product over values, squares and presence flags yields the sums of all pairs,
+    so the number of passes does not grow with the number of columns.
+    """
+    names = sorted(columns)
+    values = [number(name) for name in names]
+    pairs = list(itertools.combinations(range(len(names)), 2))
+    counts, correlations = _correlate(table, values, pairs) if pairs else ({}, {})
+    return local_table(
+        table.sparkSession,
+        [(names[a], names[b], counts[a, b], correlations[a, b]) for a, b in pairs],
+        "column_a string, column_b string, n_pairs bigint, correlation double",
+    )
+
+
+def _correlate(
+    table: DataFrame, values: Sequence[str], pairs: Sequence[Pair]
+) -> tuple[dict[Pair, int], dict[Pair, float | None]]:
+    width = len(values)
+    means = np.zeros((width, 1))
+    for index, summary in enumerate(summarize(table, values).get(0, ())):
+        means[index] = summary.mean or 0.0
+
+    def expand(columns: list[np.ndarray]) -> np.ndarray:
+        centered = np.array(columns) - means
+        known = ~np.isnan(centered)
+        centered[~known] = 0.0
+        return np.vstack([known, centered, centered**2])
+
+    (products,) = sum_products(table, values, expand, 3 * width)
+    # Entry [a, b] of each block is about column a, over the rows that also have column b.
+    counts, sums, squares = np.split(products[:, :width], 3)
+    divisor = counts.clip(1)
+    spread = squares - sums**2 / divisor
+    joint = products[width : 2 * width, width : 2 * width] - sums * sums.T / divisor
+
+    correlations, doubtful = {}, []
+    for a, b in pairs:
+        if counts[a, b] < 2 or not squares[a, b] or not squares[b, a]:
+            correlations[a, b] = None
+        elif min(spread[a, b] / squares[a, b], spread[b, a] / squares[b, a]) < _RELIABLE_SHARE:
+            doubtful.append((a, b))
+        else:
+            correlations[a, b] = np.clip(joint[a, b] / np.sqrt(spread[a, b] * spread[b, a]), -1, 1)
+    for at in range(0, len(doubtful), _PAIRS_PER_RECOUNT):
+        correlations.update(_recount(table, values, doubtful[at : at + _PAIRS_PER_RECOUNT]))
+    return {pair: int(counts[pair]) for pair in pairs}, correlations
+
+
+def _recount(
+    table: DataFrame, values: Sequence[str], pairs: Sequence[Pair]
+) -> dict[Pair, float | None]:
+    """Correlations from running moments: slower, but right for constant or nearly constant data."""
+    entries = [f"named_struct('a', {values[a]}, 'b', {values[b]})" for a, b in pairs]
+    complete = melt(table, entries).select("place", "value.*").dropna()
+    correlation = (
+        "IF(min(a) = max(a) OR min(b) = max(b), NULL,"
+        " try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)))"
+    )
+    return {pairs[place]: r for place, r in aggregate(complete, ["place"], correlation).collect()}

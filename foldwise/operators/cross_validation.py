@@ -1,0 +1,244 @@
+"""K-fold cross-validation of models over features that were fitted beforehand.
+
+The models of all folds are fitted side by side. Each row is then scored by the model that never
+saw it, for all folds and candidates in a single pass.
+"""
+
+import functools
+import itertools
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml import Estimator
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from foldwise.functions import metrics as aggregates
+from foldwise.functions.sql import array
+from foldwise.operators.evaluation import evaluate
+from foldwise.operators.frames import aggregate, with_columns
+from foldwise.operators.linear import LinearPredictor
+from foldwise.operators.models import Model, Regressor
+from foldwise.operators.quantiles import grouped_histograms, quantiles
+from foldwise.operators.splitting import check_fold_count
+from foldwise.operators.training_set import FOLD, LABEL, TrainingSet, require_filled_folds
+from foldwise.runtime import in_parallel, local_table, materialize
+from foldwise.sources.storage import write_json, write_report
+
+# The fold number under which a model of all rows is measured on those same rows.
+ALL_ROWS = 0
+
+_MEDIAN_ERROR = "neg_median_absolute_error"
+
+# Customary scoring names. Errors are reported unnegated, and the squared error as its root.
+SCORINGS: Mapping[str, aggregates.Metric | None] = {
+    "neg_mean_squared_error": aggregates.rmse,
+    "neg_root_mean_squared_error": aggregates.rmse,
+    "neg_mean_absolute_error": aggregates.mae,
+    _MEDIAN_ERROR: None,
+    "neg_mean_absolute_percentage_error": aggregates.mean_relative_error,
+    "neg_mean_squared_log_error": aggregates.mean_squared_log_error,
+    "r2": aggregates.r2,
+    "explained_variance": aggregates.explained_variance,
+}
+
+
+@dataclass(frozen=True)
+class FoldScores:
+    """One candidate's scores: a row of ``fold``, ``n_rows`` and the ``metrics`` for each fold."""
+
+    metrics: Sequence[str]
+    rows: Sequence[Row]
+
+    @property
+    def held_out(self) -> list[Row]:
+        """The rows of the held-out folds."""
+        return [row for row in self.rows if row.fold != ALL_ROWS]
+
+    @property
+    def on_all_rows(self) -> Row:
+        """The row of the model that was fitted and measured on all rows."""
+        return next(row for row in self.rows if row.fold == ALL_ROWS)
+
+    def mean(self, metric: str) -> float:
+        """The unweighted mean over the held-out folds."""
+        return float(np.mean([row[metric] for row in self.held_out]))
+
+    def std(self, metric: str) -> float:
+        """The sample deviation over the held-out folds; NaN if any score is not finite."""
+        with np.errstate(invalid="ignore"):
+            return float(np.std([row[metric] for row in self.held_out], ddof=1))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The scores as a DataFrame."""
+        names = ["fold", "n_rows", *self.metrics]
+        schema = ", ".join(["fold int", "n_rows bigint", *(f"{m} double" for m in self.metrics)])
+        return local_table(spark, ([row[name] for name in names] for row in self.rows), schema)
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Write ``cv_results.csv`` (the metrics, then the fold) and ``cv_summary.json``."""
+        header = [*self.metrics, "fold"]
+        lines = ([row[name] for name in header] for row in self.held_out)
+        write_report(spark, f"{folder}/cv_results.csv", header, lines)
+        measured = self.metrics if self.held_out else ()
+        summary = {
+            "mean_metrics": {metric: self.mean(metric) for metric in measured},
+            "std_metrics": {metric: self.std(metric) for metric in measured},
+        }
+        write_json(spark, f"{folder}/cv_summary.json", summary)
+
+
+@dataclass(frozen=True)
+class Validated:
+    """A candidate's scores, with its model of all rows and its fold models where fitted."""
+
+    scores: FoldScores
+    model: Model | None = None
+    fold_models: Sequence[Model] = ()
+
+
+def _as_regressor(candidate: Regressor | Estimator) -> Regressor:
+    return Regressor(candidate) if isinstance(candidate, Estimator) else candidate
+
+
+def _fit_each(
+    data: TrainingSet, candidates: Sequence[Regressor | Estimator], held_out: Sequence[int | None]
+) -> list[list[Model]]:
+    check_fold_count(data.folds.count)
+    pairs = itertools.product(map(_as_regressor, candidates), held_out)
+    models = in_parallel(data.spark, [functools.partial(r.fit, data, fold) for r, fold in pairs])
+    require_filled_folds(data.fold_sizes())
+    return [models[at : at + len(held_out)] for at in range(0, len(models), len(held_out))]
+
+
+def _predict_held_out(encoded: DataFrame, models: Sequence[Model], output: str) -> DataFrame:
+    predictors = [model.predictor for model in models]
+    if all(isinstance(p, LinearPredictor) and not p.effects for p in predictors):
+        by_fold = np.array([predictor.row for predictor in predictors])
+        prediction = models[0].features.design.linear(by_fold, f"{FOLD} - 1")
+        return with_columns(encoded, {output: prediction})
+    # Catalyst folds these projections into the CASE, so each row runs through one model only.
+    names = [f"__model{fold}" for fold in range(1, len(models) + 1)]
+    for model, name in zip(models, names):
+        encoded = model.predict_encoded(encoded, name)
+    branches = " ".join(f"WHEN {fold} THEN {name}" for fold, name in enumerate(names, 1))
+    return with_columns(encoded, {output: f"CASE {FOLD} {branches} END"}).drop(*names)
+
+
+def predict_with_fold_models(data: TrainingSet, models: Sequence[Model]) -> DataFrame:
+    """The raw rows with their ``fold`` and the ``prediction`` of the model that left it out."""
+    predicted = with_columns(_predict_held_out(data.rows, models, "prediction"), {"fold": FOLD})
+    return data.features.without_encoding(predicted).drop(LABEL, FOLD)
+
+
+def out_of_fold_predictions(data: TrainingSet, candidate: Regressor | Estimator) -> DataFrame:
+    """The raw rows with their ``fold`` and the ``prediction`` of a model of the other folds."""
+    return predict_with_fold_models(data, _fit_each(data, [candidate], data.folds.numbers)[0])
+
+
+def measure(
+    rows: DataFrame, entries: Iterable[tuple[int, str, str]], metrics: Iterable[str] | None
+) -> list[FoldScores]:
+    """Score many predictions of labelled rows in one pass.
+
+    An entry is a candidate's number, from 0, with SQL for a fold and for a prediction.
+    """
+    entries, names = list(entries), aggregates.metric_names(metrics)
+    stacked = array(
+        f"named_struct('candidate', {candidate}, 'fold', {fold}, 'prediction', {prediction})"
+        for candidate, fold, prediction in entries
+    )
+    predictions = rows.selectExpr(LABEL, f"inline({stacked})")
+    found = sorted(evaluate(predictions, LABEL, metrics=names, by=["candidate", "fold"]).collect())
+    return [
+        FoldScores(names, [row for row in found if row.candidate == candidate])
+        for candidate in sorted({candidate for candidate, _, _ in entries})
+    ]
+
+
+def measure_on_all_rows(
+    data: TrainingSet, models: Sequence[Model], metrics: Iterable[str] | None = None
+) -> list[FoldScores]:
+    """Score models of this training set on all its rows, as fold :data:`ALL_ROWS`, in one pass."""
+    rows, entries = data.rows, []
+    for index, model in enumerate(models):
+        rows = model.predict_encoded(rows, f"__final{index}")
+        entries.append((index, str(ALL_ROWS), f"__final{index}"))
+    return measure(rows, entries, metrics)
+
+
+def cross_validate_many(
+    data: TrainingSet,
+    candidates: Sequence[Regressor | Estimator],
+    metrics: Iterable[str] | None = None,
+    fit_all_rows: bool = False,
+) -> list[Validated]:
+    """Cross-validate candidates on the same folds.
+
+    With ``fit_all_rows`` each one is also fitted on all rows, alongside its fold models, and
+    measured on those rows as fold :data:`ALL_ROWS`.
+    """
+    metrics = aggregates.metric_names(metrics)
+    held_out = [*data.folds.numbers, *([None] if fit_all_rows else [])]
+    fitted = _fit_each(data, candidates, held_out)
+    finals = [models.pop() if fit_all_rows else None for models in fitted]
+    rows, entries = data.rows, []
+    for index, (models, final) in enumerate(zip(fitted, finals)):
+        rows = _predict_held_out(rows, models, f"__held_out{index}")
+        entries.append((index, FOLD, f"__held_out{index}"))
+        if final:
+            rows = final.predict_encoded(rows, f"__final{index}")
+            entries.append((index, str(ALL_ROWS), f"__final{index}"))
+    return list(map(Validated, measure(rows, entries, metrics), finals, fitted))
+
+
+def cross_validate(
+    data: TrainingSet, candidate: Regressor | Estimator, metrics: Iterable[str] | None = None
+) -> DataFrame:
+    """One row for each fold: its size, and the metrics of a model of the other folds."""
+    metrics = aggregates.metric_names(metrics)
+    (models,) = _fit_each(data, [candidate], data.folds.numbers)
+    predicted = _predict_held_out(data.rows, models, "__held_out")
+    return evaluate(predicted, LABEL, "__held_out", metrics, [FOLD]).withColumnRenamed(FOLD, "fold")
+
+
+def cross_validation_scores(
+    data: TrainingSet,
+    candidate: Regressor | Estimator,
+    scorings: Sequence[str] = ("neg_mean_squared_error",),
+) -> DataFrame:
+    """Each fold's score under named rules, with their mean, population deviation and range."""
+    unknown = [name for name in scorings if name not in SCORINGS]
+    if unknown:
+        raise ValueError(f"Unknown scorings {unknown}; the known ones are {list(SCORINGS)}")
+    (models,) = _fit_each(data, [candidate], data.folds.numbers)
+    pairs = _predict_held_out(data.rows, models, "__held_out").select(FOLD, LABEL, "__held_out")
+    if _MEDIAN_ERROR in scorings:
+        pairs = materialize(pairs, "held-out")
+
+    def one_pass_scores() -> dict[str, Sequence[float]]:
+        names = [name for name in scorings if name != _MEDIAN_ERROR]
+        columns = [SCORINGS[name](LABEL, "__held_out") for name in names]
+        _, _, *by_name = zip(*sorted(aggregate(pairs, [FOLD], "count(*)", *columns).collect()))
+        return dict(zip(names, by_name))
+
+    def median_errors() -> dict[str, Sequence[float]]:
+        if _MEDIAN_ERROR not in scorings:
+            return {}
+        by_fold = grouped_histograms(pairs, [f"abs({LABEL} - __held_out)"], FOLD)
+        errors = [by_fold[fold][0] for fold in data.folds.numbers]
+        return {_MEDIAN_ERROR: [median for (median,) in quantiles(pairs, errors, [0.5])]}
+
+    scores, medians = in_parallel(data.spark, [one_pass_scores, median_errors])
+    rows = []
+    for name in dict.fromkeys(scorings):
+        values = np.array({**scores, **medians}[name], float)
+        metric = "RMSE" if name == "neg_mean_squared_error" else name.removeprefix("neg_").upper()
+        spread = (values.mean(), values.std(), values.min(), values.max())
+        rows += [(name, fold, metric, score, *spread) for fold, score in enumerate(values, 1)]
+    return local_table(
+        data.spark,
+        rows,
+        "scoring string, fold int, metric string, score double,"
+        " mean_score double, std_score double, min_score double, max_score double",
+    )

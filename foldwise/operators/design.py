@@ -1,0 +1,56 @@
+"""The compact form of a feature matrix: double columns, and one slot for each indicator block."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from foldwise.functions.sql import chain, literal, pick
+
+
+@dataclass(frozen=True)
+class Design:
+    """Names the columns that stand for a matrix, without ever spelling out its indicators.
+
+    The matrix has the ``numbers`` first. Then each column in ``slots`` stands for a block of
+    ``sizes`` indicators and holds the number of the one that is 1, or -1 if none is. ``centers``
+    gives a typical value of each number; sums are taken around it to keep their precision.
+    """
+
+    numbers: Sequence[str]
+    centers: Sequence[float]
+    slots: Sequence[str] = ()
+    sizes: Sequence[int] = ()
+
+    @property
+    def width(self) -> int:
+        """The number of columns of the matrix."""
+        return len(self.numbers) + sum(self.sizes)
+
+    @property
+    def block_starts(self) -> list[int]:
+        """The matrix column at which each indicator block begins."""
+        return np.cumsum([len(self.numbers), *self.sizes])[:-1].tolist()
+
+    def spelled_out(self) -> list[str]:
+        """SQL for every column of the matrix."""
+        blocks = zip(self.slots, self.sizes)
+        return [*self.numbers, *(f"double({c} = {i})" for c, size in blocks for i in range(size))]
+
+    def linear(self, models: np.ndarray, choice: str = "0") -> str:
+        """SQL for the prediction of one of several linear models, chosen row by row.
+
+        Each row of ``models`` is an intercept followed by the weights, and ``choice`` computes
+        the row to use. A block costs one array lookup, whatever its size.
+        """
+
+        def weight(column: int) -> str:
+            values = models[:, column]
+            return literal(values[0]) if len(values) == 1 else pick(values, choice)
+
+        terms = [weight(0), *(f"{weight(1 + i)} * {name}" for i, name in enumerate(self.numbers))]
+        for slot, start, size in zip(self.slots, self.block_starts, self.sizes):
+            # Each model's weights follow a zero, which is what slot -1 finds.
+            block = np.pad(models[:, 1 + start : 1 + start + size], [(0, 0), (1, 0)])
+            terms.append(pick(block.ravel(), f"({choice}) * {size + 1} + {slot} + 1"))
+        return chain("+", terms)

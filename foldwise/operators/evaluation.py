@@ -1,0 +1,64 @@
+"""Measure predictions, with or without the true labels."""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame
+
+from foldwise.functions.metrics import metric_columns, prediction_summary
+from foldwise.functions.sql import literal, number, quote
+from foldwise.operators.frames import aggregate, with_columns
+from foldwise.operators.lookup import lookup
+
+_TRUTH, _GUESS = "__truth", "__guess"
+
+
+def evaluate(
+    rows: DataFrame,
+    label: str,
+    prediction: str = "prediction",
+    metrics: Iterable[str] | None = None,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """``n_rows`` and the chosen metrics, in order, overall or for each group.
+
+    A missing label or prediction stops the job rather than flattering the result.
+    """
+
+    def complete(name: str) -> str:
+        return f"coalesce({number(name)}, raise_error({literal(f'{name} has missing values')}))"
+
+    columns = metric_columns(_TRUTH, _GUESS, metrics)
+    pairs = with_columns(rows, {_TRUTH: complete(label), _GUESS: complete(prediction)})
+    return aggregate(pairs, by, "count(*) AS n_rows", *columns)
+
+
+def evaluate_pairs(
+    rows: DataFrame,
+    label: str,
+    prediction: str,
+    metrics: Iterable[str] | None = None,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Like :func:`evaluate` over the ``n_pairs`` complete rows, counting the ``n_skipped`` others."""
+    columns = metric_columns(_TRUTH, _GUESS, metrics)
+    truth, guess = number(label), number(prediction)
+    both = f"{truth} IS NOT NULL AND {guess} IS NOT NULL"
+    pairs = with_columns(
+        rows, {_TRUTH: f"IF({both}, {truth}, NULL)", _GUESS: f"IF({both}, {guess}, NULL)"}
+    )
+    counts = [f"count({_TRUTH}) AS n_pairs", f"count(*) - count({_TRUTH}) AS n_skipped"]
+    return aggregate(pairs, by, *counts, *columns)
+
+
+def with_labels(predictions: DataFrame, labelled: DataFrame, key: str, label: str) -> DataFrame:
+    """Add the true label from a table with one row for each key; NULL for an unknown key."""
+    return lookup(predictions, labelled.selectExpr(quote(key), quote(label)), [key])
+
+
+def prediction_stats(
+    rows: DataFrame, prediction: str = "prediction", by: Sequence[str] = ()
+) -> DataFrame:
+    """Counts, mean, population deviation and range of predictions, overall or for each group."""
+    counts = [f"count({_GUESS}) AS n_values", f"count(*) - count({_GUESS}) AS n_missing"]
+    guesses = with_columns(rows, {_GUESS: number(prediction)})
+    return aggregate(guesses, by, *counts, *prediction_summary(_GUESS))

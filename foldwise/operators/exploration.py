@@ -1,0 +1,149 @@
+"""Exploratory reports over whole tables: distributions, gaps, and how features meet the label."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foldwise.functions.sql import chain, literal, number, pick, quote, without_nan
+from foldwise.operators.frames import aggregate, melt, union
+from foldwise.operators.group_medians import summarize_groups
+from foldwise.operators.quantiles import histograms, quantiles, values_at_ranks
+from foldwise.operators.ranking import with_running_total
+from foldwise.runtime import local_table
+
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def _share_of(count: str, table: DataFrame) -> Column:
+    """``count`` over the table's row count, which Parquet answers from its footers."""
+    return F.try_divide(count, table.selectExpr("count(*)").scalar())
+
+
+def _categories(table: DataFrame, columns: Sequence[str], *carried: str) -> DataFrame:
+    types = dict(table.dtypes)
+    return melt(table, [f"string({without_nan(name, types[name])})" for name in columns], *carried)
+
+
+def histogram(table: DataFrame, column: str, width: int) -> DataFrame:
+    """Rows in each non-empty bin of the given width, with their share and cumulative share."""
+    binned = table.selectExpr(f"{width} * floor({number(column)} / {width}) AS bin_start")
+    counts = aggregate(binned, ["bin_start"], "count(*) AS n_rows")
+    return with_running_total(counts, "bin_start", "n_rows", "reached").select(
+        "bin_start",
+        "n_rows",
+        _share_of("n_rows", table).alias("row_share"),
+        _share_of("reached", table).alias("cumulative_share"),
+    )
+
+
+def describe_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Counts, mean, sample deviation, range and exact quartiles of each column."""
+    found = histograms(table, [number(name) for name in columns])
+    summaries = [column.summary for column in found]
+    rows = [
+        (name, s.n_values, s.n_missing, s.mean, s.deviation(True), s.minimum, *middle, s.maximum)
+        for name, s, middle in zip(columns, summaries, quantiles(table, found, QUARTILES))
+    ]
+    return local_table(
+        table.sparkSession,
+        rows,
+        "column_name string, n_values bigint, n_missing bigint, mean_value double,"
+        " std_value double, min_value double, p25 double, p50 double, p75 double, max_value double",
+    )
+
+
+def _category_counts(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
+    both = _categories(train, columns, "true AS in_train").union(
+        _categories(test, columns, "false AS in_train")
+    )
+    return aggregate(
+        both, ["place", "value"], "count_if(in_train) AS n_train", "count_if(!in_train) AS n_test"
+    )
+
+
+def compare_categories(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often each category, NULL included, occurs in either table."""
+    return _category_counts(train, test, columns).select(
+        F.expr(f"{pick(columns, 'place')} AS column_name"),
+        F.expr("value AS category"),
+        "n_train",
+        "n_test",
+        _share_of("n_train", train).alias("train_share"),
+        _share_of("n_test", test).alias("test_share"),
+    )
+
+
+def find_unseen(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each column, the test rows and values that training never saw, and the commonest one."""
+    unseen = _category_counts(train, test, columns).where("n_train = 0 AND value IS NOT NULL")
+    none = [(place, 0) for place in range(len(columns))]
+    padded = union([unseen, local_table(train.sparkSession, none, "place int, n_test bigint")])
+    return aggregate(
+        padded.selectExpr("*", f"{pick(columns, 'place')} AS column_name"),
+        ["column_name"],
+        "sum(n_test) AS n_unseen_rows",
+        "count(value) AS n_unseen_values",
+        "min(struct(-n_test, value)).value AS top_unseen",
+    )
+
+
+def gap_patterns(table: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """Each combination of gaps that occurs, as 0s and 1s, with its rows and their mean label."""
+    types = dict(table.dtypes)
+    flags = [f"IF({without_nan(name, types[name])} IS NULL, '1', '0')" for name in columns]
+    patterned = table.selectExpr(f"concat({', '.join(flags)}) AS gap_pattern", quote(label))
+    counts = aggregate(
+        patterned, ["gap_pattern"], "count(*) AS n_rows", f"avg({number(label)}) AS mean_label"
+    )
+    return counts.select(
+        "gap_pattern",
+        F.expr("length(replace(gap_pattern, '0')) AS n_missing"),
+        "n_rows",
+        _share_of("n_rows", table).alias("row_share"),
+        "mean_label",
+    )
+
+
+def label_by_category(table: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """Mean, sample deviation and exact median of the label for each category, NULL included."""
+    labelled = table.where(f"{number(label)} IS NOT NULL")
+    values = _categories(labelled, columns, f"{number(label)} AS label").selectExpr(
+        "place", "value IS NULL AS is_gap", "coalesce(value, '') AS category", "label AS value"
+    )
+    return summarize_groups(values, ["place", "is_gap", "category"]).selectExpr(
+        f"{pick(columns, 'place')} AS column_name",
+        "IF(is_gap, NULL, category) AS category",
+        "n_rows",
+        "mean AS mean_label",
+        "std AS std_label",
+        "median AS median_label",
+    )
+
+
+def label_by_quantile(
+    table: DataFrame, columns: Sequence[str], label: str, n_bins: int = 10
+) -> DataFrame:
+    """The mean label in equal-frequency bins of each column; gaps form bin 0.
+
+    With ``s`` of a column's ``n`` values strictly smaller, a value is in bin
+    ``1 + floor(n_bins * s / n)``. That is past bin ``j`` exactly when it exceeds the value of rank
+    ``ceil(j * n / n_bins)``, so a few exact order statistics replace ranking every row.
+    """
+    values = [number(name) for name in columns]
+    found = histograms(table, values)
+    counts = [column.summary.n_values for column in found]
+    ranks = [[(j * n - 1) // n_bins for j in range(1, n_bins)] if n else [] for n in counts]
+    entries = []
+    for value, some, edges in zip(values, ranks, values_at_ranks(table, found, ranks)):
+        passed = chain("+", ["1", *(f"int({value} > {literal(edges[rank])})" for rank in some)])
+        entries.append(f"named_struct('x', {value}, 'bin', IF({value} IS NULL, 0, {passed}))")
+    binned = melt(table, entries, f"{number(label)} AS label").select("place", "label", "value.*")
+    return aggregate(
+        binned,
+        ["place", "bin"],
+        "count(*) AS n_rows",
+        "min(x) AS min_value",
+        "max(x) AS max_value",
+        "avg(label) AS mean_label",
+    ).selectExpr(f"{pick(columns, 'place')} AS column_name", "* EXCEPT (place)")

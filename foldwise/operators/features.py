@@ -1,0 +1,282 @@
+"""Fitted feature processing: what was learned from training rows, applied to any rows.
+
+Fills, scales and short vocabularies enter the plan as constants, so encoding is one generated
+projection with no shuffle and no Python, on batch and streaming DataFrames alike.
+"""
+
+import itertools
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from foldwise.functions.sql import array, literal, number, quote
+from foldwise.operators.design import Design
+from foldwise.operators.frames import require_columns, union, with_columns
+from foldwise.operators.target_encoding import TargetEncoding
+from foldwise.operators.vocabulary import Vocabulary
+from foldwise.runtime import local_table
+from foldwise.sources.storage import ArtifactFolder
+
+FEATURES_DOCUMENT = "features.json"
+MAX_DENSE_VECTOR = 128
+MAX_SPARSE_VECTOR = 2**20
+
+_CATALOG_SCHEMA = (
+    "feature_index int, feature_name string, source_column string,"
+    " fill_value double, center double, divisor double"
+)
+
+
+def fill_numbers(rows: DataFrame, fills: Mapping[str, float]) -> DataFrame:
+    """Turn the named columns into doubles and replace their NULLs and NaNs."""
+    return with_columns(rows, {name: _filled(name, fill) for name, fill in fills.items()})
+
+
+def _filled(column: str, fill: float) -> str:
+    return f"coalesce({number(column)}, {literal(float(fill))})"
+
+
+@dataclass(frozen=True)
+class NumericalFeature:
+    """A numeric column: its fill, and its mean and population deviation once filled."""
+
+    column: str
+    fill: float
+    mean: float
+    deviation: float
+    scaled: bool
+
+    @property
+    def center(self) -> float:
+        """What is subtracted from the filled value."""
+        return self.mean if self.scaled else 0.0
+
+    @property
+    def divisor(self) -> float:
+        """What the centered value is divided by; 1 for a constant column."""
+        return self.deviation if self.scaled and self.deviation else 1.0
+
+    @property
+    def sql(self) -> str:
+        """SQL for the filled and scaled value."""
+        filled = _filled(self.column, self.fill)
+        if not self.scaled:
+            return filled
+        return f"(({filled} - {literal(self.center)}) / {literal(self.divisor)})"
+
+
+@dataclass(frozen=True)
+class FittedFeatures:
+    """Turns raw rows into model input.
+
+    Features are numbered in this order: numerical ones, their squares and products if
+    ``interactions`` is on, target encodings, and then the indicators of each categorical column.
+    ``derived`` maps new columns to the SQL that computes them from the raw row, and
+    ``input_types`` names the raw columns that are needed, with their types.
+    """
+
+    input_types: Mapping[str, str]
+    numerical: Sequence[NumericalFeature] = ()
+    categorical: Sequence[Vocabulary] = ()
+    derived: Mapping[str, str] = field(default_factory=dict)
+    interactions: bool = False
+    target_encodings: Sequence[TargetEncoding] = ()
+
+    @property
+    def listed(self) -> list[Vocabulary]:
+        """The vocabularies that are short enough to be part of :attr:`design`."""
+        return [vocabulary for vocabulary in self.categorical if vocabulary.is_listed]
+
+    @property
+    def tabled(self) -> list[Vocabulary]:
+        """The vocabularies that are kept as tables."""
+        return [vocabulary for vocabulary in self.categorical if not vocabulary.is_listed]
+
+    @property
+    def width(self) -> int:
+        """The number of encoded features."""
+        return self.design.width + sum(vocabulary.size for vocabulary in self.tabled)
+
+    @property
+    def block_starts(self) -> list[int]:
+        """The number of the first indicator of each categorical column."""
+        sizes = [vocabulary.size for vocabulary in self.categorical]
+        return list(itertools.accumulate(sizes, initial=len(self.design.numbers)))[:-1]
+
+    @property
+    def _pairs(self) -> list[tuple[NumericalFeature, NumericalFeature]]:
+        factors = self.numerical if self.interactions else ()
+        return list(itertools.combinations_with_replacement(factors, 2))
+
+    @property
+    def design(self) -> Design:
+        """The columns that :meth:`encode` adds."""
+        typical = {feature: feature.mean - feature.center for feature in self.numerical}
+        centers = [
+            *(typical[feature] for feature in self.numerical),
+            *(typical[a] * typical[b] for a, b in self._pairs),
+            *(encoding.overall_mean or 0.0 for encoding in self.target_encodings),
+        ]
+        return Design(
+            numbers=[f"__number{index}" for index in range(len(centers))],
+            centers=centers,
+            slots=[f"__slot{index}" for index in range(len(self.listed))],
+            sizes=[vocabulary.size for vocabulary in self.listed],
+        )
+
+    def derive(self, rows: DataFrame) -> DataFrame:
+        """Check that the raw columns are there and add the derived ones."""
+        require_columns(rows, self.input_types, "feature")
+        return with_columns(rows, self.derived)
+
+    def clean(self, rows: DataFrame) -> DataFrame:
+        """Fill, and scale if so fitted, each feature column in place; categories stay as such."""
+        cleaned = {feature.column: feature.sql for feature in self.numerical}
+        cleaned.update({vocabulary.column: vocabulary.filled for vocabulary in self.categorical})
+        return with_columns(self.derive(rows), cleaned)
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of :attr:`design` beside the raw ones."""
+        design = self.design
+        numbers = [feature.sql for feature in self.numerical]
+        numbers += [f"{a.sql} * {b.sql}" for a, b in self._pairs]
+        slots = [vocabulary.slot for vocabulary in self.listed]
+        added = dict([*zip(design.numbers, numbers), *zip(design.slots, slots)])
+        encoded = with_columns(self.derive(rows), added)
+        for name, encoding in zip(design.numbers[len(numbers) :], self.target_encodings):
+            encoded = encoding.encode(encoded, name)
+        return encoded
+
+    def without_encoding(self, encoded: DataFrame) -> DataFrame:
+        """Drop the working columns that :meth:`encode` added."""
+        return encoded.drop(*self.design.numbers, *self.design.slots)
+
+    def _with_all_slots(self, encoded: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Encoded rows, and SQL for each categorical column's slot that is NULL if unseen."""
+        listed, slots = iter(self.design.slots), []
+        for index, vocabulary in enumerate(self.categorical):
+            if vocabulary.is_listed:
+                slots.append(f"nullif({next(listed)}, -1)")
+            else:
+                slots.append(f"__found{index}")
+                encoded = vocabulary.with_slot(encoded, slots[-1])
+        return encoded, slots
+
+    def with_vector(self, encoded: DataFrame, output: str) -> DataFrame:
+        """Add all features of encoded rows as one MLlib vector, sparse if it is wide."""
+        if self.width <= MAX_DENSE_VECTOR and not self.tabled:
+            values = F.expr(array(self.design.spelled_out()))
+            return encoded.withColumn(output, array_to_vector(values))
+        if self.width > MAX_SPARSE_VECTOR:
+            raise ValueError(
+                f"{self.width} features are too many for a vector; use ridge, or target-encode"
+                f" {[vocabulary.column for vocabulary in self.tabled]}"
+            )
+        rows, slots = self._with_all_slots(encoded)
+        codes = [f"__code{index}" for index in range(len(slots))]
+        blocks = [f"__block{index}" for index in range(len(slots))]
+        for code, slot, vocabulary in zip(codes, slots, self.categorical):
+            # Unseen values take one more slot, which the encoder drops as the last.
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": vocabulary.size + 1}}
+            column = F.expr(f"double(coalesce({slot}, {vocabulary.size}))")
+            rows = rows.select("*", column.alias(code, metadata=nominal))
+        if codes:
+            rows = OneHotEncoder(inputCols=codes, outputCols=blocks).fit(rows).transform(rows)
+        assembler = VectorAssembler(inputCols=[*self.design.numbers, *blocks], outputCol=output)
+        return assembler.transform(rows).selectExpr(*map(quote, [*encoded.columns, output]))
+
+    def transform(self, rows: DataFrame, output: str = "features") -> DataFrame:
+        """Add the features of raw rows as an MLlib vector, for use with any MLlib estimator."""
+        return self.without_encoding(self.with_vector(self.encode(rows), output))
+
+    def matrix(self, rows: DataFrame, key_column: str) -> DataFrame:
+        """The features of raw rows in long form: every number, and each indicator that is 1."""
+        encoded, slots = self._with_all_slots(self.encode(rows))
+        entries = [
+            (str(index), literal(name), value)
+            for (index, name, *_), value in zip(self._listed_catalog(), self.design.numbers)
+        ]
+        for vocabulary, start, slot in zip(self.categorical, self.block_starts, slots):
+            name = f"concat({literal(vocabulary.column + '_')}, string({vocabulary.filled}))"
+            entries.append((f"int({start} + {slot})", name, "1D"))
+        structs = array(
+            f"named_struct('feature_index', {index}, 'feature_name', {name}, 'feature_value', {value})"
+            for index, name, value in entries
+        )
+        long_form = encoded.selectExpr(quote(key_column), f"inline({structs})")
+        return long_form.where("feature_index IS NOT NULL")
+
+    def _listed_catalog(self) -> list[tuple]:
+        numbers = [(f.column, f.column, f.fill, f.center, f.divisor) for f in self.numerical]
+        numbers += [(f"{a.column}*{b.column}", None, None, None, None) for a, b in self._pairs]
+        numbers += [
+            (f"{e.column}_encoded", e.column, e.overall_mean, None, None)
+            for e in self.target_encodings
+        ]
+        rows = [(index, *entry) for index, entry in enumerate(numbers)]
+        for words, start in zip(self.categorical, self.block_starts):
+            for index, value in enumerate(words.values or (), start):
+                is_mode = float(value == words.mode)
+                rows.append((index, f"{words.column}_{value}", words.column, is_mode, None, None))
+        return rows
+
+    def feature_names(self) -> list[str]:
+        """The names of all features in order. Long vocabularies need :meth:`catalog` instead."""
+        if self.tabled:
+            raise ValueError("Some vocabularies are tables; read their names from catalog()")
+        return [name for _, name, *_ in self._listed_catalog()]
+
+    def catalog(self, spark: SparkSession) -> DataFrame:
+        """One row for each feature: its number, name, source, fill, center and divisor."""
+        parts = [local_table(spark, self._listed_catalog(), _CATALOG_SCHEMA)]
+        parts += [
+            words.table.selectExpr(
+                f"int({start} + slot) AS feature_index",
+                f"concat({literal(words.column + '_')}, string(value)) AS feature_name",
+                f"{literal(words.column)} AS source_column",
+                f"double(string(value) = {literal(words.mode)}) AS fill_value",
+            )
+            for words, start in zip(self.categorical, self.block_starts)
+            if not words.is_listed
+        ]
+        return union(parts)
+
+    def to_document(self, folder: ArtifactFolder) -> dict:
+        """The JSON form; tables are written to ``folder``."""
+        return {
+            "input_types": dict(self.input_types),
+            "derived": dict(self.derived),
+            "interactions": self.interactions,
+            "numerical": [vars(feature) for feature in self.numerical],
+            "categorical": [vocabulary.to_document(folder) for vocabulary in self.categorical],
+            "target_encodings": [encoding.to_document(folder) for encoding in self.target_encodings],
+        }
+
+    @staticmethod
+    def from_document(document: dict, folder: ArtifactFolder) -> "FittedFeatures":
+        """The inverse of :meth:`to_document`."""
+        return FittedFeatures(
+            numerical=tuple(NumericalFeature(**entry) for entry in document["numerical"]),
+            categorical=tuple(Vocabulary.from_document(e, folder) for e in document["categorical"]),
+            input_types=document["input_types"],
+            derived=document["derived"],
+            interactions=document["interactions"],
+            target_encodings=tuple(
+                TargetEncoding.from_document(e, folder) for e in document["target_encodings"]
+            ),
+        )
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save to a folder, without a model, in place of any features saved there before."""
+        folder = ArtifactFolder(spark, path)
+        folder.put_document(FEATURES_DOCUMENT, self.to_document(folder))
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "FittedFeatures":
+        """Load features that were saved alone or with a model."""
+        folder = ArtifactFolder(spark, path)
+        return FittedFeatures.from_document(folder.get_document(FEATURES_DOCUMENT), folder)

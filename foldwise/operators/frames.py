@@ -1,0 +1,52 @@
+"""Shorthands for applying SQL expressions to DataFrames whose column names can be anything."""
+
+import functools
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foldwise.functions.sql import array, literal, quote
+
+
+def select(frame: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The named columns, with names taken verbatim."""
+    return frame.selectExpr(*map(quote, names))
+
+
+def with_columns(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns."""
+    if not expressions:
+        return frame
+    return frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
+def aggregate(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """Group by the named columns, or by nothing, and compute SQL aggregates."""
+    return frame.groupBy(*map(quote, keys)).agg(*map(F.expr, aggregates))
+
+
+def melt(frame: DataFrame, expressions: Sequence[str], *carried: str) -> DataFrame:
+    """One row for each row and expression: its ``place`` in the list, from 0, and its ``value``."""
+    return frame.selectExpr(*carried, f"posexplode({array(expressions)}) AS (place, value)")
+
+
+def union(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name; columns that a frame lacks are NULL."""
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def stack(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+    """The union of named frames, with each row's origin in a first column."""
+    return union(
+        frame.selectExpr(f"{literal(name)} AS {quote(name_column)}", "*")
+        for name, frame in frames.items()
+    )
+
+
+def require_columns(frame: DataFrame, names: Iterable[str], role: str) -> None:
+    """Stop, naming the columns, unless the frame has all of them under exactly these names."""
+    available = set(frame.columns)
+    absent = [name for name in names if name not in available]
+    if absent:
+        raise ValueError(f"The table lacks the {role} columns {absent}")

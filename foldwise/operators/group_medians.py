@@ -1,0 +1,69 @@
+"""Exact medians for any number of groups of any size.
+
+Like :mod:`foldwise.operators.quantiles`, this counts values in ordered cells and refines only
+around the middle. Here the brackets stay in a table, because the groups may be too many to
+collect. No task ever holds more of a group than its bounded set of cells.
+"""
+
+import math
+
+from pyspark.sql import DataFrame
+
+from foldwise.functions.sql import literal, significant_bits
+from foldwise.operators.frames import aggregate
+from foldwise.operators.lookup import lookup
+from foldwise.runtime import materialize
+
+# Ever finer cells. Values with up to three significant digits are told apart by the first.
+_CELLS = (*(significant_bits("value", bits) for bits in (12, 25, 38)), "value")
+
+
+def summarize_groups(values: DataFrame, keys: list[str]) -> DataFrame:
+    """``n_rows``, ``mean``, sample ``std`` and exact ``median`` of ``value`` for each group.
+
+    Neither the keys nor the double column ``value`` may be NULL.
+    """
+    summary = _summarize_cells(values, keys, _CELLS[0])
+    for cell in _CELLS[1:]:
+        if summary.where("median IS NULL").isEmpty():
+            break
+        bracketed = lookup(values, summary.select(*keys, "low", "high"), keys)
+        around_middle = (
+            f"CASE WHEN value < low THEN {literal(-math.inf)}"
+            f" WHEN value > high THEN {literal(math.inf)} ELSE {cell} END"
+        )
+        summary = _summarize_cells(bracketed, keys, around_middle)
+    return summary.drop("low", "high")
+
+
+def _summarize_cells(values: DataFrame, keys: list[str], cell: str) -> DataFrame:
+    """Group figures with the bracket around the median, which is NULL while still uncertain."""
+    cells = aggregate(
+        values.selectExpr(*keys, "value", f"{cell} AS cell"),
+        [*keys, "cell"],
+        "count(*) AS n",
+        "IF(min(value) = max(value), min(value), avg(value)) AS center",
+        "var_pop(value) * count(*) AS squares",
+        "min(value) AS low",
+        "max(value) AS high",
+    )
+    group = f"PARTITION BY {', '.join(keys)}"
+    placed = cells.selectExpr(
+        "*",
+        f"sum(n) OVER ({group} ORDER BY cell) AS reached",
+        f"sum(n) OVER ({group}) AS total",
+        f"sum(n * center) OVER ({group}) / sum(n) OVER ({group}) AS mean",
+    ).selectExpr("*", "reached > (total - 1) DIV 2 AND reached - n <= total DIV 2 AS middle")
+    low, high = "min(IF(middle, low, NULL))", "max(IF(middle, high, NULL))"
+    squares = "IF(min(low) = max(high), 0, sum(squares + n * (center - mean) * (center - mean)))"
+    summary = aggregate(
+        placed,
+        keys,
+        "sum(n) AS n_rows",
+        "max(mean) AS mean",
+        f"sqrt(try_divide({squares}, sum(n) - 1)) AS std",
+        f"IF(bool_or(middle AND low < high), NULL, ({low} + {high}) / 2) AS median",
+        f"{low} AS low",
+        f"{high} AS high",
+    )
+    return materialize(summary, "group-medians")

@@ -1,0 +1,195 @@
+"""Least squares, ridge and lasso."""
+
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import ClassVar
+
+import numpy as np
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
+
+from foldwise.functions.sql import chain, literal
+from foldwise.operators.features import FittedFeatures
+from foldwise.operators.frames import aggregate, union, with_columns
+from foldwise.operators.moments import MAX_DENSE_WIDTH, Moments, sum_products
+from foldwise.operators.normal_equations import solve_definite, solve_lasso, solve_ridge
+from foldwise.operators.training_set import LABEL, VECTOR, TrainingSet
+from foldwise.runtime import in_parallel, local_table, materialize
+from foldwise.sources.storage import ArtifactFolder
+
+
+@dataclass(frozen=True)
+class LinearPredictor:
+    """An intercept and weights for the design.
+
+    The weights of a vocabulary that is kept as a table are a table too: ``effects`` maps its
+    column to rows of ``value`` and ``weight``.
+    """
+
+    kind: ClassVar[str] = "linear"
+
+    intercept: float
+    weights: np.ndarray
+    effects: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    @property
+    def row(self) -> np.ndarray:
+        """The intercept followed by the weights."""
+        return np.append(self.intercept, self.weights)
+
+    def predict(self, encoded: DataFrame, features: FittedFeatures, output: str) -> DataFrame:
+        """Add the prediction for encoded rows. An unseen category adds nothing."""
+        found = [f"__effect{index}" for index in range(len(features.tabled))]
+        for name, vocabulary in zip(found, features.tabled):
+            encoded = vocabulary.attach(encoded, self.effects[vocabulary.column], "weight", name)
+        terms = [features.design.linear(self.row[None]), *(f"coalesce({c}, 0)" for c in found)]
+        predicted = with_columns(encoded, {output: chain("+", terms)})
+        return predicted.drop(*found) if found else predicted
+
+    def coefficients(self, spark: SparkSession, features: FittedFeatures) -> DataFrame:
+        """One row for each feature: ``feature_index`` and ``coefficient``."""
+        indices, tables = list(range(len(features.design.numbers))), []
+        for words, start in zip(features.categorical, features.block_starts):
+            if words.is_listed:
+                indices += range(start, start + words.size)
+            else:
+                weighted = words.table.join(self.effects[words.column], "value", "left")
+                index = f"int({start} + slot) AS feature_index"
+                tables.append(weighted.selectExpr(index, "coalesce(weight, 0) AS coefficient"))
+        schema = "feature_index int, coefficient double"
+        return union([local_table(spark, zip(indices, self.weights), schema), *tables])
+
+    def importance(self, spark: SparkSession, features: FittedFeatures) -> DataFrame:
+        """The absolute coefficients, by ``feature_index``."""
+        coefficients = self.coefficients(spark, features)
+        return coefficients.selectExpr("feature_index", "abs(coefficient) AS importance")
+
+    def facts(self) -> dict:
+        """What the metadata says about the fitted predictor."""
+        return {"n_trees": 0}
+
+    def to_document(self, folder: ArtifactFolder) -> dict:
+        """The JSON form; tables of effects are written to ``folder``."""
+        effects = {name: folder.put_table("effects", rows) for name, rows in self.effects.items()}
+        return {"intercept": self.intercept, "weights": self.weights.tolist(), "effects": effects}
+
+    @staticmethod
+    def from_document(document: dict, folder: ArtifactFolder) -> "LinearPredictor":
+        """The inverse of :meth:`to_document`."""
+        effects = {name: folder.get_table(entry) for name, entry in document["effects"].items()}
+        return LinearPredictor(document["intercept"], np.array(document["weights"]), effects)
+
+
+@dataclass(frozen=True)
+class LinearLearner:
+    """Minimizes ``SSE + alpha |w|^2``, or ``SSE / (2n) + alpha |w|_1`` if ``sparse``.
+
+    The intercept is never penalized. Without a penalty, the shortest of the optimal coefficient
+    vectors is taken. ``max_iter`` and ``tol`` bound the iterative solvers.
+    """
+
+    alpha: float = 0.0
+    sparse: bool = False
+    fit_intercept: bool = True
+    max_iter: int = 10_000
+    tol: float = 1e-11
+
+    def __post_init__(self) -> None:
+        if not self.alpha >= 0:
+            raise ValueError(f"alpha must be zero or more, not {self.alpha!r}")
+
+    def notes(self) -> list[str]:
+        """What the metadata should say about how these settings are applied."""
+        return []
+
+    def solve(self, moments: Moments) -> LinearPredictor:
+        """The exact optimum for the rows behind ``moments``."""
+        gram = moments.scatter
+        if not self.fit_intercept:
+            gram = gram + moments.n_rows * np.outer(moments.mean, moments.mean)
+        if self.sparse and self.alpha:
+            gram = gram / moments.n_rows
+            weights = solve_lasso(gram[:-1, :-1], gram[:-1, -1], self.alpha, self.max_iter, self.tol)
+        else:
+            weights = solve_ridge(gram[:-1, :-1], gram[:-1, -1], self.alpha)
+        intercept = moments.mean[-1] - moments.mean[:-1] @ weights if self.fit_intercept else 0.0
+        return LinearPredictor(float(intercept), weights)
+
+    def fit(self, data: TrainingSet, held_out: int | None = None) -> LinearPredictor:
+        """Fit by the cheapest method that suits the width of the features."""
+        features = data.features
+        if features.design.width <= MAX_DENSE_WIDTH:
+            if not features.tabled:
+                return self.solve(data.moments(held_out))
+            is_ridge = not self.sparse and 0 < self.alpha < math.inf
+            if len(features.tabled) == 1 and is_ridge and self.fit_intercept:
+                return self._fit_by_elimination(data, held_out)
+        return self._fit_iteratively(data, held_out)
+
+    def _fit_by_elimination(self, data: TrainingSet, held_out: int | None) -> LinearPredictor:
+        """Exact ridge with one vocabulary of any size.
+
+        No row has two of its indicators, so their block of the normal equations is diagonal and
+        can be eliminated: with ``s`` a category's sums of the other columns, each category takes
+        ``s s' / (rows + alpha)`` off the small dense system. Its own weight then follows from its
+        sums. Nothing that grows with the vocabulary leaves the executors.
+        """
+        design, (vocabulary,) = data.features.design, data.features.tabled
+        centers = np.pad(np.array(design.centers, float), (0, sum(design.sizes)))
+        centered = [f"{sql} - {literal(c)}" for sql, c in zip(design.spelled_out(), centers)]
+        columns = ["1D", *centered, LABEL]
+        names = [f"s{index}" for index in range(len(columns))]
+        alpha = float(self.alpha)
+
+        def sum_by_category() -> tuple[DataFrame, np.ndarray]:
+            keyed = with_columns(data.training_rows(held_out), {"__key": vocabulary.filled})
+            totals = [f"sum({sql}) AS {name}" for sql, name in zip(columns, names)]
+            sums = materialize(aggregate(keyed, ["__key"], *totals), "category-sums")
+            (taken,) = sum_products(
+                sums, names, lambda s: np.array(s) / np.sqrt(s[0] + alpha), len(names)
+            )
+            return sums, taken
+
+        products, (sums, taken) = in_parallel(
+            data.spark, [lambda: data.products(held_out), sum_by_category]
+        )
+        reduced = products - taken
+        penalty = np.diag([0.0, *[alpha] * design.width])
+        solution = solve_definite(reduced[:-1, :-1] + penalty, reduced[:-1, -1])
+        explained = chain("+", [f"{literal(w)} * {name}" for w, name in zip(solution, names)])
+        weight = f"({names[-1]} - {explained}) / (s0 + {literal(alpha)}) AS weight"
+        effects = {vocabulary.column: sums.selectExpr("__key AS value", weight)}
+        return LinearPredictor(float(solution[0] - centers @ solution[1:]), solution[1:], effects)
+
+    def _fit_iteratively(self, data: TrainingSet, held_out: int | None) -> LinearPredictor:
+        """MLlib's quasi-Newton solver on sparse vectors, for any other wide matrix."""
+        labels = data.labels(held_out)
+        # MLlib averages the loss and scales the label, which changes the meaning of an L2 penalty.
+        penalty = self.alpha if self.sparse else self.alpha * labels.deviation() / labels.n_values
+        fitted = LinearRegression(
+            featuresCol=VECTOR,
+            labelCol=LABEL,
+            solver="l-bfgs",
+            standardization=False,
+            regParam=penalty,
+            elasticNetParam=float(self.sparse),
+            fitIntercept=self.fit_intercept,
+            maxIter=self.max_iter,
+            tol=self.tol,
+        ).fit(data.vectors(held_out))
+
+        features, coefficients = data.features, fitted.coefficients.toArray()
+        intercept, effects = fitted.intercept, {}
+        weights = [coefficients[: len(features.design.numbers)]]
+        for words, start in zip(features.categorical, features.block_starts):
+            block = coefficients[start : start + words.size]
+            if self.fit_intercept and not (self.sparse and self.alpha):
+                # A block sums to 1 in every row, so moving its mean only shortens the vector.
+                intercept, block = intercept + block.mean(), block - block.mean()
+            if words.is_listed:
+                weights.append(block)
+            else:
+                by_slot = local_table(data.spark, enumerate(block), "slot bigint, weight double")
+                effects[words.column] = words.table.join(by_slot, "slot").drop("slot")
+        return LinearPredictor(float(intercept), np.concatenate(weights), effects)

@@ -1,0 +1,75 @@
+"""Any MLlib regressor as a learner over this library's features."""
+
+from dataclasses import dataclass
+from typing import ClassVar
+
+import numpy as np
+from pyspark.ml import Estimator, PredictionModel, regression
+from pyspark.sql import DataFrame, SparkSession
+
+from foldwise.functions.sql import literal
+from foldwise.operators.features import FittedFeatures
+from foldwise.operators.frames import with_columns
+from foldwise.operators.training_set import LABEL, VECTOR, TrainingSet
+from foldwise.runtime import local_table
+from foldwise.sources.storage import ArtifactFolder
+
+RAW_PREDICTION = "__raw_prediction"
+COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "predictionCol": RAW_PREDICTION}
+
+
+@dataclass(frozen=True)
+class MLlibPredictor:
+    """A fitted MLlib model of ``(label - center) / scale``."""
+
+    kind: ClassVar[str] = "mllib"
+
+    model: PredictionModel
+    center: float = 0.0
+    scale: float = 1.0
+
+    def predict(self, encoded: DataFrame, features: FittedFeatures, output: str) -> DataFrame:
+        """Add the prediction for encoded rows."""
+        raw = self.model.transform(features.with_vector(encoded, VECTOR))
+        prediction = f"{literal(self.center)} + {literal(self.scale)} * {RAW_PREDICTION}"
+        return with_columns(raw, {output: prediction}).drop(VECTOR, RAW_PREDICTION)
+
+    def importance(self, spark: SparkSession, features: FittedFeatures) -> DataFrame:
+        """Each feature's share of the gain from splits, or else its absolute coefficient."""
+        source = "coefficients" if hasattr(type(self.model), "coefficients") else "featureImportances"
+        values = np.abs(getattr(self.model, source).toArray())
+        padded = np.pad(values, (0, features.width - len(values)))
+        return local_table(spark, enumerate(padded), "feature_index int, importance double")
+
+    def facts(self) -> dict:
+        """What the metadata says about the fitted predictor."""
+        return {"n_trees": len(getattr(self.model, "treeWeights", ()))}
+
+    def to_document(self, folder: ArtifactFolder) -> dict:
+        """The JSON form; the model is written to ``folder`` in MLlib's own format."""
+        part = folder.new_part("mllib")
+        self.model.save(folder.locate(part))
+        name = type(self.model).__name__
+        return {"class": name, "part": part, "center": self.center, "scale": self.scale}
+
+    @staticmethod
+    def from_document(document: dict, folder: ArtifactFolder) -> "MLlibPredictor":
+        """The inverse of :meth:`to_document`."""
+        model = getattr(regression, document["class"]).load(folder.locate(document["part"]))
+        return MLlibPredictor(model, document["center"], document["scale"])
+
+
+@dataclass(frozen=True)
+class MLlibLearner:
+    """Fits copies of an MLlib estimator, which itself stays untouched."""
+
+    estimator: Estimator
+
+    def notes(self) -> list[str]:
+        """What the metadata should say about how these settings are applied."""
+        return []
+
+    def fit(self, data: TrainingSet, held_out: int | None = None) -> MLlibPredictor:
+        """Fit on all rows outside the fold ``held_out``."""
+        columns = {self.estimator.getParam(name): value for name, value in COLUMNS.items()}
+        return MLlibPredictor(self.estimator.fit(data.vectors(held_out), columns))

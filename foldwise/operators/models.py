@@ -1,0 +1,195 @@
+"""One interface to every kind of model: choose by name, fit, predict, save and load."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, fields, replace
+from datetime import datetime, timezone
+from typing import Any, NamedTuple, NoReturn
+
+from pyspark.ml import Estimator
+from pyspark.sql import DataFrame, SparkSession
+
+from foldwise.errors import NotFittedError
+from foldwise.operators.boosting import BoostingLearner, Stage
+from foldwise.operators.features import FEATURES_DOCUMENT, FittedFeatures
+from foldwise.operators.linear import LinearLearner, LinearPredictor
+from foldwise.operators.mllib import MLlibLearner, MLlibPredictor
+from foldwise.operators.training_set import TrainingSet
+from foldwise.runtime import local_table
+from foldwise.sources.storage import ArtifactFolder
+
+MODEL_DOCUMENT = "model.json"
+METADATA_DOCUMENT = "metadata.json"
+
+Learner = LinearLearner | BoostingLearner | MLlibLearner
+Predictor = LinearPredictor | MLlibPredictor
+
+
+class _Kind(NamedTuple):
+    defaults: Learner
+    parameters: tuple[str, ...]
+
+
+_PENALIZED = ("alpha", "fit_intercept", "max_iter", "tol")
+_BOOSTED = tuple(setting.name for setting in fields(BoostingLearner))
+
+MODEL_TYPES: Mapping[str, _Kind] = {
+    "lr": _Kind(LinearLearner(), ("fit_intercept",)),
+    "ridge": _Kind(LinearLearner(alpha=1.0), _PENALIZED),
+    "lasso": _Kind(LinearLearner(alpha=1.0, sparse=True), _PENALIZED),
+    "gbdt": _Kind(BoostingLearner(), _BOOSTED),
+    "gbdt_leafwise": _Kind(
+        BoostingLearner(max_depth=None, num_leaves=31, min_samples_leaf=20), _BOOSTED
+    ),
+    "gbdt_regularized": _Kind(
+        BoostingLearner(max_depth=6, learning_rate=0.3, reg_lambda=1.0, max_bin=256), _BOOSTED
+    ),
+}
+LINEAR_TYPES = ("lr", "ridge", "lasso")
+
+# Names that configurations written for single-machine boosters use for the same things.
+TYPE_SYNONYMS = {"lightgbm": "gbdt_leafwise", "xgboost": "gbdt_regularized"}
+PARAMETER_SYNONYMS = {
+    "min_child_samples": "min_samples_leaf",
+    "min_child_weight": "min_samples_leaf",
+    "max_leaf_nodes": "num_leaves",
+    "colsample_bytree": "max_features",
+}
+
+_PREDICTORS = {predictor.kind: predictor for predictor in (LinearPredictor, MLlibPredictor)}
+
+
+def _now() -> str:
+    return datetime.now(timezone.utc).isoformat()
+
+
+@dataclass(frozen=True)
+class Model:
+    """A fitted predictor with the features that feed it. It scores raw rows and never changes."""
+
+    features: FittedFeatures
+    predictor: Predictor
+    metadata: Mapping[str, Any]
+
+    def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
+        """Add an unclipped prediction to raw rows, of a table or of a stream."""
+        predicted = self.predict_encoded(self.features.encode(rows), output)
+        return self.features.without_encoding(predicted)
+
+    def predict_encoded(self, encoded: DataFrame, output: str = "prediction") -> DataFrame:
+        """Add a prediction to rows that this model's features have encoded already."""
+        return self.predictor.predict(encoded, self.features, output)
+
+    def coefficients(self, spark: SparkSession) -> DataFrame:
+        """A linear model's ``coefficient`` for each ``feature_name``, and for ``intercept``."""
+        if not isinstance(self.predictor, LinearPredictor):
+            raise ValueError(f"A {self.metadata['model_type']} model has no coefficients")
+        named = self._named(spark, self.predictor.coefficients(spark, self.features))
+        schema = "feature_name string, coefficient double"
+        intercept = local_table(spark, [("intercept", self.predictor.intercept)], schema)
+        return named.drop("feature_index").union(intercept)
+
+    def feature_importance(self, spark: SparkSession) -> DataFrame:
+        """Each feature's share of the gain from tree splits, or else its absolute coefficient."""
+        return self._named(spark, self.predictor.importance(spark, self.features))
+
+    def _named(self, spark: SparkSession, by_index: DataFrame) -> DataFrame:
+        names = self.features.catalog(spark).select("feature_index", "feature_name")
+        return names.join(by_index, "feature_index")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save to a folder, in place of any model saved there before.
+
+        The model document is complete in itself and is written last, so loading never pairs one
+        run's features with another run's predictor.
+        """
+        folder = ArtifactFolder(spark, path)
+        document = {
+            "metadata": dict(self.metadata),
+            "features": self.features.to_document(folder),
+            "predictor": {"kind": self.predictor.kind, **self.predictor.to_document(folder)},
+        }
+        folder.put_document(FEATURES_DOCUMENT, document["features"])
+        folder.put_document(METADATA_DOCUMENT, document["metadata"])
+        folder.put_document(MODEL_DOCUMENT, document)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "Model":
+        """Load a saved model; no training data is needed."""
+        folder = ArtifactFolder(spark, path)
+        document = folder.get_document(MODEL_DOCUMENT)
+        predictor = document["predictor"]
+        return Model(
+            FittedFeatures.from_document(document["features"], folder),
+            _PREDICTORS[predictor["kind"]].from_document(predictor, folder),
+            document["metadata"],
+        )
+
+
+class Regressor:
+    """A kind of model and its parameters. Each fit returns a new :class:`Model`.
+
+    ``model_type`` is a name from :data:`MODEL_TYPES`, or any MLlib regression estimator.
+    """
+
+    def __init__(self, model_type: str | Estimator = "lr", **params: Any):
+        if isinstance(model_type, Estimator):
+            kind, model_type = _Kind(MLlibLearner(model_type), ()), type(model_type).__name__
+        else:
+            kind = MODEL_TYPES.get(TYPE_SYNONYMS.get(model_type, model_type))
+        if kind is None:
+            known = [*MODEL_TYPES, *TYPE_SYNONYMS]
+            raise ValueError(f"Unknown model type {model_type!r}; the known ones are {known}")
+        self.model_type = model_type
+        self.learner, self._parameters = kind
+        self._created_at = _now()
+        self.set_params(**params)
+
+    def get_params(self) -> dict[str, Any]:
+        """Every parameter with its current value, defaults included."""
+        return {name: getattr(self.learner, name) for name in self._parameters}
+
+    def set_params(self, **params: Any) -> "Regressor":
+        """Change parameters for later fits. Unknown names and invalid values are refused."""
+        unknown = [p for p in params if PARAMETER_SYNONYMS.get(p, p) not in self._parameters]
+        if unknown:
+            raise ValueError(
+                f"Unknown parameters {unknown} for {self.model_type};"
+                f" the known ones are {list(self._parameters)}"
+            )
+        changes = {PARAMETER_SYNONYMS.get(name, name): value for name, value in params.items()}
+        self.learner = replace(self.learner, **changes)
+        return self
+
+    def fit(self, data: TrainingSet, held_out: int | None = None) -> Model:
+        """Fit on all rows, or on those outside the fold ``held_out``."""
+        predictor = self.learner.fit(data, held_out)
+        return self.assemble(data.features, predictor, data.n_rows(held_out))
+
+    def fit_with_early_stopping(
+        self, data: TrainingSet, held_out: int, patience: int = 10
+    ) -> tuple[Model, list[Stage]]:
+        """Boost while the error on the fold ``held_out`` improves, and keep the best trees."""
+        if not isinstance(self.learner, BoostingLearner):
+            raise ValueError(f"Early stopping needs boosted trees, not {self.model_type}")
+        predictor, stages = self.learner.fit_until_stalled(data, held_out, patience)
+        return self.assemble(data.features, predictor, data.n_rows(held_out)), stages
+
+    def assemble(self, features: FittedFeatures, predictor: Predictor, n_samples: int) -> Model:
+        """Wrap a predictor that was fitted with these parameters, recording its metadata."""
+        metadata = {
+            "model_type": self.model_type,
+            "model_params": self.get_params(),
+            "created_at": self._created_at,
+            "fitted_at": _now(),
+            "n_features": features.width,
+            "n_samples": n_samples,
+            **predictor.facts(),
+            "notes": self.learner.notes(),
+        }
+        return Model(features, predictor, metadata)
+
+    def _refuse(self, *_args, **_kwargs) -> NoReturn:
+        """Refused: only the result of :meth:`fit` can do this."""
+        raise NotFittedError(f"The {self.model_type} model is not fitted; use the result of fit()")
+
+    predict = save = feature_importance = _refuse

@@ -1,0 +1,130 @@
+"""Sums of products of matrix columns: all that a linear model needs to know about its rows.
+
+One pass yields the sums of every fold. Any union of folds is then a sum of small matrices, so
+cross-validation, penalty searches and the final fit read the table once between them.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from foldwise.operators.design import Design
+
+MAX_DENSE_WIDTH = 1024
+MAX_PRODUCT_SUMS = 2**25
+
+# A column whose spread is below this share of its raw second moment varies only by float error.
+_NOISE = 1e-12
+
+Expander = Callable[[list[np.ndarray]], np.ndarray]
+
+
+def sum_products(
+    rows: DataFrame,
+    inputs: Sequence[str],
+    expand: Expander,
+    width: int,
+    group: str = "0",
+    n_groups: int = 1,
+) -> np.ndarray:
+    """For each group, numbered from 0, the ``width`` by ``width`` sums of products.
+
+    ``expand`` runs inside the tasks. It turns a batch of ``inputs``, with NULL as NaN, into an
+    array with one row for each matrix column; define it locally, so that executors need nothing
+    but NumPy and Arrow. Each task multiplies its own batches and emits one matrix for each group,
+    and a shuffle adds those up, so what is collected depends on neither row nor task count.
+    """
+    shape = (n_groups, width, width)
+    if np.prod(shape) > MAX_PRODUCT_SUMS:
+        raise ValueError(f"{n_groups} matrices of {width} columns are too large to sum in a task")
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            groups, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            order = np.argsort(groups, kind="stable")
+            matrix = expand([column[order] for column in columns])
+            found, starts = np.unique(groups[order], return_index=True)
+            for index, part in zip(found, np.split(matrix, starts[1:], axis=1)):
+                sums[index] += part @ part.T
+        upper = np.triu(sums).ravel()
+        cells = np.flatnonzero(upper)
+        yield pa.record_batch({"cell": cells, "total": upper[cells]})
+
+    batches = rows.selectExpr(*[f"{sql} AS c{i}" for i, sql in enumerate([group, *inputs])])
+    totals = batches.mapInArrow(task_sums, "cell bigint, total double").groupBy("cell").sum("total")
+    cells, values = (column.to_numpy() for column in totals.toArrow().columns)
+    upper = np.zeros(shape)
+    upper.flat[cells] = values
+    return upper + np.triu(upper, 1).transpose(0, 2, 1)
+
+
+def design_products(
+    rows: DataFrame, design: Design, label: str, group: str = "0", n_groups: int = 1
+) -> np.ndarray:
+    """:func:`sum_products` of a constant 1, the design with centered numbers, and the label."""
+    centers, starts, width = list(design.centers), design.block_starts, design.width + 2
+
+    def expand(columns: list[np.ndarray]) -> np.ndarray:
+        matrix = np.zeros((width, len(columns[0])))
+        matrix[0], matrix[-1] = 1.0, columns[-1]
+        for index, center in enumerate(centers):
+            matrix[1 + index] = columns[index] - center
+        for start, slots in zip(starts, columns[len(centers) :]):
+            seen = np.flatnonzero(slots >= 0)
+            matrix[1 + start + slots[seen], seen] = 1.0
+        return matrix
+
+    inputs = [*design.numbers, *design.slots, label]
+    products = sum_products(rows, inputs, expand, width, group, n_groups)
+    if not np.isfinite(products[:, -1, -1]).all():
+        raise ValueError("The label has missing or infinite values")
+    if not np.isfinite(products).all():
+        raise ValueError("A feature has missing or infinite values after encoding")
+    return products
+
+
+@dataclass(frozen=True)
+class Moments:
+    """Row count, column means and centered sums of products; the label is the last column."""
+
+    n_rows: int
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    @staticmethod
+    def from_products(products: np.ndarray, design: Design) -> "Moments":
+        """The moments behind one matrix of :func:`design_products`."""
+        n_rows = int(products[0, 0])
+        if not n_rows:
+            raise ValueError("There are no rows to train on")
+        sums, raw = products[0, 1:], products[1:, 1:]
+        scatter = raw - np.outer(sums, sums) / n_rows
+        varies = np.diag(scatter) > _NOISE * np.diag(raw)
+        mean = sums / n_rows
+        mean[: len(design.centers)] += design.centers
+        return Moments(n_rows, mean, scatter * np.outer(varies, varies))
+
+    def merged(self, other: "Moments") -> "Moments":
+        """The moments of both sets of rows together."""
+        n_rows = self.n_rows + other.n_rows
+        step = other.mean - self.mean
+        between = np.outer(step, step) * (self.n_rows * other.n_rows / n_rows)
+        mean = self.mean + step * (other.n_rows / n_rows)
+        return Moments(n_rows, mean, self.scatter + other.scatter + between)
+
+    def mapped(self, matrix: np.ndarray, offset: np.ndarray) -> "Moments":
+        """The moments of the features ``matrix @ x + offset``, with the same label."""
+        full = np.pad(matrix, [(0, 1), (0, 1)])
+        full[-1, -1] = 1.0
+        mean = full @ self.mean + np.append(offset, 0.0)
+        return Moments(self.n_rows, mean, full @ self.scatter @ full.T)
+
+    def squared_error(self, intercept: float, weights: np.ndarray) -> float:
+        """The sum of squared errors of a linear model over these rows."""
+        residual = np.append(np.negative(weights), 1.0)
+        bias = residual @ self.mean - intercept
+        return float(max(residual @ self.scatter @ residual, 0.0) + self.n_rows * bias**2)

@@ -1,0 +1,62 @@
+"""Penalized least squares from summed products; the work depends on the width alone."""
+
+import logging
+import math
+
+import numpy as np
+
+log = logging.getLogger(__name__)
+
+# Thresholds, on the correlation scale, under which an eigenvalue or a loading counts as zero.
+_ZERO_EIGENVALUE = 1e-11
+_ZERO_LOADING = 1e-9
+# A gradient this close to the penalty is a tie, as between the two halves of a yes/no column.
+_TIE = 1e-9
+
+
+def solve_ridge(gram: np.ndarray, target: np.ndarray, alpha: float) -> np.ndarray:
+    """Minimize ``w'Gw - 2w't + alpha |w|^2``; for ``alpha`` 0, take the shortest minimizer.
+
+    Full indicator blocks make the matrix singular. The wanted solution has no component along
+    its null space, so that space is found and pinned to zero instead of being left to noise.
+    """
+    weights = np.zeros(len(target))
+    live = np.diag(gram) > 0
+    if not live.any() or math.isinf(alpha):
+        return weights
+    gram = gram[np.ix_(live, live)]
+    spread = np.sqrt(np.diag(gram))
+    eigenvalues, vectors = np.linalg.eigh(gram / np.outer(spread, spread))
+    flat = vectors[:, eigenvalues < _ZERO_EIGENVALUE * eigenvalues[-1]]
+    flat[np.linalg.norm(flat, axis=1) < _ZERO_LOADING] = 0.0
+    flat, _ = np.linalg.qr(flat / spread[:, None])
+    pinned = (flat * (np.diag(gram) @ flat**2)) @ flat.T
+    weights[live] = solve_definite(gram + pinned + alpha * np.eye(len(gram)), target[live])
+    return weights
+
+
+def solve_definite(system: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system whose columns may differ widely in scale."""
+    scale = np.sqrt(np.diag(system))
+    return np.linalg.solve(system / np.outer(scale, scale), target / scale) / scale
+
+
+def solve_lasso(
+    gram: np.ndarray, target: np.ndarray, alpha: float, max_iter: int, tol: float
+) -> np.ndarray:
+    """Minimize ``w'Gw / 2 - w't + alpha |w|_1`` by coordinate descent (Friedman et al. 2010)."""
+    weights = np.zeros(len(target))
+    curvature = np.diag(gram)
+    live = np.flatnonzero(curvature > 0)
+    spread = np.sqrt(curvature.clip(0))
+    for _ in range(max_iter):
+        before = weights.copy()
+        for index in live:
+            pull = target[index] - gram[index] @ weights + curvature[index] * weights[index]
+            excess = abs(pull) - alpha
+            shrunk = math.copysign(excess, pull) if excess > _TIE * alpha else 0.0
+            weights[index] = shrunk / curvature[index]
+        if np.linalg.norm((weights - before) * spread) <= tol * np.linalg.norm(weights * spread):
+            return weights
+    log.warning("Lasso did not converge in %d sweeps", max_iter)
+    return weights

@@ -1,0 +1,106 @@
+"""An encoding that leaves fills and scales open, so that its moments serve any choice of them.
+
+It has each numeric column with a provisional fill, a flag for that column's gaps, and an
+indicator for each category and for a gap. Filled, scaled and one-hot features are affine
+functions of these columns. Their moments therefore follow by a small matrix product, without
+another look at the rows.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from foldwise.functions.sql import literal, number
+from foldwise.operators.design import Design
+from foldwise.operators.features import FittedFeatures
+from foldwise.operators.frames import with_columns
+from foldwise.operators.vocabulary import category_sql, slot_sql
+
+_VALUE, _GAP, _CATEGORY = "value", "gap", "category"
+
+
+@dataclass(frozen=True)
+class OpenEncoding:
+    """``anchors`` holds provisional fills; ``categories`` and ``types`` describe the other columns."""
+
+    anchors: Mapping[str, float]
+    categories: Mapping[str, Sequence[str]]
+    types: Mapping[str, str]
+
+    @staticmethod
+    def can_express(features: FittedFeatures) -> bool:
+        """Whether the features are affine in an open encoding."""
+        return not (features.tabled or features.interactions or features.target_encodings)
+
+    @staticmethod
+    def covering(variants: Sequence[FittedFeatures]) -> "OpenEncoding":
+        """The encoding from which all of these features of the same columns follow."""
+        first = variants[0]
+        seen = {vocabulary.column: set() for vocabulary in first.categorical}
+        for features in variants:
+            for vocabulary in features.categorical:
+                seen[vocabulary.column].update(vocabulary.values)
+        return OpenEncoding(
+            anchors={feature.column: feature.mean for feature in first.numerical},
+            categories={column: sorted(values) for column, values in seen.items()},
+            types={vocabulary.column: vocabulary.data_type for vocabulary in first.categorical},
+        )
+
+    @property
+    def design(self) -> Design:
+        """The columns that :meth:`encode` adds."""
+        centers = [*self.anchors.values(), *[0.0] * len(self.anchors)]
+        return Design(
+            numbers=[f"__open_number{index}" for index in range(len(centers))],
+            centers=centers,
+            slots=[f"__open_slot{index}" for index in range(len(self.categories))],
+            sizes=[len(values) + 1 for values in self.categories.values()],
+        )
+
+    def _places(self) -> dict[tuple, int]:
+        terms = [(kind, column) for kind in (_VALUE, _GAP) for column in self.anchors]
+        for column, values in self.categories.items():
+            terms += [(_CATEGORY, column, value) for value in (*values, None)]
+        return {term: place for place, term in enumerate(terms)}
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of :attr:`design`."""
+        columns = [f"coalesce({number(c)}, {literal(fill)})" for c, fill in self.anchors.items()]
+        columns += [f"double({number(column)} IS NULL)" for column in self.anchors]
+        for column, values in self.categories.items():
+            data_type = self.types[column]
+            slot = slot_sql(category_sql(column, data_type), values, data_type)
+            columns.append(f"coalesce({slot}, {len(values)})")
+        design = self.design
+        return with_columns(rows, dict(zip([*design.numbers, *design.slots], columns)))
+
+    def map_to(self, features: FittedFeatures) -> tuple[np.ndarray, np.ndarray]:
+        """The matrix and offset that turn these columns into the given features.
+
+        A feature that is constant in its training rows maps to that constant, exactly.
+        """
+        places = self._places()
+        matrix, offset = np.zeros((features.width, len(places))), np.zeros(features.width)
+        for row, feature in enumerate(features.numerical):
+            anchor = self.anchors[feature.column]
+            if feature.deviation:
+                matrix[row, places[_VALUE, feature.column]] = 1 / feature.divisor
+                matrix[row, places[_GAP, feature.column]] = (feature.fill - anchor) / feature.divisor
+                offset[row] = -feature.center / feature.divisor
+            else:
+                offset[row] = feature.mean - feature.center
+        for words, start in zip(features.categorical, features.block_starts):
+            for row, value in enumerate(words.values, start):
+                matrix[row, places[_CATEGORY, words.column, value]] = 1.0
+                matrix[row, places[_CATEGORY, words.column, None]] = value == words.mode
+        return matrix, offset
+
+    def map_into(self, wider: "OpenEncoding") -> tuple[np.ndarray, np.ndarray]:
+        """The matrix and offset that lead to an encoding with equal anchors and more categories."""
+        own, theirs = self._places(), wider._places()
+        matrix = np.zeros((len(theirs), len(own)))
+        for term, place in own.items():
+            matrix[theirs[term], place] = 1.0
+        return matrix, np.zeros(len(theirs))

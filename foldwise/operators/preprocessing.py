@@ -1,0 +1,150 @@
+"""Settings for feature processing, and fitting them to training rows."""
+
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import NoReturn
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import AtomicType
+
+from foldwise.errors import NotFittedError
+from foldwise.operators.features import FittedFeatures, NumericalFeature
+from foldwise.operators.frames import require_columns, with_columns
+from foldwise.operators.splitting import NO_FOLDS, Folds
+from foldwise.operators.statistics import NumericStatistics, TableStatistics, gather_statistics
+from foldwise.operators.validation import CATEGORICAL, NUMERICAL, feature_kind
+
+IMPUTE_STRATEGIES = ("mean", "median", "most_frequent", "constant")
+CONSTANT_FILL = 0.0
+
+
+@dataclass(frozen=True)
+class Preprocessor:
+    """How raw columns become features.
+
+    Numerical gaps are filled by ``impute_strategy``, and the filled values are standardized if
+    ``scale_numerical``. Categorical gaps take the commonest value, and every training value gets
+    an indicator. If neither list of columns is given, kinds follow from column types.
+
+    ``derived_features`` maps new column names to SQL over the raw row; they are then treated like
+    any other column. ``interactions`` adds the squares and pairwise products of the numerical
+    features. ``median_rank_error`` lets a median be off by that share of the values.
+    """
+
+    numerical_features: Sequence[str] = ()
+    categorical_features: Sequence[str] = ()
+    scale_numerical: bool = True
+    impute_strategy: str = "median"
+    median_rank_error: float = 0.0
+    derived_features: Mapping[str, str] = field(default_factory=dict)
+    interactions: bool = False
+
+    def __post_init__(self) -> None:
+        if self.impute_strategy not in IMPUTE_STRATEGIES:
+            raise ValueError(
+                f"Unknown impute strategy {self.impute_strategy!r};"
+                f" the known ones are {list(IMPUTE_STRATEGIES)}"
+            )
+        if not 0 <= self.median_rank_error < 1:
+            raise ValueError(f"median_rank_error must be in [0, 1), not {self.median_rank_error!r}")
+
+    def fit(self, rows: DataFrame, candidates: Sequence[str] | None = None) -> FittedFeatures:
+        """Learn fills, scales and vocabularies from ``rows``.
+
+        ``candidates`` limits the columns whose kind is detected; by default all take part.
+        """
+        return fit_together(rows, [self], candidates)[0]
+
+    def fit_without_each_fold(
+        self, rows: DataFrame, folds: Folds, candidates: Sequence[str] | None = None
+    ) -> list[FittedFeatures]:
+        """For each fold, the features of the other folds' rows, in the scans of a single fit."""
+        return _fit(rows, [self], candidates, folds, folds.numbers)
+
+    def with_kinds_detected(
+        self, rows: DataFrame, candidates: Sequence[str] | None = None
+    ) -> "Preprocessor":
+        """These settings with both lists of columns filled in and checked against ``rows``."""
+        rows = with_columns(rows, self.derived_features)
+        fields = {column.name: column for column in rows.schema}
+        numerical, categorical = self.numerical_features, self.categorical_features
+        if not numerical and not categorical:
+            names = [*(rows.columns if candidates is None else candidates), *self.derived_features]
+            require_columns(rows, names, "feature")
+            numerical = [name for name in names if feature_kind(fields[name]) == NUMERICAL]
+            categorical = [name for name in names if feature_kind(fields[name]) == CATEGORICAL]
+        names = [*numerical, *categorical]
+        require_columns(rows, names, "feature")
+        nested = [name for name in names if not isinstance(fields[name].dataType, AtomicType)]
+        if nested:
+            raise ValueError(f"Columns {nested} do not hold single values and cannot be features")
+        return replace(
+            self,
+            numerical_features=tuple(dict.fromkeys(numerical)),
+            categorical_features=tuple(dict.fromkeys(categorical)),
+        )
+
+    def from_statistics(
+        self, statistics: TableStatistics, column_types: Mapping[str, str]
+    ) -> FittedFeatures:
+        """The features that these settings give for known statistics and raw column types."""
+        used = {*statistics.numerical, *statistics.categorical}
+        formulas = " ".join(self.derived_features.values())
+        return FittedFeatures(
+            numerical=tuple(self._numerical(*entry) for entry in statistics.numerical.items()),
+            categorical=tuple(statistics.categorical.values()),
+            input_types={
+                name: "double" if name in statistics.numerical else data_type
+                for name, data_type in column_types.items()
+                if name in used or re.search(rf"(?<![\w']){re.escape(name)}(?![\w'(])", formulas)
+            },
+            derived=dict(self.derived_features),
+            interactions=self.interactions,
+        )
+
+    def _numerical(self, column: str, statistics: NumericStatistics) -> NumericalFeature:
+        fill = {
+            "mean": statistics.summary.mean,
+            "median": statistics.median,
+            "most_frequent": statistics.mode,
+            "constant": CONSTANT_FILL,
+        }[self.impute_strategy]
+        filled = None if fill is None else statistics.summary.filled_with(fill)
+        if filled is None or not filled.n_values:
+            raise ValueError(f"Feature {column!r} has no training value")
+        return NumericalFeature(column, fill, filled.mean, filled.deviation(), self.scale_numerical)
+
+    def _refuse(self, *_args, **_kwargs) -> NoReturn:
+        """Refused: only the result of :meth:`fit` can do this."""
+        raise NotFittedError("The preprocessor is not fitted; use the result of fit()")
+
+    transform = save = feature_names = _refuse
+
+
+def fit_together(
+    rows: DataFrame, variants: Sequence[Preprocessor], candidates: Sequence[str] | None = None
+) -> list[FittedFeatures]:
+    """Fit settings that differ in fill, scaling or interactions, in the scans of a single fit."""
+    return _fit(rows, variants, candidates, NO_FOLDS, [None])
+
+
+def _fit(
+    rows: DataFrame,
+    variants: Sequence[Preprocessor],
+    candidates: Sequence[str] | None,
+    folds: Folds,
+    held_out: Sequence[int | None],
+) -> list[FittedFeatures]:
+    first = variants[0].with_kinds_detected(rows, candidates)
+    statistics = gather_statistics(
+        with_columns(rows, first.derived_features),
+        first.numerical_features,
+        first.categorical_features,
+        strategies={variant.impute_strategy for variant in variants},
+        median_rank_error=min(variant.median_rank_error for variant in variants),
+        folds=folds,
+        held_out=held_out,
+    )
+    types = dict(rows.dtypes)
+    return [variant.from_statistics(found, types) for variant in variants for found in statistics]

@@ -1,0 +1,208 @@
+"""Exact quantiles of columns of any size, without sorting or shuffling their values.
+
+A first pass counts each column's values in a bounded number of ordered cells, which brackets
+every wanted rank. Each further pass cuts the open brackets into thousands of finer cells, for all
+columns and ranks at once. Columns with few distinct values need no further pass, and a trillion
+distinct values need about three. Only cell counts ever leave a task.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from foldwise.functions.sql import chain, literal, pick, significant_bits
+from foldwise.operators.frames import aggregate, melt
+from foldwise.operators.summaries import Summary
+
+FIRST_PASS_BITS = 8
+CELLS_PER_PASS = 2**19
+MIN_CELLS_PER_BRACKET = 2**6
+MAX_CELLS_PER_BRACKET = 2**13
+
+
+class Series(NamedTuple):
+    """The non-NULL values of a double expression in the rows that meet a condition."""
+
+    value: str
+    condition: str = "true"
+
+
+class Cell(NamedTuple):
+    """``count`` values, of which ``low`` is the smallest and ``high`` the largest."""
+
+    low: float
+    high: float
+    count: int
+
+
+@dataclass(frozen=True)
+class Bracket:
+    """Where a wanted value lies: it is number ``offset``, from 0, among the values of ``cell``."""
+
+    series: Series
+    cell: Cell
+    offset: int
+
+    @property
+    def is_exact(self) -> bool:
+        """Whether the value is known."""
+        return self.cell.low == self.cell.high or self.offset in (0, self.cell.count - 1)
+
+    @property
+    def value(self) -> float:
+        """The end of the cell that is nearest in rank; the wanted value itself if exact."""
+        return self.cell.low if 2 * self.offset < self.cell.count else self.cell.high
+
+
+def _bracket(series: Series, cells: Iterable[Cell], rank: int) -> Bracket:
+    for cell in sorted(cells):
+        if rank < cell.count:
+            return Bracket(series, cell, rank)
+        rank -= cell.count
+    raise RuntimeError("The table changed between two passes over it")
+
+
+@dataclass(frozen=True)
+class Histogram:
+    """A series summarized in cells that do not overlap; the key ``None`` holds the gaps."""
+
+    series: Series
+    cells: dict[float | None, Summary]
+    summary: Summary
+
+    @staticmethod
+    def of(series: Series, cells: dict[float | None, Summary]) -> "Histogram":
+        """A histogram with its overall summary worked out."""
+        return Histogram(series, cells, Summary.merge(cells.values()))
+
+    @staticmethod
+    def merge(series: Series, parts: Iterable["Histogram"]) -> "Histogram":
+        """The histogram of a series that consists of the given disjoint parts."""
+        pieces = defaultdict(list)
+        for part in parts:
+            for key, cell in part.cells.items():
+                pieces[key].append(cell)
+        merged = {k: Summary.merge(same) if len(same) > 1 else same[0] for k, same in pieces.items()}
+        return Histogram.of(series, merged)
+
+    def bracket(self, rank: int) -> Bracket:
+        """The bracket of the value at a zero-based rank."""
+        cells = (Cell(c.minimum, c.maximum, c.n_values) for c in self.cells.values() if c.n_values)
+        return _bracket(self.series, cells, rank)
+
+
+def _records(frame: DataFrame) -> Iterable[tuple]:
+    return zip(*(column.to_pylist() for column in frame.toArrow().columns))
+
+
+def grouped_histograms(
+    frame: DataFrame, values: Sequence[str], group: str, bits: int = FIRST_PASS_BITS
+) -> dict[int, list[Histogram]]:
+    """Histograms of double expressions for each of a few integer groups, such as folds."""
+    placed = melt(frame, values, f"{group} AS part")
+    counted = aggregate(
+        placed.selectExpr("*", f"{significant_bits('value', bits)} AS cell"),
+        ["part", "place", "cell"],
+        "count(*)",
+        "avg(value)",
+        "var_pop(value) * count(*)",
+        "min(value)",
+        "max(value)",
+    )
+    cells = defaultdict(lambda: [{} for _ in values])
+    for part, place, key, n, *figures in _records(counted):
+        cells[part][place][key] = Summary(0, n) if key is None else Summary(n, 0, *figures)
+    return {
+        part: [Histogram.of(Series(v, f"{group} = {part}"), c) for v, c in zip(values, columns)]
+        for part, columns in cells.items()
+    }
+
+
+def histograms(frame: DataFrame, values: Sequence[str]) -> list[Histogram]:
+    """Histograms of double expressions over all rows, from one pass."""
+    empty = [Histogram.of(Series(value), {}) for value in values]
+    return grouped_histograms(frame, values, "0").get(0, empty)
+
+
+def narrow(frame: DataFrame, brackets: Sequence[Bracket], slack: Sequence[float]) -> list[Bracket]:
+    """Tighten each bracket until it is exact or holds no more values than its ``slack``."""
+    brackets = list(brackets)
+    while True:
+        pending = [i for i, b in enumerate(brackets) if not b.is_exact and b.cell.count > slack[i]]
+        if not pending:
+            return brackets
+        spans = list(dict.fromkeys((brackets[i].series, brackets[i].cell) for i in pending))
+        finer = dict(zip(spans, _subdivide(frame, spans)))
+        for index in pending:
+            old = brackets[index]
+            brackets[index] = _bracket(old.series, finer[old.series, old.cell], old.offset)
+
+
+def _subdivide(frame: DataFrame, spans: Sequence[tuple[Series, Cell]]) -> list[list[Cell]]:
+    n_cells = min(max(CELLS_PER_PASS // len(spans), MIN_CELLS_PER_BRACKET), MAX_CELLS_PER_BRACKET)
+    inside = [
+        f"{series.value} >= {literal(cell.low)} AND {series.value} <= {literal(cell.high)}"
+        for series, cell in spans
+    ]
+    hits = [
+        f"IF({test} AND ({series.condition}), {series.value}, NULL)"
+        for test, (series, _) in zip(inside, spans)
+    ]
+    low = pick((cell.low for _, cell in spans), "place")
+    width = pick((cell.high - cell.low for _, cell in spans), "place")
+    placed = (
+        melt(frame.where(chain("OR", list(dict.fromkeys(inside)))), hits)
+        .where("value IS NOT NULL")
+        .selectExpr("*", f"floor((value - {low}) / {width} * {n_cells}) AS cell")
+    )
+    counted = aggregate(placed, ["place", "cell"], "min(value)", "max(value)", "count(*)")
+    cells = [[] for _ in spans]
+    for place, _, *figures in _records(counted):
+        cells[place].append(Cell(*figures))
+    return cells
+
+
+def values_at_ranks(
+    frame: DataFrame,
+    columns: Sequence[Histogram],
+    ranks: Sequence[Iterable[int]],
+    rank_error: float = 0.0,
+) -> list[dict[int, float]]:
+    """For each histogram, the values at the given zero-based ranks.
+
+    A value may be off by ``rank_error`` times the number of values, which saves passes.
+    """
+    wanted = [(place, rank) for place, some in enumerate(ranks) for rank in sorted(set(some))]
+    brackets = [columns[place].bracket(rank) for place, rank in wanted]
+    slack = [rank_error * columns[place].summary.n_values for place, _ in wanted]
+    found = [{} for _ in columns]
+    for (place, rank), bracket in zip(wanted, narrow(frame, brackets, slack)):
+        found[place][rank] = bracket.value
+    return found
+
+
+def quantiles(
+    frame: DataFrame,
+    columns: Sequence[Histogram],
+    fractions: Sequence[float],
+    rank_error: float = 0.0,
+) -> list[list[float | None]]:
+    """For each histogram, its quantiles, interpolated linearly; ``None`` without values."""
+    counts = [column.summary.n_values for column in columns]
+    positions = [[fraction * (n - 1) for fraction in fractions] if n else [] for n in counts]
+    ranks = [[step(p) for p in some for step in (math.floor, math.ceil)] for some in positions]
+    found = values_at_ranks(frame, columns, ranks, rank_error)
+    return [
+        [_interpolate(values, position) for position in some] or [None] * len(fractions)
+        for values, some in zip(found, positions)
+    ]
+
+
+def _interpolate(values: dict[int, float], position: float) -> float:
+    below, above = values[math.floor(position)], values[math.ceil(position)]
+    share = position % 1
+    return below if below == above else (1 - share) * below + share * above

@@ -1,0 +1,72 @@
+"""One-pass estimates with a stated error, from sketches whose size does not grow with the rows."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from foldwise.functions.sql import literals, number, pick, without_nan
+from foldwise.operators.frames import aggregate, melt, union
+from foldwise.runtime import local_table
+
+# A group's sketches are merged by one task, so the number of tasks that produce them is bounded.
+MAX_PARTIAL_SKETCHES = 8192
+# 2^14 registers give distinct counts a standard error of 0.8%.
+REGISTER_BITS = 14
+
+
+def group_quantiles(
+    frame: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[float], rank_error: float
+) -> DataFrame:
+    """For each group, the exact ``n_values`` of an expression and its quantile ``estimates``.
+
+    The Greenwald-Khanna sketch keeps each estimate's rank within ``rank_error`` times the count.
+    """
+    accuracy = math.ceil(2 / rank_error)
+    return aggregate(
+        frame.coalesce(MAX_PARTIAL_SKETCHES),
+        keys,
+        f"count({value}) AS n_values",
+        f"percentile_approx({value}, array({literals(fractions)}), {accuracy}) AS estimates",
+    )
+
+
+def _with_every_column(values: DataFrame, n_columns: int) -> DataFrame:
+    """Add a gap for each column, so that a table without rows still reports all of them."""
+    places = [(place,) for place in range(n_columns)]
+    return union([values, local_table(values.sparkSession, places, "place int")])
+
+
+def column_quantiles(
+    table: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.001
+) -> DataFrame:
+    """One ``estimate`` for each numeric column and percentile; NULL for a column without values."""
+    values = _with_every_column(melt(table, [number(name) for name in columns]), len(columns))
+    fractions = [percent / 100 for percent in percents]
+    return (
+        group_quantiles(values, ["place"], "value", fractions, rank_error)
+        .selectExpr("*", f"posexplode(array({literals(percents)})) AS (step, pct)")
+        .selectExpr(
+            f"{pick(columns, 'place')} AS column_name",
+            "pct",
+            "n_values",
+            "estimates[step] AS estimate",
+        )
+    )
+
+
+def column_cardinalities(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's exact number of values, and a HyperLogLog estimate of the distinct ones."""
+    types = dict(table.dtypes)
+    known = [without_nan(name, types[name]) for name in columns]
+    hashes = melt(table, [f"IF({value} IS NULL, NULL, xxhash64({value}))" for value in known])
+    return aggregate(
+        _with_every_column(hashes, len(columns)).coalesce(MAX_PARTIAL_SKETCHES),
+        ["place"],
+        "count(value) AS n_values",
+        f"hll_sketch_estimate(hll_sketch_agg(value, {REGISTER_BITS})) AS estimate",
+    ).selectExpr(
+        f"{pick(columns, 'place')} AS column_name",
+        "n_values",
+        "least(estimate, n_values) AS distinct_estimate",
+    )

@@ -1,0 +1,126 @@
+"""Everything that feature processing learns from training rows, gathered in shared passes."""
+
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from foldwise.functions.sql import number
+from foldwise.operators.quantiles import Histogram, Series, grouped_histograms, quantiles
+from foldwise.operators.splitting import NO_FOLDS, Folds
+from foldwise.operators.summaries import Summary, modes, summarize
+from foldwise.operators.vocabulary import MAX_LISTED_VALUES, Vocabulary, tally_categories
+from foldwise.runtime import in_parallel
+
+_PART = "__part"
+
+
+@dataclass(frozen=True)
+class NumericStatistics:
+    """A numeric column's summary, with its median and mode if they were asked for."""
+
+    summary: Summary
+    median: float | None = None
+    mode: float | None = None
+
+
+@dataclass(frozen=True)
+class TableStatistics:
+    """The statistics of the feature columns over one set of rows."""
+
+    numerical: Mapping[str, NumericStatistics]
+    categorical: Mapping[str, Vocabulary]
+
+
+def gather_statistics(
+    rows: DataFrame,
+    numerical: Sequence[str],
+    categorical: Sequence[str],
+    strategies: Collection[str],
+    median_rank_error: float = 0.0,
+    folds: Folds = NO_FOLDS,
+    held_out: Sequence[int | None] = (None,),
+) -> list[TableStatistics]:
+    """The statistics that the fill ``strategies`` need, once for each entry of ``held_out``.
+
+    An entry names a fold to leave out, or is ``None`` for all rows. Figures are counted by fold
+    and added up afterwards, so all entries share the same scans.
+    """
+    subsets = _Subsets(folds.assign(rows, _PART), held_out)
+    values = [number(name) for name in numerical]
+    nothing = [[None] * len(values) for _ in held_out]
+
+    def summaries_and_medians() -> tuple[list, list]:
+        if not values:
+            return nothing, nothing
+        if "median" in strategies:
+            return subsets.summaries_with_medians(values, median_rank_error)
+        return subsets.summaries(values), nothing
+
+    def commonest() -> list:
+        return subsets.modes(values) if values and "most_frequent" in strategies else nothing
+
+    (summaries, medians), most_frequent, vocabularies = in_parallel(
+        rows.sparkSession,
+        [summaries_and_medians, commonest, lambda: subsets.vocabularies(categorical)],
+    )
+    return [
+        TableStatistics(dict(zip(numerical, map(NumericStatistics, *figures))), words)
+        for *figures, words in zip(summaries, medians, most_frequent, vocabularies)
+    ]
+
+
+@dataclass(frozen=True)
+class _Subsets:
+    """Sets of rows that each leave out at most one fold. Methods answer for every set."""
+
+    rows: DataFrame
+    held_out: Sequence[int | None]
+
+    @staticmethod
+    def _condition(fold: int | None) -> str:
+        return "true" if fold is None else f"{_PART} <> {fold}"
+
+    @staticmethod
+    def _kept(by_fold: Mapping, fold: int | None) -> list:
+        return [figures for part, figures in by_fold.items() if part != fold]
+
+    def summaries(self, values: Sequence[str]) -> list[list[Summary]]:
+        by_fold = summarize(self.rows, values, _PART)
+        return [
+            [Summary.merge(p[i] for p in self._kept(by_fold, fold)) for i in range(len(values))]
+            for fold in self.held_out
+        ]
+
+    def summaries_with_medians(self, values: Sequence[str], rank_error: float) -> tuple[list, list]:
+        by_fold = grouped_histograms(self.rows, values, _PART)
+        merged = [
+            Histogram.merge(
+                Series(value, self._condition(fold)), (p[i] for p in self._kept(by_fold, fold))
+            )
+            for fold in self.held_out
+            for i, value in enumerate(values)
+        ]
+        medians = [median for (median,) in quantiles(self.rows, merged, [0.5], rank_error)]
+        summaries = [histogram.summary for histogram in merged]
+        spans = [slice(at, at + len(values)) for at in range(0, len(merged), len(values))]
+        return [summaries[span] for span in spans], [medians[span] for span in spans]
+
+    def modes(self, values: Sequence[str]) -> list[list[float | None]]:
+        return [modes(self.rows.where(self._condition(fold)), values) for fold in self.held_out]
+
+    def vocabularies(self, columns: Sequence[str]) -> list[dict[str, Vocabulary]]:
+        if not columns:
+            return [{} for _ in self.held_out]
+        all_types = dict(self.rows.dtypes)
+        types = {name: all_types[name] for name in columns}
+        tallies = tally_categories(self.rows, types, _PART)
+
+        def vocabulary(name: str, fold: int | None) -> Vocabulary:
+            tally = sum(self._kept(tallies[name], fold), Counter())
+            if len(tally) > MAX_LISTED_VALUES:
+                return Vocabulary.from_rows(self.rows.where(self._condition(fold)), name)
+            return Vocabulary.from_tally(name, types[name], tally)
+
+        return [{name: vocabulary(name, fold) for name in columns} for fold in self.held_out]

@@ -1,0 +1,69 @@
+"""Count, mean, spread and range of numeric columns, in a form that can be merged."""
+
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from foldwise.operators.frames import aggregate, melt
+
+
+@dataclass(frozen=True)
+class Summary:
+    """One column over some rows. ``squares`` sums the squared distances from the mean."""
+
+    n_values: int = 0
+    n_missing: int = 0
+    mean: float | None = None
+    squares: float | None = None
+    minimum: float | None = None
+    maximum: float | None = None
+
+    @staticmethod
+    def merge(parts: Iterable["Summary"]) -> "Summary":
+        """The summary of the rows of all parts together (Chan, Golub and LeVeque 1983)."""
+        parts = list(parts)
+        n_missing = sum(part.n_missing for part in parts)
+        parts = [part for part in parts if part.n_values]
+        if not parts:
+            return Summary(n_missing=n_missing)
+        minimum, maximum = min(p.minimum for p in parts), max(p.maximum for p in parts)
+        if math.isinf(minimum) or math.isinf(maximum):
+            raise ValueError("A numeric column holds an infinite value")
+        n_values = sum(part.n_values for part in parts)
+        mean = math.fsum(part.n_values * part.mean for part in parts) / n_values
+        squares = math.fsum(p.squares + p.n_values * (p.mean - mean) ** 2 for p in parts)
+        if minimum == maximum:
+            mean, squares = minimum, 0.0
+        return Summary(n_values, n_missing, mean, squares, minimum, maximum)
+
+    def filled_with(self, fill: float) -> "Summary":
+        """The summary that the column has once its gaps take the value ``fill``."""
+        values = Summary(self.n_values, 0, self.mean, self.squares, self.minimum, self.maximum)
+        return Summary.merge([values, Summary(self.n_missing, 0, fill, 0.0, fill, fill)])
+
+    def deviation(self, sample: bool = False) -> float | None:
+        """The population or sample standard deviation, if there are enough values for it."""
+        divisor = self.n_values - 1 if sample else self.n_values
+        return math.sqrt(self.squares / divisor) if divisor > 0 else None
+
+
+def summarize(frame: DataFrame, values: Sequence[str], group: str = "0") -> dict[int, list[Summary]]:
+    """Summaries of double expressions for each of a few integer groups, such as folds."""
+    named = frame.selectExpr(f"{group} AS part", *[f"{v} AS v{i}" for i, v in enumerate(values)])
+    figures = [
+        f"struct(count(v{i}), avg(v{i}), var_pop(v{i}) * count(v{i}), min(v{i}), max(v{i}))"
+        for i in range(len(values))
+    ]
+    return {
+        part: [Summary.merge([Summary(n, n_rows - n, *rest)]) for n, *rest in columns]
+        for part, n_rows, *columns in aggregate(named, ["part"], "count(*)", *figures).collect()
+    }
+
+
+def modes(frame: DataFrame, values: Sequence[str]) -> list[float | None]:
+    """The commonest value of each double expression, the smallest on a tie."""
+    counts = aggregate(melt(frame, values).dropna(), ["place", "value"], "count(*) AS n")
+    best = dict(aggregate(counts, ["place"], "min(struct(-n, value)).value").collect())
+    return [best.get(place) for place in range(len(values))]

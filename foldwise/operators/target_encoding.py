@@ -1,0 +1,127 @@
+"""Replace a category with very many values by the smoothed mean label of its training rows."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from foldwise.functions.sql import literal, number, pick, quote, without_nan
+from foldwise.operators.frames import aggregate, require_columns, with_columns
+from foldwise.operators.lookup import lookup
+from foldwise.operators.splitting import NO_FOLDS, Folds
+from foldwise.runtime import materialize
+from foldwise.sources.storage import ArtifactFolder
+
+DEFAULT_SMOOTHING = 10.0
+
+_KEY, _PART, _ROWS, _MEAN = "__category", "__part", "__category_rows", "__category_mean"
+
+
+def _category(rows: DataFrame, column: str) -> str:
+    require_columns(rows, [column], "feature")
+    return without_nan(column, dict(rows.dtypes)[column])
+
+
+def _smoothed(total: str, n: str, prior: str, smoothing: float) -> str:
+    weight = literal(float(smoothing))
+    return f"try_divide({total} + {weight} * {prior}, {n} + {weight})"
+
+
+def _finish(matched: DataFrame, prior: str, output: str, rows_output: str | None) -> DataFrame:
+    added = {rows_output: f"coalesce({_ROWS}, 0)"} if rows_output else {}
+    added[output] = f"double(coalesce({_MEAN}, {prior}))"
+    return with_columns(matched, added).drop(_KEY, _PART, _ROWS, _MEAN)
+
+
+@dataclass(frozen=True)
+class TargetEncoding:
+    """The encodings of one column: ``table`` has ``value``, ``n_rows`` and ``encoding``."""
+
+    column: str
+    overall_mean: float | None
+    table: DataFrame
+
+    def encode(self, rows: DataFrame, output: str, rows_output: str | None = None) -> DataFrame:
+        """Add each row's encoding, and optionally the number of training rows behind it.
+
+        A gap or an unseen category gets the overall mean.
+        """
+        keyed = with_columns(rows, {_KEY: _category(rows, self.column)})
+        matched = lookup(keyed, self.table.toDF(_KEY, _ROWS, _MEAN), [_KEY])
+        return _finish(matched, literal(self.overall_mean), output, rows_output)
+
+    def to_document(self, folder: ArtifactFolder) -> dict:
+        """The JSON form; the table is written to ``folder``."""
+        return {**vars(self), "table": folder.put_table("target-encoding", self.table)}
+
+    @staticmethod
+    def from_document(document: dict, folder: ArtifactFolder) -> "TargetEncoding":
+        """The inverse of :meth:`to_document`."""
+        return TargetEncoding(**{**document, "table": folder.get_table(document["table"])})
+
+
+class TargetStatistics:
+    """Label sums by category and fold, from which both kinds of encoding follow.
+
+    A category's encoding is ``(sum + smoothing * mean) / (rows + smoothing)``, where ``mean`` is
+    the mean label of all rows that count, so rare categories stay close to it. Tasks add up their
+    own rows before the shuffle, which keeps a dominant category cheap.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        column: str,
+        label: str,
+        folds: Folds = NO_FOLDS,
+        smoothing: float = DEFAULT_SMOOTHING,
+    ):
+        if not smoothing >= 0:
+            raise ValueError(f"Smoothing must be zero or more, not {smoothing!r}")
+        self._column, self._folds, self._smoothing = column, folds, smoothing
+        labelled = rows.selectExpr(
+            f"{_category(rows, column)} AS value", f"{folds.sql} AS part", f"{number(label)} AS y"
+        )
+        sums = aggregate(
+            labelled, ["value", "part"], "count(*) AS n", "count(y) AS known", "sum(y) AS total"
+        )
+        sums = materialize(sums, "label-sums")
+        self._by_fold = aggregate(
+            sums, ["part"], "sum(n) AS n", "sum(known) AS known", "sum(total) AS total"
+        ).collect()
+        if any(fold.known < fold.n for fold in self._by_fold):
+            raise ValueError(f"The label {label!r} has missing values")
+        self._sums = sums.where("value IS NOT NULL")
+
+    def _mean_label(self, held_out: int | None = None) -> float | None:
+        kept = sorted(fold for fold in self._by_fold if fold.part != held_out)
+        return sum(fold.total for fold in kept) / sum(fold.n for fold in kept) if kept else None
+
+    def encoding(self) -> TargetEncoding:
+        """The encoding over all rows, for rows that took no part in it."""
+        mean = self._mean_label()
+        smoothed = _smoothed("sum(total)", "sum(n)", literal(mean), self._smoothing)
+        table = aggregate(self._sums, ["value"], "sum(n) AS n_rows", f"{smoothed} AS encoding")
+        return TargetEncoding(self._column, mean, table)
+
+    def encode_out_of_fold(
+        self, rows: DataFrame, output: str, rows_output: str | None = None
+    ) -> DataFrame:
+        """Encode the training rows themselves, each from the other folds only."""
+        means = [self._mean_label(fold) for fold in self._folds.numbers]
+        others = self._sums.selectExpr(
+            "value", "part", f"{_other_folds('n')} AS n", f"{_other_folds('total')} AS total"
+        )
+        smoothed = _smoothed("total", "n", pick(means, "part - 1"), self._smoothing)
+        table = others.selectExpr("value", "part", "n", smoothed).toDF(_KEY, _PART, _ROWS, _MEAN)
+        keyed = with_columns(rows, {_KEY: _category(rows, self._column), _PART: self._folds.sql})
+        matched = lookup(keyed, table, [_KEY, _PART])
+        return _finish(matched, pick(means, f"{_PART} - 1"), output, rows_output)
+
+
+def _other_folds(column: str) -> str:
+    """A category's sum over its other folds; no trace of the row's own fold enters it."""
+    frames = ("UNBOUNDED PRECEDING AND 1 PRECEDING", "1 FOLLOWING AND UNBOUNDED FOLLOWING")
+    return " + ".join(
+        f"coalesce(sum({column}) OVER (PARTITION BY value ORDER BY part ROWS BETWEEN {frame}), 0)"
+        for frame in frames
+    )

@@ -1,0 +1,150 @@
+"""Encoded, labelled and folded rows, with the passes over them that several fits can share."""
+
+import threading
+from collections.abc import Sequence
+from dataclasses import replace
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from foldwise.errors import EmptyFoldError
+from foldwise.functions.sql import number
+from foldwise.operators.features import FittedFeatures
+from foldwise.operators.frames import require_columns, select, with_columns
+from foldwise.operators.moments import Moments, design_products
+from foldwise.operators.splitting import NO_FOLDS, Folds
+from foldwise.operators.summaries import Summary, summarize
+from foldwise.operators.target_encoding import DEFAULT_SMOOTHING, TargetStatistics
+from foldwise.runtime import checkpoint
+
+LABEL = "__label"
+FOLD = "__fold"
+VECTOR = "__vector"
+
+# Iterative learners run hundreds of short stages, so tasks must be neither tiny nor huge.
+MIN_ROWS_PER_TASK = 15_000
+MAX_ROWS_PER_TASK = 1_000_000
+
+
+def require_filled_folds(sizes: Sequence[int]) -> None:
+    """Stop if any fold has no rows."""
+    empty = [fold for fold, size in enumerate(sizes, 1) if not size]
+    if empty:
+        raise EmptyFoldError(f"{len(empty)} of {len(sizes)} folds are empty, first fold {empty[0]}")
+
+
+class TrainingSet:
+    """What models are fitted on.
+
+    ``rows`` keeps the raw columns and adds the encoded ones, the label and the fold. Columns in
+    ``target_encoded`` become one more feature each: out of fold for these rows, so that no row
+    sees its own label, and over all of them in the ``features`` that score later rows.
+
+    Methods that take ``held_out`` leave that fold out, and cover all rows if it is ``None``.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: FittedFeatures,
+        label: str,
+        folds: Folds = NO_FOLDS,
+        target_encoded: Sequence[str] = (),
+        target_smoothing: float = DEFAULT_SMOOTHING,
+    ):
+        require_columns(rows, [label], "target")
+        if target_encoded and folds.count < 2:
+            raise ValueError("Target encoding of training rows needs at least two folds")
+        encoded = features.encode(rows)
+        for column in target_encoded:
+            statistics = TargetStatistics(rows, column, label, folds, target_smoothing)
+            features = replace(
+                features,
+                target_encodings=(*features.target_encodings, statistics.encoding()),
+                input_types={**features.input_types, column: dict(rows.dtypes)[column]},
+            )
+            encoded = statistics.encode_out_of_fold(encoded, features.design.numbers[-1])
+        if not features.width:
+            raise ValueError("There are no features to train on")
+
+        self.spark = rows.sparkSession
+        self.features = features
+        self.folds = folds
+        self.rows = with_columns(encoded, {LABEL: number(label), FOLD: folds.sql})
+        self._lock = threading.RLock()
+        self._products: np.ndarray | None = None
+        self._labels: list[Summary] | None = None
+        self._snapshot: DataFrame | None = None
+
+    def _products_by_fold(self) -> np.ndarray:
+        with self._lock:
+            if self._products is None:
+                self._products = design_products(
+                    self.rows, self.features.design, LABEL, f"{FOLD} - 1", self.folds.count
+                )
+            return self._products
+
+    def _labels_by_fold(self) -> list[Summary]:
+        with self._lock:
+            if self._labels is None:
+                found = summarize(self.rows, [LABEL], FOLD)
+                labels = [found.get(fold, [Summary()])[0] for fold in self.folds.numbers]
+                if any(summary.n_missing for summary in labels):
+                    raise ValueError("The label has missing values")
+                self._labels = labels
+            return self._labels
+
+    def products(self, held_out: int | None = None) -> np.ndarray:
+        """The summed products of the design and the label."""
+        by_fold = self._products_by_fold()
+        return by_fold[[fold != held_out for fold in self.folds.numbers]].sum(axis=0)
+
+    def moments(self, held_out: int | None = None) -> Moments:
+        """The moments of the design and the label."""
+        return Moments.from_products(self.products(held_out), self.features.design)
+
+    def labels(self, held_out: int | None = None) -> Summary:
+        """A summary of the label."""
+        by_fold = enumerate(self._labels_by_fold(), 1)
+        summary = Summary.merge(part for fold, part in by_fold if fold != held_out)
+        if not summary.n_values:
+            raise ValueError("There are no rows to train on")
+        return summary
+
+    def fold_sizes(self) -> list[int]:
+        """The number of rows in each fold, from whichever pass has been made already."""
+        if self._products is not None:
+            return [int(count) for count in self._products[:, 0, 0]]
+        return [summary.n_values for summary in self._labels_by_fold()]
+
+    def n_rows(self, held_out: int | None = None) -> int:
+        """The number of rows."""
+        return sum(size for fold, size in enumerate(self.fold_sizes(), 1) if fold != held_out)
+
+    def training_rows(self, held_out: int | None = None) -> DataFrame:
+        """The encoded rows."""
+        return _without_fold(self.rows, held_out)
+
+    def snapshot(self) -> DataFrame:
+        """Features, label and fold alone, evenly partitioned and checkpointed once.
+
+        Iterative learners start from here, so a lost executor costs a reread and nothing more.
+        """
+        with self._lock:
+            if self._snapshot is None:
+                design, n_rows = self.features.design, self.labels().n_values
+                tabled = [vocabulary.column for vocabulary in self.features.tabled]
+                compact = select(self.rows, [*design.numbers, *design.slots, *tabled, LABEL, FOLD])
+                busy = min(self.spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
+                n_tasks = max(busy, 1 + n_rows // MAX_ROWS_PER_TASK)
+                self._snapshot = checkpoint(compact.repartition(n_tasks))
+            return self._snapshot
+
+    def vectors(self, held_out: int | None = None) -> DataFrame:
+        """The features as an MLlib vector, and the label."""
+        rows = _without_fold(self.snapshot(), held_out)
+        return self.features.with_vector(rows, VECTOR).select(VECTOR, LABEL)
+
+
+def _without_fold(rows: DataFrame, held_out: int | None) -> DataFrame:
+    return rows if held_out is None else rows.where(f"{FOLD} <> {held_out}")

@@ -1,0 +1,123 @@
+"""Cross-validation in which feature processing differs between candidates, or between folds."""
+
+import functools
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from foldwise.functions.sql import number
+from foldwise.operators.cross_validation import FoldScores, cross_validate_many, measure
+from foldwise.operators.features import FittedFeatures
+from foldwise.operators.frames import union, with_columns
+from foldwise.operators.linear import LinearLearner
+from foldwise.operators.models import Regressor
+from foldwise.operators.moments import MAX_DENSE_WIDTH, Moments, design_products
+from foldwise.operators.open_encoding import OpenEncoding
+from foldwise.operators.splitting import Folds, check_fold_count
+from foldwise.operators.training_set import FOLD, LABEL, TrainingSet, require_filled_folds
+from foldwise.runtime import in_parallel
+
+# Keeps the code that Spark generates for one scoring pass small enough to be compiled well.
+MAX_TERMS_PER_PASS = 400
+
+
+@dataclass(frozen=True)
+class Trial:
+    """A model to cross-validate. ``features[i]`` is used while fold ``i + 1`` is held out."""
+
+    regressor: Regressor
+    features: Sequence[FittedFeatures]
+
+    @property
+    def n_folds(self) -> int:
+        """The trial's number of folds."""
+        return len(self.features)
+
+    def fold_of(self, fine_fold: str) -> str:
+        """SQL for the trial's fold, given a row's fold in a split that refines it."""
+        return f"(({fine_fold}) - 1) % {self.n_folds} + 1"
+
+
+def run_trials(
+    rows: DataFrame,
+    label: str,
+    folds: Folds,
+    trials: Sequence[Trial],
+    metrics: Iterable[str] | None = None,
+) -> list[FoldScores]:
+    """Cross-validate trials whose features come from the same raw columns.
+
+    A trial may have fewer folds than ``folds`` if its count divides theirs. Linear trials take
+    one pass to fit and one to score between them; others are fitted one by one.
+    """
+    for trial in trials:
+        check_fold_count(trial.n_folds)
+        if folds.count % trial.n_folds:
+            raise ValueError(f"{folds.count} folds cannot be merged into {trial.n_folds}")
+    variants = [features for trial in trials for features in trial.features]
+    are_linear = all(isinstance(trial.regressor.learner, LinearLearner) for trial in trials)
+    if are_linear and all(map(OpenEncoding.can_express, variants)):
+        encoding = OpenEncoding.covering(variants)
+        if encoding.design.width <= MAX_DENSE_WIDTH:
+            encoded = encoding.encode(variants[0].derive(rows))
+            encoded = with_columns(encoded, {LABEL: number(label), FOLD: folds.sql})
+            return _run_on_shared_moments(encoded, encoding, folds.count, trials, metrics)
+    alone = [functools.partial(_run_alone, rows, label, folds, t, metrics) for t in trials]
+    return in_parallel(rows.sparkSession, alone)
+
+
+def _run_on_shared_moments(
+    encoded: DataFrame,
+    encoding: OpenEncoding,
+    n_fine_folds: int,
+    trials: Sequence[Trial],
+    metrics: Iterable[str] | None,
+) -> list[FoldScores]:
+    design = encoding.design
+    fine = design_products(encoded, design, LABEL, f"{FOLD} - 1", n_fine_folds)
+    total = fine.sum(axis=0)
+
+    def fold_models(trial: Trial) -> np.ndarray:
+        by_fold = fine.reshape(-1, trial.n_folds, *total.shape).sum(axis=0)
+        require_filled_folds(by_fold[:, 0, 0])
+        models = []
+        for features, held_out in zip(trial.features, by_fold):
+            matrix, offset = encoding.map_to(features)
+            moments = Moments.from_products(total - held_out, design).mapped(matrix, offset)
+            fitted = trial.regressor.learner.solve(moments)
+            models.append([fitted.intercept + fitted.weights @ offset, *fitted.weights @ matrix])
+        return np.array(models)
+
+    def score(some: Sequence[Trial]) -> list[FoldScores]:
+        fold_names = {f"__fold{i}": trial.fold_of(FOLD) for i, trial in enumerate(some)}
+        predictions = {
+            f"__held_out{i}": design.linear(fold_models(trial), f"__fold{i} - 1")
+            for i, trial in enumerate(some)
+        }
+        predicted = with_columns(with_columns(encoded, fold_names), predictions)
+        return measure(predicted, zip(range(len(some)), fold_names, predictions), metrics)
+
+    step = max(1, MAX_TERMS_PER_PASS // (len(design.numbers) + len(design.slots)))
+    passes = [functools.partial(score, trials[at : at + step]) for at in range(0, len(trials), step)]
+    return [scores for some in in_parallel(encoded.sparkSession, passes) for scores in some]
+
+
+def _run_alone(
+    rows: DataFrame, label: str, fine: Folds, trial: Trial, metrics: Iterable[str] | None
+) -> FoldScores:
+    folds = Folds(trial.n_folds, trial.fold_of(fine.sql))
+    if all(features is trial.features[0] for features in trial.features):
+        data = TrainingSet(rows, trial.features[0], label, folds)
+        return cross_validate_many(data, [trial.regressor], metrics)[0].scores
+
+    def predict_fold(fold: int) -> DataFrame:
+        data = TrainingSet(rows, trial.features[fold - 1], label, folds)
+        model = trial.regressor.fit(data, fold)
+        require_filled_folds(data.fold_sizes())
+        predicted = model.predict_encoded(data.rows.where(f"{FOLD} = {fold}"), "__held_out")
+        return predicted.select(FOLD, LABEL, "__held_out")
+
+    parts = in_parallel(rows.sparkSession, [functools.partial(predict_fold, f) for f in folds.numbers])
+    return measure(union(parts), [(0, FOLD, "__held_out")], metrics)[0]

@@ -1,0 +1,131 @@
+"""The categories that training saw in a column, in order, and the commonest of them.
+
+A short vocabulary is listed in the query plan, so encoding needs no join. A long one, such as
+that of an id-like column, stays a table: it is never collected, however far it grows.
+"""
+
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from decimal import Decimal
+
+from pyspark.sql import DataFrame
+
+from foldwise.functions.sql import literal, literals, quote, without_nan
+from foldwise.operators.frames import aggregate, melt, with_columns
+from foldwise.operators.lookup import lookup
+from foldwise.operators.ranking import with_running_total
+from foldwise.sources.storage import ArtifactFolder
+
+MAX_LISTED_VALUES = 256
+
+_NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
+_KEY = "__category"
+
+
+def category_sql(column: str, data_type: str) -> str:
+    """SQL for a row's category in a column that training saw with this type; NULL for a gap."""
+    return f"string({quote(column)})" if data_type == "string" else without_nan(column, data_type)
+
+
+def slot_sql(category: str, values: Sequence[str], data_type: str) -> str:
+    """SQL for a category's place among ``values``, from 0, or -1 if it is not one of them."""
+    known = f"CAST(array({literals(values)}) AS ARRAY<{data_type}>)"
+    return f"int(array_position({known}, {category})) - 1"
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """A column's categories: numbers in numeric order, anything else by code point.
+
+    Exactly one of ``values`` (as text) and ``table`` (``value``, ``slot``) is set.
+    """
+
+    column: str
+    data_type: str
+    mode: str
+    size: int
+    values: tuple[str, ...] | None = None
+    table: DataFrame | None = None
+
+    @staticmethod
+    def from_tally(column: str, data_type: str, tally: Mapping[str, int]) -> "Vocabulary":
+        """A listed vocabulary from the number of rows for each value."""
+        if not tally:
+            raise ValueError(f"Feature {column!r} has no training value")
+        is_numeric = data_type.partition("(")[0] in _NUMERIC_TYPES
+        values = tuple(sorted(tally, key=Decimal if is_numeric else None))
+        return Vocabulary(column, data_type, max(values, key=tally.get), len(values), values)
+
+    @staticmethod
+    def from_rows(rows: DataFrame, column: str) -> "Vocabulary":
+        """A vocabulary of any size, kept as a table."""
+        data_type = dict(rows.dtypes)[column]
+        values = rows.selectExpr(f"{without_nan(column, data_type)} AS value").dropna()
+        counts = aggregate(values, ["value"], "count(*) AS n")
+        ranked = with_running_total(counts, "value", "1", "rank")
+        size, mode = ranked.selectExpr("count(*)", "string(min(struct(-n, value)).value)").first()
+        if not size:
+            raise ValueError(f"Feature {column!r} has no training value")
+        table = ranked.selectExpr("value", "rank - 1 AS slot")
+        return Vocabulary(column, data_type, mode, size, table=table)
+
+    @property
+    def is_listed(self) -> bool:
+        """Whether the values are held here rather than in a table."""
+        return self.values is not None
+
+    @property
+    def filled(self) -> str:
+        """SQL for a row's category, with the commonest one in place of a gap."""
+        mode = f"CAST({literal(self.mode)} AS {self.data_type})"
+        return f"coalesce({category_sql(self.column, self.data_type)}, {mode})"
+
+    @property
+    def slot(self) -> str:
+        """SQL for a row's slot in a listed vocabulary, or -1 if training never saw its category."""
+        return slot_sql(self.filled, self.values, self.data_type)
+
+    def attach(self, rows: DataFrame, table: DataFrame, column: str, output: str) -> DataFrame:
+        """Add ``column`` of a table keyed by ``value`` for each row's filled category."""
+        keyed = table.selectExpr(f"value AS {_KEY}", f"{column} AS {quote(output)}")
+        return lookup(with_columns(rows, {_KEY: self.filled}), keyed, [_KEY]).drop(_KEY)
+
+    def with_slot(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the number of the one indicator that is 1, or NULL for an unseen category."""
+        if self.is_listed:
+            return with_columns(rows, {output: f"nullif({self.slot}, -1)"})
+        return self.attach(rows, self.table, "slot", output)
+
+    def to_document(self, folder: ArtifactFolder) -> dict:
+        """The JSON form; a table is written to ``folder``."""
+        table = None if self.is_listed else folder.put_table("vocabulary", self.table)
+        return {**vars(self), "table": table}
+
+    @staticmethod
+    def from_document(document: dict, folder: ArtifactFolder) -> "Vocabulary":
+        """The inverse of :meth:`to_document`."""
+        if document["table"]:
+            return Vocabulary(**{**document, "table": folder.get_table(document["table"])})
+        return Vocabulary(**{**document, "values": tuple(document["values"])})
+
+
+def tally_categories(
+    rows: DataFrame, types: Mapping[str, str], group: str = "0"
+) -> dict[str, dict[int, Counter]]:
+    """Rows for each column, group and value, from one pass.
+
+    At most one value more than can be listed is collected for each column and group. A tally of
+    that length is incomplete, and tells the caller to use :meth:`Vocabulary.from_rows`.
+    """
+    texts = [f"string({without_nan(name, data_type)})" for name, data_type in types.items()]
+    values = melt(rows, texts, f"{group} AS part").where("value IS NOT NULL")
+    counts = (
+        aggregate(values, ["place", "part", "value"], "count(*) AS n")
+        .selectExpr("*", "row_number() OVER (PARTITION BY place, part ORDER BY value) AS rank")
+        .where(f"rank <= {MAX_LISTED_VALUES + 1}")
+    )
+    tallies = [defaultdict(Counter) for _ in types]
+    for place, part, value, n, _ in counts.collect():
+        tallies[place][part][value] = n
+    return dict(zip(types, tallies))
