@@ -22,6 +22,8 @@ from foldwise.runtime import local_table, new_folder, spread
 from foldwise.sources.storage import read_json
 
 HEADLINE_METRICS = ("rmse", "mae", "r2")
+# For runs that only want the model: a linear fit knows these two metrics without another pass.
+FIT_ONLY = {"training": {"cross_validate": False}, "evaluation": {"metrics": ("rmse", "r2")}}
 
 
 def exam_config(data_dir: str, output_dir: str, **changes: dict[str, Any]) -> dict[str, Any]:
@@ -107,7 +109,7 @@ def target_encoded_score_job(
         data_dir,
         output_dir or new_folder(spark, "target-encoded-run"),
         preprocessing={"target_encoded_features": [SCHOOL]},
-        training={"cross_validate": False},
+        **FIT_ONLY,
     )
     train(spark, config)
     return score(spark, config).predictions.withColumnRenamed(SCORE, "prediction")

@@ -18,7 +18,7 @@ from foldwise.exams.tables import (
     exam_training_set,
     load,
 )
-from foldwise.operators.cross_validation import FoldScores
+from foldwise.operators.fold_scores import FoldScores
 from foldwise.operators.models import Regressor
 from foldwise.operators.preprocessing import IMPUTE_STRATEGIES, Preprocessor
 from foldwise.operators.splitting import VALIDATION_FOLD

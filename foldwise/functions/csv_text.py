@@ -52,21 +52,26 @@ def is_number(field: str) -> str:
 
 def is_integer(field: str) -> str:
     """A number without point or exponent that fits 64 bits."""
-    fits = f"try_cast({field} AS BIGINT) IS NOT NULL"
+    fits = f"(octet_length({field}) < 19 OR try_cast({field} AS BIGINT) IS NOT NULL)"
     return f"({field} RLIKE {literal(_INTEGER_PATTERN)} AND {fits})"
 
 
 def is_boolean(field: str) -> str:
     """``true`` or ``false`` in any ASCII case; ``yes`` and ``no`` are text."""
-    return f"({field} RLIKE {literal(_BOOLEAN_PATTERN)})"
+    ends_right = f"(endswith({field}, 'e') OR endswith({field}, 'E'))"
+    return f"({ends_right} AND {field} RLIKE {literal(_BOOLEAN_PATTERN)})"
 
 
 def kind_of(value: str) -> str:
-    """The kind bit of a field whose gap words are already NULL."""
+    """The kind bit of a field whose gap words are already NULL.
+
+    Byte comparisons go first, so that a typical field meets one regular expression at most.
+    """
     return (
         f"CASE WHEN {value} IS NULL THEN {GAP}"
-        f" WHEN {is_number(value)} THEN IF({is_integer(value)}, {INTEGER}, {FLOAT})"
-        f" WHEN {is_boolean(value)} THEN {BOOLEAN} ELSE {TEXT} END"
+        f" WHEN {value} >= 'A' THEN IF({is_boolean(value)}, {BOOLEAN}, {TEXT})"
+        f" WHEN NOT contains({value}, '.') AND {is_integer(value)} THEN {INTEGER}"
+        f" WHEN {is_number(value)} THEN {FLOAT} ELSE {TEXT} END"
     )
 
 

@@ -7,6 +7,8 @@ from numbers import Integral, Real
 
 from pyspark.sql.types import StructField
 
+INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9 _.,:/#<>+-]*")
 
 
@@ -53,9 +55,10 @@ def chain(operator: str, terms: Sequence[str]) -> str:
     return f"({chain(operator, terms[:middle])} {operator} {chain(operator, terms[middle:])})"
 
 
-def number(name: str) -> str:
-    """A column as a double whose gaps, NaN included, are NULL."""
-    return f"nanvl(double({quote(name)}), NULL)"
+def number(name: str, data_type: str | None = None) -> str:
+    """A column as a double whose gaps, NaN included, are NULL. Known integers skip the NaN test."""
+    value = f"double({quote(name)})"
+    return value if data_type in INTEGER_TYPES else f"nanvl({value}, NULL)"
 
 
 def without_nan(name: str, data_type: str) -> str:

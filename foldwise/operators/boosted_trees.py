@@ -1,0 +1,115 @@
+"""A fitted ensemble of boosted trees, and the input that its trees are grown on.
+
+MLlib takes its first tree as the starting estimate and applies no learning rate to it. That
+leaves jagged residuals, and costs accuracy against boosting from a constant. A handful of decoy
+rows turn the first tree into that constant. They are nearly weightless, can be told apart by one
+extra feature, and have labels so extreme that each level of the first tree is spent on cutting
+one of them off. All real rows thus share a single leaf. The decoys are then fitted exactly, and
+play no part in the trees that follow.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import ClassVar
+
+import numpy as np
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+
+from foldwise.functions.sql import literal
+from foldwise.operators.features import FittedFeatures
+from foldwise.operators.frames import union, with_columns
+from foldwise.operators.mllib import IMPORTANCE_SCHEMA, RAW_PREDICTION, get_model, put_model
+from foldwise.operators.training_set import FOLD, LABEL, VECTOR
+from foldwise.runtime import local_table
+from foldwise.sources.storage import ArtifactFolder
+
+DECOY = "__decoy"
+WEIGHT = "__weight"
+
+
+def with_decoys(
+    encoded: DataFrame, features: FittedFeatures, n_rows: int, depth: int, copies: int
+) -> DataFrame:
+    """Add ``copies`` of one decoy for each level to rows whose labels have a spread near 1.
+
+    Weights and labels are powers of two, so the decoys' residuals come out as exactly zero.
+    """
+    design, weight = features.design, 2.0 ** (math.ceil(math.log2(n_rows)) - 40)
+    decoys = encoded.sparkSession.range(0, depth * copies, numPartitions=1).selectExpr(
+        *(f"{literal(center)} AS {name}" for name, center in zip(design.numbers, design.centers)),
+        *(f"-1 AS {name}" for name in design.slots),
+        f"-pow(2, 40 + 3 * (id % {depth})) AS {LABEL}",
+        f"0 AS {FOLD}",
+        f"double(1 + id % {depth}) AS {DECOY}",
+        f"{literal(weight)} AS {WEIGHT}",
+    )
+    return union([with_columns(encoded, {DECOY: "0D", WEIGHT: "1D"}), decoys])
+
+
+def with_tree_vector(rows: DataFrame, features: FittedFeatures, depth: int) -> DataFrame:
+    """Add the vector for rows of :func:`with_decoys`, declaring its last entry a category."""
+    decoy = {"idx": features.width, "num_vals": depth + 1}
+    attributes = {"ml_attr": {"attrs": {"nominal": [decoy]}, "num_attrs": features.width + 1}}
+    return features.with_vector(rows, VECTOR, extra=[DECOY]).withMetadata(VECTOR, attributes)
+
+
+def bundle(
+    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
+) -> GBTRegressionModel:
+    """Weighted trees as one model, through a public constructor that PySpark does not wrap."""
+    gateway = spark.sparkContext._gateway
+    package = gateway.jvm.org.apache.spark.ml.regression
+    members = gateway.new_array(package.DecisionTreeRegressionModel, len(trees))
+    factors = gateway.new_array(gateway.jvm.double, len(trees))
+    for index, (tree, weight) in enumerate(zip(trees, weights)):
+        members[index], factors[index] = tree._java_obj, float(weight)
+    model = GBTRegressionModel(package.GBTRegressionModel(f"gbt_{trees[0].uid}", members, factors))
+    return model.setFeaturesCol(VECTOR).setPredictionCol(RAW_PREDICTION)
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """A model of ``(label - center) / scale`` whose first tree is the starting constant.
+
+    ``reductions`` holds how much each later tree lowered the training loss.
+    """
+
+    kind: ClassVar[str] = "boosted_trees"
+
+    model: GBTRegressionModel
+    center: float
+    scale: float
+    reductions: Sequence[float]
+
+    @property
+    def n_trees(self) -> int:
+        """The number of boosted trees."""
+        return len(self.reductions)
+
+    def predict(self, encoded: DataFrame, features: FittedFeatures, output: str) -> DataFrame:
+        """Add the prediction for encoded rows."""
+        vectors = features.with_vector(with_columns(encoded, {DECOY: "0D"}), VECTOR, extra=[DECOY])
+        prediction = f"{literal(self.center)} + {literal(self.scale)} * {RAW_PREDICTION}"
+        predicted = with_columns(self.model.transform(vectors), {output: prediction})
+        return predicted.drop(DECOY, VECTOR, RAW_PREDICTION)
+
+    def importance(self, spark: SparkSession, features: FittedFeatures) -> DataFrame:
+        """Each feature's share of the error reduction from splits, by ``feature_index``."""
+        gains = np.zeros(features.width + 1)
+        for tree, reduction in zip(self.model.trees[1:], self.reductions):
+            shares = tree.featureImportances
+            gains[shares.indices] += reduction * shares.values
+        gains = gains[:-1]
+        return local_table(spark, enumerate(gains / (gains.sum() or 1.0)), IMPORTANCE_SCHEMA)
+
+    def to_document(self, folder: ArtifactFolder) -> dict:
+        """The JSON form; the trees are written to ``folder``."""
+        return {**vars(self), "model": put_model(folder, self.model)}
+
+    @staticmethod
+    def from_document(document: dict, folder: ArtifactFolder) -> "BoostedTrees":
+        """The inverse of :meth:`to_document`."""
+        model = get_model(folder, document["model"])
+        return BoostedTrees(model, document["center"], document["scale"], document["reductions"])

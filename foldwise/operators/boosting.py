@@ -1,27 +1,37 @@
 """Gradient-boosted trees (Friedman 2001) on MLlib's distributed tree learner."""
 
+import itertools
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    GBTRegressionModel,
-    GBTRegressor,
-)
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PredictionModel
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.sql import DataFrame
 
 from foldwise.errors import EmptyFoldError
 from foldwise.functions.sql import literal
-from foldwise.operators.frames import aggregate, with_columns
-from foldwise.operators.mllib import COLUMNS, RAW_PREDICTION, MLlibPredictor
+from foldwise.operators.boosted_trees import (
+    WEIGHT,
+    BoostedTrees,
+    bundle,
+    with_decoys,
+    with_tree_vector,
+)
+from foldwise.operators.frames import with_columns
+from foldwise.operators.mllib import COLUMNS, RAW_PREDICTION
 from foldwise.operators.quantiles import histograms, quantiles
 from foldwise.operators.training_set import FOLD, LABEL, VECTOR, TrainingSet
 from foldwise.runtime import checkpoint
 
 LOSSES = {"squared_error": "squared", "absolute_error": "absolute"}
-TREES_BETWEEN_CHECKPOINTS = 5
+TREES_BETWEEN_CHECKPOINTS = 4
+# With this many decoys to spare, a subsample all but never misses one of them.
+SPARE_DECOYS = 30
+
+_HELD = "__held"
+_TRAINING, _VALIDATION = f"{FOLD} > 0 AND NOT {_HELD}", _HELD
 
 
 class Stage(NamedTuple):
@@ -74,91 +84,111 @@ class BoostingLearner:
         if self.num_leaves:
             notes.append(f"num_leaves={self.num_leaves} is applied as a depth of {self.depth}")
         if self.reg_lambda:
-            notes.append(f"The leaf penalty reg_lambda={self.reg_lambda} is left out: MLlib has none")
+            notes.append(f"The leaf penalty of {self.reg_lambda} is left out, as MLlib has none")
         return notes
 
     def _tree_settings(self) -> dict:
         return {
             **COLUMNS,
+            "weightCol": WEIGHT,
             "maxDepth": self.depth,
             "maxBins": self.max_bin,
             "minInstancesPerNode": math.ceil(self.min_samples_leaf),
             "seed": self.random_state,
         }
 
-    def fit(self, data: TrainingSet, held_out: int | None = None) -> MLlibPredictor:
-        """Fit on all rows outside the fold ``held_out``. MLlib does not shrink the first tree."""
-        center, scale, step = data.labels(held_out).mean, 1.0, self.learning_rate
-        rows = data.vectors(held_out)
-        if self.loss == "squared_error":
-            # MLlib's gradient is twice the residual.
-            step /= 2
-        else:
-            # Its gradient is a bare sign here, so steps only suit a label of about unit spread.
-            scale = _half_interquartile_range(rows) or data.labels(held_out).deviation() or 1.0
-        booster = GBTRegressor(
-            maxIter=self.n_estimators,
+    def _booster(self) -> GBTRegressor:
+        # Under squared error, MLlib fits its trees to twice the residual.
+        step = self.learning_rate / 2 if self.loss == "squared_error" else self.learning_rate
+        return GBTRegressor(
+            maxIter=1 + self.n_estimators,
             stepSize=step,
             lossType=LOSSES[self.loss],
             subsamplingRate=self.subsample,
             featureSubsetStrategy=str(self.max_features or "all"),
             **self._tree_settings(),
         )
+
+    def _input(self, data: TrainingSet, rows: DataFrame, center: float, scale: float) -> DataFrame:
+        copies = self.min_samples_leaf
+        if self.subsample < 1:
+            copies = (2 * copies + SPARE_DECOYS) / self.subsample
         scaled = with_columns(rows, {LABEL: f"({LABEL} - {literal(center)}) / {literal(scale)}"})
-        return MLlibPredictor(booster.fit(scaled), center, scale)
+        padded = with_decoys(scaled, data.features, data.n_rows(), self.depth, math.ceil(copies))
+        return with_tree_vector(padded, data.features, self.depth)
+
+    def fit(self, data: TrainingSet, held_out: int | None = None) -> BoostedTrees:
+        """Fit on all rows outside the fold ``held_out``."""
+        labels, rows = data.labels(held_out), data.snapshot(held_out)
+        center, scale = labels.mean, labels.deviation() or 1.0
+        if self.loss == "absolute_error":
+            rows, center, scale = self._for_sign_steps(rows, scale)
+        rows = self._input(data, rows, center, scale)
+        model = self._booster().fit(rows)
+        errors = model.evaluateEachIteration(rows, LOSSES[self.loss])
+        return BoostedTrees(model, center, scale, _reductions(errors))
+
+    def _for_sign_steps(self, rows: DataFrame, deviation: float) -> tuple[DataFrame, float, float]:
+        """Rows, center and scale for a loss whose gradient is a bare sign.
+
+        The scale sets the size of a step. Labels beyond the reach of all steps together are
+        clipped, which changes no sign but keeps outliers out of the starting estimate.
+        """
+        (found,) = quantiles(rows, histograms(rows, [LABEL]), [0.25, 0.5, 0.75], rank_error=0.02)
+        median, scale = found[1], (found[2] - found[0]) / 2 or deviation
+        reach = 2 * scale * (1 + self.n_estimators * self.learning_rate)
+        clipped = f"greatest(least({LABEL}, {literal(median + reach)}), {literal(median - reach)})"
+        return with_columns(rows, {LABEL: clipped}), median, scale
 
     def fit_until_stalled(
         self, data: TrainingSet, held_out: int, patience: int
-    ) -> tuple[MLlibPredictor, list[Stage]]:
+    ) -> tuple[BoostedTrees, list[Stage]]:
         """Add trees until ``patience`` in succession bring no new lowest error on ``held_out``.
 
-        Returns the trees up to the best one, and the errors after every tree that was grown.
-        MLlib's own rule gives up at the first tree that does not help, so trees are grown one at
-        a time here, each on the residuals that the earlier ones leave.
+        Returns the trees up to the best one, and the errors after every tree. MLlib boosts for as
+        long as each tree helps, but has no patience. From there, trees are grown one at a time on
+        the residuals that the earlier ones leave.
         """
         if self.loss != "squared_error" or self.subsample < 1 or self.max_features:
             raise ValueError("Early stopping supports squared error on all rows and features only")
-        center = data.labels(held_out).mean
+        labels = data.labels(held_out)
         if not data.fold_sizes()[held_out - 1]:
             raise EmptyFoldError("Early stopping needs validation rows")
+        scale = labels.deviation() or 1.0
+        rows = self._input(data, data.snapshot(), labels.mean, scale)
+        rows = with_columns(rows, {_HELD: f"{FOLD} = {held_out}"})
+
+        # Entry n of these lists is about n trees; entry 0 is the starting constant.
+        opening = self._booster().setParams(validationIndicatorCol=_HELD, validationTol=0).fit(rows)
+        trees, weights, sides = opening.trees, opening.treeWeights, (_TRAINING, _VALIDATION)
+        errors = [*zip(*(opening.evaluateEachIteration(rows.where(s), "squared") for s in sides))]
+
+        def n_best() -> int:
+            return min(range(1, len(errors)), key=lambda n_trees: errors[n_trees][1], default=0)
 
+        residuals, n_opening = _subtract(opening, 1.0, rows), len(trees)
         grower = DecisionTreeRegressor(**self._tree_settings())
-        step = f"{LABEL} - {literal(float(self.learning_rate))} * {RAW_PREDICTION}"
-        residuals = with_columns(data.snapshot(), {LABEL: f"{LABEL} - {literal(center)}"})
-        residuals = data.features.with_vector(residuals, VECTOR)
-        trees, stages, n_best = [], [], 0
-        while len(trees) < min(self.n_estimators, n_best + patience):
-            trees.append(grower.fit(residuals.where(f"{FOLD} <> {held_out}")))
-            residuals = with_columns(trees[-1].transform(residuals), {LABEL: step})
-            residuals = residuals.drop(RAW_PREDICTION)
-            if len(trees) % TREES_BETWEEN_CHECKPOINTS == 0:
-                residuals = data.features.with_vector(checkpoint(residuals.drop(VECTOR)), VECTOR)
-            stages.append(Stage(len(trees), *_rmse_by_side(residuals, held_out)))
-            n_best = min(stages, key=lambda stage: stage.validation_rmse).n_trees
-        ensemble = _ensemble(data.spark, trees[:n_best], self.learning_rate)
-        return MLlibPredictor(ensemble, center), stages
-
-
-def _half_interquartile_range(rows: DataFrame) -> float:
-    ((lower, upper),) = quantiles(rows, histograms(rows, [LABEL]), [0.25, 0.75], rank_error=0.02)
-    return (upper - lower) / 2
-
-
-def _rmse_by_side(residuals: DataFrame, held_out: int) -> tuple[float, float]:
-    sides = (f"{FOLD} <> {held_out}", f"{FOLD} = {held_out}")
-    errors = [f"sqrt(avg(IF({side}, {LABEL} * {LABEL}, NULL)))" for side in sides]
-    return tuple(aggregate(residuals, [], *errors).first())
-
-
-def _ensemble(
-    spark: SparkSession, trees: list[DecisionTreeRegressionModel], weight: float
-) -> GBTRegressionModel:
-    """Bundle equally weighted trees through a public constructor that PySpark does not wrap."""
-    gateway = spark.sparkContext._gateway
-    package = gateway.jvm.org.apache.spark.ml.regression
-    members = gateway.new_array(package.DecisionTreeRegressionModel, len(trees))
-    weights = gateway.new_array(gateway.jvm.double, len(trees))
-    for index, tree in enumerate(trees):
-        members[index], weights[index] = tree._java_obj, float(weight)
-    ensemble = GBTRegressionModel(package.GBTRegressionModel(GBTRegressor().uid, members, weights))
-    return ensemble.setFeaturesCol(VECTOR).setPredictionCol(RAW_PREDICTION)
+        while len(trees) <= min(self.n_estimators, n_best() + patience):
+            if (len(trees) - n_opening) % TREES_BETWEEN_CHECKPOINTS == 0:
+                compact = checkpoint(residuals.where(f"{FOLD} > 0").drop(VECTOR))
+                residuals = with_tree_vector(compact, data.features, self.depth)
+            trees.append(grower.fit(residuals.where(_TRAINING)))
+            weights.append(self.learning_rate)
+            residuals = _subtract(trees[-1], self.learning_rate, residuals)
+            by_side = [f"avg(IF({side}, {LABEL} * {LABEL}, NULL))" for side in sides]
+            errors.append(residuals.selectExpr(*by_side).first())
+
+        kept = slice(n_best() + 1)
+        reductions = _reductions([training for training, _ in errors[kept]])
+        model = bundle(data.spark, trees[kept], weights[kept])
+        stages = [Stage(n, *(scale * math.sqrt(e) for e in pair)) for n, pair in enumerate(errors)]
+        return BoostedTrees(model, labels.mean, scale, reductions), stages[1:]
+
+
+def _reductions(errors: Sequence[float]) -> list[float]:
+    return [max(before - after, 0.0) for before, after in itertools.pairwise(errors)]
+
+
+def _subtract(model: PredictionModel, weight: float, rows: DataFrame) -> DataFrame:
+    residual = f"{LABEL} - {literal(weight)} * {RAW_PREDICTION}"
+    return with_columns(model.transform(rows), {LABEL: residual}).drop(RAW_PREDICTION)

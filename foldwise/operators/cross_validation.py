@@ -11,22 +11,20 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 
 from foldwise.functions import metrics as aggregates
-from foldwise.functions.sql import array
+from foldwise.operators.design import WEIGHTS
 from foldwise.operators.evaluation import evaluate
+from foldwise.operators.fold_scores import ALL_ROWS, FoldScores, measure, measure_linear
 from foldwise.operators.frames import aggregate, with_columns
 from foldwise.operators.linear import LinearPredictor
 from foldwise.operators.models import Model, Regressor
+from foldwise.operators.moments import MAX_DENSE_WIDTH
 from foldwise.operators.quantiles import grouped_histograms, quantiles
 from foldwise.operators.splitting import check_fold_count
 from foldwise.operators.training_set import FOLD, LABEL, TrainingSet, require_filled_folds
 from foldwise.runtime import in_parallel, local_table, materialize
-from foldwise.sources.storage import write_json, write_report
-
-# The fold number under which a model of all rows is measured on those same rows.
-ALL_ROWS = 0
 
 _MEDIAN_ERROR = "neg_median_absolute_error"
 
@@ -43,51 +41,6 @@ SCORINGS: Mapping[str, aggregates.Metric | None] = {
 }
 
 
-@dataclass(frozen=True)
-class FoldScores:
-    """One candidate's scores: a row of ``fold``, ``n_rows`` and the ``metrics`` for each fold."""
-
-    metrics: Sequence[str]
-    rows: Sequence[Row]
-
-    @property
-    def held_out(self) -> list[Row]:
-        """The rows of the held-out folds."""
-        return [row for row in self.rows if row.fold != ALL_ROWS]
-
-    @property
-    def on_all_rows(self) -> Row:
-        """The row of the model that was fitted and measured on all rows."""
-        return next(row for row in self.rows if row.fold == ALL_ROWS)
-
-    def mean(self, metric: str) -> float:
-        """The unweighted mean over the held-out folds."""
-        return float(np.mean([row[metric] for row in self.held_out]))
-
-    def std(self, metric: str) -> float:
-        """The sample deviation over the held-out folds; NaN if any score is not finite."""
-        with np.errstate(invalid="ignore"):
-            return float(np.std([row[metric] for row in self.held_out], ddof=1))
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        """The scores as a DataFrame."""
-        names = ["fold", "n_rows", *self.metrics]
-        schema = ", ".join(["fold int", "n_rows bigint", *(f"{m} double" for m in self.metrics)])
-        return local_table(spark, ([row[name] for name in names] for row in self.rows), schema)
-
-    def write(self, spark: SparkSession, folder: str) -> None:
-        """Write ``cv_results.csv`` (the metrics, then the fold) and ``cv_summary.json``."""
-        header = [*self.metrics, "fold"]
-        lines = ([row[name] for name in header] for row in self.held_out)
-        write_report(spark, f"{folder}/cv_results.csv", header, lines)
-        measured = self.metrics if self.held_out else ()
-        summary = {
-            "mean_metrics": {metric: self.mean(metric) for metric in measured},
-            "std_metrics": {metric: self.std(metric) for metric in measured},
-        }
-        write_json(spark, f"{folder}/cv_summary.json", summary)
-
-
 @dataclass(frozen=True)
 class Validated:
     """A candidate's scores, with its model of all rows and its fold models where fitted."""
@@ -111,12 +64,20 @@ def _fit_each(
     return [models[at : at + len(held_out)] for at in range(0, len(models), len(held_out))]
 
 
+def _are_dense_linear(models: Sequence[Model]) -> bool:
+    is_dense = not models[0].features.tabled and models[0].features.width <= MAX_DENSE_WIDTH
+    return is_dense and all(isinstance(model.predictor, LinearPredictor) for model in models)
+
+
+def _weights(models: Sequence[Model]) -> np.ndarray:
+    return np.array([model.predictor.row for model in models])
+
+
 def _predict_held_out(encoded: DataFrame, models: Sequence[Model], output: str) -> DataFrame:
-    predictors = [model.predictor for model in models]
-    if all(isinstance(p, LinearPredictor) and not p.effects for p in predictors):
-        by_fold = np.array([predictor.row for predictor in predictors])
-        prediction = models[0].features.design.linear(by_fold, f"{FOLD} - 1")
-        return with_columns(encoded, {output: prediction})
+    if _are_dense_linear(models):
+        design = models[0].features.design
+        weighted = design.with_weights(encoded, _weights(models), f"{FOLD} - 1")
+        return with_columns(weighted, {output: design.prediction}).drop(WEIGHTS)
     # Catalyst folds these projections into the CASE, so each row runs through one model only.
     names = [f"__model{fold}" for fold in range(1, len(models) + 1)]
     for model, name in zip(models, names):
@@ -136,35 +97,31 @@ def out_of_fold_predictions(data: TrainingSet, candidate: Regressor | Estimator)
     return predict_with_fold_models(data, _fit_each(data, [candidate], data.folds.numbers)[0])
 
 
-def measure(
-    rows: DataFrame, entries: Iterable[tuple[int, str, str]], metrics: Iterable[str] | None
+def _measure(
+    data: TrainingSet, entries: Sequence[tuple[int, Sequence[Model]]], metrics: Sequence[str]
 ) -> list[FoldScores]:
-    """Score many predictions of labelled rows in one pass.
-
-    An entry is a candidate's number, from 0, with SQL for a fold and for a prediction.
-    """
-    entries, names = list(entries), aggregates.metric_names(metrics)
-    stacked = array(
-        f"named_struct('candidate', {candidate}, 'fold', {fold}, 'prediction', {prediction})"
-        for candidate, fold, prediction in entries
-    )
-    predictions = rows.selectExpr(LABEL, f"inline({stacked})")
-    found = sorted(evaluate(predictions, LABEL, metrics=names, by=["candidate", "fold"]).collect())
-    return [
-        FoldScores(names, [row for row in found if row.candidate == candidate])
-        for candidate in sorted({candidate for candidate, _, _ in entries})
-    ]
+    """Score each numbered candidate's fold models, or its single model of all rows."""
+    if all(_are_dense_linear(models) for _, models in entries):
+        weights = [(candidate, _weights(models)) for candidate, models in entries]
+        design, products = data.features.design, data.products_by_fold()
+        return measure_linear(data.rows, design, products, weights, metrics)
+    rows, predictions = data.rows, []
+    for index, (candidate, models) in enumerate(entries):
+        name, is_final = f"__prediction{index}", len(models) == 1
+        if is_final:
+            rows = models[0].predict_encoded(rows, name)
+        else:
+            rows = _predict_held_out(rows, models, name)
+        predictions.append((candidate, str(ALL_ROWS) if is_final else FOLD, name))
+    return measure(rows, predictions, metrics)
 
 
 def measure_on_all_rows(
     data: TrainingSet, models: Sequence[Model], metrics: Iterable[str] | None = None
 ) -> list[FoldScores]:
-    """Score models of this training set on all its rows, as fold :data:`ALL_ROWS`, in one pass."""
-    rows, entries = data.rows, []
-    for index, model in enumerate(models):
-        rows = model.predict_encoded(rows, f"__final{index}")
-        entries.append((index, str(ALL_ROWS), f"__final{index}"))
-    return measure(rows, entries, metrics)
+    """Score models of this training set on all its rows, in one pass at most."""
+    entries = [(index, [model]) for index, model in enumerate(models)]
+    return _measure(data, entries, aggregates.metric_names(metrics))
 
 
 def cross_validate_many(
@@ -176,20 +133,14 @@ def cross_validate_many(
     """Cross-validate candidates on the same folds.
 
     With ``fit_all_rows`` each one is also fitted on all rows, alongside its fold models, and
-    measured on those rows as fold :data:`ALL_ROWS`.
+    measured on those rows as fold 0.
     """
     metrics = aggregates.metric_names(metrics)
     held_out = [*data.folds.numbers, *([None] if fit_all_rows else [])]
     fitted = _fit_each(data, candidates, held_out)
     finals = [models.pop() if fit_all_rows else None for models in fitted]
-    rows, entries = data.rows, []
-    for index, (models, final) in enumerate(zip(fitted, finals)):
-        rows = _predict_held_out(rows, models, f"__held_out{index}")
-        entries.append((index, FOLD, f"__held_out{index}"))
-        if final:
-            rows = final.predict_encoded(rows, f"__final{index}")
-            entries.append((index, str(ALL_ROWS), f"__final{index}"))
-    return list(map(Validated, measure(rows, entries, metrics), finals, fitted))
+    entries = [*enumerate(fitted), *((i, [final]) for i, final in enumerate(finals) if final)]
+    return list(map(Validated, _measure(data, entries, metrics), finals, fitted))
 
 
 def cross_validate(

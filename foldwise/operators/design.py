@@ -4,8 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from foldwise.functions.sql import chain, literal, pick
+from foldwise.functions.sql import array, chain, literals
+
+WEIGHTS = "__weights"
 
 
 @dataclass(frozen=True)
@@ -37,20 +40,21 @@ class Design:
         blocks = zip(self.slots, self.sizes)
         return [*self.numbers, *(f"double({c} = {i})" for c, size in blocks for i in range(size))]
 
-    def linear(self, models: np.ndarray, choice: str = "0") -> str:
-        """SQL for the prediction of one of several linear models, chosen row by row.
+    def with_weights(self, rows: DataFrame, models: np.ndarray, choice: str = "0") -> DataFrame:
+        """Give each row the weights of one of several linear models, for :attr:`prediction`.
 
-        Each row of ``models`` is an intercept followed by the weights, and ``choice`` computes
-        the row to use. A block costs one array lookup, whatever its size.
+        Each row of ``models`` is an intercept followed by the weights, and ``choice`` is SQL for
+        the one to use. A zero goes before each block, which is what slot -1 then finds.
         """
+        padded = np.insert(models, [1 + start for start in self.block_starts], 0.0, axis=1)
+        table = array(f"array({literals(model)})" for model in padded)
+        return rows.selectExpr("*", f"{table}[{choice}] AS {WEIGHTS}")
 
-        def weight(column: int) -> str:
-            values = models[:, column]
-            return literal(values[0]) if len(values) == 1 else pick(values, choice)
-
-        terms = [weight(0), *(f"{weight(1 + i)} * {name}" for i, name in enumerate(self.numbers))]
-        for slot, start, size in zip(self.slots, self.block_starts, self.sizes):
-            # Each model's weights follow a zero, which is what slot -1 finds.
-            block = np.pad(models[:, 1 + start : 1 + start + size], [(0, 0), (1, 0)])
-            terms.append(pick(block.ravel(), f"({choice}) * {size + 1} + {slot} + 1"))
+    @property
+    def prediction(self) -> str:
+        """SQL for a row's linear prediction. A block costs one lookup, whatever its size."""
+        terms = [f"{WEIGHTS}[0]"]
+        terms += [f"{WEIGHTS}[{place}] * {name}" for place, name in enumerate(self.numbers, 1)]
+        for n_zeros, (slot, start) in enumerate(zip(self.slots, self.block_starts), 1):
+            terms.append(f"{WEIGHTS}[{1 + start + n_zeros} + {slot}]")
         return chain("+", terms)

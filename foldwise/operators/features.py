@@ -36,8 +36,8 @@ def fill_numbers(rows: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     return with_columns(rows, {name: _filled(name, fill) for name, fill in fills.items()})
 
 
-def _filled(column: str, fill: float) -> str:
-    return f"coalesce({number(column)}, {literal(float(fill))})"
+def _filled(column: str, fill: float, data_type: str | None = None) -> str:
+    return f"coalesce({number(column, data_type)}, {literal(float(fill))})"
 
 
 @dataclass(frozen=True)
@@ -60,13 +60,12 @@ class NumericalFeature:
         """What the centered value is divided by; 1 for a constant column."""
         return self.deviation if self.scaled and self.deviation else 1.0
 
-    @property
-    def sql(self) -> str:
-        """SQL for the filled and scaled value."""
-        filled = _filled(self.column, self.fill)
+    def sql(self, data_type: str | None = None) -> str:
+        """SQL for the filled and scaled value of a column that is stored as ``data_type``."""
+        filled = _filled(self.column, self.fill, data_type)
         if not self.scaled:
             return filled
-        return f"(({filled} - {literal(self.center)}) / {literal(self.divisor)})"
+        return f"(({filled} - {literal(self.center)}) * {literal(1 / self.divisor)})"
 
 
 @dataclass(frozen=True)
@@ -108,16 +107,16 @@ class FittedFeatures:
         return list(itertools.accumulate(sizes, initial=len(self.design.numbers)))[:-1]
 
     @property
-    def _pairs(self) -> list[tuple[NumericalFeature, NumericalFeature]]:
-        factors = self.numerical if self.interactions else ()
+    def _pairs(self) -> list[tuple[int, int]]:
+        factors = range(len(self.numerical)) if self.interactions else ()
         return list(itertools.combinations_with_replacement(factors, 2))
 
     @property
     def design(self) -> Design:
         """The columns that :meth:`encode` adds."""
-        typical = {feature: feature.mean - feature.center for feature in self.numerical}
+        typical = [feature.mean - feature.center for feature in self.numerical]
         centers = [
-            *(typical[feature] for feature in self.numerical),
+            *typical,
             *(typical[a] * typical[b] for a, b in self._pairs),
             *(encoding.overall_mean or 0.0 for encoding in self.target_encodings),
         ]
@@ -135,15 +134,15 @@ class FittedFeatures:
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """Fill, and scale if so fitted, each feature column in place; categories stay as such."""
-        cleaned = {feature.column: feature.sql for feature in self.numerical}
+        cleaned = {feature.column: feature.sql() for feature in self.numerical}
         cleaned.update({vocabulary.column: vocabulary.filled for vocabulary in self.categorical})
         return with_columns(self.derive(rows), cleaned)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the columns of :attr:`design` beside the raw ones."""
-        design = self.design
-        numbers = [feature.sql for feature in self.numerical]
-        numbers += [f"{a.sql} * {b.sql}" for a, b in self._pairs]
+        design, types = self.design, dict(rows.dtypes)
+        numbers = [feature.sql(types.get(feature.column)) for feature in self.numerical]
+        numbers += [f"{numbers[a]} * {numbers[b]}" for a, b in self._pairs]
         slots = [vocabulary.slot for vocabulary in self.listed]
         added = dict([*zip(design.numbers, numbers), *zip(design.slots, slots)])
         encoded = with_columns(self.derive(rows), added)
@@ -166,10 +165,10 @@ class FittedFeatures:
                 encoded = vocabulary.with_slot(encoded, slots[-1])
         return encoded, slots
 
-    def with_vector(self, encoded: DataFrame, output: str) -> DataFrame:
-        """Add all features of encoded rows as one MLlib vector, sparse if it is wide."""
+    def with_vector(self, encoded: DataFrame, output: str, extra: Sequence[str] = ()) -> DataFrame:
+        """Add an MLlib vector, sparse if wide, of encoded rows' features and ``extra`` columns."""
         if self.width <= MAX_DENSE_VECTOR and not self.tabled:
-            values = F.expr(array(self.design.spelled_out()))
+            values = F.expr(array([*self.design.spelled_out(), *extra]))
             return encoded.withColumn(output, array_to_vector(values))
         if self.width > MAX_SPARSE_VECTOR:
             raise ValueError(
@@ -186,7 +185,8 @@ class FittedFeatures:
             rows = rows.select("*", column.alias(code, metadata=nominal))
         if codes:
             rows = OneHotEncoder(inputCols=codes, outputCols=blocks).fit(rows).transform(rows)
-        assembler = VectorAssembler(inputCols=[*self.design.numbers, *blocks], outputCol=output)
+        parts = [*self.design.numbers, *blocks, *extra]
+        assembler = VectorAssembler(inputCols=parts, outputCol=output)
         return assembler.transform(rows).selectExpr(*map(quote, [*encoded.columns, output]))
 
     def transform(self, rows: DataFrame, output: str = "features") -> DataFrame:
@@ -212,7 +212,7 @@ class FittedFeatures:
 
     def _listed_catalog(self) -> list[tuple]:
         numbers = [(f.column, f.column, f.fill, f.center, f.divisor) for f in self.numerical]
-        numbers += [(f"{a.column}*{b.column}", None, None, None, None) for a, b in self._pairs]
+        numbers += [(f"{numbers[a][0]}*{numbers[b][0]}", *[None] * 4) for a, b in self._pairs]
         numbers += [
             (f"{e.column}_encoded", e.column, e.overall_mean, None, None)
             for e in self.target_encodings

@@ -1,0 +1,141 @@
+"""Scores by fold, and the cheapest ways to get them for many candidates at once."""
+
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from foldwise.functions.metrics import metric_columns
+from foldwise.functions.sql import array
+from foldwise.operators.design import Design
+from foldwise.operators.frames import aggregate, melt
+from foldwise.operators.moments import Moments
+from foldwise.operators.training_set import FOLD, LABEL
+from foldwise.runtime import local_table
+from foldwise.sources.storage import write_json, write_report
+
+# The fold number under which a model of all rows is measured on those same rows.
+ALL_ROWS = 0
+
+# Below this share of the summed squared labels, a difference of moments has too few good digits.
+_RELIABLE_SHARE = 1e-6
+
+
+@dataclass(frozen=True)
+class FoldScores:
+    """One candidate's scores: a row of ``fold``, ``n_rows`` and the ``metrics`` for each fold."""
+
+    metrics: Sequence[str]
+    rows: Sequence[Row]
+
+    @property
+    def held_out(self) -> list[Row]:
+        """The rows of the held-out folds."""
+        return [row for row in self.rows if row.fold != ALL_ROWS]
+
+    @property
+    def on_all_rows(self) -> Row:
+        """The row of the model that was fitted and measured on all rows."""
+        return next(row for row in self.rows if row.fold == ALL_ROWS)
+
+    def mean(self, metric: str) -> float:
+        """The unweighted mean over the held-out folds."""
+        return float(np.mean([row[metric] for row in self.held_out]))
+
+    def std(self, metric: str) -> float:
+        """The sample deviation over the held-out folds; NaN if any score is not finite."""
+        with np.errstate(invalid="ignore"):
+            return float(np.std([row[metric] for row in self.held_out], ddof=1))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The scores as a DataFrame."""
+        names = ["fold", "n_rows", *self.metrics]
+        schema = ", ".join(["fold int", "n_rows bigint", *(f"{m} double" for m in self.metrics)])
+        return local_table(spark, ([row[name] for name in names] for row in self.rows), schema)
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Write ``cv_results.csv`` (the metrics, then the fold) and ``cv_summary.json``."""
+        header = [*self.metrics, "fold"]
+        lines = ([row[name] for name in header] for row in self.held_out)
+        write_report(spark, f"{folder}/cv_results.csv", header, lines)
+        measured = self.metrics if self.held_out else ()
+        summary = {
+            "mean_metrics": {metric: self.mean(metric) for metric in measured},
+            "std_metrics": {metric: self.std(metric) for metric in measured},
+        }
+        write_json(spark, f"{folder}/cv_summary.json", summary)
+
+
+def _by_candidate(records: Iterable[Sequence], metrics: Sequence[str]) -> list[FoldScores]:
+    """Gather records of candidate, fold, row count and scores."""
+    make_row, rows = Row("fold", "n_rows", *metrics), {}
+    for candidate, *figures in sorted(map(tuple, records)):
+        rows.setdefault(candidate, []).append(make_row(*figures))
+    return [FoldScores(metrics, some) for some in rows.values()]
+
+
+def measure(
+    rows: DataFrame, entries: Iterable[tuple[int, str, str]], metrics: Sequence[str]
+) -> list[FoldScores]:
+    """Score many predictions of labelled rows in one pass.
+
+    An entry is a candidate's number, from 0, with SQL for a fold and for a prediction.
+    """
+    stacked = array(
+        f"named_struct('candidate', {candidate}, 'fold', {fold}, 'prediction', {prediction})"
+        for candidate, fold, prediction in entries
+    )
+    scores = aggregate(
+        rows.selectExpr(LABEL, f"inline({stacked})"),
+        ["candidate", "fold"],
+        "count(*)",
+        *metric_columns(LABEL, "prediction", metrics),
+    )
+    return _by_candidate(scores.collect(), metrics)
+
+
+def measure_linear(
+    encoded: DataFrame,
+    design: Design,
+    products: np.ndarray,
+    entries: Sequence[tuple[int, np.ndarray]],
+    metrics: Sequence[str],
+) -> list[FoldScores]:
+    """Score linear models of one design, whose summed ``products`` are known for each fold.
+
+    An entry is a candidate's number with one row of intercept and weights for each of its folds,
+    whose count divides that of ``products``; a single row is a model of all rows. RMSE and R2
+    follow from the products alone. Other metrics take one pass, however many models there are.
+    """
+    owners, parts, choices = [], [], []
+    for candidate, models in entries:
+        n_folds = len(models)
+        choices.append(f"{len(owners)} + ({FOLD} - 1) % {n_folds}")
+        owners += [(candidate, fold + 1 if n_folds > 1 else ALL_ROWS) for fold in range(n_folds)]
+        parts += [products[fold::n_folds].sum(axis=0) for fold in range(n_folds)]
+    models = np.vstack([models for _, models in entries])
+
+    figures = [_from_products(part, design, model, metrics) for part, model in zip(parts, models)]
+    if None in figures:
+        chosen = melt(encoded, choices, LABEL, *design.numbers, *design.slots)
+        chosen = design.with_weights(chosen, models, "value")
+        columns = metric_columns(LABEL, design.prediction, metrics)
+        scores = aggregate(chosen, ["value"], "count(*)", *columns)
+        figures = [row[1:] for row in sorted(scores.collect())]
+    return _by_candidate(((*owner, *some) for owner, some in zip(owners, figures)), metrics)
+
+
+def _from_products(
+    products: np.ndarray, design: Design, model: np.ndarray, metrics: Sequence[str]
+) -> tuple | None:
+    """The row count and the scores, or ``None`` if the products cannot tell them reliably."""
+    moments = Moments.from_products(products, design)
+    squared_error, spread = moments.squared_error(model[0], model[1:]), moments.scatter[-1, -1]
+    if min(squared_error, spread) <= _RELIABLE_SHARE * products[-1, -1]:
+        return None
+    known = {"rmse": math.sqrt(squared_error / moments.n_rows), "r2": 1 - squared_error / spread}
+    if not set(metrics) <= set(known):
+        return None
+    return moments.n_rows, *(float(known[name]) for name in metrics)

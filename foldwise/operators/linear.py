@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.functions.sql import chain, literal
+from foldwise.operators.design import WEIGHTS
 from foldwise.operators.features import FittedFeatures
 from foldwise.operators.frames import aggregate, union, with_columns
 from foldwise.operators.moments import MAX_DENSE_WIDTH, Moments, sum_products
@@ -28,6 +29,7 @@ class LinearPredictor:
     """
 
     kind: ClassVar[str] = "linear"
+    n_trees: ClassVar[int] = 0
 
     intercept: float
     weights: np.ndarray
@@ -43,9 +45,9 @@ class LinearPredictor:
         found = [f"__effect{index}" for index in range(len(features.tabled))]
         for name, vocabulary in zip(found, features.tabled):
             encoded = vocabulary.attach(encoded, self.effects[vocabulary.column], "weight", name)
-        terms = [features.design.linear(self.row[None]), *(f"coalesce({c}, 0)" for c in found)]
-        predicted = with_columns(encoded, {output: chain("+", terms)})
-        return predicted.drop(*found) if found else predicted
+        terms = [features.design.prediction, *(f"coalesce({name}, 0)" for name in found)]
+        weighted = features.design.with_weights(encoded, self.row[None])
+        return with_columns(weighted, {output: chain("+", terms)}).drop(WEIGHTS, *found)
 
     def coefficients(self, spark: SparkSession, features: FittedFeatures) -> DataFrame:
         """One row for each feature: ``feature_index`` and ``coefficient``."""
@@ -65,10 +67,6 @@ class LinearPredictor:
         coefficients = self.coefficients(spark, features)
         return coefficients.selectExpr("feature_index", "abs(coefficient) AS importance")
 
-    def facts(self) -> dict:
-        """What the metadata says about the fitted predictor."""
-        return {"n_trees": 0}
-
     def to_document(self, folder: ArtifactFolder) -> dict:
         """The JSON form; tables of effects are written to ``folder``."""
         effects = {name: folder.put_table("effects", rows) for name, rows in self.effects.items()}

@@ -7,7 +7,6 @@ import numpy as np
 from pyspark.ml import Estimator, PredictionModel, regression
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.functions.sql import literal
 from foldwise.operators.features import FittedFeatures
 from foldwise.operators.frames import with_columns
 from foldwise.operators.training_set import LABEL, VECTOR, TrainingSet
@@ -16,47 +15,53 @@ from foldwise.sources.storage import ArtifactFolder
 
 RAW_PREDICTION = "__raw_prediction"
 COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "predictionCol": RAW_PREDICTION}
+IMPORTANCE_SCHEMA = "feature_index int, importance double"
+
+
+def put_model(folder: ArtifactFolder, model: PredictionModel) -> dict:
+    """Write a model in MLlib's own format and return the entry by which a document names it."""
+    part = folder.new_part("mllib")
+    model.save(folder.locate(part))
+    return {"class": type(model).__name__, "part": part}
+
+
+def get_model(folder: ArtifactFolder, entry: dict) -> PredictionModel:
+    """The model behind an entry made by :func:`put_model`."""
+    return getattr(regression, entry["class"]).load(folder.locate(entry["part"]))
 
 
 @dataclass(frozen=True)
 class MLlibPredictor:
-    """A fitted MLlib model of ``(label - center) / scale``."""
+    """A fitted MLlib regression model."""
 
     kind: ClassVar[str] = "mllib"
 
     model: PredictionModel
-    center: float = 0.0
-    scale: float = 1.0
+
+    @property
+    def n_trees(self) -> int:
+        """The number of trees, if the model is an ensemble of them."""
+        return len(getattr(self.model, "treeWeights", ()))
 
     def predict(self, encoded: DataFrame, features: FittedFeatures, output: str) -> DataFrame:
         """Add the prediction for encoded rows."""
         raw = self.model.transform(features.with_vector(encoded, VECTOR))
-        prediction = f"{literal(self.center)} + {literal(self.scale)} * {RAW_PREDICTION}"
-        return with_columns(raw, {output: prediction}).drop(VECTOR, RAW_PREDICTION)
+        return with_columns(raw, {output: RAW_PREDICTION}).drop(VECTOR, RAW_PREDICTION)
 
     def importance(self, spark: SparkSession, features: FittedFeatures) -> DataFrame:
-        """Each feature's share of the gain from splits, or else its absolute coefficient."""
-        source = "coefficients" if hasattr(type(self.model), "coefficients") else "featureImportances"
-        values = np.abs(getattr(self.model, source).toArray())
-        padded = np.pad(values, (0, features.width - len(values)))
-        return local_table(spark, enumerate(padded), "feature_index int, importance double")
-
-    def facts(self) -> dict:
-        """What the metadata says about the fitted predictor."""
-        return {"n_trees": len(getattr(self.model, "treeWeights", ()))}
+        """Absolute coefficients or MLlib's tree importances, by ``feature_index``."""
+        is_linear = hasattr(type(self.model), "coefficients")
+        values = self.model.coefficients if is_linear else self.model.featureImportances
+        return local_table(spark, enumerate(np.abs(values.toArray())), IMPORTANCE_SCHEMA)
 
     def to_document(self, folder: ArtifactFolder) -> dict:
-        """The JSON form; the model is written to ``folder`` in MLlib's own format."""
-        part = folder.new_part("mllib")
-        self.model.save(folder.locate(part))
-        name = type(self.model).__name__
-        return {"class": name, "part": part, "center": self.center, "scale": self.scale}
+        """The JSON form; the model is written to ``folder``."""
+        return {"model": put_model(folder, self.model)}
 
     @staticmethod
     def from_document(document: dict, folder: ArtifactFolder) -> "MLlibPredictor":
         """The inverse of :meth:`to_document`."""
-        model = getattr(regression, document["class"]).load(folder.locate(document["part"]))
-        return MLlibPredictor(model, document["center"], document["scale"])
+        return MLlibPredictor(get_model(folder, document["model"]))
 
 
 @dataclass(frozen=True)

@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
 from datetime import datetime, timezone
-from typing import Any, NamedTuple, NoReturn
+from typing import Any, NamedTuple, NoReturn, get_args
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.errors import NotFittedError
+from foldwise.operators.boosted_trees import BoostedTrees
 from foldwise.operators.boosting import BoostingLearner, Stage
 from foldwise.operators.features import FEATURES_DOCUMENT, FittedFeatures
 from foldwise.operators.linear import LinearLearner, LinearPredictor
@@ -21,7 +22,7 @@ MODEL_DOCUMENT = "model.json"
 METADATA_DOCUMENT = "metadata.json"
 
 Learner = LinearLearner | BoostingLearner | MLlibLearner
-Predictor = LinearPredictor | MLlibPredictor
+Predictor = LinearPredictor | BoostedTrees | MLlibPredictor
 
 
 class _Kind(NamedTuple):
@@ -55,7 +56,7 @@ PARAMETER_SYNONYMS = {
     "colsample_bytree": "max_features",
 }
 
-_PREDICTORS = {predictor.kind: predictor for predictor in (LinearPredictor, MLlibPredictor)}
+_PREDICTORS = {predictor.kind: predictor for predictor in get_args(Predictor)}
 
 
 def _now() -> str:
@@ -89,7 +90,7 @@ class Model:
         return named.drop("feature_index").union(intercept)
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of the gain from tree splits, or else its absolute coefficient."""
+        """Each feature's share of the error reduction by splits, or its absolute coefficient."""
         return self._named(spark, self.predictor.importance(spark, self.features))
 
     def _named(self, spark: SparkSession, by_index: DataFrame) -> DataFrame:
@@ -183,7 +184,7 @@ class Regressor:
             "fitted_at": _now(),
             "n_features": features.width,
             "n_samples": n_samples,
-            **predictor.facts(),
+            "n_trees": predictor.n_trees,
             "notes": self.learner.notes(),
         }
         return Model(features, predictor, metadata)

@@ -4,6 +4,8 @@ One pass yields the sums of every fold. Any union of folds is then a sum of smal
 cross-validation, penalty searches and the final fit read the table once between them.
 """
 
+import itertools
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -11,10 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from foldwise.functions.sql import array, literal
 from foldwise.operators.design import Design
+from foldwise.operators.frames import aggregate
+from foldwise.runtime import fetch
 
 MAX_DENSE_WIDTH = 1024
 MAX_PRODUCT_SUMS = 2**25
+MAX_SQL_NUMBERS = 8
+MAX_SQL_COMBINATIONS = 2**16
 
 # A column whose spread is below this share of its raw second moment varies only by float error.
 _NOISE = 1e-12
@@ -65,7 +72,27 @@ def sum_products(
 def design_products(
     rows: DataFrame, design: Design, label: str, group: str = "0", n_groups: int = 1
 ) -> np.ndarray:
-    """:func:`sum_products` of a constant 1, the design with centered numbers, and the label."""
+    """For each group, the sums of products of a 1, the design (centered) and the label.
+
+    A narrow design is summed in SQL and never leaves the JVM. A wide one has too many products
+    for that, and is multiplied in Arrow batches.
+    """
+    is_narrow = (
+        len(design.numbers) <= MAX_SQL_NUMBERS
+        and n_groups * math.prod(design.sizes) <= MAX_SQL_COMBINATIONS
+    )
+    method = _products_in_sql if is_narrow else _products_in_batches
+    products = method(rows, design, f"coalesce({label}, {literal(math.nan)})", group, n_groups)
+    if not np.isfinite(products[:, -1, -1]).all():
+        raise ValueError("The label has missing or infinite values")
+    if not np.isfinite(products).all():
+        raise ValueError("A feature has missing or infinite values after encoding")
+    return products
+
+
+def _products_in_batches(
+    rows: DataFrame, design: Design, label: str, group: str, n_groups: int
+) -> np.ndarray:
     centers, starts, width = list(design.centers), design.block_starts, design.width + 2
 
     def expand(columns: list[np.ndarray]) -> np.ndarray:
@@ -79,11 +106,42 @@ def design_products(
         return matrix
 
     inputs = [*design.numbers, *design.slots, label]
-    products = sum_products(rows, inputs, expand, width, group, n_groups)
-    if not np.isfinite(products[:, -1, -1]).all():
-        raise ValueError("The label has missing or infinite values")
-    if not np.isfinite(products).all():
-        raise ValueError("A feature has missing or infinite values after encoding")
+    return sum_products(rows, inputs, expand, width, group, n_groups)
+
+
+def _products_in_sql(
+    rows: DataFrame, design: Design, label: str, group: str, n_groups: int
+) -> np.ndarray:
+    """Sum the numbers' products by combination of categories, then roll up to pairs of columns."""
+    centered = [f"{name} - {literal(c)}" for name, c in zip(design.numbers, design.centers)]
+    values = [f"{sql} AS v{index}" for index, sql in enumerate(["1D", *centered, label])]
+    firsts, seconds = np.triu_indices(len(values))
+    sums = [f"sum(v{a} * v{b}) AS s{index}" for index, (a, b) in enumerate(zip(firsts, seconds))]
+    named = rows.selectExpr(f"{group} AS part", *design.slots, *values)
+    combinations = aggregate(named, ["part", *design.slots], *sums)
+
+    # Column 0, the constant, is 1 in every combination, as is one indicator of each block.
+    blocks = zip(design.slots, design.block_starts)
+    ones = ["0", *(f"IF({slot} < 0, NULL, {1 + start} + {slot})" for slot, start in blocks)]
+    pairs = array(
+        f"named_struct('a', {a}, 'b', {b})" for a, b in [(0, 0), *itertools.combinations(ones, 2)]
+    )
+    rolled_up = aggregate(
+        combinations.selectExpr("*", f"inline({pairs})").where("a IS NOT NULL AND b IS NOT NULL"),
+        ["part", "a", "b"],
+        *(f"sum(s{index})" for index in range(len(sums))),
+    )
+
+    dense = np.array([*range(len(values) - 1), design.width + 1])
+    products = np.zeros((n_groups, design.width + 2, design.width + 2))
+    for part, a, b, *totals in fetch(rolled_up):
+        if b == 0:
+            left, right, entries = dense[firsts], dense[seconds], totals
+        elif a == 0:
+            left, right, entries = b, [*dense, b], [*totals[: len(dense)], totals[0]]
+        else:
+            left, right, entries = a, b, totals[0]
+        products[part, left, right] = products[part, right, left] = entries
     return products
 
 

@@ -23,17 +23,12 @@ _VALUE, _GAP, _CATEGORY = "value", "gap", "category"
 
 @dataclass(frozen=True)
 class OpenEncoding:
-    """``anchors`` holds provisional fills; ``categories`` and ``types`` describe the other columns."""
+    """Provisional fills of the numeric columns, and values and types of the categorical ones."""
 
     anchors: Mapping[str, float]
     categories: Mapping[str, Sequence[str]]
     types: Mapping[str, str]
 
-    @staticmethod
-    def can_express(features: FittedFeatures) -> bool:
-        """Whether the features are affine in an open encoding."""
-        return not (features.tabled or features.interactions or features.target_encodings)
-
     @staticmethod
     def covering(variants: Sequence[FittedFeatures]) -> "OpenEncoding":
         """The encoding from which all of these features of the same columns follow."""
@@ -67,8 +62,10 @@ class OpenEncoding:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the columns of :attr:`design`."""
-        columns = [f"coalesce({number(c)}, {literal(fill)})" for c, fill in self.anchors.items()]
-        columns += [f"double({number(column)} IS NULL)" for column in self.anchors]
+        given = dict(rows.dtypes)
+        fills = {number(name, given[name]): fill for name, fill in self.anchors.items()}
+        columns = [f"coalesce({value}, {literal(fill)})" for value, fill in fills.items()]
+        columns += [f"double({value} IS NULL)" for value in fills]
         for column, values in self.categories.items():
             data_type = self.types[column]
             slot = slot_sql(category_sql(column, data_type), values, data_type)
@@ -86,8 +83,9 @@ class OpenEncoding:
         for row, feature in enumerate(features.numerical):
             anchor = self.anchors[feature.column]
             if feature.deviation:
-                matrix[row, places[_VALUE, feature.column]] = 1 / feature.divisor
-                matrix[row, places[_GAP, feature.column]] = (feature.fill - anchor) / feature.divisor
+                matrix[row, places[_VALUE, feature.column]] = 1.0
+                matrix[row, places[_GAP, feature.column]] = feature.fill - anchor
+                matrix[row] /= feature.divisor
                 offset[row] = -feature.center / feature.divisor
             else:
                 offset[row] = feature.mean - feature.center

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 
 from foldwise.functions.sql import chain, literal, pick, significant_bits
 from foldwise.operators.frames import aggregate, melt
-from foldwise.operators.summaries import Summary
+from foldwise.operators.summaries import Summary, summarize_cells
+from foldwise.runtime import fetch
 
 FIRST_PASS_BITS = 8
 CELLS_PER_PASS = 2**19
@@ -95,27 +96,15 @@ class Histogram:
         return _bracket(self.series, cells, rank)
 
 
-def _records(frame: DataFrame) -> Iterable[tuple]:
-    return zip(*(column.to_pylist() for column in frame.toArrow().columns))
-
-
 def grouped_histograms(
     frame: DataFrame, values: Sequence[str], group: str, bits: int = FIRST_PASS_BITS
 ) -> dict[int, list[Histogram]]:
     """Histograms of double expressions for each of a few integer groups, such as folds."""
     placed = melt(frame, values, f"{group} AS part")
-    counted = aggregate(
-        placed.selectExpr("*", f"{significant_bits('value', bits)} AS cell"),
-        ["part", "place", "cell"],
-        "count(*)",
-        "avg(value)",
-        "var_pop(value) * count(*)",
-        "min(value)",
-        "max(value)",
-    )
+    placed = placed.selectExpr("*", f"{significant_bits('value', bits)} AS cell")
     cells = defaultdict(lambda: [{} for _ in values])
-    for part, place, key, n, *figures in _records(counted):
-        cells[part][place][key] = Summary(0, n) if key is None else Summary(n, 0, *figures)
+    for (part, place, key), cell in summarize_cells(placed, ["part", "place", "cell"]).items():
+        cells[part][place][key] = cell
     return {
         part: [Histogram.of(Series(v, f"{group} = {part}"), c) for v, c in zip(values, columns)]
         for part, columns in cells.items()
@@ -161,7 +150,7 @@ def _subdivide(frame: DataFrame, spans: Sequence[tuple[Series, Cell]]) -> list[l
     )
     counted = aggregate(placed, ["place", "cell"], "min(value)", "max(value)", "count(*)")
     cells = [[] for _ in spans]
-    for place, _, *figures in _records(counted):
+    for place, _, *figures in fetch(counted):
         cells[place].append(Cell(*figures))
     return cells
 

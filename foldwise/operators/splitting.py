@@ -52,17 +52,18 @@ def _key_text(key_columns: Sequence[str], *prefix: str) -> str:
     return f"concat_ws(':', {', '.join(parts)})"
 
 
+def key_hash(key_columns: Sequence[str], seed: int = DEFAULT_SEED) -> str:
+    """SQL for the first 32 bits of the MD5 of ``<seed>:<key>``, which any engine can recompute."""
+    digest = f"md5({_key_text(key_columns, literal(str(seed)))})"
+    return f"bigint(conv(substr({digest}, 1, 8), 16, 10))"
+
+
 def hashed_folds(
     key_columns: Sequence[str], count: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED
 ) -> Folds:
-    """Folds of about equal size, from the first 32 bits of the MD5 of ``<seed>:<key>``.
-
-    A row's fold depends on its own key alone, so it never moves when other rows come or go, and
-    any SQL engine can recompute it.
-    """
+    """Folds of about equal size. A row's fold never moves when other rows come or go."""
     check_fold_count(count)
-    digest = f"md5({_key_text(key_columns, literal(str(seed)))})"
-    return Folds(count, f"int(bigint(conv(substr({digest}, 1, 8), 16, 10)) % {count} + 1)")
+    return Folds(count, f"int({key_hash(key_columns, seed)} % {count} + 1)")
 
 
 def balanced_folds(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from foldwise.operators.frames import aggregate, melt
+from foldwise.runtime import fetch
 
 
 @dataclass(frozen=True)
@@ -49,16 +50,29 @@ class Summary:
         return math.sqrt(self.squares / divisor) if divisor > 0 else None
 
 
-def summarize(frame: DataFrame, values: Sequence[str], group: str = "0") -> dict[int, list[Summary]]:
+def summarize_cells(placed: DataFrame, keys: Sequence[str]) -> dict[tuple, Summary]:
+    """Summaries of the column ``value`` for each of a bounded number of keys."""
+    figures = aggregate(
+        placed,
+        keys,
+        "count(value)",
+        "count(*) - count(value)",
+        "avg(value)",
+        "var_pop(value) * count(value)",
+        "min(value)",
+        "max(value)",
+    )
+    return {row[: len(keys)]: Summary(*row[len(keys) :]) for row in fetch(figures)}
+
+
+def summarize(
+    frame: DataFrame, values: Sequence[str], group: str = "0"
+) -> dict[int, list[Summary]]:
     """Summaries of double expressions for each of a few integer groups, such as folds."""
-    named = frame.selectExpr(f"{group} AS part", *[f"{v} AS v{i}" for i, v in enumerate(values)])
-    figures = [
-        f"struct(count(v{i}), avg(v{i}), var_pop(v{i}) * count(v{i}), min(v{i}), max(v{i}))"
-        for i in range(len(values))
-    ]
+    found = summarize_cells(melt(frame, values, f"{group} AS part"), ["part", "place"])
     return {
-        part: [Summary.merge([Summary(n, n_rows - n, *rest)]) for n, *rest in columns]
-        for part, n_rows, *columns in aggregate(named, ["part"], "count(*)", *figures).collect()
+        part: [Summary.merge([found[part, place]]) for place in range(len(values))]
+        for part in {part for part, _ in found}
     }
 
 

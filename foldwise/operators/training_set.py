@@ -76,7 +76,8 @@ class TrainingSet:
         self._labels: list[Summary] | None = None
         self._snapshot: DataFrame | None = None
 
-    def _products_by_fold(self) -> np.ndarray:
+    def products_by_fold(self) -> np.ndarray:
+        """The summed products of the design and the label in each fold, from one pass."""
         with self._lock:
             if self._products is None:
                 self._products = design_products(
@@ -96,7 +97,7 @@ class TrainingSet:
 
     def products(self, held_out: int | None = None) -> np.ndarray:
         """The summed products of the design and the label."""
-        by_fold = self._products_by_fold()
+        by_fold = self.products_by_fold()
         return by_fold[[fold != held_out for fold in self.folds.numbers]].sum(axis=0)
 
     def moments(self, held_out: int | None = None) -> Moments:
@@ -125,7 +126,7 @@ class TrainingSet:
         """The encoded rows."""
         return _without_fold(self.rows, held_out)
 
-    def snapshot(self) -> DataFrame:
+    def snapshot(self, held_out: int | None = None) -> DataFrame:
         """Features, label and fold alone, evenly partitioned and checkpointed once.
 
         Iterative learners start from here, so a lost executor costs a reread and nothing more.
@@ -138,12 +139,11 @@ class TrainingSet:
                 busy = min(self.spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
                 n_tasks = max(busy, 1 + n_rows // MAX_ROWS_PER_TASK)
                 self._snapshot = checkpoint(compact.repartition(n_tasks))
-            return self._snapshot
+            return _without_fold(self._snapshot, held_out)
 
     def vectors(self, held_out: int | None = None) -> DataFrame:
         """The features as an MLlib vector, and the label."""
-        rows = _without_fold(self.snapshot(), held_out)
-        return self.features.with_vector(rows, VECTOR).select(VECTOR, LABEL)
+        return self.features.with_vector(self.snapshot(held_out), VECTOR).select(VECTOR, LABEL)
 
 
 def _without_fold(rows: DataFrame, held_out: int | None) -> DataFrame:

@@ -2,14 +2,17 @@
 
 import functools
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from foldwise.functions.metrics import metric_names
 from foldwise.functions.sql import number
-from foldwise.operators.cross_validation import FoldScores, cross_validate_many, measure
+from foldwise.operators.cross_validation import cross_validate_many
+from foldwise.operators.design import Design
 from foldwise.operators.features import FittedFeatures
+from foldwise.operators.fold_scores import FoldScores, measure, measure_linear
 from foldwise.operators.frames import union, with_columns
 from foldwise.operators.linear import LinearLearner
 from foldwise.operators.models import Regressor
@@ -19,9 +22,6 @@ from foldwise.operators.splitting import Folds, check_fold_count
 from foldwise.operators.training_set import FOLD, LABEL, TrainingSet, require_filled_folds
 from foldwise.runtime import in_parallel
 
-# Keeps the code that Spark generates for one scoring pass small enough to be compiled well.
-MAX_TERMS_PER_PASS = 400
-
 
 @dataclass(frozen=True)
 class Trial:
@@ -35,9 +35,24 @@ class Trial:
         """The trial's number of folds."""
         return len(self.features)
 
-    def fold_of(self, fine_fold: str) -> str:
-        """SQL for the trial's fold, given a row's fold in a split that refines it."""
-        return f"(({fine_fold}) - 1) % {self.n_folds} + 1"
+
+@dataclass(frozen=True)
+class _WithInteractions:
+    """An encoding for features that are the same but for having interactions or not."""
+
+    widest: FittedFeatures
+
+    @property
+    def design(self) -> Design:
+        return self.widest.design
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        return self.widest.encode(rows)
+
+    def map_to(self, features: FittedFeatures) -> tuple[np.ndarray, np.ndarray]:
+        first_product = len(features.numerical)
+        left_out = range(first_product, first_product + self.widest.width - features.width)
+        return np.delete(np.eye(self.widest.width), left_out, axis=0), np.zeros(features.width)
 
 
 def run_trials(
@@ -49,65 +64,57 @@ def run_trials(
 ) -> list[FoldScores]:
     """Cross-validate trials whose features come from the same raw columns.
 
-    A trial may have fewer folds than ``folds`` if its count divides theirs. Linear trials take
-    one pass to fit and one to score between them; others are fitted one by one.
+    A trial may have fewer folds than ``folds`` if its count divides theirs. Linear trials share
+    one pass to fit and at most one to score; others are fitted one by one.
     """
+    metrics = metric_names(metrics)
     for trial in trials:
         check_fold_count(trial.n_folds)
         if folds.count % trial.n_folds:
             raise ValueError(f"{folds.count} folds cannot be merged into {trial.n_folds}")
+    encoding = _shared_encoding(trials)
+    if encoding is None or encoding.design.width > MAX_DENSE_WIDTH:
+        alone = [functools.partial(_run_alone, rows, label, folds, t, metrics) for t in trials]
+        return in_parallel(rows.sparkSession, alone)
+
+    encoded = encoding.encode(trials[0].features[0].derive(rows))
+    encoded = with_columns(encoded, {LABEL: number(label), FOLD: folds.sql})
+    products = design_products(encoded, encoding.design, LABEL, f"{FOLD} - 1", folds.count)
+    entries = list(enumerate(_fold_models(trial, encoding, products) for trial in trials))
+    return measure_linear(encoded, encoding.design, products, entries, metrics)
+
+
+def _shared_encoding(trials: Sequence[Trial]) -> OpenEncoding | _WithInteractions | None:
+    """An encoding of which every trial's features are an affine function, if there is one."""
     variants = [features for trial in trials for features in trial.features]
     are_linear = all(isinstance(trial.regressor.learner, LinearLearner) for trial in trials)
-    if are_linear and all(map(OpenEncoding.can_express, variants)):
-        encoding = OpenEncoding.covering(variants)
-        if encoding.design.width <= MAX_DENSE_WIDTH:
-            encoded = encoding.encode(variants[0].derive(rows))
-            encoded = with_columns(encoded, {LABEL: number(label), FOLD: folds.sql})
-            return _run_on_shared_moments(encoded, encoding, folds.count, trials, metrics)
-    alone = [functools.partial(_run_alone, rows, label, folds, t, metrics) for t in trials]
-    return in_parallel(rows.sparkSession, alone)
-
-
-def _run_on_shared_moments(
-    encoded: DataFrame,
-    encoding: OpenEncoding,
-    n_fine_folds: int,
-    trials: Sequence[Trial],
-    metrics: Iterable[str] | None,
-) -> list[FoldScores]:
-    design = encoding.design
-    fine = design_products(encoded, design, LABEL, f"{FOLD} - 1", n_fine_folds)
-    total = fine.sum(axis=0)
-
-    def fold_models(trial: Trial) -> np.ndarray:
-        by_fold = fine.reshape(-1, trial.n_folds, *total.shape).sum(axis=0)
-        require_filled_folds(by_fold[:, 0, 0])
-        models = []
-        for features, held_out in zip(trial.features, by_fold):
-            matrix, offset = encoding.map_to(features)
-            moments = Moments.from_products(total - held_out, design).mapped(matrix, offset)
-            fitted = trial.regressor.learner.solve(moments)
-            models.append([fitted.intercept + fitted.weights @ offset, *fitted.weights @ matrix])
-        return np.array(models)
-
-    def score(some: Sequence[Trial]) -> list[FoldScores]:
-        fold_names = {f"__fold{i}": trial.fold_of(FOLD) for i, trial in enumerate(some)}
-        predictions = {
-            f"__held_out{i}": design.linear(fold_models(trial), f"__fold{i} - 1")
-            for i, trial in enumerate(some)
-        }
-        predicted = with_columns(with_columns(encoded, fold_names), predictions)
-        return measure(predicted, zip(range(len(some)), fold_names, predictions), metrics)
-
-    step = max(1, MAX_TERMS_PER_PASS // (len(design.numbers) + len(design.slots)))
-    passes = [functools.partial(score, trials[at : at + step]) for at in range(0, len(trials), step)]
-    return [scores for some in in_parallel(encoded.sparkSession, passes) for scores in some]
+    if not are_linear or any(v.tabled or v.target_encodings for v in variants):
+        return None
+    if not any(variant.interactions for variant in variants):
+        return OpenEncoding.covering(variants)
+    widest, *others = (replace(variant, interactions=True) for variant in variants)
+    return _WithInteractions(widest) if all(other == widest for other in others) else None
+
+
+def _fold_models(
+    trial: Trial, encoding: OpenEncoding | _WithInteractions, products: np.ndarray
+) -> np.ndarray:
+    """Each fold's intercept and weights, restated for the columns of the shared encoding."""
+    by_fold = [products[fold :: trial.n_folds].sum(axis=0) for fold in range(trial.n_folds)]
+    require_filled_folds([part[0, 0] for part in by_fold])
+    total, models = products.sum(axis=0), []
+    for features, held_out in zip(trial.features, by_fold):
+        matrix, offset = encoding.map_to(features)
+        moments = Moments.from_products(total - held_out, encoding.design).mapped(matrix, offset)
+        fitted = trial.regressor.learner.solve(moments)
+        models.append([fitted.intercept + fitted.weights @ offset, *fitted.weights @ matrix])
+    return np.array(models)
 
 
 def _run_alone(
-    rows: DataFrame, label: str, fine: Folds, trial: Trial, metrics: Iterable[str] | None
+    rows: DataFrame, label: str, finer: Folds, trial: Trial, metrics: Sequence[str]
 ) -> FoldScores:
-    folds = Folds(trial.n_folds, trial.fold_of(fine.sql))
+    folds = Folds(trial.n_folds, f"(({finer.sql}) - 1) % {trial.n_folds} + 1")
     if all(features is trial.features[0] for features in trial.features):
         data = TrainingSet(rows, trial.features[0], label, folds)
         return cross_validate_many(data, [trial.regressor], metrics)[0].scores
@@ -119,5 +126,6 @@ def _run_alone(
         predicted = model.predict_encoded(data.rows.where(f"{FOLD} = {fold}"), "__held_out")
         return predicted.select(FOLD, LABEL, "__held_out")
 
-    parts = in_parallel(rows.sparkSession, [functools.partial(predict_fold, f) for f in folds.numbers])
-    return measure(union(parts), [(0, FOLD, "__held_out")], metrics)[0]
+    fits = [functools.partial(predict_fold, fold) for fold in folds.numbers]
+    predictions = union(in_parallel(rows.sparkSession, fits))
+    return measure(predictions, [(0, FOLD, "__held_out")], metrics)[0]

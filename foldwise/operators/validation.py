@@ -1,10 +1,11 @@
 """Column roles, schema checks and the profile of a table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from foldwise.functions.sql import array, pick, present, quote
@@ -78,42 +79,56 @@ class QualityReport:
     missing_percent: dict[str, float]
 
 
-# Percent to two decimals, with exact halves going to the even neighbour.
-_MISSING_PERCENT = "rint(try_divide(n_missing * 10000, n_rows)) / 100"
+def _gap_counts(table: DataFrame) -> list[str]:
+    gaps = array(f"count(*) - count({present(field)})" for field in table.schema)
+    return ["count(*) AS n_rows", f"{gaps} AS gaps"]
 
 
 def profile(table: DataFrame) -> DataFrame:
     """One row for each column with its type and number of gaps, from a single aggregate."""
-    fields = table.schema.fields
-    gaps = array(f"count_if({present(field)} IS NULL)" for field in fields)
+    names, types = zip(*table.dtypes)
     return (
-        table.selectExpr("count(*) AS n_rows", f"{gaps} AS gaps")
+        table.selectExpr(*_gap_counts(table))
         .selectExpr("n_rows", "posexplode_outer(gaps) AS (column_index, n_missing)")
         .selectExpr(
-            f"{pick(table.columns, 'column_index')} AS column_name",
+            f"{pick(names, 'column_index')} AS column_name",
             "column_index",
-            f"{pick((f.dataType.simpleString() for f in fields), 'column_index')} AS data_type",
+            f"{pick(types, 'column_index')} AS data_type",
             "n_missing",
             "n_rows",
-            f"{len(fields)} AS n_columns",
+            f"{len(names)} AS n_columns",
         )
     )
 
 
 def missing_percent(table: DataFrame) -> DataFrame:
-    """The columns whose percentage of gaps is above zero at two decimals."""
-    shares = profile(table).selectExpr("column_name", f"{_MISSING_PERCENT} AS missing_percent")
-    return shares.where("missing_percent > 0")
+    """The columns whose percentage of gaps is above zero at two decimals, halves going to even."""
+    percent = "rint(try_divide(n_missing * 10000, n_rows)) / 100 AS missing_percent"
+    return profile(table).selectExpr("column_name", percent).where("missing_percent > 0")
 
 
 def check_quality(table: DataFrame, name: str = "table") -> QualityReport:
     """Log a table's size and missing percentages, and warn of columns that hold only gaps."""
-    columns = profile(table).selectExpr("*", f"{_MISSING_PERCENT} AS percent").collect()
+    return _report(name, table.columns, *table.selectExpr(*_gap_counts(table)).first())
+
+
+def observe_quality(table: DataFrame, name: str) -> tuple[DataFrame, Callable[[], QualityReport]]:
+    """:func:`check_quality` without a pass of its own.
+
+    Returns the table, which now counts gaps as it is read, and a function to call afterwards.
+    """
+    observation = Observation()
+    observed = table.observe(observation, *map(F.expr, _gap_counts(table)))
+    return observed, lambda: _report(name, table.columns, **observation.get)
+
+
+def _report(name: str, columns: Sequence[str], n_rows: int, gaps: Sequence[int]) -> QualityReport:
+    percents = [round(n_missing * 10000 / max(n_rows, 1)) / 100 for n_missing in gaps]
     report = QualityReport(
-        n_rows=columns[0].n_rows,
-        n_columns=columns[0].n_columns,
-        empty_columns=[c.column_name for c in columns if c.n_missing == c.n_rows],
-        missing_percent={c.column_name: c.percent for c in columns if c.percent},
+        n_rows=n_rows,
+        n_columns=len(columns),
+        empty_columns=[column for column, n_missing in zip(columns, gaps) if n_missing == n_rows],
+        missing_percent={column: percent for column, percent in zip(columns, percents) if percent},
     )
     log.info("%s: %d rows, %d columns", name, report.n_rows, report.n_columns)
     if report.missing_percent:

@@ -11,7 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from foldwise.functions.sql import literal, literals, quote, without_nan
+from foldwise.functions.sql import INTEGER_TYPES, literal, literals, quote, without_nan
 from foldwise.operators.frames import aggregate, melt, with_columns
 from foldwise.operators.lookup import lookup
 from foldwise.operators.ranking import with_running_total
@@ -19,7 +19,7 @@ from foldwise.sources.storage import ArtifactFolder
 
 MAX_LISTED_VALUES = 256
 
-_NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
+_NUMERIC_TYPES = (*INTEGER_TYPES, "float", "double", "decimal")
 _KEY = "__category"
 
 

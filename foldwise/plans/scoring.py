@@ -11,7 +11,7 @@ from foldwise.functions.metrics import prediction_summary
 from foldwise.functions.sql import number, quote
 from foldwise.operators.frames import require_columns, select
 from foldwise.operators.models import Model
-from foldwise.operators.validation import check_quality
+from foldwise.operators.validation import observe_quality
 from foldwise.plans.config import JobConfig
 from foldwise.runtime import in_parallel, local_table
 from foldwise.sources.csv_files import read_written_csv, write_csv
@@ -76,15 +76,12 @@ def score(
     types = {id_column: model.metadata.get("id_type") or "string", **model.features.input_types}
     rows = read_table(spark, source, csv_types=types)
     require_columns(rows, [id_column], "id")
+    rows, report_quality = observe_quality(rows, "test") if job.validate else (rows, lambda: None)
     predictions = select(model.predict(rows, target), [id_column, target])
-
-    def write_and_report() -> ScoringRun:
-        written = write_predictions(predictions, str(output_path or job.submission_file))
-        sample = None if job.sample_source is None else read_table(spark, job.sample_source, {})
-        return ScoringRun(written, check_submission(written, target, sample))
-
-    checks = [lambda: check_quality(rows, "test")] if job.validate else []
-    return in_parallel(spark, [write_and_report, *checks])[0]
+    written = write_predictions(predictions, str(output_path or job.submission_file))
+    report_quality()
+    sample = None if job.sample_source is None else read_table(spark, job.sample_source, {})
+    return ScoringRun(written, check_submission(written, target, sample))
 
 
 def write_predictions(predictions: DataFrame, path: str) -> DataFrame:

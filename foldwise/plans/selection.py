@@ -8,9 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from foldwise.errors import EmptyFoldError
-from foldwise.operators.cross_validation import FoldScores, cross_validate_many
+from foldwise.operators.cross_validation import cross_validate_many
 from foldwise.operators.evaluation import evaluate
 from foldwise.operators.features import FittedFeatures
+from foldwise.operators.fold_scores import FoldScores
 from foldwise.operators.frames import melt, with_columns
 from foldwise.operators.models import Model, Regressor
 from foldwise.operators.preprocessing import Preprocessor, fit_together
@@ -50,7 +51,7 @@ def select_by_cross_validation(
 
     Fold tables go to ``output_dir/candidates/<name>`` and the winner to ``output_dir/model``.
     """
-    results = cross_validate_many(data, list(candidates.values()), fit_all_rows=True)
+    results = cross_validate_many(data, [*candidates.values()], ("rmse", "r2"), fit_all_rows=True)
     by_name = dict(zip(candidates, results))
     best = min(by_name, key=lambda name: by_name[name].scores.mean("rmse"))
     writes = [

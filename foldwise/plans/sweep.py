@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, Row
 
 from foldwise.functions.metrics import METRICS
 from foldwise.functions.sql import pick
-from foldwise.operators.cross_validation import FoldScores
+from foldwise.operators.fold_scores import FoldScores
 from foldwise.operators.frames import aggregate, melt
 from foldwise.operators.models import LINEAR_TYPES
 from foldwise.operators.preprocessing import fit_together
-from foldwise.operators.splitting import hashed_folds
+from foldwise.operators.splitting import hashed_folds, key_hash
 from foldwise.operators.trials import Trial, run_trials
 from foldwise.operators.validation import ColumnRoles
 from foldwise.plans.config import JobConfig
@@ -128,7 +128,8 @@ def _parse(setting: Row) -> JobConfig:
 
 
 def _without_empty_folds(rows: DataFrame, keys: Sequence[str], counts: Sequence[int]) -> list[int]:
-    folds = melt(rows, [hashed_folds(keys, count).sql for count in counts]).distinct()
+    hashed = rows.selectExpr(f"{key_hash(keys)} AS hash")
+    folds = melt(hashed, [f"hash % {count}" for count in counts]).distinct()
     used = aggregate(folds, ["place"], "count(*) AS n").where(f"n = {pick(counts, 'place')}")
     return sorted(row.n for row in used.collect())
 

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.functions.sql import number
 from foldwise.operators.cross_validation import (
-    FoldScores,
     Validated,
     cross_validate_many,
     measure_on_all_rows,
     predict_with_fold_models,
 )
+from foldwise.operators.fold_scores import FoldScores
 from foldwise.operators.models import Model
 from foldwise.operators.splitting import NO_FOLDS, Folds, balanced_folds, hashed_folds
 from foldwise.operators.training_set import TrainingSet

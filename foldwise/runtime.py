@@ -85,6 +85,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def fetch(frame: DataFrame) -> list[tuple]:
+    """Collect an aggregate of bounded size through Arrow, which is quick for thousands of rows."""
+    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small result, such as coefficients, as a DataFrame that costs no job to read."""
     struct = StructType.fromDDL(schema)

@@ -132,3 +132,25 @@ def fold_table(fit, x, y, folds, names=("rmse", "mae", "r2", "mape")):
 def mean_and_std(fit, x, y, folds, name="rmse"):
     scores = [row[2] for row in fold_table(fit, x, y, folds, [name])]
     return float(np.mean(scores)), float(np.std(scores, ddof=1))
+
+
+def _tree(x, residual, depth, min_leaf):
+    """The fitted values of a greedy regression tree."""
+    best, best_error = None, np.sum((residual - residual.mean()) ** 2) - 1e-12
+    for column in x.T if depth else ():
+        for left in (column <= threshold for threshold in np.unique(column)[:-1]):
+            error = sum(np.sum((residual[s] - residual[s].mean()) ** 2) for s in (left, ~left))
+            if error < best_error and min(left.sum(), (~left).sum()) >= min_leaf:
+                best, best_error = left, error
+    fitted = np.full(len(residual), residual.mean())
+    for side in () if best is None else (best, ~best):
+        fitted[side] = _tree(x[side], residual[side], depth - 1, min_leaf)
+    return fitted
+
+
+def boosted(x, y, n_estimators, max_depth, learning_rate, min_samples_leaf=1):
+    """The fitted values of squared-error gradient boosting from the mean."""
+    fitted = np.full(len(y), np.mean(y))
+    for _ in range(n_estimators):
+        fitted += learning_rate * _tree(x, y - fitted, max_depth, min_samples_leaf)
+    return fitted

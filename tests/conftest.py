@@ -1,8 +1,13 @@
+import functools
 import os
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
+from foldwise.runtime import local_table
 from foldwise.session import build_session
 from tests.odd_tables import write_odd_tables
 
@@ -42,3 +47,38 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(params=["given", ODD_ROWS])
 def data_dir(request):
     return request.getfixturevalue("odd_dir" if request.param == ODD_ROWS else "given_dir")
+
+
+@pytest.fixture
+def table(spark):
+    """Builds a DataFrame from rows and a schema."""
+    return functools.partial(local_table, spark)
+
+
+@pytest.fixture(scope="session")
+def sample():
+    """A small regression problem in pandas, with gaps and two id-like columns."""
+    rng, n = np.random.default_rng(3), 900
+    rows = pd.DataFrame(
+        {
+            "id": np.arange(n),
+            "hours": rng.normal(5, 2, n),
+            "level": rng.integers(0, 6, n).astype(float),
+            "kind": rng.choice(["a", "b.c", "d e"], n).astype(object),
+            "shop": np.where(rng.random(n) < 1 / 3, 0, rng.integers(1, 400, n)),
+            "clerk": [f"c{number}" for number in rng.integers(0, 330, n)],
+        }
+    )
+    effect = 3 * rows.hours + 8 * (rows.level > 2) + 4 * (rows.kind == "a") + rows.shop % 5
+    rows["y"] = 20 + effect + rng.normal(0, 1, n)
+    for name in ("hours", "level", "kind"):
+        rows.loc[rng.random(n) < 0.05, name] = None
+    return rows
+
+
+@pytest.fixture(scope="session")
+def sample_rows(spark, sample, tmp_path_factory):
+    """The same problem as a Parquet table."""
+    path = str(tmp_path_factory.mktemp("sample") / "rows")
+    spark.createDataFrame(pa.Table.from_pandas(sample)).coalesce(3).write.parquet(path)
+    return spark.read.parquet(path)
