@@ -111,8 +111,6 @@ class _Subsets:
         return [modes(self.rows.where(self._condition(fold)), values) for fold in self.held_out]
 
     def vocabularies(self, columns: Sequence[str]) -> list[dict[str, Vocabulary]]:
-        if not columns:
-            return [{} for _ in self.held_out]
         all_types = dict(self.rows.dtypes)
         types = {name: all_types[name] for name in columns}
         tallies = tally_categories(self.rows, types, _PART)

@@ -118,6 +118,8 @@ def tally_categories(
     At most one value more than can be listed is collected for each column and group. A tally of
     that length is incomplete, and tells the caller to use :meth:`Vocabulary.from_rows`.
     """
+    if not types:
+        return {}
     texts = [f"string({without_nan(name, data_type)})" for name, data_type in types.items()]
     values = melt(rows, texts, f"{group} AS part").where("value IS NOT NULL")
     counts = (

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Narrow tables compress so well that a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # The JVM never compiles a longer method, so stages over very wide tables are better unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -109,7 +109,7 @@ class IncrementalFit:
         summarized, tallied = in_parallel(
             batch.sparkSession,
             [
-                lambda: summarize(batch, [number(name) for name in numerical]),
+                lambda: summarize(batch, [number(name) for name in (*numerical, self.label)]),
                 lambda: tally_categories(batch, types),
             ],
         )

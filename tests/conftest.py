@@ -80,5 +80,5 @@ def sample():
 def sample_rows(spark, sample, tmp_path_factory):
     """The same problem as a Parquet table."""
     path = str(tmp_path_factory.mktemp("sample") / "rows")
-    spark.createDataFrame(pa.Table.from_pandas(sample)).coalesce(3).write.parquet(path)
+    spark.createDataFrame(pa.Table.from_pandas(sample)).repartition(3).write.parquet(path)
     return spark.read.parquet(path)
