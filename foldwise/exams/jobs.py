@@ -16,7 +16,7 @@ from foldwise.exams.tables import (
     table_path,
 )
 from foldwise.operators.frames import stack
-from foldwise.plans.scoring import score, score_uploads
+from foldwise.plans.scoring import mismatched_ids, score, score_uploads
 from foldwise.plans.training import train
 from foldwise.runtime import local_table, new_folder, spread
 from foldwise.sources.storage import read_json
@@ -115,6 +115,16 @@ def target_encoded_score_job(
     return score(spark, config).predictions.withColumnRenamed(SCORE, "prediction")
 
 
+def submission_id_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The students that the baseline's prediction file and the template disagree on."""
+    config = exam_config(data_dir, output_dir or new_folder(spark, "id-check"), **FIT_ONLY)
+    train(spark, config)
+    template = load(spark, data_dir, "sample_submission")
+    return mismatched_ids(score(spark, config).predictions, template, "id")
+
+
 def upload_score_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -21,8 +21,8 @@ from foldwise.exams.tables import (
 from foldwise.operators.fold_scores import FoldScores
 from foldwise.operators.models import Regressor
 from foldwise.operators.preprocessing import IMPUTE_STRATEGIES, Preprocessor
-from foldwise.operators.splitting import VALIDATION_FOLD
-from foldwise.plans import selection
+from foldwise.operators.splitting import VALIDATION_FOLD, hashed_folds
+from foldwise.plans import diagnostics, selection
 from foldwise.plans.sweep import sweep_linear_configs
 from foldwise.plans.training import labelled
 from foldwise.runtime import local_table, new_folder
@@ -33,6 +33,7 @@ TREE_DEPTHS = (3, 5)
 LEARNING_RATES = (0.1, 0.3)
 TREES_IN_SEARCH = 50
 PATIENCE = 10
+LEARNING_STEPS = 8
 
 
 def _rmse(scores: FoldScores) -> tuple[float, float]:
@@ -74,7 +75,20 @@ def tune_ridge(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasso coefficients from a strong penalty to a weak one, which shows what enters first."""
-    return selection.trace_lasso(exam_training_set(spark, data_dir), LASSO_PENALTIES)
+    return diagnostics.trace_lasso(exam_training_set(spark, data_dir), LASSO_PENALTIES)
+
+
+def drop_column_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the baseline loses without each input column, to see which are worth collecting."""
+    data = exam_training_set(spark, data_dir, folds=EXAM_FOLDS)
+    return diagnostics.leave_out_each_column(data, Regressor("lr"))
+
+
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge's holdout error as the training side grows to its full size in eight equal steps."""
+    slices = hashed_folds(["id"], EXAM_FOLDS.count * LEARNING_STEPS)
+    data = exam_training_set(spark, data_dir, folds=slices)
+    return diagnostics.trace_learning(data, Regressor("ridge"), EXAM_FOLDS.count)
 
 
 def tune_gbdt(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

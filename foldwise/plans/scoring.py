@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.functions.metrics import prediction_summary
 from foldwise.functions.sql import number, quote
-from foldwise.operators.frames import require_columns, select
+from foldwise.operators.frames import aggregate, require_columns, select, stack
 from foldwise.operators.models import Model
 from foldwise.operators.validation import observe_quality
 from foldwise.plans.config import JobConfig
@@ -108,6 +108,20 @@ def check_submission(
     return SubmissionReport(*shape, *expected, shape == expected, *summary)
 
 
+def mismatched_ids(predictions: DataFrame, sample: DataFrame, id_column: str) -> DataFrame:
+    """The ids that a prediction file and its template do not hold equally often.
+
+    Equal shapes can hide these, as when a template is stale.
+    """
+    sides = {"file": select(predictions, [id_column]), "sample": select(sample, [id_column])}
+    return aggregate(
+        stack(sides, "__side"),
+        [id_column],
+        "count_if(__side = 'file') AS n_predictions",
+        "count_if(__side = 'sample') AS n_expected",
+    ).where("n_predictions <> n_expected")
+
+
 def score_uploads(uploads: DataFrame, model: Model, id_column: str, output_dir: str) -> DataFrame:
     """Score every good record of uploaded CSV files and write ``output_dir/predictions.csv``.
 

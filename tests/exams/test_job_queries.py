@@ -48,6 +48,12 @@ def test_target_encoded_score_job(spark, data_dir, students, tmp_path):
     assert list(pd.read_csv(next(tmp_path.glob("submission.csv/part-*")))) == ["id", SCORE]
 
 
+def test_submission_id_check(spark, data_dir, students):
+    scored, wanted = set(students.test.id), set(read(data_dir, "sample_submission").id)
+    expected = [(key, int(key in scored), int(key in wanted)) for key in scored ^ wanted]
+    assert_rows(jobs.submission_id_check(spark, data_dir), expected)
+
+
 def test_upload_score_job(spark, data_dir, students, tmp_path):
     good, bad, rejected = [], [], []
     for upload in read(data_dir, "csv_uploads").itertuples():

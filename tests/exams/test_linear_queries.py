@@ -170,6 +170,28 @@ def test_lasso_path(spark, data_dir, students):
         assert all(weight == 0 or abs(weight) > 1e-7 for weight in weights)
 
 
+def test_drop_column_importance(spark, data_dir, students):
+    def rmse_without(column):
+        kinds = ([name for name in names if name != column] for names in (NUMERICAL, CATEGORICAL))
+        x = bf.Encoder(students.train, *kinds)(students.train)
+        return bf.mean_and_std(bf.least_squares, x, students.y, students.folds)[0]
+
+    errors = {name: rmse_without(name) for name in (*NUMERICAL, *CATEGORICAL)}
+    expected = [(name, rmse, rmse - rmse_without(None)) for name, rmse in errors.items()]
+    assert_rows(tuning.drop_column_importance(spark, data_dir), expected)
+
+
+def test_learning_curve(spark, data_dir, students):
+    held, run = students.folds == 1, (bf.folds_of(students.train.id, 40) - 1) // 5
+    expected = []
+    for step in range(1, 9):
+        used = ~held & (run < step)
+        predicted = bf.predict(bf.ridge(students.x[used], students.y[used]), students.x)
+        errors = (bf.rmse(students.y[side], predicted[side]) for side in (used, held))
+        expected.append((step, used.sum(), *errors))
+    assert_rows(tuning.learning_curve(spark, data_dir), expected)
+
+
 def test_linear_config_sweep(spark, data_dir, students, tmp_path):
     def setting(value, default):
         return default if value is None else value
