@@ -3,6 +3,6 @@
 from foldwise.exams.tables_sql import FOLD_HASH
 
 HOLDOUT_SPLIT = f"""
-SELECT id, CASE WHEN {FOLD_HASH} % 5 = 0 THEN 'validation' ELSE 'train' END AS split_name, exam_score
+SELECT id, IF({FOLD_HASH} % 5 = 0, 'validation', 'train') AS split_name, exam_score
 FROM exam_train
 """

@@ -74,7 +74,8 @@ TARGET_BY_NUMERIC_BIN = union_all(
         min(v) AS min_value, max(v) AS max_value, avg(exam_score) AS mean_score
     FROM (
         SELECT *, CASE WHEN v IS NULL THEN 0
-            ELSE 1 + 10 * (rank() OVER (ORDER BY v NULLS LAST) - 1) // count(v) OVER () END AS decile
+            ELSE 1 + 10 * (rank() OVER (ORDER BY v NULLS LAST) - 1) // count(v) OVER ()
+            END AS decile
         FROM (SELECT {known(name)} AS v, exam_score FROM exam_train)
     ) GROUP BY decile
     """

@@ -67,7 +67,7 @@ def stream_input_quality(
     known = Preprocessor(categorical_features=CATEGORICAL).fit(load(spark, data_dir, "exam_train"))
     requests = _requests(spark, data_dir)
     monitoring.watch_inputs(requests, NUMERICAL, known.categorical, folder).awaitTermination()
-    return monitoring.daily_report(spark, folder)
+    return monitoring.daily_input_quality(spark, folder)
 
 
 def stream_prediction_stats(
@@ -77,7 +77,7 @@ def stream_prediction_stats(
     folder = output_dir or new_folder(spark, "daily-predictions")
     model = saved_baseline(spark, data_dir, folder)
     monitoring.watch_predictions(_requests(spark, data_dir), model, folder).awaitTermination()
-    return monitoring.daily_report(spark, folder)
+    return monitoring.daily_predictions(spark, folder)
 
 
 def stream_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -71,9 +71,9 @@ def bundle(
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A model of ``(label - center) / scale`` whose first tree is the starting constant.
+    """A model of ``(label - center) / scale`` whose first tree is the starting estimate.
 
-    ``reductions`` holds how much each later tree lowered the training loss.
+    ``reductions`` holds how much each tree, that one included, lowered the training loss.
     """
 
     kind: ClassVar[str] = "boosted_trees"
@@ -86,7 +86,7 @@ class BoostedTrees:
     @property
     def n_trees(self) -> int:
         """The number of boosted trees."""
-        return len(self.reductions)
+        return len(self.reductions) - 1
 
     def predict(self, encoded: DataFrame, features: FittedFeatures, output: str) -> DataFrame:
         """Add the prediction for encoded rows."""
@@ -98,7 +98,7 @@ class BoostedTrees:
     def importance(self, spark: SparkSession, features: FittedFeatures) -> DataFrame:
         """Each feature's share of the error reduction from splits, by ``feature_index``."""
         gains = np.zeros(features.width + 1)
-        for tree, reduction in zip(self.model.trees[1:], self.reductions):
+        for tree, reduction in zip(self.model.trees, self.reductions):
             shares = tree.featureImportances
             gains[shares.indices] += reduction * shares.values
         gains = gains[:-1]

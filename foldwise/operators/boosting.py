@@ -85,6 +85,8 @@ class BoostingLearner:
             notes.append(f"num_leaves={self.num_leaves} is applied as a depth of {self.depth}")
         if self.reg_lambda:
             notes.append(f"The leaf penalty of {self.reg_lambda} is left out, as MLlib has none")
+        if self.max_features:
+            notes.append("With max_features, boosting starts from a tree instead of a constant")
         return notes
 
     def _tree_settings(self) -> dict:
@@ -92,7 +94,7 @@ class BoostingLearner:
             **COLUMNS,
             "weightCol": WEIGHT,
             "maxDepth": self.depth,
-            "maxBins": self.max_bin,
+            "maxBins": max(self.max_bin, self.depth + 1),
             "minInstancesPerNode": math.ceil(self.min_samples_leaf),
             "seed": self.random_state,
         }
@@ -109,12 +111,18 @@ class BoostingLearner:
             **self._tree_settings(),
         )
 
-    def _input(self, data: TrainingSet, rows: DataFrame, center: float, scale: float) -> DataFrame:
-        copies = self.min_samples_leaf
+    @property
+    def _decoy_copies(self) -> int:
+        if self.max_features:
+            # A node might not be offered the feature that cuts the decoys off.
+            return 0
         if self.subsample < 1:
-            copies = (2 * copies + SPARE_DECOYS) / self.subsample
+            return math.ceil((2 * self.min_samples_leaf + SPARE_DECOYS) / self.subsample)
+        return math.ceil(self.min_samples_leaf)
+
+    def _input(self, data: TrainingSet, rows: DataFrame, center: float, scale: float) -> DataFrame:
         scaled = with_columns(rows, {LABEL: f"({LABEL} - {literal(center)}) / {literal(scale)}"})
-        padded = with_decoys(scaled, data.features, data.n_rows(), self.depth, math.ceil(copies))
+        padded = with_decoys(scaled, data.features, data.n_rows(), self.depth, self._decoy_copies)
         return with_tree_vector(padded, data.features, self.depth)
 
     def fit(self, data: TrainingSet, held_out: int | None = None) -> BoostedTrees:
@@ -126,7 +134,11 @@ class BoostingLearner:
         rows = self._input(data, rows, center, scale)
         model = self._booster().fit(rows)
         errors = model.evaluateEachIteration(rows, LOSSES[self.loss])
-        return BoostedTrees(model, center, scale, _reductions(errors))
+        start = errors[0]
+        if not self._decoy_copies:
+            power = 2 if self.loss == "squared_error" else 1
+            (start,) = rows.selectExpr(f"avg(pow(abs({LABEL}), {power}))").first()
+        return BoostedTrees(model, center, scale, _reductions([start, *errors]))
 
     def _for_sign_steps(self, rows: DataFrame, deviation: float) -> tuple[DataFrame, float, float]:
         """Rows, center and scale for a loss whose gradient is a bare sign.
@@ -179,7 +191,7 @@ class BoostingLearner:
             errors.append(residuals.selectExpr(*by_side).first())
 
         kept = slice(n_best() + 1)
-        reductions = _reductions([training for training, _ in errors[kept]])
+        reductions = [0.0, *_reductions([training for training, _ in errors[kept]])]
         model = bundle(data.spark, trees[kept], weights[kept])
         stages = [Stage(n, *(scale * math.sqrt(e) for e in pair)) for n, pair in enumerate(errors)]
         return BoostedTrees(model, labels.mean, scale, reductions), stages[1:]

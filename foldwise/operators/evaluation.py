@@ -39,7 +39,7 @@ def evaluate_pairs(
     metrics: Iterable[str] | None = None,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Like :func:`evaluate` over the ``n_pairs`` complete rows, counting the ``n_skipped`` others."""
+    """Like :func:`evaluate` over the ``n_pairs`` complete rows; ``n_skipped`` counts the rest."""
     columns = metric_columns(_TRUTH, _GUESS, metrics)
     truth, guess = number(label), number(prediction)
     both = f"{truth} IS NOT NULL AND {guess} IS NOT NULL"

@@ -204,7 +204,7 @@ class FittedFeatures:
             name = f"concat({literal(vocabulary.column + '_')}, string({vocabulary.filled}))"
             entries.append((f"int({start} + {slot})", name, "1D"))
         structs = array(
-            f"named_struct('feature_index', {index}, 'feature_name', {name}, 'feature_value', {value})"
+            f"struct({index} AS feature_index, {name} AS feature_name, {value} AS feature_value)"
             for index, name, value in entries
         )
         long_form = encoded.selectExpr(quote(key_column), f"inline({structs})")
@@ -253,7 +253,7 @@ class FittedFeatures:
             "interactions": self.interactions,
             "numerical": [vars(feature) for feature in self.numerical],
             "categorical": [vocabulary.to_document(folder) for vocabulary in self.categorical],
-            "target_encodings": [encoding.to_document(folder) for encoding in self.target_encodings],
+            "target_encodings": [means.to_document(folder) for means in self.target_encodings],
         }
 
     @staticmethod

@@ -103,14 +103,14 @@ class LinearLearner:
 
     def solve(self, moments: Moments) -> LinearPredictor:
         """The exact optimum for the rows behind ``moments``."""
-        gram = moments.scatter
+        products = moments.scatter
         if not self.fit_intercept:
-            gram = gram + moments.n_rows * np.outer(moments.mean, moments.mean)
+            products = products + moments.n_rows * np.outer(moments.mean, moments.mean)
+        gram, target, n = products[:-1, :-1], products[:-1, -1], moments.n_rows
         if self.sparse and self.alpha:
-            gram = gram / moments.n_rows
-            weights = solve_lasso(gram[:-1, :-1], gram[:-1, -1], self.alpha, self.max_iter, self.tol)
+            weights = solve_lasso(gram / n, target / n, self.alpha, self.max_iter, self.tol)
         else:
-            weights = solve_ridge(gram[:-1, :-1], gram[:-1, -1], self.alpha)
+            weights = solve_ridge(gram, target, self.alpha)
         intercept = moments.mean[-1] - moments.mean[:-1] @ weights if self.fit_intercept else 0.0
         return LinearPredictor(float(intercept), weights)
 

@@ -13,14 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from foldwise.functions.sql import array, literal
+from foldwise.functions.sql import array, chain, literal, pick
 from foldwise.operators.design import Design
-from foldwise.operators.frames import aggregate
-from foldwise.runtime import fetch
+from foldwise.operators.frames import aggregate, melt, with_columns
 
 MAX_DENSE_WIDTH = 1024
 MAX_PRODUCT_SUMS = 2**25
-MAX_SQL_NUMBERS = 8
+MAX_SQL_COLUMNS = 8
 MAX_SQL_COMBINATIONS = 2**16
 
 # A column whose spread is below this share of its raw second moment varies only by float error.
@@ -62,8 +61,13 @@ def sum_products(
         yield pa.record_batch({"cell": cells, "total": upper[cells]})
 
     batches = rows.selectExpr(*[f"{sql} AS c{i}" for i, sql in enumerate([group, *inputs])])
-    totals = batches.mapInArrow(task_sums, "cell bigint, total double").groupBy("cell").sum("total")
-    cells, values = (column.to_numpy() for column in totals.toArrow().columns)
+    return _add_up(batches.mapInArrow(task_sums, "cell bigint, total double"), shape)
+
+
+def _add_up(partial_sums: DataFrame, shape: tuple[int, int, int]) -> np.ndarray:
+    """Symmetric matrices from partial totals of the numbered cells of their upper triangles."""
+    totals = aggregate(partial_sums, ["cell"], "sum(total)").toArrow()
+    cells, values = (column.to_numpy() for column in totals.columns)
     upper = np.zeros(shape)
     upper.flat[cells] = values
     return upper + np.triu(upper, 1).transpose(0, 2, 1)
@@ -78,7 +82,7 @@ def design_products(
     for that, and is multiplied in Arrow batches.
     """
     is_narrow = (
-        len(design.numbers) <= MAX_SQL_NUMBERS
+        max(len(design.numbers), len(design.slots)) <= MAX_SQL_COLUMNS
         and n_groups * math.prod(design.sizes) <= MAX_SQL_COMBINATIONS
     )
     method = _products_in_sql if is_narrow else _products_in_batches
@@ -112,37 +116,43 @@ def _products_in_batches(
 def _products_in_sql(
     rows: DataFrame, design: Design, label: str, group: str, n_groups: int
 ) -> np.ndarray:
-    """Sum the numbers' products by combination of categories, then roll up to pairs of columns."""
+    """Sum by combination of categories, then add each combination into the cells it touches.
+
+    A row thus costs one hash lookup and the products of its few numbers, however many indicators
+    there are.
+    """
     centered = [f"{name} - {literal(c)}" for name, c in zip(design.numbers, design.centers)]
     values = [f"{sql} AS v{index}" for index, sql in enumerate(["1D", *centered, label])]
-    firsts, seconds = np.triu_indices(len(values))
-    sums = [f"sum(v{a} * v{b}) AS s{index}" for index, (a, b) in enumerate(zip(firsts, seconds))]
-    named = rows.selectExpr(f"{group} AS part", *design.slots, *values)
-    combinations = aggregate(named, ["part", *design.slots], *sums)
-
-    # Column 0, the constant, is 1 in every combination, as is one indicator of each block.
-    blocks = zip(design.slots, design.block_starts)
-    ones = ["0", *(f"IF({slot} < 0, NULL, {1 + start} + {slot})" for slot, start in blocks)]
-    pairs = array(
-        f"named_struct('a', {a}, 'b', {b})" for a, b in [(0, 0), *itertools.combinations(ones, 2)]
-    )
-    rolled_up = aggregate(
-        combinations.selectExpr("*", f"inline({pairs})").where("a IS NOT NULL AND b IS NOT NULL"),
-        ["part", "a", "b"],
-        *(f"sum(s{index})" for index in range(len(sums))),
+    pairs = list(itertools.combinations_with_replacement(range(len(values)), 2))
+    # The group and the slots are the digits of a single number, which is the quickest key to hash.
+    bases = [size + 1 for size in design.sizes]
+    units = np.cumprod([n_groups, *bases]).tolist()
+    digits = [group, *(f"({slot} + 1) * {unit}L" for slot, unit in zip(design.slots, units))]
+    combinations = aggregate(
+        rows.selectExpr(f"{chain('+', digits)} AS code", *values),
+        ["code"],
+        f"{array(f'sum(v{a} * v{b})' for a, b in pairs)} AS sums",
     )
 
-    dense = np.array([*range(len(values) - 1), design.width + 1])
-    products = np.zeros((n_groups, design.width + 2, design.width + 2))
-    for part, a, b, *totals in fetch(rolled_up):
-        if b == 0:
-            left, right, entries = dense[firsts], dense[seconds], totals
-        elif a == 0:
-            left, right, entries = b, [*dense, b], [*totals[: len(dense)], totals[0]]
-        else:
-            left, right, entries = a, b, totals[0]
-        products[part, left, right] = products[part, right, left] = entries
-    return products
+    width = design.width + 2
+    dense = [*range(len(values) - 1), width - 1]
+    indicators = {
+        f"one{index}": f"{start} + nullif(code DIV {unit} % {base}, 0)"
+        for index, (start, unit, base) in enumerate(zip(design.block_starts, units, bases))
+    }
+    # Matrix row, matrix column, and which of the combination's sums goes there.
+    entries = [(dense[a], dense[b], source) for source, (a, b) in enumerate(pairs)]
+    for one in indicators:
+        entries += [(place, one, place) for place in dense[:-1]]
+        entries.append((one, dense[-1], len(dense) - 1))
+    entries += [(a, b, 0) for a, b in itertools.combinations_with_replacement(indicators, 2)]
+    cells = [f"{a} * {width} + {b}" for a, b, _ in entries]
+    source = pick((source for _, _, source in entries), "place")
+    shares = melt(with_columns(combinations, indicators), cells, "code", "sums")
+    partial_sums = shares.where("value IS NOT NULL").selectExpr(
+        f"code % {n_groups} * {width**2} + value AS cell", f"sums[{source}] AS total"
+    )
+    return _add_up(partial_sums, (n_groups, width, width))
 
 
 @dataclass(frozen=True)

@@ -66,6 +66,9 @@ class Preprocessor:
         self, rows: DataFrame, candidates: Sequence[str] | None = None
     ) -> "Preprocessor":
         """These settings with both lists of columns filled in and checked against ``rows``."""
+        taken = [name for name in self.derived_features if name in rows.columns]
+        if taken:
+            raise ValueError(f"Derived features {taken} need names that the table does not use")
         rows = with_columns(rows, self.derived_features)
         fields = {column.name: column for column in rows.schema}
         numerical, categorical = self.numerical_features, self.categorical_features
@@ -97,7 +100,7 @@ class Preprocessor:
             input_types={
                 name: "double" if name in statistics.numerical else data_type
                 for name, data_type in column_types.items()
-                if name in used or re.search(rf"(?<![\w']){re.escape(name)}(?![\w'(])", formulas)
+                if name in used or _mentions(formulas, name)
             },
             derived=dict(self.derived_features),
             interactions=self.interactions,
@@ -122,6 +125,11 @@ class Preprocessor:
     transform = save = feature_names = _refuse
 
 
+def _mentions(sql: str, column: str) -> bool:
+    """Whether the name occurs as a word of its own, rather than as text or as a function."""
+    return bool(re.search(rf"(?<![\w']){re.escape(column)}(?![\w'(])", sql, re.IGNORECASE))
+
+
 def fit_together(
     rows: DataFrame, variants: Sequence[Preprocessor], candidates: Sequence[str] | None = None
 ) -> list[FittedFeatures]:

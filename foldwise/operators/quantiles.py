@@ -20,6 +20,8 @@ from foldwise.operators.summaries import Summary, summarize_cells
 from foldwise.runtime import fetch
 
 FIRST_PASS_BITS = 8
+# Finer cells that usually meet an allowed rank error without a second pass.
+SINGLE_PASS_BITS = 11
 CELLS_PER_PASS = 2**19
 MIN_CELLS_PER_BRACKET = 2**6
 MAX_CELLS_PER_BRACKET = 2**13
@@ -81,14 +83,15 @@ class Histogram:
         return Histogram(series, cells, Summary.merge(cells.values()))
 
     @staticmethod
-    def merge(series: Series, parts: Iterable["Histogram"]) -> "Histogram":
+    def merge(series: Series, parts: Sequence["Histogram"]) -> "Histogram":
         """The histogram of a series that consists of the given disjoint parts."""
+        if len(parts) == 1:
+            return Histogram(series, parts[0].cells, parts[0].summary)
         pieces = defaultdict(list)
         for part in parts:
             for key, cell in part.cells.items():
                 pieces[key].append(cell)
-        merged = {k: Summary.merge(same) if len(same) > 1 else same[0] for k, same in pieces.items()}
-        return Histogram.of(series, merged)
+        return Histogram.of(series, {key: Summary.merge(same) for key, same in pieces.items()})
 
     def bracket(self, rank: int) -> Bracket:
         """The bracket of the value at a zero-based rank."""
@@ -167,7 +170,7 @@ def values_at_ranks(
     """
     wanted = [(place, rank) for place, some in enumerate(ranks) for rank in sorted(set(some))]
     brackets = [columns[place].bracket(rank) for place, rank in wanted]
-    slack = [rank_error * columns[place].summary.n_values for place, _ in wanted]
+    slack = [2 * rank_error * columns[place].summary.n_values for place, _ in wanted]
     found = [{} for _ in columns]
     for (place, rank), bracket in zip(wanted, narrow(frame, brackets, slack)):
         found[place][rank] = bracket.value

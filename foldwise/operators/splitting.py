@@ -9,6 +9,7 @@ from foldwise.functions.sql import chain, literal, pick, quote
 from foldwise.operators.frames import melt, with_columns
 from foldwise.operators.quantiles import histograms, narrow
 from foldwise.runtime import in_parallel
+from foldwise.sources.storage import replace_table
 
 DEFAULT_SEED = 42
 DEFAULT_FOLDS = 5
@@ -117,7 +118,7 @@ def write_holdout(rows: DataFrame, folds: Folds, output_dir: str) -> dict[str, D
 
     def write(name: str) -> DataFrame:
         path = f"{output_dir}/{name}"
-        rows.where(sides[name]).write.parquet(path, mode="overwrite")
+        replace_table(rows.where(sides[name]), path)
         return spark.read.schema(rows.schema).parquet(path)
 
     written = in_parallel(spark, [lambda: write("train"), lambda: write("validation")])

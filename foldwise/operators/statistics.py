@@ -7,7 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from foldwise.functions.sql import number
-from foldwise.operators.quantiles import Histogram, Series, grouped_histograms, quantiles
+from foldwise.operators.quantiles import (
+    FIRST_PASS_BITS,
+    SINGLE_PASS_BITS,
+    Histogram,
+    Series,
+    grouped_histograms,
+    quantiles,
+)
 from foldwise.operators.splitting import NO_FOLDS, Folds
 from foldwise.operators.summaries import Summary, modes, summarize
 from foldwise.operators.vocabulary import MAX_LISTED_VALUES, Vocabulary, tally_categories
@@ -94,10 +101,11 @@ class _Subsets:
         ]
 
     def summaries_with_medians(self, values: Sequence[str], rank_error: float) -> tuple[list, list]:
-        by_fold = grouped_histograms(self.rows, values, _PART)
+        bits = SINGLE_PASS_BITS if rank_error else FIRST_PASS_BITS
+        by_fold = grouped_histograms(self.rows, values, _PART, bits)
         merged = [
             Histogram.merge(
-                Series(value, self._condition(fold)), (p[i] for p in self._kept(by_fold, fold))
+                Series(value, self._condition(fold)), [p[i] for p in self._kept(by_fold, fold)]
             )
             for fold in self.held_out
             for i, value in enumerate(values)

@@ -1,6 +1,5 @@
 """Encoded, labelled and folded rows, with the passes over them that several fits can share."""
 
-import threading
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -15,7 +14,7 @@ from foldwise.operators.moments import Moments, design_products
 from foldwise.operators.splitting import NO_FOLDS, Folds
 from foldwise.operators.summaries import Summary, summarize
 from foldwise.operators.target_encoding import DEFAULT_SMOOTHING, TargetStatistics
-from foldwise.runtime import checkpoint
+from foldwise.runtime import checkpoint, once
 
 LABEL = "__label"
 FOLD = "__fold"
@@ -71,29 +70,35 @@ class TrainingSet:
         self.features = features
         self.folds = folds
         self.rows = with_columns(encoded, {LABEL: number(label), FOLD: folds.sql})
-        self._lock = threading.RLock()
-        self._products: np.ndarray | None = None
-        self._labels: list[Summary] | None = None
-        self._snapshot: DataFrame | None = None
+        self._fold_sizes: list[int] | None = None
+        self._products = once(self._sum_products)
+        self._labels = once(self._summarize_labels)
+        self._snapshot = once(self._take_snapshot)
+
+    def _sum_products(self) -> np.ndarray:
+        design = self.features.design
+        products = design_products(self.rows, design, LABEL, f"{FOLD} - 1", self.folds.count)
+        self._fold_sizes = [int(count) for count in products[:, 0, 0]]
+        return products
+
+    def _summarize_labels(self) -> list[Summary]:
+        found = summarize(self.rows, [LABEL], FOLD)
+        labels = [found.get(fold, [Summary()])[0] for fold in self.folds.numbers]
+        if any(summary.n_missing for summary in labels):
+            raise ValueError("The label has missing values")
+        self._fold_sizes = [summary.n_values for summary in labels]
+        return labels
+
+    def _take_snapshot(self) -> DataFrame:
+        design, n_rows = self.features.design, self.labels().n_values
+        tabled = [vocabulary.column for vocabulary in self.features.tabled]
+        compact = select(self.rows, [*design.numbers, *design.slots, *tabled, LABEL, FOLD])
+        busy = min(self.spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
+        return checkpoint(compact.repartition(max(busy, 1 + n_rows // MAX_ROWS_PER_TASK)))
 
     def products_by_fold(self) -> np.ndarray:
         """The summed products of the design and the label in each fold, from one pass."""
-        with self._lock:
-            if self._products is None:
-                self._products = design_products(
-                    self.rows, self.features.design, LABEL, f"{FOLD} - 1", self.folds.count
-                )
-            return self._products
-
-    def _labels_by_fold(self) -> list[Summary]:
-        with self._lock:
-            if self._labels is None:
-                found = summarize(self.rows, [LABEL], FOLD)
-                labels = [found.get(fold, [Summary()])[0] for fold in self.folds.numbers]
-                if any(summary.n_missing for summary in labels):
-                    raise ValueError("The label has missing values")
-                self._labels = labels
-            return self._labels
+        return self._products()
 
     def products(self, held_out: int | None = None) -> np.ndarray:
         """The summed products of the design and the label."""
@@ -106,7 +111,7 @@ class TrainingSet:
 
     def labels(self, held_out: int | None = None) -> Summary:
         """A summary of the label."""
-        by_fold = enumerate(self._labels_by_fold(), 1)
+        by_fold = enumerate(self._labels(), 1)
         summary = Summary.merge(part for fold, part in by_fold if fold != held_out)
         if not summary.n_values:
             raise ValueError("There are no rows to train on")
@@ -114,9 +119,7 @@ class TrainingSet:
 
     def fold_sizes(self) -> list[int]:
         """The number of rows in each fold, from whichever pass has been made already."""
-        if self._products is not None:
-            return [int(count) for count in self._products[:, 0, 0]]
-        return [summary.n_values for summary in self._labels_by_fold()]
+        return self._fold_sizes or [summary.n_values for summary in self._labels()]
 
     def n_rows(self, held_out: int | None = None) -> int:
         """The number of rows."""
@@ -131,15 +134,7 @@ class TrainingSet:
 
         Iterative learners start from here, so a lost executor costs a reread and nothing more.
         """
-        with self._lock:
-            if self._snapshot is None:
-                design, n_rows = self.features.design, self.labels().n_values
-                tabled = [vocabulary.column for vocabulary in self.features.tabled]
-                compact = select(self.rows, [*design.numbers, *design.slots, *tabled, LABEL, FOLD])
-                busy = min(self.spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
-                n_tasks = max(busy, 1 + n_rows // MAX_ROWS_PER_TASK)
-                self._snapshot = checkpoint(compact.repartition(n_tasks))
-            return _without_fold(self._snapshot, held_out)
+        return _without_fold(self._snapshot(), held_out)
 
     def vectors(self, held_out: int | None = None) -> DataFrame:
         """The features as an MLlib vector, and the label."""

@@ -1,8 +1,10 @@
 """Column roles, schema checks and the profile of a table."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Thread
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from foldwise.runtime import local_table
 log = logging.getLogger(__name__)
 
 NUMERICAL, CATEGORICAL, IGNORED = "numerical", "categorical", "ignored"
+OBSERVATION_WAIT_SECONDS = 30
 
 
 def feature_kind(field: StructField) -> str:
@@ -112,14 +115,15 @@ def check_quality(table: DataFrame, name: str = "table") -> QualityReport:
     return _report(name, table.columns, *table.selectExpr(*_gap_counts(table)).first())
 
 
-def observe_quality(table: DataFrame, name: str) -> tuple[DataFrame, Callable[[], QualityReport]]:
-    """:func:`check_quality` without a pass of its own.
-
-    Returns the table, which now counts gaps as it is read, and a function to call afterwards.
-    """
+@contextmanager
+def observing_quality(table: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Log like :func:`check_quality`, from counts taken as the ``with`` block reads the table."""
     observation = Observation()
-    observed = table.observe(observation, *map(F.expr, _gap_counts(table)))
-    return observed, lambda: _report(name, table.columns, **observation.get)
+    yield table.observe(observation, *map(F.expr, _gap_counts(table)))
+    # The counts come as an event, which a busy application may drop, so the wait is limited.
+    reporter = Thread(target=lambda: _report(name, table.columns, **observation.get), daemon=True)
+    reporter.start()
+    reporter.join(OBSERVATION_WAIT_SECONDS)
 
 
 def _report(name: str, columns: Sequence[str], n_rows: int, gaps: Sequence[int]) -> QualityReport:

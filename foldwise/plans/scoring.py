@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import astuple, dataclass
 from typing import Any
 
@@ -11,7 +12,7 @@ from foldwise.functions.metrics import prediction_summary
 from foldwise.functions.sql import number, quote
 from foldwise.operators.frames import aggregate, require_columns, select, stack
 from foldwise.operators.models import Model
-from foldwise.operators.validation import observe_quality
+from foldwise.operators.validation import observing_quality
 from foldwise.plans.config import JobConfig
 from foldwise.runtime import in_parallel, local_table
 from foldwise.sources.csv_files import read_written_csv, write_csv
@@ -76,10 +77,9 @@ def score(
     types = {id_column: model.metadata.get("id_type") or "string", **model.features.input_types}
     rows = read_table(spark, source, csv_types=types)
     require_columns(rows, [id_column], "id")
-    rows, report_quality = observe_quality(rows, "test") if job.validate else (rows, lambda: None)
-    predictions = select(model.predict(rows, target), [id_column, target])
-    written = write_predictions(predictions, str(output_path or job.submission_file))
-    report_quality()
+    with observing_quality(rows, "test") if job.validate else nullcontext(rows) as observed:
+        predictions = select(model.predict(observed, target), [id_column, target])
+        written = write_predictions(predictions, str(output_path or job.submission_file))
     sample = None if job.sample_source is None else read_table(spark, job.sample_source, {})
     return ScoringRun(written, check_submission(written, target, sample))
 

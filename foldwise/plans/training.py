@@ -22,7 +22,7 @@ from foldwise.operators.training_set import TrainingSet
 from foldwise.operators.validation import QualityReport, check_quality
 from foldwise.plans.config import JobConfig
 from foldwise.runtime import in_parallel
-from foldwise.sources.storage import write_json
+from foldwise.sources.storage import replace_table, write_json
 from foldwise.sources.tables import Source, read_table
 
 log = logging.getLogger(__name__)
@@ -107,8 +107,7 @@ def prepare(job: JobConfig, rows: DataFrame) -> TrainingSet:
     """
     label = job.roles.target_column
     if job.unlabelled_dir:
-        unlabelled = rows.where(f"{number(label)} IS NULL")
-        unlabelled.write.parquet(str(job.unlabelled_dir), mode="overwrite")
+        replace_table(rows.where(f"{number(label)} IS NULL"), job.unlabelled_dir)
         rows = labelled(rows, label)
     candidates = [name for name in job.roles.features_of(rows) if name not in job.target_encoded]
     features = job.preprocessor.fit(rows, candidates)

@@ -5,9 +5,10 @@ import functools
 import re
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
@@ -107,4 +108,23 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list
         return [action() for action in actions]
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in running]
+        try:
+            return [future.result() for future in running]
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
+def once(action: Callable[[], T]) -> Callable[[], T]:
+    """An action that runs at its first call; all callers, on any thread, share its outcome."""
+    lock, outcome = threading.Lock(), Future()
+
+    def shared() -> T:
+        with lock:
+            if not outcome.done():
+                try:
+                    outcome.set_result(action())
+                except ValueError as bad_input:
+                    outcome.set_exception(bad_input)
+        return outcome.result()
+
+    return shared

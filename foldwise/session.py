@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     # The JVM never compiles a longer method, so stages over very wide tables are better unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A training job generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

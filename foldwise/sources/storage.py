@@ -1,4 +1,4 @@
-"""Small files on any file system that Spark can reach: model documents, manifests and reports."""
+"""Output on any file system that Spark can reach: tables, model documents and small reports."""
 
 import csv
 import io
@@ -46,6 +46,21 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def replace_table(table: DataFrame, path: str, kind: str = "parquet", **options: Any) -> None:
+    """Write a folder of table parts, in place of an earlier run's.
+
+    Spark's overwrite mode would clear whatever the path holds, so anything other than table parts
+    and Spark's own bookkeeping stops the job instead.
+    """
+    spark = table.sparkSession
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        pattern = _hadoop(spark, "Path")(location, f"{{part-*.{kind},_SUCCESS,_temporary,.*.crc}}")
+        if len(file_system.listStatus(location)) > len(file_system.globStatus(pattern) or ()):
+            raise FileExistsError(f"{path} holds something other than earlier {kind} output")
+    table.write.save(str(path), format=kind, mode="overwrite", **options)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a draft and rename it to ``path``, so that no reader ever sees half a file."""
     file_system, target = _locate(spark, path)
@@ -55,6 +70,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not file_system.exists(target) and file_system.rename(draft, target):
+        return
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE

@@ -1,7 +1,8 @@
 """Uploaded CSV files that arrive as rows of a table, each file with a header of its own.
 
 The table has ``upload_id``, the whole file in ``csv_text`` and, where a target is checked,
-``has_target`` (NULL means true). Files are cut into records where they lie, without a shuffle.
+``has_target`` (NULL means true). Files are cut into records where they lie, without a shuffle;
+a file is a single cell, so even the largest is no more work than an ordinary input split.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +14,9 @@ from foldwise.functions import csv_text
 from foldwise.functions.sql import array, literal, literals, pick, quote
 from foldwise.operators.frames import aggregate
 from foldwise.runtime import in_parallel, materialize
+from foldwise.sources.storage import replace_table
 
+_REJECTED = "size(absent) > 0 OR target_missing"
 _FIELD_RULES = {
     "bigint": (csv_text.is_integer, "an integer"),
     "double": (csv_text.is_number, "a number"),
@@ -72,11 +75,9 @@ def _records(files: DataFrame, names: Sequence[str]) -> DataFrame:
         f"{csv_text.gap_to_null(f'get(fields, places[{index}])')} AS value_{index}"
         for index in range(len(names))
     ]
-    return (
-        _lines(located, "places", "n_columns")
-        .where("record_no > 0")
-        .selectExpr("upload_id", "record_no", "line", "size(fields) > n_columns AS too_long", *values)
-    )
+    records = _lines(located, "places", "n_columns").where("record_no > 0")
+    too_long = "size(fields) > n_columns AS too_long"
+    return records.selectExpr("upload_id", "record_no", "line", too_long, *values)
 
 
 def check_headers(uploads: DataFrame, layout: UploadLayout) -> DataFrame:
@@ -95,7 +96,7 @@ def rejected_files(uploads: DataFrame, layout: UploadLayout) -> DataFrame:
     absent = f"IF(target_missing, array_append(absent, string({literal(layout.target)})), absent)"
     return (
         _with_absent_columns(uploads, layout)
-        .where("size(absent) > 0 OR target_missing")
+        .where(_REJECTED)
         .selectExpr("upload_id", f"{absent} AS absent_columns")
     )
 
@@ -105,7 +106,7 @@ def parse_records(uploads: DataFrame, layout: UploadLayout) -> DataFrame:
 
     A good record has a NULL ``reason``. A bad one says what is wrong and keeps its ``line``.
     """
-    accepted = _with_absent_columns(uploads, layout).where("size(absent) = 0 AND NOT target_missing")
+    accepted = _with_absent_columns(uploads, layout).where(f"NOT ({_REJECTED})")
     faults = ["WHEN too_long THEN 'more fields than the header'"]
     values = []
     for index, (name, data_type) in enumerate(layout.types.items()):
@@ -134,13 +135,12 @@ def load_uploads(uploads: DataFrame, layout: UploadLayout, output_dir: str) -> D
     """
 
     def list_rejected() -> None:
-        rejected = rejected_files(uploads, layout)
-        rejected.write.parquet(f"{output_dir}/rejected_files", mode="overwrite")
+        replace_table(rejected_files(uploads, layout), f"{output_dir}/rejected_files")
 
     def split_records() -> DataFrame:
         records = materialize(parse_records(uploads, layout), "records")
         bad = records.where("reason IS NOT NULL").select("upload_id", "record_no", "reason", "line")
-        bad.write.parquet(f"{output_dir}/quarantine", mode="overwrite")
+        replace_table(bad, f"{output_dir}/quarantine")
         return records.where("reason IS NULL").drop("reason", "line")
 
     good, _ = in_parallel(uploads.sparkSession, [split_records, list_rejected])

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from foldwise.sources.storage import ArtifactFolder
+from foldwise.sources.storage import ArtifactFolder, replace_table
 
 MANIFEST = "current.json"
 
@@ -15,10 +15,10 @@ MANIFEST = "current.json"
 class BatchTable:
     """One Parquet folder for each batch, and a manifest that names the current ones.
 
-    ``merge`` reduces rows to one for each key, and must give the same result when it is applied
-    in stages. A batch then costs only its own rows: readers merge the current folders, and once
-    there are ``max_folders`` they are compacted into one. Without ``merge``, each batch replaces
-    the table. Folders that the manifest no longer names are left to the storage's retention.
+    Without ``merge``, batches are appended. Otherwise ``merge`` reduces rows to one for each key,
+    and must give the same result when it is applied in stages. A batch then still costs only its
+    own rows: readers merge the current folders, and once there are ``max_folders`` they are
+    compacted into one. Folders that are no longer named are left to the storage's retention.
     """
 
     path: str
@@ -28,17 +28,16 @@ class BatchTable:
     def update(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch. Applying it again changes nothing."""
         folder = ArtifactFolder(rows.sparkSession, self.path)
-        current = folder.get_document(MANIFEST)["batches"] if folder.has(MANIFEST) else []
-        if current and batch_id <= current[-1]:
+        kept = folder.get_document(MANIFEST)["batches"] if folder.has(MANIFEST) else []
+        if kept and batch_id <= kept[-1]:
             # Stateful operators upstream commit their state only if the batch is consumed.
             rows.write.format("noop").mode("append").save()
             return
-        kept = current if self.merge else []
-        if len(kept) >= self.max_folders:
-            rows, kept = rows.unionByName(self._scan(folder, rows.schema, kept)), []
         if self.merge:
+            if len(kept) >= self.max_folders:
+                rows, kept = rows.unionByName(self._scan(folder, rows.schema, kept)), []
             rows = self.merge(rows)
-        rows.write.parquet(folder.locate(f"batch-{batch_id}"), mode="overwrite")
+        replace_table(rows, folder.locate(f"batch-{batch_id}"))
         manifest = {"batches": [*kept, batch_id], "schema": rows.schema.jsonValue()}
         folder.put_document(MANIFEST, manifest)
 
@@ -47,7 +46,7 @@ class BatchTable:
         folder = ArtifactFolder(spark, self.path)
         manifest = folder.get_document(MANIFEST)
         rows = self._scan(folder, StructType.fromJson(manifest["schema"]), manifest["batches"])
-        return self.merge(rows) if len(manifest["batches"]) > 1 else rows
+        return self.merge(rows) if self.merge and len(manifest["batches"]) > 1 else rows
 
     @staticmethod
     def _scan(folder: ArtifactFolder, schema: StructType, batches: list[int]) -> DataFrame:

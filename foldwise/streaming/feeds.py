@@ -2,12 +2,14 @@
 
 import re
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from foldwise.operators.frames import require_columns
+from foldwise.functions.sql import quote
+from foldwise.operators.frames import aggregate, require_columns
 from foldwise.sources.storage import has_data_files, is_file
 
 DEFAULT_BATCH_BYTES = 4 * 2**30
@@ -42,19 +44,30 @@ def read_feed(
 
 
 def first_deliveries(feed: DataFrame, key: str) -> DataFrame:
-    """Drop redeliveries of a ``key``.
+    """Keep one row for each ``key``, in the batch where it first arrives.
 
-    A copy may come at any later time, so there is no watermark and every key is remembered.
+    A copy may come at any later time, so there is no watermark and every key is remembered. This
+    is an aggregate because a streaming ``dropDuplicates`` would send a storm of copies to a single
+    task, whereas here they collapse before the shuffle. In a stream, ``current_timestamp()`` is
+    the batch's own time, which a replay repeats.
     """
-    return feed.dropDuplicates([key])
+    payload = [f"first({quote(name)}) AS {quote(name)}" for name in feed.columns if name != key]
+    stamped = feed.selectExpr("*", "current_timestamp() AS __batch")
+    seen = aggregate(stamped, [key], *payload, "min(__batch) = max(__batch) AS __is_new")
+    return seen.where("__is_new").drop("__is_new")
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
+    feed: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a job that polls at ``interval``, or else works off what is there and then ends."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    """Call ``apply`` for each batch, polling at ``interval`` or else ending once caught up."""
+    spark = feed.sparkSession
+    writer = (
+        feed.writeStream.outputMode("update")
+        .foreachBatch(apply)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+    )
     # A query copies the session's settings as it starts, so they need to hold only until then.
     with _settings_lock:
         unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]

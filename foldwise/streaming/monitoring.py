@@ -1,36 +1,37 @@
 """Durable reports on a model in service: input quality, prediction drift and realized error.
 
-Late rows correct their period however late they are, and a redelivered row counts once.
+Each batch adds its own partial figures to a report. Late rows thus correct their period however
+late they are, and a redelivered row counts once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from foldwise.functions.metrics import prediction_summary
-from foldwise.functions.sql import array, number, pick
+from foldwise.functions.sql import number, pick
 from foldwise.operators.evaluation import with_labels
-from foldwise.operators.frames import aggregate, require_columns
+from foldwise.operators.frames import aggregate, melt, require_columns
 from foldwise.operators.models import Model
 from foldwise.operators.vocabulary import Vocabulary, category_sql
 from foldwise.runtime import cached
 from foldwise.streaming.batch_table import BatchTable
 from foldwise.streaming.feeds import first_deliveries, start
 
-_FINE, _MISSING, _UNSEEN = "0Y", "1Y", "2Y"
+_FINE, _MISSING, _UNSEEN = 0, 1, 2
 
 
-def _publish(report: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
-    """Rewrite a report of a few rows for each day after every batch."""
-    table = BatchTable(f"{folder}/report")
-    writer = report.writeStream.outputMode("complete").foreachBatch(table.update)
-    return start(report.sparkSession, writer, folder, interval)
+def _adding_up(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    def merge(parts: DataFrame) -> DataFrame:
+        sums = [f"sum({name}) AS {name}" for name in parts.columns if name not in keys]
+        return aggregate(parts, keys, *sums)
 
+    return merge
 
-def daily_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest report of :func:`watch_inputs` or :func:`watch_predictions`."""
-    return BatchTable(f"{folder}/report").read(spark)
+
+def _input_table(folder: str) -> BatchTable:
+    return BatchTable(f"{folder}/report", _adding_up(["queued_day", "column_name"]))
 
 
 def watch_inputs(
@@ -40,53 +41,81 @@ def watch_inputs(
     folder: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Count gaps and categories that training never saw, by column and day of ``queued_at``."""
+    """Count gaps and categories that training never saw; read with :func:`daily_input_quality`."""
     names = [*numerical, *(vocabulary.column for vocabulary in vocabularies)]
     require_columns(requests, names, "feature")
-    verdicts = [f"IF({number(name)} IS NULL, {_MISSING}, {_FINE})" for name in numerical]
+    checks = [f"IF({number(name)} IS NULL, {_MISSING}, {_FINE})" for name in numerical]
     for index, vocabulary in enumerate(vocabularies):
         requests = vocabulary.with_slot(requests, f"__found{index}")
-        verdicts.append(
+        checks.append(
             f"CASE WHEN {category_sql(vocabulary.column, vocabulary.data_type)} IS NULL"
             f" THEN {_MISSING} WHEN __found{index} IS NULL THEN {_UNSEEN} ELSE {_FINE} END"
         )
-    judged = requests.selectExpr(
-        "request_id", "date(queued_at) AS queued_day", f"{array(verdicts)} AS verdicts"
-    )
-    fields = first_deliveries(judged, "request_id").selectExpr(
-        "queued_day", "posexplode_outer(verdicts) AS (place, verdict)"
-    )
-    report = aggregate(
-        fields.selectExpr("*", f"{pick(names, 'place')} AS column_name"),
-        ["queued_day", "column_name"],
-        "count(*) AS n_requests",
-        f"count_if(verdict = {_MISSING}) AS n_missing",
-        f"count_if(verdict = {_UNSEEN}) AS n_unseen",
+    findings = [f"finding{index}" for index in range(len(checks))]
+    checked = requests.selectExpr("request_id", "date(queued_at)", *checks)
+    checked = checked.toDF("request_id", "queued_day", *findings)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        counts = aggregate(
+            melt(batch, findings, "queued_day"),
+            ["queued_day", "place"],
+            f"{pick(names, 'place')} AS column_name",
+            "count(*) AS n_requests",
+            f"count_if(value = {_MISSING}) AS n_missing",
+            f"count_if(value = {_UNSEEN}) AS n_unseen",
+        )
+        _input_table(folder).update(counts.drop("place"), batch_id)
+
+    return start(first_deliveries(checked, "request_id"), apply, folder, interval)
+
+
+def daily_input_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, gaps and unseen categories for each feature and day of ``queued_at``."""
+    return _input_table(folder).read(spark)
+
+
+def _pool_days(parts: DataFrame) -> DataFrame:
+    day = "OVER (PARTITION BY request_day)"
+    pooled_mean = f"sum(n_requests * mean_prediction) {day} / sum(n_requests) {day} AS mean"
+    squares = "n_requests * (pow(std_prediction, 2) + pow(mean_prediction - mean, 2))"
+    is_constant = "min(min_prediction) = max(max_prediction)"
+    return aggregate(
+        parts.selectExpr("*", pooled_mean),
+        ["request_day"],
+        "sum(n_requests) AS n_requests",
+        "max(mean) AS mean_prediction",
+        f"IF({is_constant}, 0D, sqrt(sum({squares}) / sum(n_requests))) AS std_prediction",
+        "min(min_prediction) AS min_prediction",
+        "max(max_prediction) AS max_prediction",
     )
-    return _publish(report, folder, interval)
+
+
+def _prediction_table(folder: str) -> BatchTable:
+    return BatchTable(f"{folder}/report", _pool_days)
 
 
 def watch_predictions(
     requests: DataFrame, model: Model, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Summarize predictions by the day of ``requested_at``, or of ``queued_at`` if that is NULL."""
+    """Summarize the model's predictions by day; read with :func:`daily_predictions`."""
     scored = model.predict(requests).selectExpr(
         "request_id", "date(coalesce(requested_at, queued_at)) AS request_day", "prediction"
     )
-    report = aggregate(
-        first_deliveries(scored, "request_id"),
-        ["request_day"],
-        "count(*) AS n_requests",
-        *prediction_summary("prediction"),
-    )
-    return _publish(report, folder, interval)
+    figures = ["count(*) AS n_requests", *prediction_summary("prediction")]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _prediction_table(folder).update(aggregate(batch, ["request_day"], *figures), batch_id)
+
+    return start(first_deliveries(scored, "request_id"), apply, folder, interval)
+
+
+def daily_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, spread and range for each day of ``requested_at``, or else of ``queued_at``."""
+    return _prediction_table(folder).read(spark)
 
 
 def _error_table(folder: str) -> BatchTable:
-    sums = [f"sum({name}) AS {name}" for name in ("n_pairs", "squared_error", "absolute_error")]
-    return BatchTable(
-        f"{folder}/report", lambda rows: aggregate(rows, ["week_start", "forecaster"], *sums)
-    )
+    return BatchTable(f"{folder}/report", _adding_up(["week_start", "forecaster"]))
 
 
 def watch_errors(
@@ -107,9 +136,9 @@ def watch_errors(
     ).where("id IS NOT NULL AND forecast IS NOT NULL")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch.drop("forecast_id")) as guesses:
             error = f"({number(label)} - forecast)"
-            pairs = with_labels(batch, labelled, "id", label).selectExpr(
+            pairs = with_labels(guesses, labelled, "id", label).selectExpr(
                 "week_start",
                 "forecaster",
                 f"bigint({error} IS NOT NULL) AS n_pairs",
@@ -118,8 +147,7 @@ def watch_errors(
             )
             _error_table(folder).update(pairs, batch_id)
 
-    writer = first_deliveries(usable, "forecast_id").writeStream.foreachBatch(apply)
-    return start(forecasts.sparkSession, writer, folder, interval)
+    return start(first_deliveries(usable, "forecast_id"), apply, folder, interval)
 
 
 def weekly_errors(spark: SparkSession, folder: str) -> DataFrame:

@@ -159,7 +159,7 @@ def keep_model_current(
     require_columns(rows, [label], "target")
     preprocessor = preprocessor.with_kinds_detected(rows, [c for c in rows.columns if c != label])
     fit = IncrementalFit(preprocessor, regressor, label, folder)
-    return start(rows.sparkSession, rows.writeStream.foreachBatch(fit.update), folder, interval)
+    return start(rows, fit.update, folder, interval)
 
 
 def current_model(spark: SparkSession, folder: str) -> Model:

@@ -15,19 +15,21 @@ from foldwise.streaming.batch_table import BatchTable
 from foldwise.streaming.feeds import first_deliveries, start
 
 
+def _history(folder: str) -> BatchTable:
+    return BatchTable(f"{folder}/predictions")
+
+
 def append_predictions(
     requests: DataFrame, model: Model, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append one prediction for each distinct request; read them with :func:`all_predictions`."""
     scored = model.predict(requests).select("request_id", "id", "prediction")
-    writer = first_deliveries(scored, "request_id").writeStream.format("parquet")
-    writer = writer.option("path", f"{folder}/predictions")
-    return start(requests.sparkSession, writer, folder, interval)
+    return start(first_deliveries(scored, "request_id"), _history(folder).update, folder, interval)
 
 
 def all_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The predictions of the batches that :func:`append_predictions` has committed."""
-    return spark.read.parquet(f"{folder}/predictions")
+    return _history(folder).read(spark)
 
 
 def _newest(scored: DataFrame) -> DataFrame:
@@ -63,8 +65,7 @@ def upsert_predictions(
             ],
         )
 
-    writer = model.predict(requests).writeStream.foreachBatch(apply)
-    return start(requests.sparkSession, writer, folder, interval)
+    return start(model.predict(requests), apply, folder, interval)
 
 
 def current_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,29 +2,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from foldwise.exams.tables import CATEGORICAL, GRADE, NUMERICAL, RESPONSE_FEATURES, SCORE
+from foldwise.exams.tables import GRADE, RESPONSE_FEATURES
 from tests import brute_force
+from tests.exams.students import students_in
 from tests.support import read
 
 
-def students_in(data_dir):
-    """Both student tables in pandas, with the standard features worked out by brute force."""
-    train, test = read(data_dir, "exam_train"), read(data_dir, "exam_test")
-    encode = brute_force.Encoder(train, NUMERICAL, CATEGORICAL)
-    x, y = encode(train), train[SCORE].to_numpy()
-    baseline = brute_force.least_squares(x, y)
-    return SimpleNamespace(
-        train=train,
-        test=test,
-        encode=encode,
-        x=x,
-        y=y,
-        folds=brute_force.folds_of(train.id),
-        baseline=baseline,
-        score=lambda rows: brute_force.predict(baseline, encode(rows)),
-    )
-
-
 @pytest.fixture
 def students(data_dir):
     return students_in(data_dir)

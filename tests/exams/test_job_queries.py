@@ -63,7 +63,7 @@ def test_upload_score_job(spark, data_dir, students, tmp_path):
             rejected.append((upload.upload_id, absent))
             continue
         for number, fields in enumerate(records, 1):
-            padded = [None if field in GAP_WORDS else field for field in fields + [""] * len(header)]
+            padded = [None if text in GAP_WORDS else text for text in fields + [""] * len(header)]
             row = {name: padded[header.index(name)] for name in ("id", *FEATURES)}
             numeric = all(row[name] is None or bf.is_number(row[name]) for name in NUMERICAL)
             if len(fields) <= len(header) and bf.is_integer(row["id"] or "") and numeric:

@@ -145,7 +145,8 @@ def test_compare_impute_strategies(spark, data_dir, responses):
 
 def test_tune_ridge(spark, data_dir, students, tmp_path):
     fits = {10.0**power: functools.partial(bf.ridge, alpha=10.0**power) for power in range(6)}
-    scores = {a: bf.mean_and_std(f, students.x, students.y, students.folds) for a, f in fits.items()}
+    problem = (students.x, students.y, students.folds)
+    scores = {alpha: bf.mean_and_std(fit, *problem) for alpha, fit in fits.items()}
     best = min(scores, key=scores.get)
     expected = [(n, alpha, *scores[alpha], alpha == best) for n, alpha in enumerate(scores, 1)]
     assert_rows(tuning.tune_ridge(spark, data_dir, str(tmp_path)), expected)
@@ -212,7 +213,8 @@ def test_linear_config_sweep(spark, data_dir, students, tmp_path):
         scale = setting(run.scale_numerical, True)
         x = bf.Encoder(students.train, NUMERICAL, CATEGORICAL, strategy, scale)(students.train)
         fit = functools.partial(fit, alpha=alpha)
-        expected += [(run.run_name, m, *bf.mean_and_std(fit, x, students.y, folds, m)) for m in names]
+        for name in names:
+            expected.append((run.run_name, name, *bf.mean_and_std(fit, x, students.y, folds, name)))
     assert_rows(tuning.linear_config_sweep(spark, data_dir, str(tmp_path)), expected)
 
     rejected = pd.read_csv(tmp_path / "rejected_runs.csv", keep_default_na=False)

@@ -85,7 +85,7 @@ def test_assign_folds(spark, data_dir, students):
     assert 0.14 < np.mean(np.diff(folds.fold) == 0) < 0.26
 
 
-def test_domain_features_are_saved_formulas_with_training_fills(spark, data_dir, students, tmp_path):
+def test_domain_features_are_saved_and_take_training_fills(spark, data_dir, students, tmp_path):
     def engaged_hours(rows):
         possible = rows.study_hours.between(0, 24) & rows.class_attendance.between(0, 100)
         return (rows.study_hours * rows.class_attendance / 100).where(possible)

@@ -10,7 +10,7 @@ import pytest
 from foldwise.exams import jobs, models, tuning
 from foldwise.runtime import in_parallel
 from tests import brute_force as bf
-from tests.exams.conftest import students_in
+from tests.exams.students import students_in
 
 pytestmark = pytest.mark.slow
 

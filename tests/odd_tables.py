@@ -193,14 +193,15 @@ def write_odd_tables(folder):
     later = [_student(rng, rng.random() < 0.4) | {"id": number} for number in range(650, 800)]
     upload = [("upload_id", pa.int64()), ("uploaded_at", MOMENT), ("has_target", pa.bool_())]
     request = [("request_id", pa.int64()), key, ("requested_at", MOMENT), ("queued_at", MOMENT)]
-    forecast = [("forecaster", pa.string()), ("forecast_at", MOMENT), ("forecast", pa.float64())]
+    forecast = [("forecast_id", pa.int64()), key, ("forecaster", pa.string())]
+    forecast += [("forecast_at", MOMENT), ("forecast", pa.float64())]
     tables = {
         "exam_train": (students, [key, *FEATURE_FIELDS, score, school]),
         "exam_test": (later, [key, *FEATURE_FIELDS, school]),
-        "sample_submission": ([{"id": n, "exam_score": None} for n in range(651, 803)], [key, score]),
+        "sample_submission": ([{"id": number} for number in range(651, 803)], [key, score]),
         "csv_uploads": (_uploads(), [*upload, ("csv_text", pa.string())]),
         "score_requests": (_requests(rng), [*request, *FEATURE_FIELDS, school]),
-        "outside_forecasts": (_forecasts(rng, students), [("forecast_id", pa.int64()), key, *forecast]),
+        "outside_forecasts": (_forecasts(rng, students), forecast),
         "survey_responses": _responses(rng),
         "run_configs": _run_configs(),
     }

@@ -133,7 +133,8 @@ def test_absolute_error_resists_outliers_at_any_scale(spark):
 def test_sampled_trees_over_a_long_vocabulary_repeat_and_reload(spark, sample_rows, tmp_path):
     features = Preprocessor(["hours", "level"], ["shop"]).fit(sample_rows)
     wide = TrainingSet(sample_rows, features, "y")
-    regressor = Regressor("xgboost", n_estimators=2, max_depth=2, subsample=0.5, colsample_bytree=0.9)
+    regressor = Regressor("xgboost", n_estimators=2, max_depth=2)
+    regressor.set_params(subsample=0.5, colsample_bytree=0.9)
     regressor.fit(wide).save(spark, str(tmp_path))
     loaded = Model.load(spark, str(tmp_path))
     again = predictions(regressor.fit(wide), sample_rows)
@@ -142,6 +143,12 @@ def test_sampled_trees_over_a_long_vocabulary_repeat_and_reload(spark, sample_ro
     assert importance.idxmax() == "hours" and importance.sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("params", [{"max_features": 2}, {"subsample": 0.2, "min_samples_leaf": 9}])
+def test_sampling_rows_or_features_still_learns(data, sample, sample_rows, params):
+    model = Regressor("gbdt", n_estimators=6, learning_rate=0.5, **params).fit(data)
+    assert bf.rmse(sample.y, predictions(model, sample_rows)) < 0.5 * sample.y.std()
+
+
 def test_constant_labels_give_trees_without_splits(spark):
     rows = spark.range(50).selectExpr("id", "id AS x", "7D AS y")
     model = Regressor("gbdt", n_estimators=2).fit(unscaled(rows))
@@ -209,7 +216,8 @@ def test_saving_replaces_the_model_and_the_folder_can_move(spark, data, sample_r
     copy = str(shutil.copytree(tmp_path / "a", tmp_path / "b"))
 
     loaded = Model.load(spark.newSession(), copy)
-    assert loaded.metadata == model.metadata == json.loads((tmp_path / "b/metadata.json").read_text())
+    written = json.loads((tmp_path / "b" / "metadata.json").read_text())
+    assert loaded.metadata == model.metadata == written
     assert (loaded.metadata["n_samples"], loaded.metadata["n_features"]) == (900, 5)
     assert FittedFeatures.load(spark, copy) == model.features
     assert predictions(loaded, sample_rows) == predictions(model, sample_rows)
@@ -229,7 +237,8 @@ def test_a_save_that_stops_halfway_leaves_the_earlier_model_whole(
     monkeypatch.setattr(ArtifactFolder, "put_document", fail_on_model)
     with pytest.raises(OSError):
         Regressor().fit(unscaled(sample_rows.select("id", "level", "y"))).save(spark, str(tmp_path))
-    assert predictions(Model.load(spark, str(tmp_path)), sample_rows) == predictions(first, sample_rows)
+    survivor = Model.load(spark, str(tmp_path))
+    assert predictions(survivor, sample_rows) == predictions(first, sample_rows)
 
 
 @pytest.mark.parametrize("metrics", [("r2", "rmse"), ("mape", "rmse")])

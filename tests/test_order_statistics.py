@@ -59,7 +59,8 @@ def test_median_of_arbitrary_values(spark, values):
 def test_approximate_quantiles_keep_their_rank_bound(spark, hard_columns):
     frame = spark.createDataFrame(pa.Table.from_pandas(hard_columns)).checkpoint()
     for name, (median,) in zip(hard_columns, quantiles_of(frame, [0.5], rank_error=0.01)):
-        assert max((hard_columns[name] < median).mean(), (hard_columns[name] > median).mean()) <= 0.51
+        values = hard_columns[name]
+        assert max((values < median).mean(), (values > median).mean()) <= 0.51
 
 
 def test_columns_without_values_have_no_quantiles(table):

@@ -136,7 +136,8 @@ def test_long_vocabularies_stay_tables_and_encode_alike(spark, sample, sample_ro
 
 @pytest.mark.parametrize("strategy", ["median", "mean", "most_frequent"])
 def test_leaving_out_each_fold_equals_separate_fits(spark, sample_rows, strategy):
-    settings, folds = Preprocessor(["hours", "level"], ["kind"], True, strategy), hashed_folds(["id"], 2)
+    settings = Preprocessor(["hours", "level"], ["kind"], impute_strategy=strategy)
+    folds = hashed_folds(["id"], 2)
     for fold, shared in enumerate(settings.fit_without_each_fold(sample_rows, folds), 1):
         alone = settings.fit(sample_rows.where(f"{folds.sql} <> {fold}"))
         assert_rows(shared.catalog(spark), alone.catalog(spark), tolerance=1e-12)

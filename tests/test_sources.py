@@ -55,6 +55,14 @@ def test_text_survives_a_csv_round_trip(spark, table, tmp_path):
     assert_rows(read_table(spark, {"format": "csv", "path": str(tmp_path / "out")}), rows)
 
 
+def test_output_never_replaces_anything_but_earlier_output(spark, csv_file, tmp_path):
+    precious = csv_file("a\n1\n")
+    for path in (precious, str(tmp_path)):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), path)
+    assert_rows(read_csv(spark, precious), [(1,)])
+
+
 def test_declared_csv_types_go_by_name_and_are_enforced(spark, csv_file):
     path = csv_file("code,x,bad\n007,1,7d\n")
     assert_rows(read_csv(spark, path, {"x": "double", "other": "bigint"}), [("007", 1.0, "7d")])
@@ -146,7 +154,8 @@ def test_roles_name_absent_features_before_an_absent_target(table):
 
 def test_missing_percentages_have_two_decimals_with_halves_to_even(spark):
     gaps = {"third": 13_333, "too_few": 1, "half_down": 10, "half_up": 6, "half_to_zero": 2}
-    rows = spark.range(40_000).selectExpr(*[f"IF(id < {n}, NULL, 1) AS {c}" for c, n in gaps.items()])
+    columns = [f"IF(id < {n_gaps}, NULL, 1) AS {name}" for name, n_gaps in gaps.items()]
+    rows = spark.range(40_000).selectExpr(*columns)
     expected = {"third": 33.33, "half_down": 0.02, "half_up": 0.02}
     assert dict(missing_percent(rows).collect()) == check_quality(rows).missing_percent == expected
 

@@ -9,7 +9,7 @@ from foldwise import Preprocessor, Regressor, TrainingSet
 from foldwise.exams import streams
 from foldwise.operators.frames import aggregate
 from foldwise.streaming.batch_table import BatchTable
-from foldwise.streaming.feeds import read_feed
+from foldwise.streaming.feeds import first_deliveries, read_feed, start
 from foldwise.streaming.refit import IncrementalFit, current_model, keep_model_current
 from tests.support import assert_rows
 
@@ -40,6 +40,16 @@ def test_a_job_resumes_after_a_crash(spark, odd_dir, tmp_path, job):
     assert_rows(job(spark, str(tables), str(output)), job(spark, odd_dir))
 
 
+def test_a_storm_of_copies_is_delivered_once(spark, tmp_path):
+    copies = spark.range(0, 3000, numPartitions=3).selectExpr("IF(id % 500 = 1, id, 0) AS key")
+    copies.write.parquet(str(tmp_path / "feed"))
+    feed = read_feed(spark, str(tmp_path / "feed"), "key bigint", batch_bytes=1)
+    delivered = BatchTable(str(tmp_path / "delivered"))
+    start(first_deliveries(feed, "key"), delivered.update, str(tmp_path), None).awaitTermination()
+    assert_rows(delivered.read(spark), copies.distinct())
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_batch_table_compacts_and_ignores_replays(spark, table, tmp_path):
     totals = BatchTable(str(tmp_path), lambda rows: aggregate(rows, ["k"], "sum(n) AS n"), 2)
     for batch_id in (0, 1, 1, 2, 2, 3):
