@@ -8,6 +8,7 @@ from foldwise.operators.cross_validation import (
 )
 from foldwise.operators.evaluation import evaluate
 from foldwise.operators.features import FittedFeatures
+from foldwise.operators.ml_stage import FeatureEncoder
 from foldwise.operators.models import Model, Regressor
 from foldwise.operators.preprocessing import Preprocessor
 from foldwise.operators.splitting import balanced_folds, hashed_folds
@@ -22,6 +23,7 @@ from foldwise.sources.tables import read_table
 __all__ = [
     "ColumnRoles",
     "EmptyFoldError",
+    "FeatureEncoder",
     "FittedFeatures",
     "Model",
     "NotFittedError",

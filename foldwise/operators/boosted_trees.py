@@ -71,22 +71,18 @@ def bundle(
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A model of ``(label - center) / scale`` whose first tree is the starting estimate.
-
-    ``reductions`` holds how much each tree, that one included, lowered the training loss.
-    """
+    """A model of ``(label - center) / scale`` whose first tree is the starting estimate."""
 
     kind: ClassVar[str] = "boosted_trees"
 
     model: GBTRegressionModel
     center: float
     scale: float
-    reductions: Sequence[float]
 
     @property
     def n_trees(self) -> int:
         """The number of boosted trees."""
-        return len(self.reductions) - 1
+        return self.model.getNumTrees - 1
 
     def predict(self, encoded: DataFrame, features: FittedFeatures, output: str) -> DataFrame:
         """Add the prediction for encoded rows."""
@@ -97,11 +93,9 @@ class BoostedTrees:
 
     def importance(self, spark: SparkSession, features: FittedFeatures) -> DataFrame:
         """Each feature's share of the error reduction from splits, by ``feature_index``."""
-        gains = np.zeros(features.width + 1)
-        for tree, reduction in zip(self.model.trees, self.reductions):
-            shares = tree.featureImportances
-            gains[shares.indices] += reduction * shares.values
-        gains = gains[:-1]
+        shares, gains = self.model.featureImportances, np.zeros(features.width + 1)
+        gains[shares.indices] = shares.values
+        gains = gains[: features.width]
         return local_table(spark, enumerate(gains / (gains.sum() or 1.0)), IMPORTANCE_SCHEMA)
 
     def to_document(self, folder: ArtifactFolder) -> dict:
@@ -112,4 +106,4 @@ class BoostedTrees:
     def from_document(document: dict, folder: ArtifactFolder) -> "BoostedTrees":
         """The inverse of :meth:`to_document`."""
         model = get_model(folder, document["model"])
-        return BoostedTrees(model, document["center"], document["scale"], document["reductions"])
+        return BoostedTrees(model, document["center"], document["scale"])

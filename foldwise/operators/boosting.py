@@ -1,8 +1,6 @@
 """Gradient-boosted trees (Friedman 2001) on MLlib's distributed tree learner."""
 
-import itertools
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -86,7 +84,7 @@ class BoostingLearner:
         if self.reg_lambda:
             notes.append(f"The leaf penalty of {self.reg_lambda} is left out, as MLlib has none")
         if self.max_features:
-            notes.append("With max_features, boosting starts from a tree instead of a constant")
+            notes.append("Boosting starts from an unshrunk tree, which importances undervalue")
         return notes
 
     def _tree_settings(self) -> dict:
@@ -131,14 +129,8 @@ class BoostingLearner:
         center, scale = labels.mean, labels.deviation() or 1.0
         if self.loss == "absolute_error":
             rows, center, scale = self._for_sign_steps(rows, scale)
-        rows = self._input(data, rows, center, scale)
-        model = self._booster().fit(rows)
-        errors = model.evaluateEachIteration(rows, LOSSES[self.loss])
-        start = errors[0]
-        if not self._decoy_copies:
-            power = 2 if self.loss == "squared_error" else 1
-            (start,) = rows.selectExpr(f"avg(pow(abs({LABEL}), {power}))").first()
-        return BoostedTrees(model, center, scale, _reductions([start, *errors]))
+        model = self._booster().fit(self._input(data, rows, center, scale))
+        return BoostedTrees(model, center, scale)
 
     def _for_sign_steps(self, rows: DataFrame, deviation: float) -> tuple[DataFrame, float, float]:
         """Rows, center and scale for a loss whose gradient is a bare sign.
@@ -178,27 +170,22 @@ class BoostingLearner:
         def n_best() -> int:
             return min(range(1, len(errors)), key=lambda n_trees: errors[n_trees][1], default=0)
 
-        residuals, n_opening = _subtract(opening, 1.0, rows), len(trees)
-        grower = DecisionTreeRegressor(**self._tree_settings())
+        # Like MLlib's own, these trees are fitted to twice the residual and count half.
+        doubled = with_columns(_subtract(opening, 1.0, rows), {LABEL: f"2 * {LABEL}"})
+        by_side = [f"avg(IF({side}, {LABEL} * {LABEL} / 4, NULL))" for side in sides]
+        grower, n_opening = DecisionTreeRegressor(**self._tree_settings()), len(trees)
         while len(trees) <= min(self.n_estimators, n_best() + patience):
             if (len(trees) - n_opening) % TREES_BETWEEN_CHECKPOINTS == 0:
-                compact = checkpoint(residuals.where(f"{FOLD} > 0").drop(VECTOR))
-                residuals = with_tree_vector(compact, data.features, self.depth)
-            trees.append(grower.fit(residuals.where(_TRAINING)))
-            weights.append(self.learning_rate)
-            residuals = _subtract(trees[-1], self.learning_rate, residuals)
-            by_side = [f"avg(IF({side}, {LABEL} * {LABEL}, NULL))" for side in sides]
-            errors.append(residuals.selectExpr(*by_side).first())
-
-        kept = slice(n_best() + 1)
-        reductions = [0.0, *_reductions([training for training, _ in errors[kept]])]
-        model = bundle(data.spark, trees[kept], weights[kept])
+                compact = checkpoint(doubled.where(f"{FOLD} > 0").drop(VECTOR))
+                doubled = with_tree_vector(compact, data.features, self.depth)
+            trees.append(grower.fit(doubled.where(_TRAINING)))
+            weights.append(self.learning_rate / 2)
+            doubled = _subtract(trees[-1], self.learning_rate, doubled)
+            errors.append(doubled.selectExpr(*by_side).first())
+
+        model = bundle(data.spark, trees[: n_best() + 1], weights[: n_best() + 1])
         stages = [Stage(n, *(scale * math.sqrt(e) for e in pair)) for n, pair in enumerate(errors)]
-        return BoostedTrees(model, labels.mean, scale, reductions), stages[1:]
-
-
-def _reductions(errors: Sequence[float]) -> list[float]:
-    return [max(before - after, 0.0) for before, after in itertools.pairwise(errors)]
+        return BoostedTrees(model, labels.mean, scale), stages[1:]
 
 
 def _subtract(model: PredictionModel, weight: float, rows: DataFrame) -> DataFrame:

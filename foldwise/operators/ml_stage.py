@@ -1,0 +1,57 @@
+"""Feature processing as a stage of a ``pyspark.ml`` pipeline."""
+
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param.shared import HasOutputCol
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
+from pyspark.sql import DataFrame
+
+from foldwise.operators.features import FittedFeatures
+from foldwise.operators.preprocessing import Preprocessor
+
+
+class FeatureEncoder(Estimator, HasOutputCol):
+    """Fits a :class:`Preprocessor`, whose columns must be listed so that the label stays out."""
+
+    def __init__(self, preprocessor: Preprocessor, output: str = "features"):
+        super().__init__()
+        if not preprocessor.numerical_features and not preprocessor.categorical_features:
+            raise ValueError("List the numerical or categorical features")
+        self.preprocessor = preprocessor
+        self._set(outputCol=output)
+
+    def _fit(self, dataset: DataFrame) -> "FeatureEncoderModel":
+        return FeatureEncoderModel(self.preprocessor.fit(dataset), self.getOutputCol())
+
+
+class FeatureEncoderModel(Model, HasOutputCol, MLReadable, MLWritable):
+    """Adds the feature vector to raw rows, and is saved and loaded with its pipeline."""
+
+    def __init__(self, features: FittedFeatures | None = None, output: str = "features"):
+        super().__init__()
+        self.features = features
+        self._set(outputCol=output)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.features.transform(dataset, self.getOutputCol())
+
+    def write(self) -> DefaultParamsWriter:
+        """The writer that ``save`` uses."""
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        """The reader that ``load`` uses."""
+        return _Reader(cls)
+
+
+class _Writer(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.features.save(self.sparkSession, path)
+
+
+class _Reader(DefaultParamsReader):
+    def load(self, path: str) -> FeatureEncoderModel:
+        model = super().load(path)
+        model.features = FittedFeatures.load(self.sparkSession, path)
+        return model

@@ -54,7 +54,16 @@ PARAMETER_SYNONYMS = {
     "min_child_weight": "min_samples_leaf",
     "max_leaf_nodes": "num_leaves",
     "colsample_bytree": "max_features",
+    "objective": "loss",
 }
+LOSS_SYNONYMS = {
+    "regression": "squared_error",
+    "reg:squarederror": "squared_error",
+    "regression_l1": "absolute_error",
+    "reg:absoluteerror": "absolute_error",
+}
+# Parameters that such configurations often carry, and that cannot change a fit without sampling.
+INERT_PARAMETERS = ("n_jobs", "verbose", "verbosity", "random_state")
 
 _PREDICTORS = {predictor.kind: predictor for predictor in get_args(Predictor)}
 
@@ -151,14 +160,17 @@ class Regressor:
 
     def set_params(self, **params: Any) -> "Regressor":
         """Change parameters for later fits. Unknown names and invalid values are refused."""
-        unknown = [p for p in params if PARAMETER_SYNONYMS.get(p, p) not in self._parameters]
+        changes = {PARAMETER_SYNONYMS.get(name, name): value for name, value in params.items()}
+        unknown = [name for name in changes if name not in (*self._parameters, *INERT_PARAMETERS)]
         if unknown:
             raise ValueError(
                 f"Unknown parameters {unknown} for {self.model_type};"
                 f" the known ones are {list(self._parameters)}"
             )
-        changes = {PARAMETER_SYNONYMS.get(name, name): value for name, value in params.items()}
-        self.learner = replace(self.learner, **changes)
+        if "loss" in changes:
+            changes["loss"] = LOSS_SYNONYMS.get(changes["loss"], changes["loss"])
+        effective = {name: value for name, value in changes.items() if name in self._parameters}
+        self.learner = replace(self.learner, **effective)
         return self
 
     def fit(self, data: TrainingSet, held_out: int | None = None) -> Model:

@@ -21,7 +21,7 @@ FOLD = "__fold"
 VECTOR = "__vector"
 
 # Iterative learners run hundreds of short stages, so tasks must be neither tiny nor huge.
-MIN_ROWS_PER_TASK = 15_000
+MIN_ROWS_PER_TASK = 125_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -93,7 +93,7 @@ class TrainingSet:
         design, n_rows = self.features.design, self.labels().n_values
         tabled = [vocabulary.column for vocabulary in self.features.tabled]
         compact = select(self.rows, [*design.numbers, *design.slots, *tabled, LABEL, FOLD])
-        busy = min(self.spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
+        busy = min(self.spark.sparkContext.defaultParallelism, 2 + n_rows // MIN_ROWS_PER_TASK)
         return checkpoint(compact.repartition(max(busy, 1 + n_rows // MAX_ROWS_PER_TASK)))
 
     def products_by_fold(self) -> np.ndarray:

@@ -4,10 +4,12 @@ import shutil
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 
 from foldwise import (
     EmptyFoldError,
+    FeatureEncoder,
     FittedFeatures,
     Model,
     NotFittedError,
@@ -180,6 +182,9 @@ def test_a_missing_label_stops_the_fit(spark, name, gap):
 def test_parameters_can_be_read_and_changed():
     regressor = Regressor("lightgbm", min_child_samples=5).set_params(num_leaves=8, max_depth=-1)
     assert regressor.get_params()["min_samples_leaf"] == 5 and regressor.learner.depth == 3
+    carried_over = Regressor("xgboost", objective="reg:absoluteerror", n_jobs=-1, random_state=7)
+    assert (carried_over.learner.loss, carried_over.learner.random_state) == ("absolute_error", 7)
+    assert Regressor("ridge", random_state=7).get_params() == Regressor("ridge").get_params()
     assert Regressor("gbdt_leafwise").get_params()["min_samples_leaf"] == 20
 
 
@@ -266,6 +271,15 @@ def test_any_mllib_regressor_can_be_cross_validated_and_saved(spark, data, sampl
     assert forest.metadata["n_trees"] == 2 and forest.feature_importance(spark).count() == 5
 
 
+def test_features_are_a_stage_of_an_mllib_pipeline(sample, sample_rows, x, tmp_path):
+    encoder = FeatureEncoder(Preprocessor(*KINDS), "x")
+    stages = [encoder, LinearRegression(featuresCol="x", labelCol="y")]
+    Pipeline(stages=stages).fit(sample_rows).save(str(tmp_path / "saved"))
+    scored = PipelineModel.load(str(tmp_path / "saved")).transform(sample_rows).orderBy("id")
+    expected = bf.predict(bf.least_squares(x, sample.y), x)
+    assert column(scored, "prediction") == pytest.approx(expected, rel=1e-3)
+
+
 def test_cross_validation_leaves_a_fitted_model_unchanged(data, sample_rows):
     regressor = Regressor("ridge")
     model = regressor.fit(data)
