@@ -22,7 +22,7 @@ MAX_PRODUCT_SUMS = 2**25
 MAX_SQL_COLUMNS = 8
 MAX_SQL_COMBINATIONS = 2**16
 
-# A column whose spread is below this share of its raw second moment varies only by float error.
+# A centered sum of products below this share of the raw ones is nothing but float error.
 _NOISE = 1e-12
 
 Expander = Callable[[list[np.ndarray]], np.ndarray]
@@ -171,7 +171,10 @@ class Moments:
             raise ValueError("There are no rows to train on")
         sums, raw = products[0, 1:], products[1:, 1:]
         scatter = raw - np.outer(sums, sums) / n_rows
-        varies = np.diag(scatter) > _NOISE * np.diag(raw)
+        size = np.sqrt(np.diag(raw).clip(0))
+        is_real = np.abs(scatter) > _NOISE * np.outer(size, size)
+        # The label is not centered, so a small spread may show only in its products with features.
+        varies = np.append(np.diag(is_real)[:-1], is_real[-1].any())
         mean = sums / n_rows
         mean[: len(design.centers)] += design.centers
         return Moments(n_rows, mean, scatter * np.outer(varies, varies))

@@ -5,9 +5,10 @@ from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldwise.errors import EmptyFoldError
-from foldwise.functions.sql import number
+from foldwise.functions.sql import number, quote
 from foldwise.operators.features import FittedFeatures
 from foldwise.operators.frames import require_columns, select, with_columns
 from foldwise.operators.moments import Moments, design_products
@@ -92,9 +93,12 @@ class TrainingSet:
     def _take_snapshot(self) -> DataFrame:
         design, n_rows = self.features.design, self.labels().n_values
         tabled = [vocabulary.column for vocabulary in self.features.tabled]
-        compact = select(self.rows, [*design.numbers, *design.slots, *tabled, LABEL, FOLD])
+        inputs = [*design.numbers, *design.slots, *tabled, FOLD]
         busy = min(self.spark.sparkContext.defaultParallelism, 2 + n_rows // MIN_ROWS_PER_TASK)
-        return checkpoint(compact.repartition(max(busy, 1 + n_rows // MAX_ROWS_PER_TASK)))
+        n_tasks = max(busy, 1 + n_rows // MAX_ROWS_PER_TASK)
+        # Labels have no say in where a row goes, so held-out ones cannot sway a learner's sampling.
+        compact = select(self.rows, [*inputs, LABEL])
+        return checkpoint(compact.repartition(n_tasks, *map(quote, inputs), F.spark_partition_id()))
 
     def products_by_fold(self) -> np.ndarray:
         """The summed products of the design and the label in each fold, from one pass."""

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.sql import functions as F
 
 from foldwise import (
     EmptyFoldError,
@@ -70,6 +71,13 @@ def test_least_squares_takes_the_shortest_solution_at_any_scale(spark):
     assert model.predictor.row == pytest.approx([3, 1e-6, 2e-6, 1e6, 0], rel=1e-7)
 
 
+def test_labels_far_from_zero_or_constant(spark):
+    rows = spark.range(200).selectExpr("id", "id % 10 AS x", "2e9 + id % 10 * 3 AS y")
+    assert Regressor("lr").fit(unscaled(rows)).predictor.row == pytest.approx([2e9, 3])
+    flat = spark.range(200).selectExpr("id", "sqrt(id) AS x", "50D AS y")
+    assert set(column(cross_validate(unscaled(flat), Regressor("lr")), "r2")) == {1.0}
+
+
 def test_fitting_without_an_intercept(data, sample, x):
     fitted = Regressor("lr", fit_intercept=False).fit(data).predictor
     assert fitted.row == pytest.approx([0, *np.linalg.lstsq(x, sample.y)[0]])
@@ -151,6 +159,14 @@ def test_sampling_rows_or_features_still_learns(data, sample, sample_rows, param
     assert bf.rmse(sample.y, predictions(model, sample_rows)) < 0.5 * sample.y.std()
 
 
+def test_held_out_labels_never_affect_the_trees(data, sample_rows):
+    altered = sample_rows.withColumn("y", F.expr(f"IF({FOLDS.held_out}, -id, y)"))
+    regressor = Regressor("gbdt", n_estimators=2, subsample=0.5)
+    first = regressor.fit(data, held_out=1)
+    second = regressor.fit(TrainingSet(altered, data.features, "y", FOLDS), held_out=1)
+    assert predictions(first, sample_rows) == predictions(second, sample_rows)
+
+
 def test_constant_labels_give_trees_without_splits(spark):
     rows = spark.range(50).selectExpr("id", "id AS x", "7D AS y")
     model = Regressor("gbdt", n_estimators=2).fit(unscaled(rows))
