@@ -1,18 +1,18 @@
 """Regression on large tables with Spark: validate, encode, cross-validate, train and score."""
 
 from foldwise.errors import EmptyFoldError, NotFittedError
-from foldwise.operators.cross_validation import (
+from foldwise.operators.evaluation.cross_validation import (
     cross_validate,
     cross_validation_scores,
     out_of_fold_predictions,
 )
-from foldwise.operators.evaluation import evaluate
-from foldwise.operators.features import FittedFeatures
-from foldwise.operators.ml_stage import FeatureEncoder
-from foldwise.operators.models import Model, Regressor
-from foldwise.operators.preprocessing import Preprocessor
+from foldwise.operators.evaluation.measures import evaluate
+from foldwise.operators.features.fitted import FittedFeatures
+from foldwise.operators.features.ml_stage import FeatureEncoder
+from foldwise.operators.features.preprocessor import Preprocessor
+from foldwise.operators.models.regressor import Model, Regressor
+from foldwise.operators.models.training_set import TrainingSet
 from foldwise.operators.splitting import balanced_folds, hashed_folds
-from foldwise.operators.training_set import TrainingSet
 from foldwise.operators.validation import ColumnRoles, check_quality, profile
 from foldwise.plans.config import load_config
 from foldwise.plans.scoring import score

@@ -15,11 +15,11 @@ from foldwise.exams.tables import (
     exam_training_set,
     load,
 )
+from foldwise.frames import aggregate, stack
 from foldwise.functions.metrics import metric_columns
-from foldwise.operators import cross_validation
-from foldwise.operators.frames import aggregate, stack
-from foldwise.operators.models import Regressor
-from foldwise.operators.preprocessing import Preprocessor
+from foldwise.operators.evaluation import cross_validation
+from foldwise.operators.features.preprocessor import Preprocessor
+from foldwise.operators.models.regressor import Regressor
 from foldwise.operators.splitting import balanced_folds, hashed_folds, write_holdout
 from foldwise.plans.selection import cross_validate_without_leakage, evaluate_on_holdout
 from foldwise.plans.training import labelled

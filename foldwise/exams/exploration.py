@@ -11,8 +11,8 @@ from foldwise.exams.tables import (
     load,
     load_train_and_test,
 )
-from foldwise.operators import exploration
-from foldwise.operators.frames import stack
+from foldwise.frames import stack
+from foldwise.operators.stats import exploration
 from foldwise.runtime import in_parallel
 
 SCORE_BIN_WIDTH = 5

@@ -16,11 +16,11 @@ from foldwise.exams.tables import (
     load,
     load_train_and_test,
 )
-from foldwise.operators.features import FittedFeatures, fill_numbers
-from foldwise.operators.frames import select, stack
-from foldwise.operators.preprocessing import CONSTANT_FILL, Preprocessor
-from foldwise.operators.target_encoding import DEFAULT_SMOOTHING, TargetStatistics
-from foldwise.operators.vocabulary import Vocabulary
+from foldwise.frames import select, stack
+from foldwise.operators.features.fitted import FittedFeatures, fill_numbers
+from foldwise.operators.features.preprocessor import CONSTANT_FILL, Preprocessor
+from foldwise.operators.features.target_encoding import DEFAULT_SMOOTHING, TargetStatistics
+from foldwise.operators.features.vocabulary import Vocabulary
 from foldwise.runtime import new_folder
 
 

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwise.exams.tables import SCORE, load
 from foldwise.functions.metrics import metric_names
 from foldwise.functions.sql import number
-from foldwise.operators import evaluation
-from foldwise.operators.sketches import group_quantiles
+from foldwise.operators.evaluation import measures
+from foldwise.operators.stats.sketches import group_quantiles
 
 ERROR_PERCENTILES = (50, 90, 99)
 
 
 def _with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasts = load(spark, data_dir, "outside_forecasts").select("id", "forecaster", "forecast")
-    return evaluation.with_labels(forecasts, load(spark, data_dir, "exam_train"), "id", SCORE)
+    return measures.with_labels(forecasts, load(spark, data_dir, "exam_train"), "id", SCORE)
 
 
 def evaluate_forecasts(
@@ -24,13 +24,13 @@ def evaluate_forecasts(
     """Each source's metrics against the true scores, and how many of its rows had no pair."""
     chosen = metric_names(metrics)
     pairs = _with_scores(spark, data_dir)
-    return evaluation.evaluate_pairs(pairs, SCORE, "forecast", chosen, by=["forecaster"])
+    return measures.evaluate_pairs(pairs, SCORE, "forecast", chosen, by=["forecaster"])
 
 
 def prediction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and range of each source's forecasts: a sanity check that needs no labels."""
     forecasts = load(spark, data_dir, "outside_forecasts")
-    return evaluation.prediction_stats(forecasts, "forecast", by=["forecaster"])
+    return measures.prediction_stats(forecasts, "forecast", by=["forecaster"])
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

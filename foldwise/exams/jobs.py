@@ -15,10 +15,10 @@ from foldwise.exams.tables import (
     saved_baseline,
     table_path,
 )
-from foldwise.operators.frames import stack
+from foldwise.frames import stack
 from foldwise.plans.scoring import mismatched_ids, score, score_uploads
 from foldwise.plans.training import train
-from foldwise.runtime import local_table, new_folder, spread
+from foldwise.runtime import local_table, new_folder
 from foldwise.sources.storage import read_json
 
 HEADLINE_METRICS = ("rmse", "mae", "r2")
@@ -131,4 +131,4 @@ def upload_score_job(
     """The saved baseline's prediction for every good record that schools have uploaded."""
     folder = output_dir or new_folder(spark, "upload-scores")
     model = saved_baseline(spark, data_dir, folder)
-    return score_uploads(spread(load(spark, data_dir, "csv_uploads")), model, "id", folder)
+    return score_uploads(load(spark, data_dir, "csv_uploads"), model, "id", folder)

@@ -12,9 +12,9 @@ from foldwise.exams.tables import (
     SCORE,
     load,
 )
-from foldwise.operators.frames import stack
+from foldwise.frames import stack
 from foldwise.operators.validation import ColumnRoles, validated
-from foldwise.runtime import in_parallel, new_folder, spread
+from foldwise.runtime import in_parallel, new_folder
 from foldwise.sources import uploads
 
 STUDENT_FILES = uploads.UploadLayout(
@@ -48,13 +48,13 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The good records of all uploads as one typed table; bad files and records are set aside."""
-    files = spread(load(spark, data_dir, "csv_uploads"))
+    files = load(spark, data_dir, "csv_uploads")
     return uploads.load_uploads(files, STUDENT_FILES, output_dir or new_folder(spark, "uploads"))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each upload's own values give each of its columns, to show disagreements."""
-    return uploads.infer_column_types(spread(load(spark, data_dir, "csv_uploads")))
+    return uploads.infer_column_types(load(spark, data_dir, "csv_uploads"))
 
 
 def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,5 +64,5 @@ def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded numeric columns that hold something other than numbers, with an example."""
-    files = spread(load(spark, data_dir, "csv_uploads"))
+    files = load(spark, data_dir, "csv_uploads")
     return uploads.find_invalid_numbers(files, [*NUMERICAL, SCORE])

@@ -14,10 +14,10 @@ from foldwise.exams.tables import (
     exam_training_set,
     load,
 )
-from foldwise.operators.cross_validation import measure_on_all_rows
-from foldwise.operators.models import LINEAR_TYPES, MODEL_TYPES, Model, Regressor
+from foldwise.operators.evaluation.cross_validation import measure_on_all_rows
+from foldwise.operators.models.regressor import LINEAR_TYPES, MODEL_TYPES, Model, Regressor
+from foldwise.operators.models.training_set import FOLD, TrainingSet
 from foldwise.operators.splitting import VALIDATION_FOLD
-from foldwise.operators.training_set import FOLD, TrainingSet
 from foldwise.runtime import in_parallel, local_table, new_folder
 
 QUICK_TREES = 20

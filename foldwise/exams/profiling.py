@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.exams.tables import GRADE, RESPONSE_ID, load
-from foldwise.operators import sketches, validation
-from foldwise.operators.correlation import pairwise_correlations
+from foldwise.operators import validation
+from foldwise.operators.stats import sketches
+from foldwise.operators.stats.correlation import pairwise_correlations
 from foldwise.operators.validation import CATEGORICAL, NUMERICAL, ColumnRoles, columns_of_kind
 from foldwise.runtime import local_table
 

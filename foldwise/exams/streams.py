@@ -17,8 +17,8 @@ from foldwise.exams.tables import (
     saved_baseline,
     table_path,
 )
-from foldwise.operators.models import Regressor
-from foldwise.operators.preprocessing import Preprocessor
+from foldwise.operators.features.preprocessor import Preprocessor
+from foldwise.operators.models.regressor import Regressor
 from foldwise.runtime import new_folder
 from foldwise.streaming import monitoring, refit, scoring
 from foldwise.streaming.feeds import read_feed

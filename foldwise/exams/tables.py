@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.operators.models import Model, Regressor
-from foldwise.operators.preprocessing import Preprocessor
+from foldwise.operators.features.preprocessor import Preprocessor
+from foldwise.operators.models.regressor import Model, Regressor
+from foldwise.operators.models.training_set import TrainingSet
 from foldwise.operators.splitting import NO_FOLDS, Folds, hashed_folds
-from foldwise.operators.training_set import TrainingSet
 from foldwise.operators.validation import ColumnRoles
 from foldwise.runtime import in_parallel
 

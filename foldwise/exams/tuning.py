@@ -18,9 +18,9 @@ from foldwise.exams.tables import (
     exam_training_set,
     load,
 )
-from foldwise.operators.fold_scores import FoldScores
-from foldwise.operators.models import Regressor
-from foldwise.operators.preprocessing import IMPUTE_STRATEGIES, Preprocessor
+from foldwise.operators.evaluation.fold_scores import FoldScores
+from foldwise.operators.features.preprocessor import IMPUTE_STRATEGIES, Preprocessor
+from foldwise.operators.models.regressor import Regressor
 from foldwise.operators.splitting import VALIDATION_FOLD, hashed_folds
 from foldwise.plans import diagnostics, selection
 from foldwise.plans.sweep import sweep_linear_configs

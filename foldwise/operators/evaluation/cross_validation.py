@@ -13,17 +13,17 @@ import numpy as np
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
+from foldwise.frames import aggregate, with_columns
 from foldwise.functions import metrics as aggregates
-from foldwise.operators.design import WEIGHTS
-from foldwise.operators.evaluation import evaluate
-from foldwise.operators.fold_scores import ALL_ROWS, FoldScores, measure, measure_linear
-from foldwise.operators.frames import aggregate, with_columns
-from foldwise.operators.linear import LinearPredictor
-from foldwise.operators.models import Model, Regressor
-from foldwise.operators.moments import MAX_DENSE_WIDTH
-from foldwise.operators.quantiles import grouped_histograms, quantiles
+from foldwise.operators.evaluation.fold_scores import ALL_ROWS, FoldScores, measure, measure_linear
+from foldwise.operators.evaluation.measures import evaluate
+from foldwise.operators.features.design import WEIGHTS
+from foldwise.operators.models.linear import LinearPredictor
+from foldwise.operators.models.moments import MAX_DENSE_WIDTH
+from foldwise.operators.models.regressor import Model, Regressor
+from foldwise.operators.models.training_set import FOLD, LABEL, TrainingSet, require_filled_folds
 from foldwise.operators.splitting import check_fold_count
-from foldwise.operators.training_set import FOLD, LABEL, TrainingSet, require_filled_folds
+from foldwise.operators.stats.quantiles import grouped_histograms, quantiles
 from foldwise.runtime import in_parallel, local_table, materialize
 
 _MEDIAN_ERROR = "neg_median_absolute_error"

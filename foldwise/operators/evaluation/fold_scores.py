@@ -7,12 +7,12 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from foldwise.frames import aggregate, melt
 from foldwise.functions.metrics import metric_columns
 from foldwise.functions.sql import array
-from foldwise.operators.design import Design
-from foldwise.operators.frames import aggregate, melt
-from foldwise.operators.moments import Moments
-from foldwise.operators.training_set import FOLD, LABEL
+from foldwise.operators.features.design import Design
+from foldwise.operators.models.moments import Moments
+from foldwise.operators.models.training_set import FOLD, LABEL
 from foldwise.runtime import local_table
 from foldwise.sources.storage import write_json, write_report
 

@@ -4,9 +4,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from foldwise.frames import aggregate, with_columns
 from foldwise.functions.metrics import metric_columns, prediction_summary
 from foldwise.functions.sql import literal, number, quote
-from foldwise.operators.frames import aggregate, with_columns
 from foldwise.operators.lookup import lookup
 
 _TRUTH, _GUESS = "__truth", "__guess"

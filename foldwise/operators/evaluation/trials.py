@@ -7,19 +7,19 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.sql import DataFrame
 
+from foldwise.frames import union, with_columns
 from foldwise.functions.metrics import metric_names
 from foldwise.functions.sql import number
-from foldwise.operators.cross_validation import cross_validate_many
-from foldwise.operators.design import Design
-from foldwise.operators.features import FittedFeatures
-from foldwise.operators.fold_scores import FoldScores, measure, measure_linear
-from foldwise.operators.frames import union, with_columns
-from foldwise.operators.linear import LinearLearner
-from foldwise.operators.models import Regressor
-from foldwise.operators.moments import MAX_DENSE_WIDTH, Moments, design_products
-from foldwise.operators.open_encoding import OpenEncoding
+from foldwise.operators.evaluation.cross_validation import cross_validate_many
+from foldwise.operators.evaluation.fold_scores import FoldScores, measure, measure_linear
+from foldwise.operators.features.design import Design
+from foldwise.operators.features.fitted import FittedFeatures
+from foldwise.operators.features.open_encoding import OpenEncoding
+from foldwise.operators.models.linear import LinearLearner
+from foldwise.operators.models.moments import MAX_DENSE_WIDTH, Moments, design_products
+from foldwise.operators.models.regressor import Regressor
+from foldwise.operators.models.training_set import FOLD, LABEL, TrainingSet, require_filled_folds
 from foldwise.operators.splitting import Folds, check_fold_count
-from foldwise.operators.training_set import FOLD, LABEL, TrainingSet, require_filled_folds
 from foldwise.runtime import in_parallel
 
 

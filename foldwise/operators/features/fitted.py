@@ -13,11 +13,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.frames import require_columns, union, with_columns
 from foldwise.functions.sql import array, literal, number, quote
-from foldwise.operators.design import Design
-from foldwise.operators.frames import require_columns, union, with_columns
-from foldwise.operators.target_encoding import TargetEncoding
-from foldwise.operators.vocabulary import Vocabulary
+from foldwise.operators.features.design import Design
+from foldwise.operators.features.target_encoding import TargetEncoding
+from foldwise.operators.features.vocabulary import Vocabulary
 from foldwise.runtime import local_table
 from foldwise.sources.storage import ArtifactFolder
 

@@ -5,8 +5,8 @@ from pyspark.ml.param.shared import HasOutputCol
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import DataFrame
 
-from foldwise.operators.features import FittedFeatures
-from foldwise.operators.preprocessing import Preprocessor
+from foldwise.operators.features.fitted import FittedFeatures
+from foldwise.operators.features.preprocessor import Preprocessor
 
 
 class FeatureEncoder(Estimator, HasOutputCol):

@@ -12,11 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
+from foldwise.frames import with_columns
 from foldwise.functions.sql import literal, number
-from foldwise.operators.design import Design
-from foldwise.operators.features import FittedFeatures
-from foldwise.operators.frames import with_columns
-from foldwise.operators.vocabulary import category_sql, slot_sql
+from foldwise.operators.features.design import Design
+from foldwise.operators.features.fitted import FittedFeatures
+from foldwise.operators.features.vocabulary import category_sql, slot_sql
 
 _VALUE, _GAP, _CATEGORY = "value", "gap", "category"
 

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import AtomicType
 
 from foldwise.errors import NotFittedError
-from foldwise.operators.features import FittedFeatures, NumericalFeature
-from foldwise.operators.frames import require_columns, with_columns
+from foldwise.frames import require_columns, with_columns
+from foldwise.operators.features.fitted import FittedFeatures, NumericalFeature
+from foldwise.operators.features.statistics import (
+    NumericStatistics,
+    TableStatistics,
+    gather_statistics,
+)
 from foldwise.operators.splitting import NO_FOLDS, Folds
-from foldwise.operators.statistics import NumericStatistics, TableStatistics, gather_statistics
 from foldwise.operators.validation import CATEGORICAL, NUMERICAL, feature_kind
 
 IMPUTE_STRATEGIES = ("mean", "median", "most_frequent", "constant")

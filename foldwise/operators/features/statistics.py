@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from foldwise.functions.sql import number
-from foldwise.operators.quantiles import (
+from foldwise.operators.features.vocabulary import MAX_LISTED_VALUES, Vocabulary, tally_categories
+from foldwise.operators.splitting import NO_FOLDS, Folds
+from foldwise.operators.stats.quantiles import (
     FIRST_PASS_BITS,
     SINGLE_PASS_BITS,
     Histogram,
@@ -15,9 +17,7 @@ from foldwise.operators.quantiles import (
     grouped_histograms,
     quantiles,
 )
-from foldwise.operators.splitting import NO_FOLDS, Folds
-from foldwise.operators.summaries import Summary, modes, summarize
-from foldwise.operators.vocabulary import MAX_LISTED_VALUES, Vocabulary, tally_categories
+from foldwise.operators.stats.summaries import Summary, modes, summarize
 from foldwise.runtime import in_parallel
 
 _PART = "__part"

@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from foldwise.frames import aggregate, require_columns, with_columns
 from foldwise.functions.sql import literal, number, pick, without_nan
-from foldwise.operators.frames import aggregate, require_columns, with_columns
 from foldwise.operators.lookup import lookup
 from foldwise.operators.splitting import NO_FOLDS, Folds
 from foldwise.runtime import materialize

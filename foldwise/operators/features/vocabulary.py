@@ -11,8 +11,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from foldwise.frames import aggregate, melt, with_columns
 from foldwise.functions.sql import INTEGER_TYPES, literal, literals, quote, without_nan
-from foldwise.operators.frames import aggregate, melt, with_columns
 from foldwise.operators.lookup import lookup
 from foldwise.operators.ranking import with_running_total
 from foldwise.sources.storage import ArtifactFolder

@@ -17,11 +17,11 @@ import numpy as np
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise.frames import union, with_columns
 from foldwise.functions.sql import literal
-from foldwise.operators.features import FittedFeatures
-from foldwise.operators.frames import union, with_columns
-from foldwise.operators.mllib import IMPORTANCE_SCHEMA, RAW_PREDICTION, get_model, put_model
-from foldwise.operators.training_set import FOLD, LABEL, VECTOR
+from foldwise.operators.features.fitted import FittedFeatures
+from foldwise.operators.models.mllib import IMPORTANCE_SCHEMA, RAW_PREDICTION, get_model, put_model
+from foldwise.operators.models.training_set import FOLD, LABEL, VECTOR
 from foldwise.runtime import local_table
 from foldwise.sources.storage import ArtifactFolder
 

@@ -9,18 +9,18 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import DataFrame
 
 from foldwise.errors import EmptyFoldError
+from foldwise.frames import with_columns
 from foldwise.functions.sql import literal
-from foldwise.operators.boosted_trees import (
+from foldwise.operators.models.boosted_trees import (
     WEIGHT,
     BoostedTrees,
     bundle,
     with_decoys,
     with_tree_vector,
 )
-from foldwise.operators.frames import with_columns
-from foldwise.operators.mllib import COLUMNS, RAW_PREDICTION
-from foldwise.operators.quantiles import histograms, quantiles
-from foldwise.operators.training_set import FOLD, LABEL, VECTOR, TrainingSet
+from foldwise.operators.models.mllib import COLUMNS, RAW_PREDICTION
+from foldwise.operators.models.training_set import FOLD, LABEL, VECTOR, TrainingSet
+from foldwise.operators.stats.quantiles import histograms, quantiles
 from foldwise.runtime import checkpoint
 
 LOSSES = {"squared_error": "squared", "absolute_error": "absolute"}

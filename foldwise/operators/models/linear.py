@@ -9,13 +9,13 @@ import numpy as np
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise.frames import aggregate, union, with_columns
 from foldwise.functions.sql import chain, literal
-from foldwise.operators.design import WEIGHTS
-from foldwise.operators.features import FittedFeatures
-from foldwise.operators.frames import aggregate, union, with_columns
-from foldwise.operators.moments import MAX_DENSE_WIDTH, Moments, sum_products
-from foldwise.operators.normal_equations import solve_definite, solve_lasso, solve_ridge
-from foldwise.operators.training_set import LABEL, VECTOR, TrainingSet
+from foldwise.operators.features.design import WEIGHTS
+from foldwise.operators.features.fitted import FittedFeatures
+from foldwise.operators.models.moments import MAX_DENSE_WIDTH, Moments, sum_products
+from foldwise.operators.models.normal_equations import solve_definite, solve_lasso, solve_ridge
+from foldwise.operators.models.training_set import LABEL, VECTOR, TrainingSet
 from foldwise.runtime import in_parallel, local_table, materialize
 from foldwise.sources.storage import ArtifactFolder
 

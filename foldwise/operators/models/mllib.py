@@ -7,9 +7,9 @@ import numpy as np
 from pyspark.ml import Estimator, PredictionModel, regression
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.operators.features import FittedFeatures
-from foldwise.operators.frames import with_columns
-from foldwise.operators.training_set import LABEL, VECTOR, TrainingSet
+from foldwise.frames import with_columns
+from foldwise.operators.features.fitted import FittedFeatures
+from foldwise.operators.models.training_set import LABEL, VECTOR, TrainingSet
 from foldwise.runtime import local_table
 from foldwise.sources.storage import ArtifactFolder
 

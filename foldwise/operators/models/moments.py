@@ -6,72 +6,23 @@ cross-validation, penalty searches and the final fit read the table once between
 
 import itertools
 import math
-from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from foldwise.frames import aggregate, melt, with_columns
 from foldwise.functions.sql import array, chain, literal, pick
-from foldwise.operators.design import Design
-from foldwise.operators.frames import aggregate, melt, with_columns
+from foldwise.operators.features.design import Design
+from foldwise.operators.stats.products import add_up_cells, sum_products
 
 MAX_DENSE_WIDTH = 1024
-MAX_PRODUCT_SUMS = 2**25
 MAX_SQL_COLUMNS = 8
 MAX_SQL_COMBINATIONS = 2**16
 
 # A centered sum of products below this share of the raw ones is nothing but float error.
 _NOISE = 1e-12
 
-Expander = Callable[[list[np.ndarray]], np.ndarray]
-
-
-def sum_products(
-    rows: DataFrame,
-    inputs: Sequence[str],
-    expand: Expander,
-    width: int,
-    group: str = "0",
-    n_groups: int = 1,
-) -> np.ndarray:
-    """For each group, numbered from 0, the ``width`` by ``width`` sums of products.
-
-    ``expand`` runs inside the tasks. It turns a batch of ``inputs``, with NULL as NaN, into an
-    array with one row for each matrix column; define it locally, so that executors need nothing
-    but NumPy and Arrow. Each task multiplies its own batches and emits one matrix for each group,
-    and a shuffle adds those up, so what is collected depends on neither row nor task count.
-    """
-    shape = (n_groups, width, width)
-    if np.prod(shape) > MAX_PRODUCT_SUMS:
-        raise ValueError(f"{n_groups} matrices of {width} columns are too large to sum in a task")
-
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            groups, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            order = np.argsort(groups, kind="stable")
-            matrix = expand([column[order] for column in columns])
-            found, starts = np.unique(groups[order], return_index=True)
-            for index, part in zip(found, np.split(matrix, starts[1:], axis=1)):
-                sums[index] += part @ part.T
-        upper = np.triu(sums).ravel()
-        cells = np.flatnonzero(upper)
-        yield pa.record_batch({"cell": cells, "total": upper[cells]})
-
-    batches = rows.selectExpr(*[f"{sql} AS c{i}" for i, sql in enumerate([group, *inputs])])
-    return _add_up(batches.mapInArrow(task_sums, "cell bigint, total double"), shape)
-
-
-def _add_up(partial_sums: DataFrame, shape: tuple[int, int, int]) -> np.ndarray:
-    """Symmetric matrices from partial totals of the numbered cells of their upper triangles."""
-    totals = aggregate(partial_sums, ["cell"], "sum(total)").toArrow()
-    cells, values = (column.to_numpy() for column in totals.columns)
-    upper = np.zeros(shape)
-    upper.flat[cells] = values
-    return upper + np.triu(upper, 1).transpose(0, 2, 1)
-
 
 def design_products(
     rows: DataFrame, design: Design, label: str, group: str = "0", n_groups: int = 1
@@ -152,7 +103,7 @@ def _products_in_sql(
     partial_sums = shares.where("value IS NOT NULL").selectExpr(
         f"code % {n_groups} * {width**2} + value AS cell", f"sums[{source}] AS total"
     )
-    return _add_up(partial_sums, (n_groups, width, width))
+    return add_up_cells(partial_sums, (n_groups, width, width))
 
 
 @dataclass(frozen=True)

@@ -9,12 +9,12 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.errors import NotFittedError
-from foldwise.operators.boosted_trees import BoostedTrees
-from foldwise.operators.boosting import BoostingLearner, Stage
-from foldwise.operators.features import FEATURES_DOCUMENT, FittedFeatures
-from foldwise.operators.linear import LinearLearner, LinearPredictor
-from foldwise.operators.mllib import MLlibLearner, MLlibPredictor
-from foldwise.operators.training_set import TrainingSet
+from foldwise.operators.features.fitted import FEATURES_DOCUMENT, FittedFeatures
+from foldwise.operators.models.boosted_trees import BoostedTrees
+from foldwise.operators.models.boosting import BoostingLearner, Stage
+from foldwise.operators.models.linear import LinearLearner, LinearPredictor
+from foldwise.operators.models.mllib import MLlibLearner, MLlibPredictor
+from foldwise.operators.models.training_set import TrainingSet
 from foldwise.runtime import local_table
 from foldwise.sources.storage import ArtifactFolder
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.errors import EmptyFoldError
+from foldwise.frames import require_columns, select, with_columns
 from foldwise.functions.sql import number, quote
-from foldwise.operators.features import FittedFeatures
-from foldwise.operators.frames import require_columns, select, with_columns
-from foldwise.operators.moments import Moments, design_products
+from foldwise.operators.features.fitted import FittedFeatures
+from foldwise.operators.features.target_encoding import DEFAULT_SMOOTHING, TargetStatistics
+from foldwise.operators.models.moments import Moments, design_products
 from foldwise.operators.splitting import NO_FOLDS, Folds
-from foldwise.operators.summaries import Summary, summarize
-from foldwise.operators.target_encoding import DEFAULT_SMOOTHING, TargetStatistics
+from foldwise.operators.stats.summaries import Summary, summarize
 from foldwise.runtime import checkpoint, once
 
 LABEL = "__label"

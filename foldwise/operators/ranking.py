@@ -4,8 +4,8 @@ import itertools
 
 from pyspark.sql import DataFrame
 
+from foldwise.frames import aggregate
 from foldwise.functions.sql import pick, quote
-from foldwise.operators.frames import aggregate
 from foldwise.runtime import materialize
 
 _RANGE = "__range"

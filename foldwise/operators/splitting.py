@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from foldwise.frames import melt, with_columns
 from foldwise.functions.sql import chain, literal, pick, quote
-from foldwise.operators.frames import melt, with_columns
-from foldwise.operators.quantiles import histograms, narrow
+from foldwise.operators.stats.quantiles import histograms, narrow
 from foldwise.runtime import in_parallel
 from foldwise.sources.storage import replace_table
 

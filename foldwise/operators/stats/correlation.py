@@ -6,10 +6,10 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
+from foldwise.frames import aggregate, melt
 from foldwise.functions.sql import number
-from foldwise.operators.frames import aggregate, melt
-from foldwise.operators.moments import sum_products
-from foldwise.operators.summaries import summarize
+from foldwise.operators.models.moments import sum_products
+from foldwise.operators.stats.summaries import summarize
 from foldwise.runtime import local_table
 
 # Sums of products lose too many digits where a spread is this small beside its raw moment.

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.frames import aggregate, melt, union
 from foldwise.functions.sql import chain, literal, number, pick, quote, without_nan
-from foldwise.operators.frames import aggregate, melt, union
-from foldwise.operators.group_medians import summarize_groups
-from foldwise.operators.quantiles import histograms, quantiles, values_at_ranks
 from foldwise.operators.ranking import with_running_total
+from foldwise.operators.stats.group_medians import summarize_groups
+from foldwise.operators.stats.quantiles import histograms, quantiles, values_at_ranks
 from foldwise.runtime import local_table
 
 QUARTILES = (0.25, 0.5, 0.75)

@@ -1,6 +1,6 @@
 """Exact medians for any number of groups of any size.
 
-Like :mod:`foldwise.operators.quantiles`, this counts values in ordered cells and refines only
+Like :mod:`foldwise.operators.stats.quantiles`, this counts values in ordered cells and refines only
 around the middle. Here the brackets stay in a table, because the groups may be too many to
 collect. No task ever holds more of a group than its bounded set of cells.
 """
@@ -9,8 +9,8 @@ import math
 
 from pyspark.sql import DataFrame
 
+from foldwise.frames import aggregate
 from foldwise.functions.sql import literal, significant_bits
-from foldwise.operators.frames import aggregate
 from foldwise.operators.lookup import lookup
 from foldwise.runtime import materialize
 

@@ -14,9 +14,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from foldwise.frames import aggregate, melt
 from foldwise.functions.sql import chain, literal, pick, significant_bits
-from foldwise.operators.frames import aggregate, melt
-from foldwise.operators.summaries import Summary, summarize_cells
+from foldwise.operators.stats.summaries import Summary, summarize_cells
 from foldwise.runtime import fetch
 
 FIRST_PASS_BITS = 8

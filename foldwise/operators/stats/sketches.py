@@ -5,8 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from foldwise.frames import aggregate, melt, union
 from foldwise.functions.sql import literals, number, pick, without_nan
-from foldwise.operators.frames import aggregate, melt, union
 from foldwise.runtime import local_table
 
 # A group's sketches are merged by one task, so the number of tasks that produce them is bounded.

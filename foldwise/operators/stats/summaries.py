@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from foldwise.operators.frames import aggregate, melt
+from foldwise.frames import aggregate, melt
 from foldwise.runtime import fetch
 
 

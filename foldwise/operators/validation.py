@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
+from foldwise.frames import aggregate, melt, require_columns, union
 from foldwise.functions.sql import array, pick, present, quote
-from foldwise.operators.frames import aggregate, melt, require_columns, union
 from foldwise.runtime import local_table
 
 log = logging.getLogger(__name__)

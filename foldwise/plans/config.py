@@ -7,10 +7,10 @@ from pathlib import Path
 from typing import Any
 
 from foldwise.functions.metrics import metric_names
-from foldwise.operators.models import Regressor
-from foldwise.operators.preprocessing import Preprocessor
+from foldwise.operators.features.preprocessor import Preprocessor
+from foldwise.operators.features.target_encoding import DEFAULT_SMOOTHING
+from foldwise.operators.models.regressor import Regressor
 from foldwise.operators.splitting import DEFAULT_FOLDS, DEFAULT_SEED, check_fold_count
-from foldwise.operators.target_encoding import DEFAULT_SMOOTHING
 from foldwise.operators.validation import ColumnRoles
 from foldwise.sources.tables import Source
 

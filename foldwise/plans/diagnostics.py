@@ -5,12 +5,12 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from foldwise.operators.fold_scores import measure_linear
-from foldwise.operators.linear import LinearLearner
-from foldwise.operators.models import Regressor
-from foldwise.operators.moments import Moments
+from foldwise.operators.evaluation.fold_scores import measure_linear
+from foldwise.operators.models.linear import LinearLearner
+from foldwise.operators.models.moments import Moments
+from foldwise.operators.models.regressor import Regressor
+from foldwise.operators.models.training_set import TrainingSet, require_filled_folds
 from foldwise.operators.splitting import DEFAULT_FOLDS, check_fold_count
-from foldwise.operators.training_set import TrainingSet, require_filled_folds
 from foldwise.runtime import local_table
 
 

@@ -8,10 +8,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise.frames import aggregate, require_columns, select, stack
 from foldwise.functions.metrics import prediction_summary
 from foldwise.functions.sql import number, quote
-from foldwise.operators.frames import aggregate, require_columns, select, stack
-from foldwise.operators.models import Model
+from foldwise.operators.models.regressor import Model
 from foldwise.operators.validation import observing_quality
 from foldwise.plans.config import JobConfig
 from foldwise.runtime import in_parallel, local_table

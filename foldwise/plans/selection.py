@@ -7,16 +7,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from foldwise.errors import EmptyFoldError
-from foldwise.operators.cross_validation import cross_validate_many
-from foldwise.operators.evaluation import evaluate
-from foldwise.operators.features import FittedFeatures
-from foldwise.operators.fold_scores import FoldScores
-from foldwise.operators.frames import melt, with_columns
-from foldwise.operators.models import Model, Regressor
-from foldwise.operators.preprocessing import Preprocessor, fit_together
+from foldwise.frames import melt, with_columns
+from foldwise.operators.evaluation.cross_validation import cross_validate_many
+from foldwise.operators.evaluation.fold_scores import FoldScores
+from foldwise.operators.evaluation.measures import evaluate
+from foldwise.operators.evaluation.trials import Trial, run_trials
+from foldwise.operators.features.fitted import FittedFeatures
+from foldwise.operators.features.preprocessor import Preprocessor, fit_together
+from foldwise.operators.models.regressor import Model, Regressor
+from foldwise.operators.models.training_set import FOLD, LABEL, TrainingSet
 from foldwise.operators.splitting import VALIDATION_FOLD, Folds
-from foldwise.operators.training_set import FOLD, LABEL, TrainingSet
-from foldwise.operators.trials import Trial, run_trials
 from foldwise.runtime import in_parallel
 
 
@@ -48,7 +48,9 @@ def select_by_cross_validation(
 ) -> Selection:
     """Keep the candidate with the lowest mean RMSE on the same folds, the first on a tie.
 
-    Fold tables go to ``output_dir/candidates/<name>`` and the winner to ``output_dir/model``.
+    Each candidate's model of all rows is fitted alongside its fold models, so the winner's is
+    ready at once. Fold tables go to ``output_dir/candidates/<name>`` and the winner to
+    ``output_dir/model``.
     """
     results = cross_validate_many(data, [*candidates.values()], ("rmse", "r2"), fit_all_rows=True)
     by_name = dict(zip(candidates, results))

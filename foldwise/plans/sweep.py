@@ -11,14 +11,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
+from foldwise.frames import aggregate, melt
 from foldwise.functions.metrics import METRICS
 from foldwise.functions.sql import pick
-from foldwise.operators.fold_scores import FoldScores
-from foldwise.operators.frames import aggregate, melt
-from foldwise.operators.models import LINEAR_TYPES
-from foldwise.operators.preprocessing import fit_together
+from foldwise.operators.evaluation.fold_scores import FoldScores
+from foldwise.operators.evaluation.trials import Trial, run_trials
+from foldwise.operators.features.preprocessor import fit_together
+from foldwise.operators.models.regressor import LINEAR_TYPES
 from foldwise.operators.splitting import hashed_folds, key_hash
-from foldwise.operators.trials import Trial, run_trials
 from foldwise.operators.validation import ColumnRoles
 from foldwise.plans.config import JobConfig
 from foldwise.runtime import in_parallel, local_table

@@ -9,16 +9,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.functions.sql import number
-from foldwise.operators.cross_validation import (
+from foldwise.operators.evaluation.cross_validation import (
     Validated,
     cross_validate_many,
     measure_on_all_rows,
     predict_with_fold_models,
 )
-from foldwise.operators.fold_scores import FoldScores
-from foldwise.operators.models import Model
+from foldwise.operators.evaluation.fold_scores import FoldScores
+from foldwise.operators.models.regressor import Model
+from foldwise.operators.models.training_set import TrainingSet
 from foldwise.operators.splitting import NO_FOLDS, Folds, balanced_folds, hashed_folds
-from foldwise.operators.training_set import TrainingSet
 from foldwise.operators.validation import QualityReport, check_quality
 from foldwise.plans.config import JobConfig
 from foldwise.runtime import in_parallel
@@ -30,14 +30,20 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """The outcome of training. ``test_features`` is the test table with its feature vectors."""
+    """The outcome of training. ``encoded_test`` is the transformed test table, if any."""
 
     model: Model
     scores: FoldScores
     quality: Mapping[str, QualityReport]
     data: TrainingSet
     fold_models: Sequence[Model]
-    test_features: DataFrame | None
+    encoded_test: DataFrame | None
+
+    def predict_test(self) -> DataFrame:
+        """The test rows with the final model's ``prediction``."""
+        if self.encoded_test is None:
+            raise ValueError("This run had no test table")
+        return self.model.features.without_encoding(self.model.predict_encoded(self.encoded_test))
 
     def out_of_fold(self) -> DataFrame:
         """The training rows with their ``fold`` and cross-validated ``prediction``."""
@@ -64,7 +70,7 @@ def train(
     data, quality = in_parallel(
         spark, [lambda: prepare(job, tables["train"]), lambda: _check_quality(spark, job, tables)]
     )
-    test_features = data.features.transform(tables["test"]) if "test" in tables else None
+    encoded_test = data.features.encode(tables["test"]) if "test" in tables else None
 
     fitted = fit_and_measure(job, data)
     id_type = dict(tables["train"].dtypes).get(job.roles.id_column)
@@ -77,7 +83,7 @@ def train(
     fitted.scores.write(spark, folder)
     model.save(spark, folder)
     log.info("Saved the artifacts in %s", folder)
-    return TrainingRun(model, fitted.scores, quality, data, fitted.fold_models, test_features)
+    return TrainingRun(model, fitted.scores, quality, data, fitted.fold_models, encoded_test)
 
 
 def load_tables(

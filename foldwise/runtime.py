@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_ACTIONS = 8
+BALANCING_SPLITS_PER_CORE = 3
 
 T = TypeVar("T")
 
@@ -77,13 +78,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan ahead of costly per-row work.
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Share the rows of a small scan evenly among the cores, by keys that do not repeat.
 
-    A table with enough splits of its own is returned as it is, so large inputs are not shuffled.
+    A table with several splits for each core balances itself, so large inputs are not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if scan.rdd.getNumPartitions() >= BALANCING_SPLITS_PER_CORE * cores:
+        return scan
+    return scan.repartition(cores, *keys)
 
 
 def fetch(frame: DataFrame) -> list[tuple]:

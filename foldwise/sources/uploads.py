@@ -1,8 +1,9 @@
 """Uploaded CSV files that arrive as rows of a table, each file with a header of its own.
 
 The table has ``upload_id``, the whole file in ``csv_text`` and, where a target is checked,
-``has_target`` (NULL means true). Files are cut into records where they lie, without a shuffle;
-a file is a single cell, so even the largest is no more work than an ordinary input split.
+``has_target`` (NULL means true). A large table is parsed where it lies: a file is a single
+cell, so even the largest is about the work of one input split. In a small table one file could
+dominate, so files are cut into runs of lines that all cores share.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,12 +11,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from foldwise.frames import aggregate
 from foldwise.functions import csv_text
 from foldwise.functions.sql import array, literal, literals, pick, quote
-from foldwise.operators.frames import aggregate
-from foldwise.runtime import in_parallel, materialize
+from foldwise.runtime import in_parallel, materialize, spread
 from foldwise.sources.storage import replace_table
 
+LINES_PER_RUN = 1000
+
 _REJECTED = "size(absent) > 0 OR target_missing"
 _FIELD_RULES = {
     "bigint": (csv_text.is_integer, "an integer"),
@@ -59,10 +62,19 @@ def _with_absent_columns(uploads: DataFrame, layout: UploadLayout) -> DataFrame:
 
 def _lines(files: DataFrame, *carried: str) -> DataFrame:
     """One row for each line and its ``fields``; the header has ``record_no`` 0."""
-    lines = f"posexplode({csv_text.lines_of('csv_text')}) AS (line_no, line)"
-    return files.selectExpr("upload_id", *carried, lines).selectExpr(
+    starts = f"sequence(0, size(lines), {LINES_PER_RUN})"
+    runs = f"transform({starts}, start -> slice(lines, start + 1, {LINES_PER_RUN}))"
+    split = files.selectExpr("*", f"explode(array({csv_text.lines_of('csv_text')})) AS lines")
+    cut = split.selectExpr(
+        "upload_id",
+        *carried,
+        "size(lines) - 1L AS n_records",
+        f"posexplode({runs}) AS (run_no, run)",
+    )
+    lines = spread(cut, "upload_id", "run_no").selectExpr("*", "posexplode(run) AS (line_no, line)")
+    return lines.selectExpr(
         "*",
-        "bigint(line_no) AS record_no",
+        f"bigint(run_no) * {LINES_PER_RUN} + line_no AS record_no",
         f"explode(array({csv_text.fields_of('line')})) AS fields",
     )
 
@@ -152,12 +164,9 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
 
     The type is ``integer``, ``float`` (numbers and gaps), ``boolean`` or ``text``.
     """
-    files = _with_header(uploads).selectExpr(
-        "*", f"bigint(size({csv_text.lines_of('csv_text')})) - 1 AS n_records"
-    )
     # The header line takes part without a value, so that a column with no fields still has a row.
     fields = (
-        _lines(files, "header", "n_records")
+        _lines(_with_header(uploads), "header")
         .selectExpr("*", "posexplode(slice(fields, 1, size(header))) AS (column_index, field)")
         .selectExpr(
             "*",

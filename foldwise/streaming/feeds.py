@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from foldwise.frames import aggregate, require_columns
 from foldwise.functions.sql import quote
-from foldwise.operators.frames import aggregate, require_columns
 from foldwise.sources.storage import has_data_files, is_file
 
 DEFAULT_BATCH_BYTES = 4 * 2**30

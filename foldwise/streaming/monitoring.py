@@ -9,12 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from foldwise.frames import aggregate, melt, require_columns
 from foldwise.functions.metrics import prediction_summary
 from foldwise.functions.sql import number, pick
-from foldwise.operators.evaluation import with_labels
-from foldwise.operators.frames import aggregate, melt, require_columns
-from foldwise.operators.models import Model
-from foldwise.operators.vocabulary import Vocabulary, category_sql
+from foldwise.operators.evaluation.measures import with_labels
+from foldwise.operators.features.vocabulary import Vocabulary, category_sql
+from foldwise.operators.models.regressor import Model
 from foldwise.runtime import cached
 from foldwise.streaming.batch_table import BatchTable
 from foldwise.streaming.feeds import first_deliveries, start

@@ -14,16 +14,16 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from foldwise.frames import require_columns, with_columns
 from foldwise.functions.sql import number
-from foldwise.operators.frames import require_columns, with_columns
-from foldwise.operators.linear import LinearLearner
-from foldwise.operators.models import Model, Regressor
-from foldwise.operators.moments import Moments, design_products
-from foldwise.operators.open_encoding import OpenEncoding
-from foldwise.operators.preprocessing import Preprocessor
-from foldwise.operators.statistics import NumericStatistics, TableStatistics
-from foldwise.operators.summaries import Summary, summarize
-from foldwise.operators.vocabulary import MAX_LISTED_VALUES, Vocabulary, tally_categories
+from foldwise.operators.features.open_encoding import OpenEncoding
+from foldwise.operators.features.preprocessor import Preprocessor
+from foldwise.operators.features.statistics import NumericStatistics, TableStatistics
+from foldwise.operators.features.vocabulary import MAX_LISTED_VALUES, Vocabulary, tally_categories
+from foldwise.operators.models.linear import LinearLearner
+from foldwise.operators.models.moments import Moments, design_products
+from foldwise.operators.models.regressor import Model, Regressor
+from foldwise.operators.stats.summaries import Summary, summarize
 from foldwise.runtime import in_parallel
 from foldwise.sources.storage import ArtifactFolder
 from foldwise.streaming.feeds import start

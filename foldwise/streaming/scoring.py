@@ -8,8 +8,8 @@ keys and predictions travel.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from foldwise.operators.frames import aggregate
-from foldwise.operators.models import Model
+from foldwise.frames import aggregate
+from foldwise.operators.models.regressor import Model
 from foldwise.runtime import in_parallel
 from foldwise.streaming.batch_table import BatchTable
 from foldwise.streaming.feeds import first_deliveries, start

@@ -71,7 +71,7 @@ def test_a_rerun_replaces_artifacts_and_predictions(spark, config, sample_rows,
     assert [row.n_rows for row in run.scores.rows] == [700, 234, 233, 233]
     assert len(pd.read_csv(tmp_path / "artifacts" / "cv_results.csv")) == 3
     assert Model.load(spark, str(tmp_path / "artifacts")).metadata["model_type"] == "lasso"
-    assert run.test_features.first().features.size == 5
+    assert_rows(run.predict_test().select("id", "prediction"), score(spark, config).predictions)
 
     with caplog.at_level(logging.WARNING, "foldwise"):
         again = score(spark, config, test_path=sample_rows.where("id < 10"))

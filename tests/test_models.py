@@ -22,8 +22,8 @@ from foldwise import (
     hashed_folds,
     out_of_fold_predictions,
 )
-from foldwise.operators import moments
-from foldwise.operators.cross_validation import cross_validate_many
+from foldwise.operators.evaluation.cross_validation import cross_validate_many
+from foldwise.operators.models import moments
 from foldwise.plans.selection import cross_validate_without_leakage
 from foldwise.sources.storage import ArtifactFolder
 from tests import brute_force as bf

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from foldwise import FittedFeatures, NotFittedError, Preprocessor, hashed_folds
+from foldwise.operators.features.target_encoding import TargetStatistics
 from foldwise.operators.lookup import lookup
-from foldwise.operators.target_encoding import TargetStatistics
 from tests import brute_force
 from tests.support import assert_rows, column, plan_of, setting
 

@@ -112,12 +112,23 @@ def test_uploads_undo_any_csv_writer(spark, records, quoting):
     assert [[row.a, row.b] for row in parsed.collect()] == expected
 
 
-def test_uploads_are_parsed_in_place_whatever_the_field_length(table):
+def test_upload_fields_can_have_any_length(table):
     long = 'say ""hi"", ' * 50_000
     uploads = table([(1, None, f'a\n"{long}"')], UPLOADS)
     parsed = parse_records(uploads, UploadLayout({"a": "string"}, ["a"]))
     assert parsed.first().a == long.replace('""', '"')
-    assert "Exchange" not in plan_of(parsed) and "Python" not in plan_of(parsed)
+
+
+def test_many_uploads_are_parsed_in_place_and_a_lone_large_one_is_shared(spark, table):
+    layout, cores = UploadLayout({"n": "bigint"}, ["n"]), spark.sparkContext.defaultParallelism
+    many = spark.range(0, 100, 1, 3 * cores).selectExpr("id AS upload_id", "'n' AS csv_text")
+    plan = plan_of(parse_records(many, layout))
+    assert "Exchange" not in plan and "Python" not in plan
+
+    large = table([(1, None, "\n".join(["n", *map(str, range(1, 200_000))]))], UPLOADS)
+    figures = parse_records(large, layout).selectExpr("*", "spark_partition_id() AS task")
+    counts = figures.selectExpr("count(*)", "count_if(n = record_no)", "count(DISTINCT task)")
+    assert tuple(counts.first()) == (199_999, 199_999, pytest.approx(cores, rel=0.3))
 
 
 def test_bad_uploads_are_set_aside_and_spoil_nothing(spark, table, tmp_path):

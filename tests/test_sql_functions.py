@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from foldwise import evaluate
 from foldwise.functions import metrics
 from foldwise.functions.sql import chain, literal, quote, significant_bits
-from foldwise.operators.evaluation import evaluate_pairs, prediction_stats
+from foldwise.operators.evaluation.measures import evaluate_pairs, prediction_stats
 from foldwise.runtime import local_table
 from tests.support import assert_rows, column
 

@@ -7,7 +7,7 @@ import pytest
 
 from foldwise import Preprocessor, Regressor, TrainingSet
 from foldwise.exams import streams
-from foldwise.operators.frames import aggregate
+from foldwise.frames import aggregate
 from foldwise.streaming.batch_table import BatchTable
 from foldwise.streaming.feeds import first_deliveries, read_feed, start
 from foldwise.streaming.refit import IncrementalFit, current_model, keep_model_current
