@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.frames import select
 from foldwise.functions.sql import literals, quote
 
 HOT_KEY_SHARE = 0.002
@@ -17,15 +18,19 @@ _SALT = "__salt"
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left join ``table``, which has flat columns and at most one row for each key, to ``rows``.
 
-    The table is broadcast if its measured size is within the session's broadcast threshold.
-    Otherwise both sides are shuffled, and frequent keys, NULL among them, are salted.
+    The table is broadcast if its measured size is within the session's broadcast threshold. If
+    instead the rows' keys are, they filter the table where it lies. Otherwise both sides are
+    shuffled, and frequent keys, NULL among them, are salted.
     """
+    on = list(on)
     if _fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), "left")
-    table = table.hint("merge")
-    if rows.isStreaming:
-        return rows.join(table, list(on), "left")
-    return _salted_join(rows, table, on)
+        return rows.join(F.broadcast(table), on, "left")
+    if not rows.isStreaming:
+        keys = select(rows, on)
+        if not _fits_broadcast(keys):
+            return _salted_join(rows, table.hint("merge"), on)
+        table = table.join(F.broadcast(keys), on, "left_semi")
+    return rows.join(table.hint("merge"), on, "left")
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -14,7 +14,7 @@ from foldwise.functions.sql import chain, literal
 from foldwise.operators.features.design import WEIGHTS
 from foldwise.operators.features.fitted import FittedFeatures
 from foldwise.operators.models.moments import MAX_DENSE_WIDTH, Moments, sum_products
-from foldwise.operators.models.normal_equations import solve_definite, solve_lasso, solve_ridge
+from foldwise.operators.models.normal_equations import solve_lasso, solve_reduced, solve_ridge
 from foldwise.operators.models.training_set import LABEL, VECTOR, TrainingSet
 from foldwise.runtime import in_parallel, local_table, materialize
 from foldwise.sources.storage import ArtifactFolder
@@ -120,13 +120,13 @@ class LinearLearner:
         if features.design.width <= MAX_DENSE_WIDTH:
             if not features.tabled:
                 return self.solve(data.moments(held_out))
-            is_ridge = not self.sparse and 0 < self.alpha < math.inf
-            if len(features.tabled) == 1 and is_ridge and self.fit_intercept:
+            is_smooth = not self.sparse and math.isfinite(self.alpha)
+            if len(features.tabled) == 1 and is_smooth and self.fit_intercept:
                 return self._fit_by_elimination(data, held_out)
         return self._fit_iteratively(data, held_out)
 
     def _fit_by_elimination(self, data: TrainingSet, held_out: int | None) -> LinearPredictor:
-        """Exact ridge with one vocabulary of any size.
+        """Exact ridge or least squares with one vocabulary of any size.
 
         No row has two of its indicators, so their block of the normal equations is diagonal and
         can be eliminated: with ``s`` a category's sums of the other columns, each category takes
@@ -152,13 +152,14 @@ class LinearLearner:
         products, (sums, taken) = in_parallel(
             data.spark, [lambda: data.products(held_out), sum_by_category]
         )
-        reduced = products - taken
-        penalty = np.diag([0.0, *[alpha] * design.width])
-        solution = solve_definite(reduced[:-1, :-1] + penalty, reduced[:-1, -1])
+        solution = solve_reduced(products, taken, alpha)
         explained = chain("+", [f"{literal(w)} * {name}" for w, name in zip(solution, names)])
-        weight = f"({names[-1]} - {explained}) / (s0 + {literal(alpha)}) AS weight"
-        effects = {vocabulary.column: sums.selectExpr("__key AS value", weight)}
-        return LinearPredictor(float(solution[0] - centers @ solution[1:]), solution[1:], effects)
+        weight = f"({names[-1]} - {explained}) / (s0 + {literal(alpha)})"
+        # Unpenalized categories have absorbed the intercept; their mean goes back to it.
+        level = 0.0 if alpha else sums.selectExpr(f"avg({weight})").first()[0]
+        effects = sums.selectExpr("__key AS value", f"{weight} - {literal(level)} AS weight")
+        intercept = float(level + solution[0] - centers @ solution[1:])
+        return LinearPredictor(intercept, solution[1:], {vocabulary.column: effects})
 
     def _fit_iteratively(self, data: TrainingSet, held_out: int | None) -> LinearPredictor:
         """MLlib's quasi-Newton solver on sparse vectors, for any other wide matrix."""

@@ -31,11 +31,25 @@ def solve_ridge(gram: np.ndarray, target: np.ndarray, alpha: float) -> np.ndarra
     flat[np.linalg.norm(flat, axis=1) < _ZERO_LOADING] = 0.0
     flat, _ = np.linalg.qr(flat / spread[:, None])
     pinned = (flat * (np.diag(gram) @ flat**2)) @ flat.T
-    weights[live] = solve_definite(gram + pinned + alpha * np.eye(len(gram)), target[live])
+    weights[live] = _solve_definite(gram + pinned + alpha * np.eye(len(gram)), target[live])
     return weights
 
 
-def solve_definite(system: np.ndarray, target: np.ndarray) -> np.ndarray:
+def solve_reduced(products: np.ndarray, taken: np.ndarray, alpha: float) -> np.ndarray:
+    """Intercept and weights, once an eliminated block has ``taken`` its part of the products.
+
+    The first column is the constant and the last the label. Without a penalty the block explains
+    the constant in full, and any column that never varies within a category; those get zero.
+    """
+    reduced = products - taken
+    gram, target = reduced[:-1, :-1], reduced[:-1, -1]
+    if alpha:
+        return _solve_definite(gram + np.diag([0.0, *[alpha] * (len(gram) - 1)]), target)
+    is_left = np.diag(gram) > _ZERO_LOADING * np.diag(products)[:-1]
+    return solve_ridge(gram * np.outer(is_left, is_left), target, 0.0)
+
+
+def _solve_definite(system: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Solve a positive definite system whose columns may differ widely in scale."""
     scale = np.sqrt(np.diag(system))
     return np.linalg.solve(system / np.outer(scale, scale), target / scale) / scale

@@ -12,7 +12,7 @@ from foldwise.frames import aggregate, require_columns
 from foldwise.functions.sql import quote
 from foldwise.sources.storage import has_data_files, is_file
 
-DEFAULT_BATCH_BYTES = 4 * 2**30
+BATCH_BYTES_PER_CORE = 512 * 2**20
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State that grows with the feed belongs on the executors' disks, not on their heaps.
@@ -26,12 +26,12 @@ _settings_lock = threading.Lock()
 
 
 def read_feed(
-    spark: SparkSession, path: str, schema: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files at ``path`` with a declared schema, in batches of bounded size.
 
-    Parquet would read an absent column as all NULL, so files that are already there are checked
-    for the declared columns first.
+    By default a batch holds a few splits for each core. Parquet would read an absent column as
+    all NULL, so files that are already there are checked for the declared columns first.
     """
     declared = StructType.fromDDL(schema)
     if has_data_files(spark, path):
@@ -39,6 +39,7 @@ def read_feed(
     if is_file(spark, path):
         # The file source takes a folder or a pattern, so one file is named by a pattern.
         path = re.sub(r"(.)\Z", r"[\1]", path)
+    batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(declared).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path)
 

@@ -44,7 +44,7 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(params=["given", ODD_ROWS])
+@pytest.fixture(scope="module", params=["given", ODD_ROWS])
 def data_dir(request):
     return request.getfixturevalue("odd_dir" if request.param == ODD_ROWS else "given_dir")
 

@@ -1,5 +1,7 @@
 """Every query that plain SQL can state gives the same rows as that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from foldwise.exams import (
@@ -18,7 +20,7 @@ from foldwise.exams import (
     streams,
     streams_sql,
 )
-from tests.support import assert_rows, run_sql
+from tests.support import as_rows, assert_rows, run_sql
 
 STATEMENTS = {
     loading.parquet_scan: loading_sql.PARQUET_SCAN,
@@ -60,10 +62,22 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    """Each query's columns and rows. They run side by side, as one alone leaves most cores idle."""
+
+    def run(query):
+        result = query(spark, data_dir)
+        return result.columns, as_rows(result)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(run, query) for query in STATEMENTS}
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    columns, rows = run_sql(data_dir, STATEMENTS[query])
-    result = query(spark, data_dir)
-    assert rows
-    assert result.columns == columns
-    assert_rows(result, rows)
+def test_query_matches_its_sql(results, data_dir, query):
+    columns, rows = results[query].result()
+    expected_columns, expected_rows = run_sql(data_dir, STATEMENTS[query])
+    assert expected_rows
+    assert columns == expected_columns
+    assert_rows(rows, expected_rows)

@@ -95,6 +95,7 @@ def test_both_ways_of_summing_products_agree(sample_rows, monkeypatch):
     ("categorical", "name", "alpha", "tolerance"),
     [
         (["shop", "kind"], "ridge", 2.0, 1e-9),
+        (["shop", "kind"], "ridge", 0.0, 1e-9),
         (["shop", "kind", "clerk"], "ridge", 2.0, 1e-3),
         (["shop", "kind"], "lasso", 0.01, 1e-3),
     ],

@@ -1,4 +1,5 @@
 import math
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -172,9 +173,12 @@ def test_lookups_beyond_the_broadcast_limit_spread_hot_keys(spark):
     assert tasks[tasks.key == 1].task.nunique() > 3 and tasks[tasks.key.isna()].task.nunique() > 3
 
 
-def test_lookups_measure_text_before_they_broadcast(spark):
-    rows = spark.range(10).toDF("key")
+def test_a_bulky_table_is_filtered_by_a_few_keys_rather_than_broadcast(spark):
+    rows, keys = spark.range(-2, 3).toDF("key"), spark.range(10).toDF("key")
     with setting(spark, NO_BROADCAST[0], "10k"):
-        assert "Broadcast" in plan_of(lookup(rows, rows.selectExpr("key", "'x' AS v"), ["key"]))
-        bulky = rows.selectExpr("key", "repeat('x', 5000) AS v")
-        assert "Broadcast" not in plan_of(lookup(rows, bulky, ["key"]))
+        slim = lookup(rows, keys.selectExpr("key", "'x' AS v"), ["key"])
+        bulky = lookup(rows, keys.selectExpr("key", "repeat('x', 5000) AS v"), ["key"])
+        assert re.findall(r"BroadcastHashJoin .*(Left\w+)", plan_of(slim)) == ["LeftOuter"]
+        assert re.findall(r"BroadcastHashJoin .*(Left\w+)", plan_of(bulky)) == ["LeftSemi"]
+        expected = [(key, 5000 if key >= 0 else None) for key in range(-2, 3)]
+        assert_rows(bulky.selectExpr("key", "length(v)"), expected)
