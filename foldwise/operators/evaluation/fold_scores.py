@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from foldwise.frames import aggregate, melt
+from foldwise.frames import aggregate, melt, with_columns
 from foldwise.functions.metrics import metric_columns
 from foldwise.functions.sql import array
 from foldwise.operators.features.design import Design
@@ -21,6 +21,7 @@ ALL_ROWS = 0
 
 # Below this share of the summed squared labels, a difference of moments has too few good digits.
 _RELIABLE_SHARE = 1e-6
+_MAX_FUSED_COLUMNS = 100
 
 
 @dataclass(frozen=True)
@@ -121,7 +122,12 @@ def measure_linear(
     if None in figures:
         chosen = melt(encoded, choices, LABEL, *design.numbers, *design.slots)
         chosen = design.with_weights(chosen, models, "value")
-        columns = metric_columns(LABEL, design.prediction, metrics)
+        # Inside the aggregates, the prediction is generated as a method of its own, which keeps
+        # the stage small enough for the JVM to compile. Spark splits wider stages by itself.
+        prediction = design.prediction
+        if len(design.numbers) + len(design.slots) > _MAX_FUSED_COLUMNS:
+            chosen, prediction = with_columns(chosen, {"prediction": prediction}), "prediction"
+        columns = metric_columns(LABEL, prediction, metrics)
         scores = aggregate(chosen, ["value"], "count(*)", *columns)
         figures = [row[1:] for row in sorted(scores.collect())]
     return _by_candidate(((*owner, *some) for owner, some in zip(owners, figures)), metrics)

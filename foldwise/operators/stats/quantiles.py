@@ -22,6 +22,7 @@ from foldwise.runtime import fetch
 FIRST_PASS_BITS = 8
 # Finer cells that usually meet an allowed rank error without a second pass.
 SINGLE_PASS_BITS = 11
+COLUMNS_AT_FULL_PRECISION = 16
 CELLS_PER_PASS = 2**19
 MIN_CELLS_PER_BRACKET = 2**6
 MAX_CELLS_PER_BRACKET = 2**13
@@ -102,7 +103,11 @@ class Histogram:
 def grouped_histograms(
     frame: DataFrame, values: Sequence[str], group: str, bits: int = FIRST_PASS_BITS
 ) -> dict[int, list[Histogram]]:
-    """Histograms of double expressions for each of a few integer groups, such as folds."""
+    """Histograms of double expressions for each of a few integer groups, such as folds.
+
+    Many columns get coarser cells, so that the bound on what is collected does not grow with them.
+    """
+    bits = max(2, bits - ((len(values) - 1) // COLUMNS_AT_FULL_PRECISION).bit_length())
     placed = melt(frame, values, f"{group} AS part")
     placed = placed.selectExpr("*", f"{significant_bits('value', bits)} AS cell")
     cells = defaultdict(lambda: [{} for _ in values])

@@ -40,8 +40,9 @@ def read_feed(
         # The file source takes a folder or a pattern, so one file is named by a pattern.
         path = re.sub(r"(.)\Z", r"[\1]", path)
     batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(declared).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
+    # Spark would otherwise skip a late file whose modification time is over a week behind.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.schema(declared).parquet(path)
 
 
 def first_deliveries(feed: DataFrame, key: str) -> DataFrame:

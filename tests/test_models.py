@@ -3,6 +3,7 @@ import json
 import shutil
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
@@ -271,6 +272,18 @@ def test_scores_from_products_and_from_rows_agree_with_numpy(data, sample, x, me
     assert_rows(result.scores.rows, expected)
 
 
+def test_a_table_of_over_a_hundred_columns(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    wide = pd.DataFrame(rng.normal(size=(600, 102))).add_prefix("x.")
+    y = wide.sum(axis=1).to_numpy()
+    wide = wide.mask(rng.random(wide.shape) < 0.05)
+    wide.assign(id=range(600), y=y).to_parquet(tmp_path / "wide.parquet")
+    data = unscaled(spark.read.parquet(str(tmp_path / "wide.parquet")))
+    (result,) = cross_validate_many(data, [Regressor("ridge")], ["mae"])
+    x, folds = bf.Encoder(wide, list(wide), [], scale=False)(wide), bf.folds_of(range(600), 3)
+    assert_rows(result.scores.rows, bf.fold_table(bf.ridge, x, y, folds, ["mae"]))
+
+
 def test_a_perfect_fit_is_measured_to_full_precision(spark):
     rows = spark.range(300).selectExpr("id", "sqrt(id) AS x", "1000 + 3 * sqrt(id) AS y")
     (result,) = cross_validate_many(unscaled(rows), [Regressor("lr")], ["rmse"])

@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 
 from foldwise import balanced_folds, hashed_folds
 from foldwise.functions.sql import number
-from foldwise.operators import quantiles as exact, splitting
+from foldwise.operators import splitting
 from foldwise.operators.ranking import with_running_total
+from foldwise.operators.stats import quantiles as exact
 from foldwise.operators.stats.group_medians import summarize_groups
 from foldwise.runtime import local_table
 from tests import brute_force

@@ -70,6 +70,10 @@ def test_declared_csv_types_go_by_name_and_are_enforced(spark, csv_file):
         read_csv(spark, path, {"bad": "double"}).collect()
 
 
+def test_a_csv_file_may_have_an_unnamed_index_column(spark, csv_file):
+    assert_rows(read_csv(spark, csv_file(",x\n0,1.5\n1,\n")), [(0, 1.5), (1, None)])
+
+
 def test_csv_parts_with_different_headers_stop_the_job(spark, csv_file, tmp_path):
     csv_file("a,b\n1,2\n", "first.csv")
     csv_file("b,a\n2,1\n", "second.csv")

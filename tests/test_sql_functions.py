@@ -31,11 +31,11 @@ def test_long_chains_stay_shallow(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.floats(allow_nan=False), min_size=2, max_size=200))
-def test_cells_keep_the_order_of_values(spark, values):
+@given(st.lists(st.floats(allow_nan=False), min_size=2, max_size=200), st.integers(2, 40))
+def test_cells_keep_the_order_of_values(spark, values, bits):
     values += [math.nextafter(value, 0) for value in values]
     frame = local_table(spark, [(value,) for value in sorted(values)], "x double")
-    cells = column(frame.selectExpr(f"{significant_bits('x', 8)} AS cell"), "cell")
+    cells = column(frame.selectExpr(f"{significant_bits('x', bits)} AS cell"), "cell")
     assert cells == sorted(cells)
 
 

@@ -1,5 +1,6 @@
 """Streaming jobs end with the same result whatever the batches, restarts and replays were."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from foldwise.streaming.feeds import first_deliveries, read_feed, start
 from foldwise.streaming.refit import IncrementalFit, current_model, keep_model_current
 from tests.support import assert_rows
 
+LONG_AGO = 1_000_000_000
 FEEDS = {
     streams.stream_score_job: "score_requests",
     streams.stream_score_upsert: "score_requests",
@@ -36,7 +38,7 @@ def test_a_job_resumes_after_a_crash(spark, odd_dir, tmp_path, job):
     for record in (output / "checkpoint" / "commits").iterdir():
         record.unlink()
     for name in late:
-        shutil.copy(Path(odd_dir, feed, name), tables / feed)
+        os.utime(shutil.copy(Path(odd_dir, feed, name), tables / feed), (LONG_AGO, LONG_AGO))
     assert_rows(job(spark, str(tables), str(output)), job(spark, odd_dir))
 
 
