@@ -22,6 +22,11 @@ def _locate(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and working folder that Spark would assume for it."""
+    return _locate(spark, path)[1].toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at ``path``."""
     file_system, location = _locate(spark, path)
@@ -61,13 +66,13 @@ def replace_table(table: DataFrame, path: str, kind: str = "parquet", **options:
     table.write.save(str(path), format=kind, mode="overwrite", **options)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a draft and rename it to ``path``, so that no reader ever sees half a file."""
     file_system, target = _locate(spark, path)
     draft = _hadoop(spark, "Path")(target.getParent(), f".draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.exists(target) and file_system.rename(draft, target):
@@ -79,6 +84,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(draft, target, options)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in one step."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)
