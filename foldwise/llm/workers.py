@@ -1,0 +1,32 @@
+"""Make this package importable in the executors' Python workers."""
+
+import io
+import weakref
+import zipfile
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from foldwise.runtime import new_folder
+from foldwise.sources.storage import write_bytes
+
+_PACKAGE = Path(__file__).resolve().parents[1]
+_supplied = weakref.WeakSet()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send the sources to the executors, once for each application.
+
+    A package that was imported from an archive came with ``--py-files`` and is there already.
+    """
+    context = spark.sparkContext
+    if context in _supplied or not _PACKAGE.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
+    path = f"{new_folder(spark, 'sources')}.zip"
+    write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
+    _supplied.add(context)
