@@ -7,3 +7,10 @@ class NotFittedError(ValueError):
 
 class EmptyFoldError(ValueError):
     """A cross-validation fold has no rows."""
+
+
+class NoTrainingValueError(ValueError):
+    """A feature has nothing but gaps in the training rows."""
+
+    def __init__(self, column: str):
+        super().__init__(f"Feature {column!r} has no training value")

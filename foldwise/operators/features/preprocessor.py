@@ -8,7 +8,7 @@ from typing import NoReturn
 from pyspark.sql import DataFrame
 from pyspark.sql.types import AtomicType
 
-from foldwise.errors import NotFittedError
+from foldwise.errors import NotFittedError, NoTrainingValueError
 from foldwise.frames import require_columns, with_columns
 from foldwise.operators.features.fitted import FittedFeatures, NumericalFeature
 from foldwise.operators.features.statistics import (
@@ -119,7 +119,7 @@ class Preprocessor:
         }[self.impute_strategy]
         filled = None if fill is None else statistics.summary.filled_with(fill)
         if filled is None or not filled.n_values:
-            raise ValueError(f"Feature {column!r} has no training value")
+            raise NoTrainingValueError(column)
         return NumericalFeature(column, fill, filled.mean, filled.deviation(), self.scale_numerical)
 
     def _refuse(self, *_args, **_kwargs) -> NoReturn:

@@ -11,6 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from foldwise.errors import NoTrainingValueError
 from foldwise.frames import aggregate, melt, with_columns
 from foldwise.functions.sql import INTEGER_TYPES, literal, literals, quote, without_nan
 from foldwise.operators.lookup import lookup
@@ -52,7 +53,7 @@ class Vocabulary:
     def from_tally(column: str, data_type: str, tally: Mapping[str, int]) -> "Vocabulary":
         """A listed vocabulary from the number of rows for each value."""
         if not tally:
-            raise ValueError(f"Feature {column!r} has no training value")
+            raise NoTrainingValueError(column)
         is_numeric = data_type.partition("(")[0] in _NUMERIC_TYPES
         values = tuple(sorted(tally, key=Decimal if is_numeric else None))
         return Vocabulary(column, data_type, max(values, key=tally.get), len(values), values)
@@ -62,11 +63,16 @@ class Vocabulary:
         """A vocabulary of any size, kept as a table."""
         data_type = dict(rows.dtypes)[column]
         values = rows.selectExpr(f"{without_nan(column, data_type)} AS value").dropna()
-        counts = aggregate(values, ["value"], "count(*) AS n")
+        return Vocabulary.from_counts(column, aggregate(values, ["value"], "count(*) AS n"))
+
+    @staticmethod
+    def from_counts(column: str, counts: DataFrame) -> "Vocabulary":
+        """The same from a table of each ``value`` and its ``n`` rows."""
+        data_type = dict(counts.dtypes)["value"]
         ranked = with_running_total(counts, "value", "1", "rank")
         size, mode = ranked.selectExpr("count(*)", "string(min(struct(-n, value)).value)").first()
         if not size:
-            raise ValueError(f"Feature {column!r} has no training value")
+            raise NoTrainingValueError(column)
         table = ranked.selectExpr("value", "rank - 1 AS slot")
         return Vocabulary(column, data_type, mode, size, table=table)
 

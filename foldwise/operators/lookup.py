@@ -5,32 +5,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from foldwise.frames import select
 from foldwise.functions.sql import literals, quote
 
 HOT_KEY_SHARE = 0.002
 MAX_SALTS = 512
+STREAM_SALTS = 16
 
 _SALT = "__salt"
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left join ``table``, which has flat columns and at most one row for each key, to ``rows``.
+    """Left join ``table``, which has at most one row for each key, to ``rows``.
 
     The table is broadcast if its measured size is within the session's broadcast threshold. If
     instead the rows' keys are, they filter the table where it lies. Otherwise both sides are
-    shuffled, and frequent keys, NULL among them, are salted.
+    shuffled, and frequent keys, NULL among them, are salted. A stream's frequent keys cannot be
+    known beforehand, so all its keys get a few salts.
     """
     on = list(on)
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), on, "left")
-    if not rows.isStreaming:
-        keys = select(rows, on)
-        if not _fits_broadcast(keys):
-            return _salted_join(rows, table.hint("merge"), on)
-        table = table.join(F.broadcast(keys), on, "left_semi")
-    return rows.join(table.hint("merge"), on, "left")
+    if rows.isStreaming:
+        return _salted_join(rows, table, on, "true", STREAM_SALTS)
+    keys = select(rows, on)
+    if _fits_broadcast(keys):
+        return rows.join(table.join(F.broadcast(keys), on, "left_semi").hint("merge"), on, "left")
+    key = f"xxhash64({', '.join(map(quote, on))})"
+    hot_keys = rows.selectExpr(f"{key} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    if not hot_keys:
+        return rows.join(table.hint("merge"), on, "left")
+    return _salted_join(rows, table, on, f"{key} IN ({literals(hot_keys)})", MAX_SALTS)
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:
@@ -45,18 +52,17 @@ def _fits_broadcast(table: DataFrame) -> bool:
         return False
     sizes = [f"count(*) * {8 * (len(table.columns) + 1)}"]
     sizes += [f"sum(octet_length({quote(c)}))" for c, kind in table.dtypes if kind == "string"]
+    nested = [field.name for field in table.schema if not isinstance(field.dataType, AtomicType)]
+    sizes += [f"sum(octet_length(to_json({quote(name)})))" for name in nested]
     return sum(size or 0 for size in table.selectExpr(*sizes).first()) <= threshold
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    key = f"xxhash64({', '.join(map(quote, on))})"
-    hot_keys = rows.selectExpr(f"{key} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    if not hot_keys:
-        return rows.join(table, list(on), "left")
-    n_salts = min(MAX_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    is_hot = f"{key} IN ({literals(hot_keys)})"
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], is_hot: str, max_salts: int
+) -> DataFrame:
+    n_salts = min(max_salts, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # The partition number also spreads exact copies of a row, and a retried task repeats it.
     salted = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {n_salts}, 0) AS {_SALT}")
     salts = f"sequence(0, IF({is_hot}, {n_salts - 1}, 0))"
     copied = table.selectExpr("*", f"explode({salts}) AS {_SALT}")
-    return salted.join(copied, [*on, _SALT], "left").drop(_SALT)
+    return salted.join(copied.hint("merge"), [*on, _SALT], "left").drop(_SALT)

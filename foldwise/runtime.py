@@ -60,6 +60,15 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def bucketed(frame: DataFrame, key: str, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, in buckets of ``key``, so that joins on it leave it in place."""
+    spark, name = frame.sparkSession, f"foldwise_{uuid.uuid4().hex}"
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = frame.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
+    writer.saveAsTable(name, format="parquet", path=new_folder(spark, purpose))
+    return spark.table(name)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut the lineage of ``frame`` with a reliable checkpoint in the shared folder."""
     context = frame.sparkSession.sparkContext
@@ -94,9 +103,11 @@ def fetch(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A small result, such as coefficients, as a DataFrame that costs no job to read."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

@@ -4,13 +4,19 @@ import csv
 import io
 import json
 import uuid
+from collections import defaultdict, deque
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+KEPT_VERSIONS = 2
+
+# For each document, the parts that this process itself wrote for each version of it.
+_own_parts: dict[str, deque[list[str]]] = defaultdict(deque)
+
 
 def _hadoop(spark: SparkSession, class_name: str):
     return getattr(spark.sparkContext._jvm, f"org.apache.hadoop.fs.{class_name}")
@@ -89,18 +95,23 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return read_bytes(spark, path).decode()
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one JSON document; floats read back exactly."""
     write_text(spark, path, json.dumps(document, indent=2) + "\n")
@@ -130,6 +141,7 @@ class ArtifactFolder:
 
     spark: SparkSession
     path: str
+    _new_parts: list[str] = field(default_factory=list, init=False, compare=False)
 
     def locate(self, name: str) -> str:
         """The full path of a document or part."""
@@ -137,7 +149,8 @@ class ArtifactFolder:
 
     def new_part(self, kind: str) -> str:
         """An unused name for a part, relative to the folder so that the folder can be moved."""
-        return f"parts/{kind}-{uuid.uuid4().hex}"
+        self._new_parts.append(f"parts/{kind}-{uuid.uuid4().hex}")
+        return self._new_parts[-1]
 
     def put_table(self, kind: str, table: DataFrame) -> dict:
         """Write a table as a part and return the entry by which a document names it."""
@@ -154,6 +167,22 @@ class ArtifactFolder:
         """Write a JSON document in place of any earlier one."""
         write_json(self.spark, self.locate(name), document)
 
+    def publish(self, name: str, document: Any, still_named: Iterable[str] = ()) -> None:
+        """Write the document that names the new parts, and remove parts that it has outlived.
+
+        ``still_named`` lists older parts that it needs. Those of the version before stay, for
+        readers that are under way. Only parts that this very process wrote are ever removed.
+        """
+        self.put_document(name, document)
+        versions = _own_parts[qualified(self.spark, self.locate(name))]
+        own = {part for version in versions for part in version}
+        versions.append([*self._new_parts, *own.intersection(still_named)])
+        self._new_parts.clear()
+        if len(versions) > KEPT_VERSIONS:
+            for part in set(versions.popleft()).difference(*versions):
+                file_system, location = _locate(self.spark, self.locate(part))
+                file_system.delete(location, True)
+
     def get_document(self, name: str) -> Any:
         """Read a JSON document."""
         return read_json(self.spark, self.locate(name))
