@@ -154,3 +154,21 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, [lambda: importance("lr", "linear"), lambda: importance("gbdt", "tree")]
     )
     return linear.join(trees, ["feature_index", "feature_name"])
+
+
+def tree_parameter_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Saved trees node by node, which shows that their depth and leaf-size limits hold."""
+    regressor = Regressor(
+        "gbdt",
+        n_estimators=QUICK_TREES,
+        learning_rate=0.3,
+        max_depth=4,
+        min_samples_leaf=50,
+        min_samples_split=2,
+        min_impurity_decrease=0,
+    )
+    folder = output_dir or new_folder(spark, "audited-trees")
+    _fit_and_save(regressor, exam_training_set(spark, data_dir, UNSCALED), folder)
+    return Model.load(spark, folder).tree_nodes(spark)

@@ -26,6 +26,9 @@ from foldwise.operators.splitting import check_fold_count
 from foldwise.operators.stats.quantiles import grouped_histograms, quantiles
 from foldwise.runtime import in_parallel, local_table, materialize
 
+# Anything else that a Regressor takes will do as well.
+Candidate = Regressor | Estimator | Model
+
 _MEDIAN_ERROR = "neg_median_absolute_error"
 
 # Customary scoring names. Errors are reported unnegated, and the squared error as its root.
@@ -50,12 +53,12 @@ class Validated:
     fold_models: Sequence[Model] = ()
 
 
-def _as_regressor(candidate: Regressor | Estimator) -> Regressor:
-    return Regressor(candidate) if isinstance(candidate, Estimator) else candidate
+def _as_regressor(candidate: Candidate) -> Regressor:
+    return candidate if isinstance(candidate, Regressor) else Regressor(candidate)
 
 
 def _fit_each(
-    data: TrainingSet, candidates: Sequence[Regressor | Estimator], held_out: Sequence[int | None]
+    data: TrainingSet, candidates: Sequence[Candidate], held_out: Sequence[int | None]
 ) -> list[list[Model]]:
     check_fold_count(data.folds.count)
     pairs = itertools.product(map(_as_regressor, candidates), held_out)
@@ -92,7 +95,7 @@ def predict_with_fold_models(data: TrainingSet, models: Sequence[Model]) -> Data
     return data.features.without_encoding(predicted).drop(LABEL, FOLD)
 
 
-def out_of_fold_predictions(data: TrainingSet, candidate: Regressor | Estimator) -> DataFrame:
+def out_of_fold_predictions(data: TrainingSet, candidate: Candidate) -> DataFrame:
     """The raw rows with their ``fold`` and the ``prediction`` of a model of the other folds."""
     return predict_with_fold_models(data, _fit_each(data, [candidate], data.folds.numbers)[0])
 
@@ -126,7 +129,7 @@ def measure_on_all_rows(
 
 def cross_validate_many(
     data: TrainingSet,
-    candidates: Sequence[Regressor | Estimator],
+    candidates: Sequence[Candidate],
     metrics: Iterable[str] | None = None,
     fit_all_rows: bool = False,
 ) -> list[Validated]:
@@ -144,7 +147,7 @@ def cross_validate_many(
 
 
 def cross_validate(
-    data: TrainingSet, candidate: Regressor | Estimator, metrics: Iterable[str] | None = None
+    data: TrainingSet, candidate: Candidate, metrics: Iterable[str] | None = None
 ) -> DataFrame:
     """One row for each fold: its size, and the metrics of a model of the other folds."""
     metrics = aggregates.metric_names(metrics)
@@ -155,7 +158,7 @@ def cross_validate(
 
 def cross_validation_scores(
     data: TrainingSet,
-    candidate: Regressor | Estimator,
+    candidate: Candidate,
     scorings: Sequence[str] = ("neg_mean_squared_error",),
 ) -> DataFrame:
     """Each fold's score under named rules, with their mean, population deviation and range."""

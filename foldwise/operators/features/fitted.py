@@ -18,7 +18,7 @@ from foldwise.functions.sql import array, literal, number, quote
 from foldwise.operators.features.design import Design
 from foldwise.operators.features.target_encoding import TargetEncoding
 from foldwise.operators.features.vocabulary import Vocabulary
-from foldwise.runtime import local_table
+from foldwise.runtime import fetch, local_table
 from foldwise.sources.storage import ArtifactFolder
 
 FEATURES_DOCUMENT = "features.json"
@@ -165,14 +165,16 @@ class FittedFeatures:
                 encoded = vocabulary.with_slot(encoded, slots[-1])
         return encoded, slots
 
-    def with_vector(self, encoded: DataFrame, output: str, extra: Sequence[str] = ()) -> DataFrame:
-        """Add an MLlib vector, sparse if wide, of encoded rows' features and ``extra`` columns."""
+    def with_vector(self, encoded: DataFrame, output: str) -> DataFrame:
+        """Add an MLlib vector of encoded rows' features: with their names, or sparse if wide."""
         if self.width <= MAX_DENSE_VECTOR and not self.tabled:
-            values = F.expr(array([*self.design.spelled_out(), *extra]))
-            return encoded.withColumn(output, array_to_vector(values))
+            names = [{"idx": at, "name": name} for at, name in enumerate(self.feature_names())]
+            attributes = {"ml_attr": {"attrs": {"numeric": names}, "num_attrs": self.width}}
+            vector = array_to_vector(F.expr(array(self.design.spelled_out())))
+            return encoded.withColumn(output, vector).withMetadata(output, attributes)
         if self.width > MAX_SPARSE_VECTOR:
             raise ValueError(
-                f"{self.width} features are too many for a vector; use ridge, or target-encode"
+                f"{self.width} features are too many for MLlib to hold in a vector; target-encode"
                 f" {[vocabulary.column for vocabulary in self.tabled]}"
             )
         rows, slots = self._with_all_slots(encoded)
@@ -185,14 +187,23 @@ class FittedFeatures:
             rows = rows.select("*", column.alias(code, metadata=nominal))
         if codes:
             rows = OneHotEncoder(inputCols=codes, outputCols=blocks).fit(rows).transform(rows)
-        parts = [*self.design.numbers, *blocks, *extra]
-        assembler = VectorAssembler(inputCols=parts, outputCol=output)
+        assembler = VectorAssembler(inputCols=[*self.design.numbers, *blocks], outputCol=output)
         return assembler.transform(rows).selectExpr(*map(quote, [*encoded.columns, output]))
 
     def transform(self, rows: DataFrame, output: str = "features") -> DataFrame:
         """Add the features of raw rows as an MLlib vector, for use with any MLlib estimator."""
         return self.without_encoding(self.with_vector(self.encode(rows), output))
 
+    def table(
+        self, rows: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()
+    ) -> DataFrame:
+        """A double column for each of :meth:`feature_names`, between the raw columns named."""
+        encoded, slots = self._with_all_slots(self.encode(rows))
+        blocks = zip(slots, self.categorical)
+        indicators = [f"double({slot} <=> {at})" for slot, own in blocks for at in range(own.size)]
+        columns = [*map(quote, before), *self.design.numbers, *indicators, *map(quote, after)]
+        return encoded.selectExpr(*columns).toDF(*before, *self.feature_names(), *after)
+
     def matrix(self, rows: DataFrame, key_column: str) -> DataFrame:
         """The features of raw rows in long form: every number, and each indicator that is 1."""
         encoded, slots = self._with_all_slots(self.encode(rows))
@@ -225,10 +236,11 @@ class FittedFeatures:
         return rows
 
     def feature_names(self) -> list[str]:
-        """The names of all features in order. Long vocabularies need :meth:`catalog` instead."""
-        if self.tabled:
-            raise ValueError("Some vocabularies are tables; read their names from catalog()")
-        return [name for _, name, *_ in self._listed_catalog()]
+        """The names of all features in order. :meth:`catalog` has them without collecting them."""
+        if not self.tabled:
+            return [name for _, name, *_ in self._listed_catalog()]
+        catalog = self.catalog(self.tabled[0].table.sparkSession)
+        return [name for _, name in sorted(fetch(catalog.select("feature_index", "feature_name")))]
 
     def catalog(self, spark: SparkSession) -> DataFrame:
         """One row for each feature: its number, name, source, fill, center and divisor."""
@@ -273,7 +285,7 @@ class FittedFeatures:
     def save(self, spark: SparkSession, path: str) -> None:
         """Save to a folder, without a model, in place of any features saved there before."""
         folder = ArtifactFolder(spark, path)
-        folder.put_document(FEATURES_DOCUMENT, self.to_document(folder))
+        folder.publish(FEATURES_DOCUMENT, self.to_document(folder))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FittedFeatures":

@@ -95,10 +95,6 @@ class OpenEncoding:
                 matrix[row, places[_CATEGORY, words.column, None]] = value == words.mode
         return matrix, offset
 
-    def map_into(self, wider: "OpenEncoding") -> tuple[np.ndarray, np.ndarray]:
-        """The matrix and offset that lead to an encoding with equal anchors and more categories."""
-        own, theirs = self._places(), wider._places()
-        matrix = np.zeros((len(theirs), len(own)))
-        for term, place in own.items():
-            matrix[theirs[term], place] = 1.0
-        return matrix, np.zeros(len(theirs))
+    def places_in(self, wider: "OpenEncoding") -> list[int]:
+        """Where these columns lie in an encoding with equal anchors and more categories."""
+        return list(map(wider._places().get, self._places()))

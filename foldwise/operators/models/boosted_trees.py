@@ -1,79 +1,46 @@
-"""A fitted ensemble of boosted trees, and the input that its trees are grown on.
+"""A fitted ensemble of boosted trees."""
 
-MLlib takes its first tree as the starting estimate and applies no learning rate to it. That
-leaves jagged residuals, and costs accuracy against boosting from a constant. A handful of decoy
-rows turn the first tree into that constant. They are nearly weightless, can be told apart by one
-extra feature, and have labels so extreme that each level of the first tree is spent on cutting
-one of them off. All real rows thus share a single leaf. The decoys are then fitted exactly, and
-play no part in the trees that follow.
-"""
-
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import ClassVar
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from typing import ClassVar, NamedTuple
 
 import numpy as np
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.frames import union, with_columns
+from foldwise.frames import with_columns
 from foldwise.functions.sql import literal
 from foldwise.operators.features.fitted import FittedFeatures
-from foldwise.operators.models.mllib import IMPORTANCE_SCHEMA, RAW_PREDICTION, get_model, put_model
-from foldwise.operators.models.training_set import FOLD, LABEL, VECTOR
-from foldwise.runtime import local_table
+from foldwise.operators.models.mllib import IMPORTANCE_SCHEMA, get_object, put_object
+from foldwise.operators.models.training_set import VECTOR
+from foldwise.runtime import fetch, local_table, new_folder
 from foldwise.sources.storage import ArtifactFolder
 
-DECOY = "__decoy"
-WEIGHT = "__weight"
-
-
-def with_decoys(
-    encoded: DataFrame, features: FittedFeatures, n_rows: int, depth: int, copies: int
-) -> DataFrame:
-    """Add ``copies`` of one decoy for each level to rows whose labels have a spread near 1.
-
-    Weights and labels are powers of two, so the decoys' residuals come out as exactly zero.
-    """
-    design, weight = features.design, 2.0 ** (math.ceil(math.log2(n_rows)) - 40)
-    decoys = encoded.sparkSession.range(0, depth * copies, numPartitions=1).selectExpr(
-        *(f"{literal(center)} AS {name}" for name, center in zip(design.numbers, design.centers)),
-        *(f"-1 AS {name}" for name in design.slots),
-        f"-pow(2, 40 + 3 * (id % {depth})) AS {LABEL}",
-        f"0 AS {FOLD}",
-        f"double(1 + id % {depth}) AS {DECOY}",
-        f"{literal(weight)} AS {WEIGHT}",
-    )
-    return union([with_columns(encoded, {DECOY: "0D", WEIGHT: "1D"}), decoys])
-
-
-def with_tree_vector(rows: DataFrame, features: FittedFeatures, depth: int) -> DataFrame:
-    """Add the vector for rows of :func:`with_decoys`, declaring its last entry a category."""
-    decoy = {"idx": features.width, "num_vals": depth + 1}
-    attributes = {"ml_attr": {"attrs": {"nominal": [decoy]}, "num_attrs": features.width + 1}}
-    return features.with_vector(rows, VECTOR, extra=[DECOY]).withMetadata(VECTOR, attributes)
-
-
-def bundle(
-    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
-) -> GBTRegressionModel:
-    """Weighted trees as one model, through a public constructor that PySpark does not wrap."""
-    gateway = spark.sparkContext._gateway
-    package = gateway.jvm.org.apache.spark.ml.regression
-    members = gateway.new_array(package.DecisionTreeRegressionModel, len(trees))
-    factors = gateway.new_array(gateway.jvm.double, len(trees))
-    for index, (tree, weight) in enumerate(zip(trees, weights)):
-        members[index], factors[index] = tree._java_obj, float(weight)
-    model = GBTRegressionModel(package.GBTRegressionModel(f"gbt_{trees[0].uid}", members, factors))
-    return model.setFeaturesCol(VECTOR).setPredictionCol(RAW_PREDICTION)
+RAW_PREDICTION = "__raw_prediction"
+
+
+class _Node(NamedTuple):
+    tree_no: int
+    node_no: int
+    feature_index: int | None
+    threshold: float | None
+    leaf_value: float | None
+    n_rows: int
+    gain: float | None
+
+
+_NODE_SCHEMA = (
+    "tree_no int, node_no int, feature_index int, threshold double, leaf_value double,"
+    " n_rows bigint, gain double"
+)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A model of ``(label - center) / scale`` whose first tree is the starting estimate."""
+    """A model of ``(label - center) / scale``. Its first tree is the starting estimate."""
 
     kind: ClassVar[str] = "boosted_trees"
+    notes: ClassVar[tuple[str, ...]] = ()
 
     model: GBTRegressionModel
     center: float
@@ -81,29 +48,66 @@ class BoostedTrees:
 
     @property
     def n_trees(self) -> int:
-        """The number of boosted trees."""
-        return self.model.getNumTrees - 1
+        """The number of trees."""
+        return self.model.getNumTrees
 
     def predict(self, encoded: DataFrame, features: FittedFeatures, output: str) -> DataFrame:
         """Add the prediction for encoded rows."""
-        vectors = features.with_vector(with_columns(encoded, {DECOY: "0D"}), VECTOR, extra=[DECOY])
+        raw = self.model.transform(features.with_vector(encoded, VECTOR))
         prediction = f"{literal(self.center)} + {literal(self.scale)} * {RAW_PREDICTION}"
-        predicted = with_columns(self.model.transform(vectors), {output: prediction})
-        return predicted.drop(DECOY, VECTOR, RAW_PREDICTION)
+        return with_columns(raw, {output: prediction}).drop(VECTOR, RAW_PREDICTION)
+
+    def first(self, spark: SparkSession, n_trees: int) -> "BoostedTrees":
+        """The first trees alone, through a public constructor that PySpark does not wrap."""
+        gateway = spark.sparkContext._gateway
+        package = gateway.jvm.org.apache.spark.ml.regression
+        trees = gateway.new_array(package.DecisionTreeRegressionModel, n_trees)
+        weights = gateway.new_array(gateway.jvm.double, n_trees)
+        for index, tree, weight in zip(range(n_trees), self.model.trees, self.model.treeWeights):
+            trees[index], weights[index] = tree._java_obj, weight
+        model = GBTRegressionModel(package.GBTRegressionModel(self.model.uid, trees, weights))
+        return replace(self, model=model.setFeaturesCol(VECTOR).setPredictionCol(RAW_PREDICTION))
+
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """One row for each node; see :meth:`foldwise.Model.tree_nodes`."""
+        return local_table(spark, self._nodes(spark), _NODE_SCHEMA)
 
     def importance(self, spark: SparkSession, features: FittedFeatures) -> DataFrame:
         """Each feature's share of the error reduction from splits, by ``feature_index``."""
-        shares, gains = self.model.featureImportances, np.zeros(features.width + 1)
-        gains[shares.indices] = shares.values
-        gains = gains[: features.width]
+        gains = np.zeros(features.width)
+        for node in self._nodes(spark):
+            if node.gain is not None:
+                gains[node.feature_index] += node.gain
         return local_table(spark, enumerate(gains / (gains.sum() or 1.0)), IMPORTANCE_SCHEMA)
 
+    def _nodes(self, spark: SparkSession) -> Iterator[_Node]:
+        # PySpark shows a tree's nodes only as text, or in the table that it saves.
+        path = new_folder(spark, "trees")
+        self.model.save(path)
+        saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+        columns = "treeID", "id", "prediction", "rawCount", "gain", "leftChild", "rightChild"
+        stored = {row[:2]: row[2:] for row in fetch(saved.select(*columns, "split.*"))}
+        for tree, weight in enumerate(self.model.treeWeights):
+            start = 0.0 if tree else self.center
+            # Later trees fit twice the residual, so this share of their gain comes off the error.
+            realized = self.scale**2 * (weight * (1 - weight) if tree else 1.0)
+            pending = [(0, 1)]
+            for node, number in pending:
+                value, n_rows, gain, left, right, feature, cut, _ = stored[tree, node]
+                if left < 0:
+                    value = start + self.scale * weight * value
+                    yield _Node(tree + 1, number, None, None, value, n_rows, None)
+                else:
+                    gain *= realized * n_rows
+                    yield _Node(tree + 1, number, feature, cut[0], None, n_rows, gain)
+                    pending += [(left, 2 * number), (right, 2 * number + 1)]
+
     def to_document(self, folder: ArtifactFolder) -> dict:
         """The JSON form; the trees are written to ``folder``."""
-        return {**vars(self), "model": put_model(folder, self.model)}
+        return {**vars(self), "model": put_object(folder, self.model)}
 
     @staticmethod
     def from_document(document: dict, folder: ArtifactFolder) -> "BoostedTrees":
         """The inverse of :meth:`to_document`."""
-        model = get_model(folder, document["model"])
+        model = get_object(folder, document["model"])
         return BoostedTrees(model, document["center"], document["scale"])

@@ -1,35 +1,26 @@
-"""Gradient-boosted trees (Friedman 2001) on MLlib's distributed tree learner."""
+"""Gradient-boosted trees (Friedman 2001) on MLlib's distributed tree learner.
+
+MLlib starts from a first tree at full weight, not from a constant, and applies the learning rate
+from the second tree on.
+"""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.ml import PredictionModel
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 
 from foldwise.errors import EmptyFoldError
 from foldwise.frames import with_columns
 from foldwise.functions.sql import literal
-from foldwise.operators.models.boosted_trees import (
-    WEIGHT,
-    BoostedTrees,
-    bundle,
-    with_decoys,
-    with_tree_vector,
-)
-from foldwise.operators.models.mllib import COLUMNS, RAW_PREDICTION
+from foldwise.operators.models.boosted_trees import RAW_PREDICTION, BoostedTrees
 from foldwise.operators.models.training_set import FOLD, LABEL, VECTOR, TrainingSet
 from foldwise.operators.stats.quantiles import histograms, quantiles
-from foldwise.runtime import checkpoint
 
 LOSSES = {"squared_error": "squared", "absolute_error": "absolute"}
-TREES_BETWEEN_CHECKPOINTS = 4
-# With this many decoys to spare, a subsample all but never misses one of them.
-SPARE_DECOYS = 30
-
-_HELD = "__held"
-_TRAINING, _VALIDATION = f"{FOLD} > 0 AND NOT {_HELD}", _HELD
+# Early stopping tries this many times its patience in trees, and then as many times more.
+TRIAL_GROWTH = 3
 
 
 class Stage(NamedTuple):
@@ -78,58 +69,38 @@ class BoostingLearner:
 
     def notes(self) -> list[str]:
         """What the metadata should say about how these settings are applied."""
-        notes = []
+        notes = ["The first tree is the starting estimate, so no learning rate applies to it"]
         if self.num_leaves:
             notes.append(f"num_leaves={self.num_leaves} is applied as a depth of {self.depth}")
         if self.reg_lambda:
             notes.append(f"The leaf penalty of {self.reg_lambda} is left out, as MLlib has none")
-        if self.max_features:
-            notes.append("Boosting starts from an unshrunk tree, which importances undervalue")
         return notes
 
-    def _tree_settings(self) -> dict:
-        return {
-            **COLUMNS,
-            "weightCol": WEIGHT,
-            "maxDepth": self.depth,
-            "maxBins": max(self.max_bin, self.depth + 1),
-            "minInstancesPerNode": math.ceil(self.min_samples_leaf),
-            "seed": self.random_state,
-        }
-
     def _booster(self) -> GBTRegressor:
         # Under squared error, MLlib fits its trees to twice the residual.
         step = self.learning_rate / 2 if self.loss == "squared_error" else self.learning_rate
         return GBTRegressor(
-            maxIter=1 + self.n_estimators,
+            featuresCol=VECTOR,
+            labelCol=LABEL,
+            predictionCol=RAW_PREDICTION,
+            maxIter=self.n_estimators,
             stepSize=step,
             lossType=LOSSES[self.loss],
+            maxDepth=self.depth,
+            maxBins=self.max_bin,
+            minInstancesPerNode=math.ceil(self.min_samples_leaf),
             subsamplingRate=self.subsample,
             featureSubsetStrategy=str(self.max_features or "all"),
-            **self._tree_settings(),
+            seed=self.random_state,
         )
 
-    @property
-    def _decoy_copies(self) -> int:
-        if self.max_features:
-            # A node might not be offered the feature that cuts the decoys off.
-            return 0
-        if self.subsample < 1:
-            return math.ceil((2 * self.min_samples_leaf + SPARE_DECOYS) / self.subsample)
-        return math.ceil(self.min_samples_leaf)
-
-    def _input(self, data: TrainingSet, rows: DataFrame, center: float, scale: float) -> DataFrame:
-        scaled = with_columns(rows, {LABEL: f"({LABEL} - {literal(center)}) / {literal(scale)}"})
-        padded = with_decoys(scaled, data.features, data.n_rows(), self.depth, self._decoy_copies)
-        return with_tree_vector(padded, data.features, self.depth)
-
     def fit(self, data: TrainingSet, held_out: int | None = None) -> BoostedTrees:
         """Fit on all rows outside the fold ``held_out``."""
         labels, rows = data.labels(held_out), data.snapshot(held_out)
         center, scale = labels.mean, labels.deviation() or 1.0
         if self.loss == "absolute_error":
             rows, center, scale = self._for_sign_steps(rows, scale)
-        model = self._booster().fit(self._input(data, rows, center, scale))
+        model = self._booster().fit(_input(data, rows, center, scale))
         return BoostedTrees(model, center, scale)
 
     def _for_sign_steps(self, rows: DataFrame, deviation: float) -> tuple[DataFrame, float, float]:
@@ -149,45 +120,34 @@ class BoostingLearner:
     ) -> tuple[BoostedTrees, list[Stage]]:
         """Add trees until ``patience`` in succession bring no new lowest error on ``held_out``.
 
-        Returns the trees up to the best one, and the errors after every tree. MLlib boosts for as
-        long as each tree helps, but has no patience. From there, trees are grown one at a time on
-        the residuals that the earlier ones leave.
+        Returns the trees up to the best one, and the errors after every tree up to the end. MLlib
+        has no patience and cannot resume, so the rule is applied to the error curve of a trial
+        fit. If it has not struck by then, a longer trial repeats those trees and goes on.
         """
-        if self.loss != "squared_error" or self.subsample < 1 or self.max_features:
-            raise ValueError("Early stopping supports squared error on all rows and features only")
-        labels = data.labels(held_out)
         if not data.fold_sizes()[held_out - 1]:
             raise EmptyFoldError("Early stopping needs validation rows")
-        scale = labels.deviation() or 1.0
-        rows = self._input(data, data.snapshot(), labels.mean, scale)
-        rows = with_columns(rows, {_HELD: f"{FOLD} = {held_out}"})
-
-        # Entry n of these lists is about n trees; entry 0 is the starting constant.
-        opening = self._booster().setParams(validationIndicatorCol=_HELD, validationTol=0).fit(rows)
-        trees, weights, sides = opening.trees, opening.treeWeights, (_TRAINING, _VALIDATION)
-        errors = [*zip(*(opening.evaluateEachIteration(rows.where(s), "squared") for s in sides))]
-
-        def n_best() -> int:
-            return min(range(1, len(errors)), key=lambda n_trees: errors[n_trees][1], default=0)
-
-        # Like MLlib's own, these trees are fitted to twice the residual and count half.
-        doubled = with_columns(_subtract(opening, 1.0, rows), {LABEL: f"2 * {LABEL}"})
-        by_side = [f"avg(IF({side}, {LABEL} * {LABEL} / 4, NULL))" for side in sides]
-        grower, n_opening = DecisionTreeRegressor(**self._tree_settings()), len(trees)
-        while len(trees) <= min(self.n_estimators, n_best() + patience):
-            if (len(trees) - n_opening) % TREES_BETWEEN_CHECKPOINTS == 0:
-                compact = checkpoint(doubled.where(f"{FOLD} > 0").drop(VECTOR))
-                doubled = with_tree_vector(compact, data.features, self.depth)
-            trees.append(grower.fit(doubled.where(_TRAINING)))
-            weights.append(self.learning_rate / 2)
-            doubled = _subtract(trees[-1], self.learning_rate, doubled)
-            errors.append(doubled.selectExpr(*by_side).first())
-
-        model = bundle(data.spark, trees[: n_best() + 1], weights[: n_best() + 1])
-        stages = [Stage(n, *(scale * math.sqrt(e) for e in pair)) for n, pair in enumerate(errors)]
-        return BoostedTrees(model, labels.mean, scale), stages[1:]
-
-
-def _subtract(model: PredictionModel, weight: float, rows: DataFrame) -> DataFrame:
-    residual = f"{LABEL} - {literal(weight)} * {RAW_PREDICTION}"
-    return with_columns(model.transform(rows), {LABEL: residual}).drop(RAW_PREDICTION)
+        n_trees = max(patience, 1)
+        while True:
+            n_trees = min(TRIAL_GROWTH * n_trees, self.n_estimators)
+            trial = replace(self, n_estimators=n_trees).fit(data, held_out)
+            stages = _error_curve(trial, data, held_out)
+            best = stages[0]
+            for stage in stages:
+                best = stage if stage.validation_rmse < best.validation_rmse else best
+                if stage.n_trees in (best.n_trees + patience, self.n_estimators):
+                    return trial.first(data.spark, best.n_trees), stages[: stage.n_trees]
+
+
+def _input(data: TrainingSet, rows: DataFrame, center: float, scale: float) -> DataFrame:
+    scaled = with_columns(rows, {LABEL: f"({LABEL} - {literal(center)}) / {literal(scale)}"})
+    return data.features.with_vector(scaled, VECTOR)
+
+
+def _error_curve(trees: BoostedTrees, data: TrainingSet, held_out: int) -> list[Stage]:
+    rows = _input(data, data.snapshot(), trees.center, trees.scale)
+    sides = (rows.where(f"{FOLD} <> {held_out}"), rows.where(f"{FOLD} = {held_out}"))
+    curves = [trees.model.evaluateEachIteration(side, "squared") for side in sides]
+    return [
+        Stage(n_trees, *(trees.scale * math.sqrt(error) for error in errors))
+        for n_trees, errors in enumerate(zip(*curves), 1)
+    ]

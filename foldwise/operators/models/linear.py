@@ -1,31 +1,39 @@
 """Least squares, ridge and lasso."""
 
+import logging
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import ClassVar
 
 import numpy as np
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.frames import aggregate, union, with_columns
-from foldwise.functions.sql import chain, literal
+from foldwise.frames import union, with_columns
+from foldwise.functions.sql import chain
 from foldwise.operators.features.design import WEIGHTS
 from foldwise.operators.features.fitted import FittedFeatures
-from foldwise.operators.models.moments import MAX_DENSE_WIDTH, Moments, sum_products
-from foldwise.operators.models.normal_equations import solve_lasso, solve_reduced, solve_ridge
+from foldwise.operators.features.vocabulary import Vocabulary
+from foldwise.operators.models.category_sums import CategorySums
+from foldwise.operators.models.moments import MAX_DENSE_WIDTH, Moments, design_products
+from foldwise.operators.models.normal_equations import solve_lasso, solve_ridge
 from foldwise.operators.models.training_set import LABEL, VECTOR, TrainingSet
-from foldwise.runtime import in_parallel, local_table, materialize
+from foldwise.runtime import in_parallel, local_table
 from foldwise.sources.storage import ArtifactFolder
 
+log = logging.getLogger(__name__)
+
+ITERATIVE_NOTE = "Solved by L-BFGS; of several optimal coefficient vectors, any may be returned"
+UNCONVERGED_NOTE = "The solver did not converge within max_iter"
+
 
 @dataclass(frozen=True)
 class LinearPredictor:
     """An intercept and weights for the design.
 
     The weights of a vocabulary that is kept as a table are a table too: ``effects`` maps its
-    column to rows of ``value`` and ``weight``.
+    column to rows of ``value`` and ``weight``. ``notes`` says where a fit is not exact.
     """
 
     kind: ClassVar[str] = "linear"
@@ -34,6 +42,7 @@ class LinearPredictor:
     intercept: float
     weights: np.ndarray
     effects: Mapping[str, DataFrame] = field(default_factory=dict)
+    notes: Sequence[str] = ()
 
     @property
     def row(self) -> np.ndarray:
@@ -101,71 +110,78 @@ class LinearLearner:
         """What the metadata should say about how these settings are applied."""
         return []
 
-    def solve(self, moments: Moments) -> LinearPredictor:
-        """The exact optimum for the rows behind ``moments``."""
-        products = moments.scatter
-        if not self.fit_intercept:
-            products = products + moments.n_rows * np.outer(moments.mean, moments.mean)
-        gram, target, n = products[:-1, :-1], products[:-1, -1], moments.n_rows
-        if self.sparse and self.alpha:
-            weights = solve_lasso(gram / n, target / n, self.alpha, self.max_iter, self.tol)
+    def solve(
+        self, moments: Moments, eliminated: tuple[str, CategorySums] | None = None
+    ) -> LinearPredictor:
+        """The exact optimum for the rows behind ``moments``.
+
+        ``eliminated`` names one more categorical column, of any size, and gives its sums.
+        """
+        origin = moments.mean * self.fit_intercept
+        products, n_rows = moments.products_around(origin), moments.n_rows
+        gram, target = products[:-1, :-1], products[:-1, -1]
+        is_lasso, limits = self.sparse and self.alpha > 0, (self.max_iter, self.tol)
+        level, effects, converged = 0.0, {}, True
+        if eliminated:
+            column, sums = eliminated[0], eliminated[1].around(origin, self.fit_intercept)
+            products = np.pad(products, (1, 0))
+            products[0, 0] = n_rows * self.fit_intercept
+            if math.isinf(self.alpha):
+                solution = np.zeros(len(products) - 1)
+                table = sums.table.selectExpr("value", "0D AS weight")
+            elif is_lasso:
+                penalty = float(n_rows * self.alpha)
+                solution, table, converged = sums.solve_lasso(products, penalty, *limits)
+            else:
+                solution, table = sums.solve_ridge(products, self.alpha)
+            level, weights, effects = solution[0], solution[1:], {column: table}
+        elif is_lasso:
+            weights, converged = solve_lasso(gram / n_rows, target / n_rows, self.alpha, *limits)
         else:
             weights = solve_ridge(gram, target, self.alpha)
-        intercept = moments.mean[-1] - moments.mean[:-1] @ weights if self.fit_intercept else 0.0
-        return LinearPredictor(float(intercept), weights)
+        intercept = float(level + origin[-1] - origin[:-1] @ weights)
+        return LinearPredictor(intercept, weights, effects, _convergence_notes(converged))
 
     def fit(self, data: TrainingSet, held_out: int | None = None) -> LinearPredictor:
-        """Fit by the cheapest method that suits the width of the features."""
+        """Fit exactly, unless the features are too many even without their longest vocabulary."""
         features = data.features
-        if features.design.width <= MAX_DENSE_WIDTH:
-            if not features.tabled:
-                return self.solve(data.moments(held_out))
-            is_smooth = not self.sparse and math.isfinite(self.alpha)
-            if len(features.tabled) == 1 and is_smooth and self.fit_intercept:
-                return self._fit_by_elimination(data, held_out)
+        if not features.tabled and features.width <= MAX_DENSE_WIDTH:
+            return self.solve(data.moments(held_out))
+        longest = max(features.categorical, key=lambda words: words.size, default=None)
+        if longest and features.width - longest.size <= MAX_DENSE_WIDTH:
+            return self._fit_by_elimination(data, held_out, longest)
         return self._fit_iteratively(data, held_out)
 
-    def _fit_by_elimination(self, data: TrainingSet, held_out: int | None) -> LinearPredictor:
-        """Exact ridge or least squares with one vocabulary of any size.
-
-        No row has two of its indicators, so their block of the normal equations is diagonal and
-        can be eliminated: with ``s`` a category's sums of the other columns, each category takes
-        ``s s' / (rows + alpha)`` off the small dense system. Its own weight then follows from its
-        sums. Nothing that grows with the vocabulary leaves the executors.
-        """
-        design, (vocabulary,) = data.features.design, data.features.tabled
-        centers = np.pad(np.array(design.centers, float), (0, sum(design.sizes)))
-        centered = [f"{sql} - {literal(c)}" for sql, c in zip(design.spelled_out(), centers)]
-        columns = ["1D", *centered, LABEL]
-        names = [f"s{index}" for index in range(len(columns))]
-        alpha = float(self.alpha)
-
-        def sum_by_category() -> tuple[DataFrame, np.ndarray]:
-            keyed = with_columns(data.training_rows(held_out), {"__key": vocabulary.filled})
-            totals = [f"sum({sql}) AS {name}" for sql, name in zip(columns, names)]
-            sums = materialize(aggregate(keyed, ["__key"], *totals), "category-sums")
-            (taken,) = sum_products(
-                sums, names, lambda s: np.array(s) / np.sqrt(s[0] + alpha), len(names)
-            )
-            return sums, taken
-
-        products, (sums, taken) = in_parallel(
-            data.spark, [lambda: data.products(held_out), sum_by_category]
+    def _fit_by_elimination(
+        self, data: TrainingSet, held_out: int | None, longest: Vocabulary
+    ) -> LinearPredictor:
+        others = [words for words in data.features.categorical if words is not longest]
+        rows, slots = data.training_rows(held_out), [f"__rest{at}" for at in range(len(others))]
+        for words, slot in zip(others, slots):
+            rows = with_columns(words.with_slot(rows, slot), {slot: f"int(coalesce({slot}, -1))"})
+        design = replace(data.features.design, slots=slots, sizes=[words.size for words in others])
+        (products,), sums = in_parallel(
+            data.spark,
+            [
+                lambda: design_products(rows, design, LABEL),
+                lambda: CategorySums.from_rows(rows, longest.filled, design, LABEL),
+            ],
         )
-        solution = solve_reduced(products, taken, alpha)
-        explained = chain("+", [f"{literal(w)} * {name}" for w, name in zip(solution, names)])
-        weight = f"({names[-1]} - {explained}) / (s0 + {literal(alpha)})"
-        # Unpenalized categories have absorbed the intercept; their mean goes back to it.
-        level = 0.0 if alpha else sums.selectExpr(f"avg({weight})").first()[0]
-        effects = sums.selectExpr("__key AS value", f"{weight} - {literal(level)} AS weight")
-        intercept = float(level + solution[0] - centers @ solution[1:])
-        return LinearPredictor(intercept, solution[1:], {vocabulary.column: effects})
+        fitted = self.solve(Moments.from_products(products, design), (longest.column, sums))
+        numbers, *blocks = np.split(fitted.weights, design.block_starts)
+        blocks = {words.column: block for words, block in zip(others, blocks)}
+        if longest.is_listed:
+            effects = fitted.effects[longest.column].selectExpr("string(value)", "weight")
+            known, fitted = dict(effects.collect()), replace(fitted, effects={})
+            blocks[longest.column] = np.array([known.get(value, 0.0) for value in longest.values])
+        return _with_blocks(replace(fitted, weights=numbers), blocks, data)
 
     def _fit_iteratively(self, data: TrainingSet, held_out: int | None) -> LinearPredictor:
         """MLlib's quasi-Newton solver on sparse vectors, for any other wide matrix."""
         labels = data.labels(held_out)
         # MLlib averages the loss and scales the label, which changes the meaning of an L2 penalty.
-        penalty = self.alpha if self.sparse else self.alpha * labels.deviation() / labels.n_values
+        spread = labels.deviation(sample=True) or 0.0
+        penalty = self.alpha if self.sparse else self.alpha * spread / labels.n_values
         fitted = LinearRegression(
             featuresCol=VECTOR,
             labelCol=LABEL,
@@ -175,20 +191,40 @@ class LinearLearner:
             elasticNetParam=float(self.sparse),
             fitIntercept=self.fit_intercept,
             maxIter=self.max_iter,
-            tol=self.tol,
+            # MLlib watches the objective, which moves with the square of the weights' error.
+            tol=self.tol**2,
         ).fit(data.vectors(held_out))
 
         features, coefficients = data.features, fitted.coefficients.toArray()
-        intercept, effects = fitted.intercept, {}
-        weights = [coefficients[: len(features.design.numbers)]]
-        for words, start in zip(features.categorical, features.block_starts):
-            block = coefficients[start : start + words.size]
-            if self.fit_intercept and not (self.sparse and self.alpha):
+        intercept, blocks = fitted.intercept, {}
+        numbers, *by_column = np.split(coefficients, features.block_starts)
+        for words, block in zip(features.categorical, by_column):
+            if self.fit_intercept and not (self.sparse and self.alpha) and block.any():
                 # A block sums to 1 in every row, so moving its mean only shortens the vector.
-                intercept, block = intercept + block.mean(), block - block.mean()
-            if words.is_listed:
-                weights.append(block)
-            else:
-                by_slot = local_table(data.spark, enumerate(block), "slot bigint, weight double")
-                effects[words.column] = words.table.join(by_slot, "slot").drop("slot")
-        return LinearPredictor(float(intercept), np.concatenate(weights), effects)
+                level = block[block != 0].mean()
+                intercept, block = intercept + level, block - level * (block != 0)
+            blocks[words.column] = block
+        notes = _convergence_notes(fitted.summary.totalIterations < self.max_iter)
+        predictor = LinearPredictor(float(intercept), numbers, notes=(ITERATIVE_NOTE, *notes))
+        return _with_blocks(predictor, blocks, data)
+
+
+def _with_blocks(
+    predictor: LinearPredictor, blocks: Mapping[str, np.ndarray], data: TrainingSet
+) -> LinearPredictor:
+    """Add categorical columns' weights, each in the form that its vocabulary has."""
+    listed = [blocks[words.column] for words in data.features.listed]
+    effects = dict(predictor.effects)
+    for words in data.features.tabled:
+        if words.column in blocks:
+            weights = enumerate(blocks[words.column])
+            by_slot = local_table(data.spark, weights, "slot bigint, weight double")
+            effects[words.column] = words.table.join(by_slot, "slot").drop("slot")
+    return replace(predictor, weights=np.concatenate([predictor.weights, *listed]), effects=effects)
+
+
+def _convergence_notes(converged: bool) -> tuple[str, ...]:
+    if converged:
+        return ()
+    log.warning(UNCONVERGED_NOTE)
+    return (UNCONVERGED_NOTE,)

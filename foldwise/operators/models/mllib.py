@@ -1,42 +1,68 @@
-"""Any MLlib regressor as a learner over this library's features."""
+"""A caller's own model as a learner over this library's features.
 
+It follows MLlib's convention, as regressors and pipelines do: ``fit`` takes a DataFrame with the
+vector ``features`` and the ``label``, and returns something whose ``transform`` (or else
+``predict``) adds a ``prediction`` to such rows.
+"""
+
+import copy
+import importlib
+import pickle
+from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import Any, ClassVar
 
 import numpy as np
-from pyspark.ml import Estimator, PredictionModel, regression
+from pyspark import cloudpickle
+from pyspark.ml import Pipeline, regression
+from pyspark.ml.param import Params
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.frames import with_columns
+from foldwise.functions.sql import quote
 from foldwise.operators.features.fitted import FittedFeatures
-from foldwise.operators.models.training_set import LABEL, VECTOR, TrainingSet
+from foldwise.operators.models.training_set import VECTOR, TrainingSet
 from foldwise.runtime import local_table
-from foldwise.sources.storage import ArtifactFolder
+from foldwise.sources.storage import ArtifactFolder, read_bytes, write_bytes
 
-RAW_PREDICTION = "__raw_prediction"
-COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "predictionCol": RAW_PREDICTION}
+COLUMNS = {"featuresCol": "features", "labelCol": "label", "predictionCol": "prediction"}
 IMPORTANCE_SCHEMA = "feature_index int, importance double"
 
 
-def put_model(folder: ArtifactFolder, model: PredictionModel) -> dict:
-    """Write a model in MLlib's own format and return the entry by which a document names it."""
-    part = folder.new_part("mllib")
+def put_object(folder: ArtifactFolder, model: Any) -> dict:
+    """Write a model, in MLlib's format if it has one, and return the entry that names it."""
+    part = folder.new_part("model")
+    if not _is_writable(model):
+        write_bytes(folder.spark, folder.locate(part), cloudpickle.dumps(model))
+        return {"class": None, "part": part}
     model.save(folder.locate(part))
-    return {"class": type(model).__name__, "part": part}
+    return {"class": f"{type(model).__module__}.{type(model).__name__}", "part": part}
+
+
+def get_object(folder: ArtifactFolder, entry: dict) -> Any:
+    """The model behind an entry made by :func:`put_object`. Load only folders that you trust."""
+    path = folder.locate(entry["part"])
+    if entry["class"] is None:
+        return pickle.loads(read_bytes(folder.spark, path))
+    module, _, name = entry["class"].rpartition(".")
+    return getattr(importlib.import_module(module), name).load(path)
 
 
-def get_model(folder: ArtifactFolder, entry: dict) -> PredictionModel:
-    """The model behind an entry made by :func:`put_model`."""
-    return getattr(regression, entry["class"]).load(folder.locate(entry["part"]))
+def _is_writable(model: Any) -> bool:
+    stages = model.getStages() if isinstance(model, Pipeline) else getattr(model, "stages", ())
+    return isinstance(model, MLWritable) and all(map(_is_writable, stages))
 
 
 @dataclass(frozen=True)
 class MLlibPredictor:
-    """A fitted MLlib regression model."""
+    """A caller's fitted model, with the estimator that can fit it afresh."""
 
     kind: ClassVar[str] = "mllib"
+    notes: ClassVar[tuple[str, ...]] = ()
 
-    model: PredictionModel
+    model: Any
+    estimator: Any
 
     @property
     def n_trees(self) -> int:
@@ -45,30 +71,56 @@ class MLlibPredictor:
 
     def predict(self, encoded: DataFrame, features: FittedFeatures, output: str) -> DataFrame:
         """Add the prediction for encoded rows."""
-        raw = self.model.transform(features.with_vector(encoded, VECTOR))
-        return with_columns(raw, {output: RAW_PREDICTION}).drop(VECTOR, RAW_PREDICTION)
+        # Inside a struct, the rows' own columns cannot clash with those that the model adds.
+        row = f"struct({', '.join(map(quote, encoded.columns))}) AS __row"
+        vectors = features.with_vector(encoded, VECTOR).selectExpr(row, f"{VECTOR} AS features")
+        apply = getattr(self.model, "transform", None) or self.model.predict
+        predicted = apply(vectors).selectExpr("__row.*", "double(prediction) AS __predicted")
+        return with_columns(predicted, {output: "__predicted"}).drop("__predicted")
 
     def importance(self, spark: SparkSession, features: FittedFeatures) -> DataFrame:
         """Absolute coefficients or MLlib's tree importances, by ``feature_index``."""
-        is_linear = hasattr(type(self.model), "coefficients")
-        values = self.model.coefficients if is_linear else self.model.featureImportances
-        return local_table(spark, enumerate(np.abs(values.toArray())), IMPORTANCE_SCHEMA)
+        for name in ("coefficients", "featureImportances"):
+            if hasattr(self.model, name):
+                values = np.abs(getattr(self.model, name).toArray())
+                return local_table(spark, enumerate(values), IMPORTANCE_SCHEMA)
+        raise ValueError(f"{type(self.model).__name__} has neither coefficients nor importances")
 
     def to_document(self, folder: ArtifactFolder) -> dict:
-        """The JSON form; the model is written to ``folder``."""
-        return {"model": put_model(folder, self.model)}
+        """The JSON form; model and estimator are written to ``folder``."""
+        return {name: put_object(folder, value) for name, value in vars(self).items()}
 
     @staticmethod
     def from_document(document: dict, folder: ArtifactFolder) -> "MLlibPredictor":
         """The inverse of :meth:`to_document`."""
-        return MLlibPredictor(get_model(folder, document["model"]))
+        model, estimator = (get_object(folder, document[name]) for name in ("model", "estimator"))
+        return MLlibPredictor(model, estimator)
 
 
 @dataclass(frozen=True)
 class MLlibLearner:
-    """Fits copies of an MLlib estimator, which itself stays untouched."""
+    """Fits copies of an estimator, which itself stays untouched."""
 
-    estimator: Estimator
+    estimator: Any
+
+    @staticmethod
+    def of(model: Any) -> "MLlibLearner":
+        """The learner for an estimator, or the one that refits a fitted MLlib regression model."""
+        if hasattr(model, "fit"):
+            return MLlibLearner(model)
+        name = type(model).__name__.removesuffix("Model")
+        for candidate in (name, name.replace("Regression", "Regressor")):
+            if candidate in regression.__all__:
+                return MLlibLearner(getattr(regression, candidate)()).changed(_params_of(model))
+        raise ValueError(f"{model!r} is neither a model's name nor something that can fit")
+
+    def params(self) -> dict[str, Any]:
+        """The estimator's parameters; those of a pipeline's stage ``i`` are ``stage<i>__name``."""
+        return _params_of(self.estimator)
+
+    def changed(self, params: Mapping[str, Any]) -> "MLlibLearner":
+        """The learner of a copy with these parameters."""
+        return MLlibLearner(_copy_with(self.estimator, params))
 
     def notes(self) -> list[str]:
         """What the metadata should say about how these settings are applied."""
@@ -76,5 +128,34 @@ class MLlibLearner:
 
     def fit(self, data: TrainingSet, held_out: int | None = None) -> MLlibPredictor:
         """Fit on all rows outside the fold ``held_out``."""
-        columns = {self.estimator.getParam(name): value for name, value in COLUMNS.items()}
-        return MLlibPredictor(self.estimator.fit(data.vectors(held_out), columns))
+        known = self.params()
+        columns = {name: column for name, column in COLUMNS.items() if name in known}
+        estimator = _copy_with(self.estimator, columns)
+        fitted = estimator.fit(data.vectors(held_out).toDF("features", "label"))
+        return MLlibPredictor(estimator if fitted is None else fitted, self.estimator)
+
+
+def _params_of(estimator: Any) -> dict[str, Any]:
+    if isinstance(estimator, Pipeline):
+        stages = enumerate(map(_params_of, estimator.getStages()))
+        return {f"stage{at}__{name}": value for at, own in stages for name, value in own.items()}
+    if isinstance(estimator, Params):
+        values = estimator.extractParamMap()
+        return {param.name: values.get(param) for param in estimator.params}
+    return dict(estimator.get_params()) if hasattr(estimator, "get_params") else {}
+
+
+def _copy_with(estimator: Any, params: Mapping[str, Any]) -> Any:
+    if isinstance(estimator, Pipeline):
+        by_stage = {f"stage{at}": {} for at in range(len(estimator.getStages()))}
+        for name, value in params.items():
+            stage, _, own_name = name.partition("__")
+            by_stage[stage][own_name] = value
+        return Pipeline(stages=list(map(_copy_with, estimator.getStages(), by_stage.values())))
+    if isinstance(estimator, Params):
+        given = [param for param in estimator.params if params.get(param.name) is not None]
+        return estimator.copy({param: params[param.name] for param in given})
+    copied = copy.deepcopy(estimator)
+    if params:
+        copied.set_params(**params)
+    return copied

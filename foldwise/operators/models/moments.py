@@ -130,13 +130,9 @@ class Moments:
         mean[: len(design.centers)] += design.centers
         return Moments(n_rows, mean, scatter * np.outer(varies, varies))
 
-    def merged(self, other: "Moments") -> "Moments":
-        """The moments of both sets of rows together."""
-        n_rows = self.n_rows + other.n_rows
-        step = other.mean - self.mean
-        between = np.outer(step, step) * (self.n_rows * other.n_rows / n_rows)
-        mean = self.mean + step * (other.n_rows / n_rows)
-        return Moments(n_rows, mean, self.scatter + other.scatter + between)
+    def products_around(self, origin: np.ndarray) -> np.ndarray:
+        """The sums of products of the columns less ``origin``."""
+        return self.scatter + self.n_rows * np.outer(self.mean - origin, self.mean - origin)
 
     def mapped(self, matrix: np.ndarray, offset: np.ndarray) -> "Moments":
         """The moments of the features ``matrix @ x + offset``, with the same label."""

@@ -1,12 +1,9 @@
 """Penalized least squares from summed products; the work depends on the width alone."""
 
-import logging
 import math
 
 import numpy as np
 
-log = logging.getLogger(__name__)
-
 # Thresholds, on the correlation scale, under which an eigenvalue or a loading counts as zero.
 _ZERO_EIGENVALUE = 1e-11
 _ZERO_LOADING = 1e-9
@@ -35,18 +32,39 @@ def solve_ridge(gram: np.ndarray, target: np.ndarray, alpha: float) -> np.ndarra
     return weights
 
 
-def solve_reduced(products: np.ndarray, taken: np.ndarray, alpha: float) -> np.ndarray:
-    """Intercept and weights, once an eliminated block has ``taken`` its part of the products.
+def solve_reduced(reduced: np.ndarray, alpha: float) -> np.ndarray:
+    """Ridge's intercept and weights from the products that an eliminated block has left.
 
-    The first column is the constant and the last the label. Without a penalty the block explains
-    the constant in full, and any column that never varies within a category; those get zero.
+    The first column is the constant, which is all zero if there is no intercept, and the last is
+    the label.
     """
-    reduced = products - taken
     gram, target = reduced[:-1, :-1], reduced[:-1, -1]
-    if alpha:
-        return _solve_definite(gram + np.diag([0.0, *[alpha] * (len(gram) - 1)]), target)
-    is_left = np.diag(gram) > _ZERO_LOADING * np.diag(products)[:-1]
-    return solve_ridge(gram * np.outer(is_left, is_left), target, 0.0)
+    penalties = [float(not gram[0, 0]), *[alpha] * (len(gram) - 1)]
+    return _solve_definite(gram + np.diag(penalties), target)
+
+
+def solve_shortest(products: np.ndarray, taken: np.ndarray, of_means: np.ndarray) -> np.ndarray:
+    """The same without a penalty, once the block has ``taken`` its part of the products.
+
+    The block can stand in for the constant and for whatever never varies within a category. Along
+    those directions the squared weights and the block's own are minimized together; the latter
+    follow from the products ``of_means`` of the categories.
+    """
+    reduced, spread = products - taken, np.sqrt(np.diag(products)[:-1])
+    live = np.flatnonzero(spread)
+    gram, spread = reduced[np.ix_(live, live)], spread[live, None]
+    eigenvalues, vectors = np.linalg.eigh(gram / spread / spread.T)
+    is_flat = eigenvalues < _ZERO_EIGENVALUE * len(live)
+    steep, flat = vectors[:, ~is_flat] / spread, vectors[:, is_flat]
+    optimal = steep @ (steep.T @ reduced[live, -1] / eigenvalues[~is_flat])
+
+    flat[np.linalg.norm(flat, axis=1) < _ZERO_LOADING] = 0.0
+    flat, _ = np.linalg.qr(flat / spread)
+    length = of_means[np.ix_(live, live)] + np.diag(live > 0)
+    slope = of_means[live, -1] - length @ optimal
+    solution = np.zeros(len(products) - 1)
+    solution[live] = optimal + flat @ _solve_definite(flat.T @ length @ flat, flat.T @ slope)
+    return solution
 
 
 def _solve_definite(system: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -56,10 +74,18 @@ def _solve_definite(system: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 
 def solve_lasso(
-    gram: np.ndarray, target: np.ndarray, alpha: float, max_iter: int, tol: float
-) -> np.ndarray:
-    """Minimize ``w'Gw / 2 - w't + alpha |w|_1`` by coordinate descent (Friedman et al. 2010)."""
-    weights = np.zeros(len(target))
+    gram: np.ndarray,
+    target: np.ndarray,
+    alpha: float,
+    max_iter: int,
+    tol: float,
+    start: np.ndarray | None = None,
+) -> tuple[np.ndarray, bool]:
+    """Minimize ``w'Gw / 2 - w't + alpha |w|_1`` by coordinate descent (Friedman et al. 2010).
+
+    Returns the weights, and whether they converged within ``max_iter`` sweeps.
+    """
+    weights = np.zeros(len(target)) if start is None else start.copy()
     curvature = np.diag(gram)
     live = np.flatnonzero(curvature > 0)
     spread = np.sqrt(curvature.clip(0))
@@ -71,6 +97,5 @@ def solve_lasso(
             shrunk = math.copysign(excess, pull) if excess > _TIE * alpha else 0.0
             weights[index] = shrunk / curvature[index]
         if np.linalg.norm((weights - before) * spread) <= tol * np.linalg.norm(weights * spread):
-            return weights
-    log.warning("Lasso did not converge in %d sweeps", max_iter)
-    return weights
+            return weights, True
+    return weights, False

@@ -1,11 +1,11 @@
 """One interface to every kind of model: choose by name, fit, predict, save and load."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, fields, replace
 from datetime import datetime, timezone
 from typing import Any, NamedTuple, NoReturn, get_args
 
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.errors import NotFittedError
@@ -26,24 +26,42 @@ Predictor = LinearPredictor | BoostedTrees | MLlibPredictor
 
 
 class _Kind(NamedTuple):
+    """``neutral`` parameters are taken only at the one value that changes nothing."""
+
     defaults: Learner
     parameters: tuple[str, ...]
+    neutral: Mapping[str, Any]
+
+
+def _linear(*parameters: str, **defaults: Any) -> _Kind:
+    neutral = {"solver": "auto", "positive": False, "selection": "cyclic", "warm_start": False}
+    return _Kind(LinearLearner(**defaults), parameters, neutral)
+
+
+def _boosted(**defaults: Any) -> _Kind:
+    neutral = {
+        "min_samples_split": 2,
+        "min_impurity_decrease": 0,
+        "min_weight_fraction_leaf": 0,
+        "ccp_alpha": 0,
+        "min_split_gain": 0,
+        "gamma": 0,
+        "reg_alpha": 0,
+        "warm_start": False,
+    }
+    parameters = tuple(setting.name for setting in fields(BoostingLearner))
+    return _Kind(BoostingLearner(**defaults), parameters, neutral)
 
 
 _PENALIZED = ("alpha", "fit_intercept", "max_iter", "tol")
-_BOOSTED = tuple(setting.name for setting in fields(BoostingLearner))
 
 MODEL_TYPES: Mapping[str, _Kind] = {
-    "lr": _Kind(LinearLearner(), ("fit_intercept",)),
-    "ridge": _Kind(LinearLearner(alpha=1.0), _PENALIZED),
-    "lasso": _Kind(LinearLearner(alpha=1.0, sparse=True), _PENALIZED),
-    "gbdt": _Kind(BoostingLearner(), _BOOSTED),
-    "gbdt_leafwise": _Kind(
-        BoostingLearner(max_depth=None, num_leaves=31, min_samples_leaf=20), _BOOSTED
-    ),
-    "gbdt_regularized": _Kind(
-        BoostingLearner(max_depth=6, learning_rate=0.3, reg_lambda=1.0, max_bin=256), _BOOSTED
-    ),
+    "lr": _linear("fit_intercept"),
+    "ridge": _linear(*_PENALIZED, alpha=1.0),
+    "lasso": _linear(*_PENALIZED, alpha=1.0, sparse=True),
+    "gbdt": _boosted(),
+    "gbdt_leafwise": _boosted(max_depth=None, num_leaves=31, min_samples_leaf=20),
+    "gbdt_regularized": _boosted(max_depth=6, learning_rate=0.3, reg_lambda=1.0, max_bin=256),
 }
 LINEAR_TYPES = ("lr", "ridge", "lasso")
 
@@ -63,7 +81,7 @@ LOSS_SYNONYMS = {
     "reg:absoluteerror": "absolute_error",
 }
 # Parameters that such configurations often carry, and that cannot change a fit without sampling.
-INERT_PARAMETERS = ("n_jobs", "verbose", "verbosity", "random_state")
+INERT_PARAMETERS = ("n_jobs", "verbose", "verbosity", "random_state", "copy_X")
 
 _PREDICTORS = {predictor.kind: predictor for predictor in get_args(Predictor)}
 
@@ -102,6 +120,20 @@ class Model:
         """Each feature's share of the error reduction by splits, or its absolute coefficient."""
         return self._named(spark, self.predictor.importance(spark, self.features))
 
+    def tree_nodes(self, spark: SparkSession) -> DataFrame:
+        """Boosted trees node by node, with the ``n_rows`` of training that reached each.
+
+        Trees and nodes count from 1. Node ``k`` sends rows whose ``feature_name`` is at most
+        ``threshold`` to node ``2k`` and the others to ``2k + 1``. A prediction is the sum of the
+        ``leaf_value`` that a row reaches in each tree.
+        """
+        if not isinstance(self.predictor, BoostedTrees):
+            raise ValueError(f"A {self.metadata['model_type']} model has no boosted trees")
+        names = self.features.catalog(spark).select("feature_index", "feature_name")
+        named = self.predictor.nodes(spark).join(names, "feature_index", "left")
+        columns = "tree_no", "node_no", "feature_name", "threshold", "leaf_value", "n_rows"
+        return named.select(*columns)
+
     def _named(self, spark: SparkSession, by_index: DataFrame) -> DataFrame:
         names = self.features.catalog(spark).select("feature_index", "feature_name")
         return names.join(by_index, "feature_index")
@@ -120,7 +152,7 @@ class Model:
         }
         folder.put_document(FEATURES_DOCUMENT, document["features"])
         folder.put_document(METADATA_DOCUMENT, document["metadata"])
-        folder.put_document(MODEL_DOCUMENT, document)
+        folder.publish(MODEL_DOCUMENT, document)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Model":
@@ -138,41 +170,74 @@ class Model:
 class Regressor:
     """A kind of model and its parameters. Each fit returns a new :class:`Model`.
 
-    ``model_type`` is a name from :data:`MODEL_TYPES`, or any MLlib regression estimator.
+    ``model_type`` is a name from :data:`MODEL_TYPES`, an estimator as described in
+    :mod:`foldwise.operators.models.mllib`, or a fitted model, which lends its kind and parameters
+    and stays as it is.
     """
 
-    def __init__(self, model_type: str | Estimator = "lr", **params: Any):
-        if isinstance(model_type, Estimator):
-            kind, model_type = _Kind(MLlibLearner(model_type), ()), type(model_type).__name__
-        else:
+    def __init__(self, model_type: Any = "lr", **params: Any):
+        if isinstance(model_type, Model) and isinstance(model_type.predictor, MLlibPredictor):
+            model_type = model_type.predictor.estimator
+        elif isinstance(model_type, Model):
+            params = {**model_type.metadata["model_params"], **params}
+            model_type = model_type.metadata["model_type"]
+        if isinstance(model_type, str):
             kind = MODEL_TYPES.get(TYPE_SYNONYMS.get(model_type, model_type))
+        else:
+            learner = MLlibLearner.of(model_type)
+            kind = _Kind(learner, tuple(learner.params()), {})
+            model_type = type(learner.estimator).__name__
         if kind is None:
             known = [*MODEL_TYPES, *TYPE_SYNONYMS]
             raise ValueError(f"Unknown model type {model_type!r}; the known ones are {known}")
         self.model_type = model_type
-        self.learner, self._parameters = kind
+        self.learner = kind.defaults
+        self._kind, self._given_neutral = kind, {}
         self._created_at = _now()
         self.set_params(**params)
 
     def get_params(self) -> dict[str, Any]:
         """Every parameter with its current value, defaults included."""
-        return {name: getattr(self.learner, name) for name in self._parameters}
+        if isinstance(self.learner, MLlibLearner):
+            return self.learner.params()
+        own = {name: getattr(self.learner, name) for name in self._kind.parameters}
+        return own | self._given_neutral
 
     def set_params(self, **params: Any) -> "Regressor":
-        """Change parameters for later fits. Unknown names and invalid values are refused."""
+        """Change parameters for later fits.
+
+        Unknown names, invalid values and values that would not be honoured are refused.
+        """
+        if isinstance(self.learner, MLlibLearner):
+            self._refuse_unknown(params)
+            self.learner = self.learner.changed(params)
+            return self
+        if "colsample_bytree" in params:
+            # It is always a fraction, whereas a whole max_features is a count.
+            params["colsample_bytree"] = float(params["colsample_bytree"])
         changes = {PARAMETER_SYNONYMS.get(name, name): value for name, value in params.items()}
-        unknown = [name for name in changes if name not in (*self._parameters, *INERT_PARAMETERS)]
-        if unknown:
-            raise ValueError(
-                f"Unknown parameters {unknown} for {self.model_type};"
-                f" the known ones are {list(self._parameters)}"
-            )
+        defaults, parameters, neutral = self._kind
+        self._refuse_unknown(changes.keys() - {*neutral, *INERT_PARAMETERS})
+        allowed = {name: [value] for name, value in neutral.items()}
+        allowed["reg_lambda"] = sorted({0.0, getattr(defaults, "reg_lambda", 0.0)})
+        for name, value in changes.items():
+            if value not in allowed.get(name, [value]):
+                raise ValueError(f"{name}={value!r} cannot be honoured; use one of {allowed[name]}")
         if "loss" in changes:
             changes["loss"] = LOSS_SYNONYMS.get(changes["loss"], changes["loss"])
-        effective = {name: value for name, value in changes.items() if name in self._parameters}
+        effective = {name: value for name, value in changes.items() if name in parameters}
         self.learner = replace(self.learner, **effective)
+        self._given_neutral |= {name: value for name, value in changes.items() if name in neutral}
         return self
 
+    def _refuse_unknown(self, names: Iterable[str]) -> None:
+        unknown = sorted(set(names).difference(self._kind.parameters))
+        if unknown:
+            raise ValueError(
+                f"Unknown parameters {unknown} for {self.model_type};"
+                f" the known ones are {list(self._kind.parameters)}"
+            )
+
     def fit(self, data: TrainingSet, held_out: int | None = None) -> Model:
         """Fit on all rows, or on those outside the fold ``held_out``."""
         predictor = self.learner.fit(data, held_out)
@@ -191,13 +256,13 @@ class Regressor:
         """Wrap a predictor that was fitted with these parameters, recording its metadata."""
         metadata = {
             "model_type": self.model_type,
-            "model_params": self.get_params(),
+            "model_params": json.loads(json.dumps(self.get_params(), default=repr)),
             "created_at": self._created_at,
             "fitted_at": _now(),
             "n_features": features.width,
             "n_samples": n_samples,
             "n_trees": predictor.n_trees,
-            "notes": self.learner.notes(),
+            "notes": [*self.learner.notes(), *predictor.notes],
         }
         return Model(features, predictor, metadata)
 

@@ -1,14 +1,16 @@
 """Encoded, labelled and folded rows, with the passes over them that several fits can share."""
 
+import copy
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from foldwise.errors import EmptyFoldError
-from foldwise.frames import require_columns, select, with_columns
+from foldwise.frames import require_columns, with_columns
 from foldwise.functions.sql import number, quote
 from foldwise.operators.features.fitted import FittedFeatures
 from foldwise.operators.features.target_encoding import DEFAULT_SMOOTHING, TargetStatistics
@@ -22,7 +24,7 @@ FOLD = "__fold"
 VECTOR = "__vector"
 
 # Iterative learners run hundreds of short stages, so tasks must be neither tiny nor huge.
-MIN_ROWS_PER_TASK = 125_000
+MIN_ROWS_PER_TASK = 8_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -69,13 +71,29 @@ class TrainingSet:
 
         self.spark = rows.sparkSession
         self.features = features
+        self._source = rows, label, tuple(target_encoded), target_smoothing
+        self._start(with_columns(encoded, {LABEL: number(label)}), folds)
+
+    def _start(self, encoded: DataFrame, folds: Folds) -> None:
         self.folds = folds
-        self.rows = with_columns(encoded, {LABEL: number(label), FOLD: folds.sql})
+        self.rows = folds.assign(encoded, FOLD)
         self._fold_sizes: list[int] | None = None
         self._products = once(self._sum_products)
         self._labels = once(self._summarize_labels)
         self._snapshot = once(self._take_snapshot)
 
+    def with_features(self, features: FittedFeatures) -> "TrainingSet":
+        """The raw rows that this set was made from, with its folds, under other features."""
+        rows, label, *target_encoding = self._source
+        plain = replace(features, target_encodings=())
+        return TrainingSet(rows, plain, label, self.folds, *target_encoding)
+
+    def subset(self, condition: str, folds: Folds) -> "TrainingSet":
+        """Some of the encoded rows in new folds. Both expressions may refer to the old fold."""
+        part = copy.copy(self)
+        part._start(self.rows.where(condition), folds)
+        return part
+
     def _sum_products(self) -> np.ndarray:
         design = self.features.design
         products = design_products(self.rows, design, LABEL, f"{FOLD} - 1", self.folds.count)
@@ -93,12 +111,15 @@ class TrainingSet:
     def _take_snapshot(self) -> DataFrame:
         design, n_rows = self.features.design, self.labels().n_values
         tabled = [vocabulary.column for vocabulary in self.features.tabled]
-        inputs = [*design.numbers, *design.slots, *tabled, FOLD]
-        busy = min(self.spark.sparkContext.defaultParallelism, 2 + n_rows // MIN_ROWS_PER_TASK)
-        n_tasks = max(busy, 1 + n_rows // MAX_ROWS_PER_TASK)
-        # Labels have no say in where a row goes, so held-out ones cannot sway a learner's sampling.
-        compact = select(self.rows, [*inputs, LABEL])
-        return checkpoint(compact.repartition(n_tasks, *map(quote, inputs), F.spark_partition_id()))
+        inputs = [*design.numbers, *design.slots, *tabled, FOLD, LABEL]
+        n_tasks = math.ceil(max(math.sqrt(n_rows / MIN_ROWS_PER_TASK), n_rows / MAX_ROWS_PER_TASK))
+        raw, label, *_ = self._source
+        flat = [column.name for column in raw.schema if isinstance(column.dataType, AtomicType)]
+        # A learner's sampling follows the place of each row. Neither the files, nor the cluster,
+        # nor held-out labels have a say in that place.
+        order = f"xxhash64({', '.join(quote(name) for name in flat if name != label)}) AS __order"
+        dealt = self.rows.selectExpr(*map(quote, inputs), order).repartition(n_tasks, "__order")
+        return checkpoint(dealt.sortWithinPartitions("__order", LABEL).drop("__order"))
 
     def products_by_fold(self) -> np.ndarray:
         """The summed products of the design and the label in each fold, from one pass."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from foldwise.frames import aggregate, melt
 from foldwise.functions.sql import number
-from foldwise.operators.models.moments import sum_products
+from foldwise.operators.stats.products import sum_products
 from foldwise.operators.stats.summaries import summarize
 from foldwise.runtime import local_table
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from foldwise.frames import aggregate
 
-MAX_PRODUCT_SUMS = 2**25
+MAX_HELD_SUMS = 2**24
 
 Expander = Callable[[list[np.ndarray]], np.ndarray]
 
@@ -25,25 +25,31 @@ def sum_products(
 
     ``expand`` runs inside the tasks. It turns a batch of ``inputs``, with NULL as NaN, into an
     array with one row for each matrix column; define it locally, so that executors need nothing
-    but NumPy and Arrow. Each task multiplies its own batches and emits one matrix for each group,
-    and a shuffle adds those up, so what is collected depends on neither row nor task count.
+    but NumPy and Arrow. Each task multiplies its own batches and emits its groups' matrices, early
+    if they fill its memory. A shuffle adds those up, so what is collected depends on neither row
+    nor task count.
     """
-    shape = (n_groups, width, width)
-    if np.prod(shape) > MAX_PRODUCT_SUMS:
-        raise ValueError(f"{n_groups} matrices of {width} columns are too large to sum in a task")
+    shape, max_held = (n_groups, width, width), max(1, MAX_HELD_SUMS // width**2)
+
+    def drain(held: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        while held:
+            index, sums = held.popitem()
+            upper = np.triu(sums).ravel()
+            cells = np.flatnonzero(upper)
+            yield pa.record_batch({"cell": index * width**2 + cells, "total": upper[cells]})
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
+        held = {}
         for batch in batches:
             groups, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
             order = np.argsort(groups, kind="stable")
             matrix = expand([column[order] for column in columns])
             found, starts = np.unique(groups[order], return_index=True)
-            for index, part in zip(found, np.split(matrix, starts[1:], axis=1)):
-                sums[index] += part @ part.T
-        upper = np.triu(sums).ravel()
-        cells = np.flatnonzero(upper)
-        yield pa.record_batch({"cell": cells, "total": upper[cells]})
+            for index, part in zip(found.tolist(), np.split(matrix, starts[1:], axis=1)):
+                if index not in held and len(held) >= max_held:
+                    yield from drain(held)
+                held[index] = held.get(index, 0.0) + part @ part.T
+        yield from drain(held)
 
     batches = rows.selectExpr(*[f"{sql} AS c{i}" for i, sql in enumerate([group, *inputs])])
     return add_up_cells(batches.mapInArrow(task_sums, "cell bigint, total double"), shape)

@@ -120,10 +120,12 @@ def observing_quality(table: DataFrame, name: str) -> Iterator[DataFrame]:
     """Log like :func:`check_quality`, from counts taken as the ``with`` block reads the table."""
     observation = Observation()
     yield table.observe(observation, *map(F.expr, _gap_counts(table)))
-    # The counts come as an event, which a busy application may drop, so the wait is limited.
+    # The counts come as an event, which a busy application may drop. They are then taken anew.
     reporter = Thread(target=lambda: _report(name, table.columns, **observation.get), daemon=True)
     reporter.start()
     reporter.join(OBSERVATION_WAIT_SECONDS)
+    if reporter.is_alive():
+        check_quality(table, name)
 
 
 def _report(name: str, columns: Sequence[str], n_rows: int, gaps: Sequence[int]) -> QualityReport:

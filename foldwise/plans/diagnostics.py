@@ -1,39 +1,49 @@
-"""Questions about a linear model that take dozens of fits, all answered from one pass."""
+"""Questions about a model that take dozens of fits.
 
+For a linear model over short vocabularies, all the fits of a question follow from one pass.
+"""
+
+import functools
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from foldwise.operators.evaluation.fold_scores import measure_linear
+from foldwise.frames import union
+from foldwise.functions.sql import literal
+from foldwise.operators.evaluation.cross_validation import cross_validate_many, measure_on_all_rows
+from foldwise.operators.evaluation.fold_scores import FoldScores, measure, measure_linear
 from foldwise.operators.models.linear import LinearLearner
-from foldwise.operators.models.moments import Moments
+from foldwise.operators.models.moments import MAX_DENSE_WIDTH, Moments
 from foldwise.operators.models.regressor import Regressor
-from foldwise.operators.models.training_set import TrainingSet, require_filled_folds
-from foldwise.operators.splitting import DEFAULT_FOLDS, check_fold_count
-from foldwise.runtime import local_table
+from foldwise.operators.models.training_set import FOLD, TrainingSet, require_filled_folds
+from foldwise.operators.splitting import DEFAULT_FOLDS, VALIDATION_FOLD, Folds, check_fold_count
+from foldwise.runtime import in_parallel, local_table
 
 
-def _linear_learner(data: TrainingSet, regressor: Regressor) -> LinearLearner:
-    if not isinstance(regressor.learner, LinearLearner) or data.features.tabled:
-        raise ValueError("This needs a linear model over short vocabularies")
-    return regressor.learner
+def _follows_from_products(data: TrainingSet, regressor: Regressor) -> bool:
+    is_dense = not data.features.tabled and data.features.width <= MAX_DENSE_WIDTH
+    return is_dense and isinstance(regressor.learner, LinearLearner)
 
 
 def trace_lasso(data: TrainingSet, alphas: Sequence[float]) -> DataFrame:
     """The lasso's coefficients and minimized objective at each penalty."""
-    names, moments, rows = [*data.features.feature_names(), "intercept"], data.moments(), []
-    for step, alpha in enumerate(alphas, 1):
-        fitted = LinearLearner(alpha, sparse=True).solve(moments)
-        loss = moments.squared_error(fitted.intercept, fitted.weights) / (2 * moments.n_rows)
-        objective = loss + alpha * np.abs(fitted.weights).sum()
-        coefficients = zip(names, [*fitted.weights, fitted.intercept])
-        rows += [(step, name, alpha, value, objective) for name, value in coefficients]
-    return local_table(
-        data.spark,
-        rows,
-        "path_step int, feature_name string, alpha double, coefficient double, objective double",
-    )
+    fits = [functools.partial(Regressor("lasso", alpha=alpha).fit, data) for alpha in alphas]
+    models, steps = in_parallel(data.spark, fits), []
+    for alpha, model, scores in zip(alphas, models, measure_on_all_rows(data, models, ["rmse"])):
+        length = np.abs(model.predictor.weights).sum()
+        for effects in model.predictor.effects.values():
+            length += effects.selectExpr("sum(abs(weight))").first()[0]
+        step = model.coefficients(data.spark).selectExpr(
+            f"{len(steps) + 1} AS path_step",
+            "feature_name",
+            f"{literal(float(alpha))} AS alpha",
+            "coefficient",
+            f"{literal(scores.on_all_rows.rmse**2 / 2 + alpha * length)} AS objective",
+        )
+        steps.append(step)
+    return union(steps)
 
 
 def leave_out_each_column(data: TrainingSet, regressor: Regressor) -> DataFrame:
@@ -42,8 +52,30 @@ def leave_out_each_column(data: TrainingSet, regressor: Regressor) -> DataFrame:
     Unlike coefficients, this compares numerical and categorical columns on one scale, and gives
     no credit for what other columns can stand in for.
     """
-    learner, features = _linear_learner(data, regressor), data.features
     check_fold_count(data.folds.count)
+    columns = [feature.column for feature in (*data.features.numerical, *data.features.categorical)]
+    if _follows_from_products(data, regressor) and not data.features.interactions:
+        scores = _blank_each_column(data, regressor.learner)
+    else:
+        refit = functools.partial(_refit_without, data, regressor)
+        scores = in_parallel(data.spark, [functools.partial(refit, c) for c in (None, *columns)])
+    full, *reduced = (some.mean("rmse") for some in scores)
+    rows = [(name, rmse, rmse - full) for name, rmse in zip(columns, reduced)]
+    schema = "column_name string, rmse_without double, rmse_increase double"
+    return local_table(data.spark, rows, schema)
+
+
+def _refit_without(data: TrainingSet, regressor: Regressor, column: str | None) -> FoldScores:
+    features = replace(
+        data.features,
+        numerical=[feature for feature in data.features.numerical if feature.column != column],
+        categorical=[words for words in data.features.categorical if words.column != column],
+    )
+    return cross_validate_many(data.with_features(features), [regressor], ["rmse"])[0].scores
+
+
+def _blank_each_column(data: TrainingSet, learner: LinearLearner) -> list[FoldScores]:
+    features = data.features
     products = data.products_by_fold()
     require_filled_folds(data.fold_sizes())
     moments = [data.moments(fold) for fold in data.folds.numbers]
@@ -57,11 +89,7 @@ def leave_out_each_column(data: TrainingSet, regressor: Regressor) -> DataFrame:
         return np.array([learner.solve(fold.mapped(blanking, offset)).row for fold in moments])
 
     entries = list(enumerate(map(fold_models, [[], *spans.values()])))
-    scores = measure_linear(data.rows, features.design, products, entries, ["rmse"])
-    full, *reduced = (some.mean("rmse") for some in scores)
-    rows = [(name, rmse, rmse - full) for name, rmse in zip(spans, reduced)]
-    schema = "column_name string, rmse_without double, rmse_increase double"
-    return local_table(data.spark, rows, schema)
+    return measure_linear(data.rows, features.design, products, entries, ["rmse"])
 
 
 def trace_learning(
@@ -72,20 +100,37 @@ def trace_learning(
     The folds of ``data`` are taken in runs of ``holdout_every``. The first of each run always
     belongs to the validation side, and step ``n`` trains on the rest of the first ``n`` runs.
     """
-    learner, design = _linear_learner(data, regressor), data.features.design
     if data.folds.count % holdout_every:
         raise ValueError(f"The number of folds must be a multiple of {holdout_every}")
-    products = data.products_by_fold()
-    runs = products.reshape(-1, holdout_every, *products.shape[1:])
-    validation = Moments.from_products(runs[:, 0].sum(axis=0), design)
-    rows = []
-    for step, grown in enumerate(runs[:, 1:].sum(axis=1).cumsum(axis=0), 1):
-        training = Moments.from_products(grown, design)
-        fitted = learner.solve(training)
-        errors = (
-            np.sqrt(side.squared_error(fitted.intercept, fitted.weights) / side.n_rows)
-            for side in (training, validation)
-        )
-        rows.append((step, training.n_rows, *errors))
+    learn = _learn_from_products if _follows_from_products(data, regressor) else _learn_from_rows
+    steps = range(1, data.folds.count // holdout_every + 1)
+    lessons = [functools.partial(learn, data, regressor, holdout_every, step) for step in steps]
+    rows = [(step, *found) for step, found in zip(steps, in_parallel(data.spark, lessons))]
     schema = "step int, n_train bigint, train_rmse double, validation_rmse double"
     return local_table(data.spark, rows, schema)
+
+
+def _learn_from_products(
+    data: TrainingSet, regressor: Regressor, holdout_every: int, step: int
+) -> tuple[int, float, float]:
+    products, design = data.products_by_fold(), data.features.design
+    runs = products.reshape(-1, holdout_every, *products.shape[1:])
+    training = Moments.from_products(runs[:step, 1:].sum(axis=(0, 1)), design)
+    validation = Moments.from_products(runs[:, 0].sum(axis=0), design)
+    fitted = regressor.learner.solve(training)
+    errors = (
+        np.sqrt(side.squared_error(fitted.intercept, fitted.weights) / side.n_rows)
+        for side in (training, validation)
+    )
+    return training.n_rows, *errors
+
+
+def _learn_from_rows(
+    data: TrainingSet, regressor: Regressor, holdout_every: int, step: int
+) -> tuple[int, float, float]:
+    is_validation = f"({FOLD} - 1) % {holdout_every} = 0"
+    sides = Folds(2, f"IF({is_validation}, {VALIDATION_FOLD}, {VALIDATION_FOLD + 1})")
+    part = data.subset(f"{is_validation} OR {FOLD} <= {step * holdout_every}", sides)
+    predicted = regressor.fit(part, VALIDATION_FOLD).predict_encoded(part.rows, "__fitted")
+    validation, training = measure(predicted, [(0, FOLD, "__fitted")], ["rmse"])[0].rows
+    return training.n_rows, training.rmse, validation.rmse

@@ -1,10 +1,11 @@
 """Cross-validate a table of hand-written linear configurations; bad ones do not stop the rest.
 
-All runs share one fit of the features. Runs whose fold counts have a small common multiple also
-share one pass to fit and one to score, because the finer split refines each of theirs.
+Hundreds of runs share one fit of the features. Runs whose fold counts have a small common multiple
+also share one pass to fit and one to score, because the finer split refines each of theirs.
 """
 
 import functools
+import itertools
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ from foldwise.plans.config import JobConfig
 from foldwise.runtime import in_parallel, local_table
 from foldwise.sources.storage import write_report
 
-MAX_RUNS = 10_000
+RUNS_AT_A_TIME = 500
 MAX_SHARED_FOLDS = 120
 
 
@@ -68,11 +69,17 @@ def sweep_linear_configs(
 
 def run_sweep(rows: DataFrame, roles: ColumnRoles, configs: DataFrame) -> Sweep:
     """Check every configuration, and then cross-validate the valid ones."""
-    settings = configs.take(MAX_RUNS + 1)
-    if len(settings) > MAX_RUNS:
-        raise ValueError(f"A sweep takes at most {MAX_RUNS} configurations; split the table")
+    pending, sweep = configs.orderBy("run_name").toLocalIterator(), Sweep({}, {})
+    while settings := list(itertools.islice(pending, RUNS_AT_A_TIME)):
+        found = _run_together(rows, roles, settings)
+        sweep.scores.update(found.scores)
+        sweep.rejected.update(found.rejected)
+    return sweep
+
+
+def _run_together(rows: DataFrame, roles: ColumnRoles, settings: Sequence[Row]) -> Sweep:
     jobs, rejected = {}, {}
-    for setting in sorted(settings, key=lambda row: row.run_name):
+    for setting in settings:
         try:
             jobs[setting.run_name] = _parse(setting)
         except ValueError as error:

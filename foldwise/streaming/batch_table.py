@@ -1,4 +1,4 @@
-"""A Parquet table that micro-batches update, and that readers never see half written."""
+"""Parquet tables that micro-batches update, and that readers never see half written."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,49 +6,70 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from foldwise.runtime import local_table
 from foldwise.sources.storage import ArtifactFolder, replace_table
 
 MANIFEST = "current.json"
 
+_NO_BATCH = {"last_batch": -1, "levels": {}}
+
 
 @dataclass(frozen=True)
 class BatchTable:
-    """One Parquet folder for each batch, and a manifest that names the current ones.
+    """A Parquet folder for each batch, and a small manifest that says which of them count.
 
-    Without ``merge``, batches are appended. Otherwise ``merge`` reduces rows to one for each key,
-    and must give the same result when it is applied in stages. A batch then still costs only its
-    own rows: readers merge the current folders, and once there are ``max_folders`` they are
-    compacted into one. Folders that are no longer named are left to the storage's retention.
+    Without ``merge``, batches are appended as partitions of one table. Otherwise ``merge`` reduces
+    rows to one for each key, and must give the same result when it is applied in stages. Readers
+    then merge the current folders. Whenever ``max_folders`` of one level have gathered, they become
+    one folder of the next, so the rewrites of a row grow only with the logarithm of the batches.
     """
 
     path: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    max_folders: int = 32
+    max_folders: int = 16
+
+    def create(self, like: DataFrame) -> None:
+        """Make the table readable before its first batch, which will be ``like`` this one."""
+        folder = ArtifactFolder(like.sparkSession, self.path)
+        if not folder.has(MANIFEST):
+            schema = (self.merge(like) if self.merge else like).schema
+            folder.put_document(MANIFEST, {**_NO_BATCH, "schema": schema.jsonValue()})
 
     def update(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch. Applying it again changes nothing."""
         folder = ArtifactFolder(rows.sparkSession, self.path)
-        kept = folder.get_document(MANIFEST)["batches"] if folder.has(MANIFEST) else []
-        if kept and batch_id <= kept[-1]:
+        manifest = folder.get_document(MANIFEST) if folder.has(MANIFEST) else _NO_BATCH
+        if batch_id <= manifest["last_batch"]:
             # Stateful operators upstream commit their state only if the batch is consumed.
             rows.write.format("noop").mode("append").save()
             return
+        levels = dict(manifest["levels"])
         if self.merge:
-            if len(kept) >= self.max_folders:
-                rows, kept = rows.unionByName(self._scan(folder, rows.schema, kept)), []
+            level = 0
+            while len(full := [p for p in levels if levels[p] == level]) >= self.max_folders:
+                rows = rows.unionByName(_scan(folder, manifest, full))
+                levels = {part: own for part, own in levels.items() if own != level}
+                level += 1
             rows = self.merge(rows)
-        replace_table(rows, folder.locate(f"batch-{batch_id}"))
-        manifest = {"batches": [*kept, batch_id], "schema": rows.schema.jsonValue()}
-        folder.put_document(MANIFEST, manifest)
+            levels[folder.put_table(f"batch-{batch_id}", rows)["part"]] = level
+        else:
+            replace_table(rows, folder.locate(f"rows/appended_batch={batch_id}"))
+        manifest = {"last_batch": batch_id, "levels": levels, "schema": rows.schema.jsonValue()}
+        folder.publish(MANIFEST, manifest, still_named=levels)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last complete batch."""
         folder = ArtifactFolder(spark, self.path)
         manifest = folder.get_document(MANIFEST)
-        rows = self._scan(folder, StructType.fromJson(manifest["schema"]), manifest["batches"])
-        return self.merge(rows) if self.merge and len(manifest["batches"]) > 1 else rows
+        if manifest["last_batch"] < 0:
+            return local_table(spark, [], StructType.fromJson(manifest["schema"]))
+        if not self.merge:
+            rows = _scan(folder, manifest, ["rows"])
+            return rows.where(f"appended_batch <= {manifest['last_batch']}").drop("appended_batch")
+        rows = _scan(folder, manifest, list(manifest["levels"]))
+        return self.merge(rows) if len(manifest["levels"]) > 1 else rows
+
 
-    @staticmethod
-    def _scan(folder: ArtifactFolder, schema: StructType, batches: list[int]) -> DataFrame:
-        paths = [folder.locate(f"batch-{batch_id}") for batch_id in batches]
-        return folder.spark.read.schema(schema).parquet(*paths)
+def _scan(folder: ArtifactFolder, manifest: dict, parts: list[str]) -> DataFrame:
+    reader = folder.spark.read.schema(StructType.fromJson(manifest["schema"]))
+    return reader.parquet(*map(folder.locate, parts))

@@ -1,31 +1,40 @@
 """Keep a linear model current as labelled rows arrive, without ever rereading a row.
 
 Fills, scales and vocabularies all shift with new rows, also for the rows that came earlier. The
-state therefore holds the moments of an open encoding, from which the moments under the latest
+state therefore holds the summed products of an open encoding, from which those under the latest
 statistics follow. After every batch the model is the one that batch training would give.
+
+Products among the numbers are a small matrix. Products with categories grow with the
+vocabularies, so they are a table of ``source``, ``value``, ``partner``, ``partner_value`` and
+``total``. Sources number the categorical columns. Partners number the constant, the open numbers
+and the label, and then the categorical columns.
 """
 
+import itertools
 import logging
-from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foldwise.frames import require_columns, with_columns
-from foldwise.functions.sql import number
+from foldwise.errors import NoTrainingValueError
+from foldwise.frames import aggregate, require_columns, with_columns
+from foldwise.functions.sql import literal, number
 from foldwise.operators.features.open_encoding import OpenEncoding
 from foldwise.operators.features.preprocessor import Preprocessor
 from foldwise.operators.features.statistics import NumericStatistics, TableStatistics
-from foldwise.operators.features.vocabulary import MAX_LISTED_VALUES, Vocabulary, tally_categories
+from foldwise.operators.features.vocabulary import MAX_LISTED_VALUES, Vocabulary, category_sql
+from foldwise.operators.models.category_sums import CategorySums
 from foldwise.operators.models.linear import LinearLearner
 from foldwise.operators.models.moments import Moments, design_products
 from foldwise.operators.models.regressor import Model, Regressor
 from foldwise.operators.stats.summaries import Summary, summarize
-from foldwise.runtime import in_parallel
+from foldwise.runtime import fetch, local_table
 from foldwise.sources.storage import ArtifactFolder
+from foldwise.streaming.batch_table import BatchTable
 from foldwise.streaming.feeds import start
 
 log = logging.getLogger(__name__)
@@ -33,38 +42,30 @@ log = logging.getLogger(__name__)
 STATE_DOCUMENT = "state.json"
 # Exact medians and modes would need state that grows with the rows.
 MERGEABLE_STRATEGIES = ("mean", "constant")
+# The longest vocabulary may have any size. The others together make a dense matrix.
+MAX_OTHER_CATEGORIES = 4096
+
+_ENTRY = ["source", "value", "partner", "partner_value"]
 
 
 @dataclass(frozen=True)
 class _State:
-    """All that is remembered of the rows so far; its size depends on the columns alone."""
+    """What is remembered of the numbers so far; its size depends on the columns alone."""
 
     batch_id: int
     summaries: Mapping[str, Summary]
-    tallies: Mapping[str, Counter]
-    encoding: OpenEncoding
-    moments: Moments
+    anchors: Mapping[str, float]
+    products: np.ndarray
 
     def to_document(self) -> dict:
-        return {
-            "batch_id": self.batch_id,
-            "summaries": {name: vars(summary) for name, summary in self.summaries.items()},
-            "tallies": self.tallies,
-            "encoding": vars(self.encoding),
-            "n_rows": self.moments.n_rows,
-            "mean": self.moments.mean.tolist(),
-            "scatter": self.moments.scatter.tolist(),
-        }
+        summaries = {name: vars(summary) for name, summary in self.summaries.items()}
+        return {**vars(self), "summaries": summaries, "products": self.products.tolist()}
 
     @staticmethod
     def from_document(document: dict) -> "_State":
-        return _State(
-            document["batch_id"],
-            {name: Summary(**entry) for name, entry in document["summaries"].items()},
-            {name: Counter(entry) for name, entry in document["tallies"].items()},
-            OpenEncoding(**document["encoding"]),
-            Moments(document["n_rows"], np.array(document["mean"]), np.array(document["scatter"])),
-        )
+        summaries = {name: Summary(**entry) for name, entry in document["summaries"].items()}
+        products = np.array(document["products"])
+        return _State(document["batch_id"], summaries, document["anchors"], products)
 
 
 @dataclass(frozen=True)
@@ -82,6 +83,10 @@ class IncrementalFit:
         if self.preprocessor.impute_strategy not in MERGEABLE_STRATEGIES:
             raise ValueError(f"The impute strategy must be one of {list(MERGEABLE_STRATEGIES)}")
 
+    @property
+    def _entries(self) -> BatchTable:
+        return BatchTable(f"{self.folder}/category-sums", _add_up)
+
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Learn from a batch. The state is written last, so a replay never counts rows twice."""
         spark = batch.sparkSession
@@ -92,61 +97,136 @@ class IncrementalFit:
             if batch_id <= earlier.batch_id:
                 return
         derived = with_columns(batch, self.preprocessor.derived_features)
-        state = self._absorb(earlier, derived, batch_id)
+        types = {c: dict(derived.dtypes)[c] for c in self.preprocessor.categorical_features}
+        state = self._absorb(earlier, derived, types, batch_id)
         if state is None:
             return
         try:
-            model = self._solve(state, dict(batch.dtypes))
-        except ValueError as error:
-            log.warning("No model after batch %d: %s", batch_id, error)
-        else:
-            model.save(spark, folder.locate("model"))
+            self._solve(batch, state, types).save(spark, folder.locate("model"))
+        except NoTrainingValueError as reason:
+            log.warning("There is no model yet after batch %d: %s", batch_id, reason)
         folder.put_document(STATE_DOCUMENT, state.to_document())
 
-    def _absorb(self, earlier: _State | None, batch: DataFrame, batch_id: int) -> _State | None:
-        numerical = self.preprocessor.numerical_features
-        types = {name: dict(batch.dtypes)[name] for name in self.preprocessor.categorical_features}
-        summarized, tallied = in_parallel(
-            batch.sparkSession,
-            [
-                lambda: summarize(batch, [number(name) for name in (*numerical, self.label)]),
-                lambda: tally_categories(batch, types),
-            ],
-        )
+    def _absorb(
+        self, earlier: _State | None, batch: DataFrame, types: Mapping[str, str], batch_id: int
+    ) -> _State | None:
+        numerical, label = self.preprocessor.numerical_features, number(self.label)
+        summarized = summarize(batch, [*map(number, numerical), label])
         if not summarized:
             return None
         summaries = dict(zip(numerical, summarized[0]))
-        tallies = {name: by_group[0] for name, by_group in tallied.items()}
         anchors = {name: summary.mean or 0.0 for name, summary in summaries.items()}
         if earlier:
             summaries = {c: Summary.merge([earlier.summaries[c], s]) for c, s in summaries.items()}
-            tallies = {name: earlier.tallies[name] + tally for name, tally in tallies.items()}
-            anchors = earlier.encoding.anchors
-        too_long = [name for name, tally in tallies.items() if len(tally) > MAX_LISTED_VALUES]
-        if too_long:
-            raise ValueError(f"Columns {too_long} have over {MAX_LISTED_VALUES} categories")
-
-        encoding = OpenEncoding(anchors, {c: sorted(t) for c, t in tallies.items()}, types)
-        (products,) = design_products(encoding.encode(batch), encoding.design, number(self.label))
-        moments = Moments.from_products(products, encoding.design)
-        if earlier:
-            moments = earlier.moments.mapped(*earlier.encoding.map_into(encoding)).merged(moments)
-        return _State(batch_id, summaries, tallies, encoding, moments)
+            anchors = earlier.anchors
+        numbers = OpenEncoding(anchors, {}, {})
+        (products,) = design_products(numbers.encode(batch), numbers.design, label)
+        if types:
+            self._entries.update(_category_entries(batch, numbers, label, types), batch_id)
+        return _State(batch_id, summaries, anchors, products + (earlier.products if earlier else 0))
+
+    def _solve(self, batch: DataFrame, state: _State, types: Mapping[str, str]) -> Model:
+        entries = self._entries.read(batch.sparkSession) if types else None
+        columns, n_numbers = list(types), len(state.products)
+        long = _long_source(entries) if types else -1
+        apart = f"source = {long} OR partner = {n_numbers + long}" if long >= 0 else "false"
+        known = fetch(entries.where(f"NOT ({apart})")) if types else []
+
+        tallies = {name: {} for source, name in enumerate(columns) if source != long}
+        for source, value, partner, _, total in known:
+            if partner == 0 and value is not None:
+                tallies[columns[source]][value] = total
+        encoding = OpenEncoding(state.anchors, {c: sorted(t) for c, t in tallies.items()}, types)
+        places = _places(encoding, columns, n_numbers)
+        products = np.zeros((len(places), len(places)))
+        among_numbers = [places[partner, None] for partner in range(n_numbers)]
+        products[np.ix_(among_numbers, among_numbers)] = state.products
+        for source, value, *partner, total in known:
+            own, other = places[n_numbers + source, value], places[tuple(partner)]
+            products[own, other] = products[other, own] = total
+            products[own, own] = products[own, 0]
+
+        def vocabulary(name: str) -> Vocabulary:
+            if name in tallies:
+                return Vocabulary.from_tally(name, types[name], tallies[name])
+            counts = entries.where(f"source = {long} AND partner = 0 AND value IS NOT NULL")
+            typed = counts.selectExpr(f"CAST(value AS {types[name]}) AS value", "total AS n")
+            return Vocabulary.from_counts(name, typed)
 
-    def _solve(self, state: _State, column_types: Mapping[str, str]) -> Model:
         statistics = TableStatistics(
             {name: NumericStatistics(summary) for name, summary in state.summaries.items()},
-            {
-                name: Vocabulary.from_tally(name, state.encoding.types[name], tally)
-                for name, tally in state.tallies.items()
-            },
+            {name: vocabulary(name) for name in columns},
         )
-        features = self.preprocessor.from_statistics(statistics, column_types)
-        moments = state.moments.mapped(*state.encoding.map_to(features))
-        predictor = self.regressor.learner.solve(moments)
+        features = self.preprocessor.from_statistics(statistics, dict(batch.dtypes))
+        mapping, eliminated = encoding.map_to(replace(features, categorical=features.listed)), None
+        for words in features.tabled:
+            totals = _long_totals(entries.where(apart), long, n_numbers, words, places)
+            sums = CategorySums.from_totals(totals, encoding.design)
+            eliminated = words.column, sums.mapped(*mapping)
+        moments = Moments.from_products(products, encoding.design).mapped(*mapping)
+        predictor = self.regressor.learner.solve(moments, eliminated)
         return self.regressor.assemble(features, predictor, moments.n_rows)
 
 
+def _add_up(entries: DataFrame) -> DataFrame:
+    return aggregate(entries, _ENTRY, "sum(total) AS total")
+
+
+def _category_entries(
+    batch: DataFrame, numbers: OpenEncoding, label: str, types: Mapping[str, str]
+) -> DataFrame:
+    """Sum by combination of categories, then hand each combination's sums to its members."""
+    design = numbers.design
+    centered = [f"{name} - {literal(c)}" for name, c in zip(design.numbers, design.centers)]
+    sums = [f"sum({sql}) AS sum{at}" for at, sql in enumerate(["1D", *centered, label])]
+    values = {f"__value{at}": f"string({category_sql(*c)})" for at, c in enumerate(types.items())}
+    combinations = aggregate(with_columns(numbers.encode(batch), values), list(values), *sums)
+    sources = list(enumerate(values))
+    entries = [(*own, at, "NULL", f"sum{at}") for own in sources for at in range(len(sums))]
+    for own, (other, value) in itertools.combinations(sources, 2):
+        entries.append((*own, len(sums) + other, value, "sum0"))
+    fields = ", ".join(str(field) for entry in entries for field in entry)
+    return combinations.selectExpr(f"stack({len(entries)}, {fields})").toDF(*_ENTRY, "total")
+
+
+def _long_source(entries: DataFrame) -> int:
+    """The column with the longest vocabulary, if that is too long to list, and otherwise -1."""
+    sizes = dict(aggregate(entries.where("partner = 0"), ["source"], "count(value)").collect())
+    longest = max(sorted(sizes), key=sizes.get)
+    if sum(sizes.values()) - sizes[longest] > MAX_OTHER_CATEGORIES:
+        raise ValueError(
+            f"Beside the longest vocabulary there are over {MAX_OTHER_CATEGORIES} categories;"
+            " such a model must be trained in batch"
+        )
+    return longest if sizes[longest] > MAX_LISTED_VALUES else -1
+
+
+def _places(encoding: OpenEncoding, columns: list[str], n_numbers: int) -> dict[tuple, int]:
+    """Where each partner and value lies in the products of the encoding."""
+    terms = [(partner, None) for partner in range(n_numbers)]
+    for name, values in encoding.categories.items():
+        terms[-1:-1] = [(n_numbers + columns.index(name), value) for value in (*values, None)]
+    return {term: place for place, term in enumerate(terms)}
+
+
+def _long_totals(
+    entries: DataFrame, long: int, n_numbers: int, words: Vocabulary, places: Mapping[tuple, int]
+) -> DataFrame:
+    """A long column's entries by ``value`` and ``place``, with its gaps counted as its mode."""
+    is_own = f"source = {long}"
+    filled = f"coalesce(IF({is_own}, value, partner_value), {literal(words.mode)})"
+    turned = entries.selectExpr(
+        f"CAST({filled} AS {words.data_type}) AS value",
+        f"IF({is_own}, partner, {n_numbers} + source) AS partner",
+        f"IF({is_own}, partner_value, value) AS partner_value",
+        "total",
+    )
+    terms = ((*term, place) for term, place in places.items())
+    terms = local_table(entries.sparkSession, terms, "term int, term_value string, place int")
+    placed = turned.join(terms, F.expr("partner = term AND partner_value <=> term_value"))
+    return aggregate(placed, ["value", "place"], "sum(total) AS total")
+
+
 def keep_model_current(
     rows: DataFrame,
     preprocessor: Preprocessor,

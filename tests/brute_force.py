@@ -149,8 +149,22 @@ def _tree(x, residual, depth, min_leaf):
 
 
 def boosted(x, y, n_estimators, max_depth, learning_rate, min_samples_leaf=1):
-    """The fitted values of squared-error gradient boosting from the mean."""
-    fitted = np.full(len(y), np.mean(y))
-    for _ in range(n_estimators):
+    """The fitted values of squared-error gradient boosting that starts from its first tree."""
+    fitted = _tree(x, y, max_depth, min_samples_leaf)
+    for _ in range(n_estimators - 1):
         fitted += learning_rate * _tree(x, y - fitted, max_depth, min_samples_leaf)
     return fitted
+
+
+def walk_trees(nodes, x, names):
+    """The predictions of listed trees, and the rows that reach each (tree_no, node_no)."""
+    predictions, reached = np.zeros(len(x)), {}
+    for node in nodes.sort_values(["tree_no", "node_no"]).itertuples():
+        here = reached.setdefault((node.tree_no, node.node_no), np.full(len(x), node.node_no == 1))
+        if node.feature_name is None:
+            predictions[here] += node.leaf_value
+        else:
+            is_left = x[:, names.index(node.feature_name)] <= node.threshold
+            reached[node.tree_no, 2 * node.node_no] = here & is_left
+            reached[node.tree_no, 2 * node.node_no + 1] = here & ~is_left
+    return predictions, {node: int(rows.sum()) for node, rows in reached.items()}

@@ -7,7 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from foldwise import Model
 from foldwise.exams import jobs, models, tuning
+from foldwise.exams.tables import CATEGORICAL, NUMERICAL
 from foldwise.runtime import in_parallel
 from tests import brute_force as bf
 from tests.exams.students import students_in
@@ -26,6 +28,7 @@ QUERIES = (
     models.fit_gbdt,
     models.fit_gbdt_absolute_loss,
     models.feature_importance,
+    models.tree_parameter_audit,
 )
 
 
@@ -78,6 +81,39 @@ def test_squared_error_boosting(results, output, students, linear_rmse, name, li
     assert any("penalty" in note for note in metadata["notes"]) == ("regularized" in name)
 
 
+def walk_trees(nodes, students, rows):
+    encode = bf.Encoder(students.train, NUMERICAL, CATEGORICAL, scale=False)
+    return bf.walk_trees(nodes, encode(rows), encode.names)
+
+
+def test_every_leaf_has_its_twenty_training_rows(spark, results, output, students):
+    nodes = Model.load(spark, str(output / "fit_gbdt_leafwise")).tree_nodes(spark).toPandas()
+    training = students.train[students.folds != 1]
+    predicted, reached = walk_trees(nodes, students, training)
+    assert min(reached.values()) >= 20 and nodes.node_no.max() < 64
+    returned = results["fit_gbdt_leafwise"].set_index("id").prediction[training.id]
+    assert returned.to_numpy() == pytest.approx(predicted)
+
+
+def test_tree_parameter_audit(results, output, students):
+    nodes = results["tree_parameter_audit"]
+    predicted, reached = walk_trees(nodes, students, students.train)
+    assert reached == dict(zip(zip(nodes.tree_no, nodes.node_no), nodes.n_rows))
+    assert (nodes.tree_no.max(), nodes.node_no.max()) == (20, 31) and nodes.n_rows.min() >= 50
+    linear = bf.rmse(students.y, students.score(students.train))
+    assert 0.65 < bf.rmse(students.y, predicted) / linear < 1.05
+    assert metadata_in(output / "tree_parameter_audit")["model_params"]["min_samples_split"] == 2
+
+
+def test_trees_on_odd_rows(spark, odd_dir):
+    students, nodes = students_in(odd_dir), models.tree_parameter_audit(spark, odd_dir).toPandas()
+    _, reached = walk_trees(nodes, students, students.train)
+    assert reached == dict(zip(zip(nodes.tree_no, nodes.node_no), nodes.n_rows))
+    rows = models.model_roundtrip(spark, odd_dir).toPandas()
+    assert len(rows) == len(students.test) and np.isfinite(rows.gbdt_after).all()
+    assert rows.gbdt_after.equals(rows.gbdt_before)
+
+
 def test_absolute_error_boosting(results, students):
     rows = results["fit_gbdt_absolute_loss"].set_index("id").loc[students.train.id]
     held = students.folds == 1

@@ -1,11 +1,15 @@
 import functools
 import json
 import shutil
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -24,7 +28,7 @@ from foldwise import (
     out_of_fold_predictions,
 )
 from foldwise.operators.evaluation.cross_validation import cross_validate_many
-from foldwise.operators.models import moments
+from foldwise.operators.models import moments, training_set
 from foldwise.plans.selection import cross_validate_without_leakage
 from foldwise.sources.storage import ArtifactFolder
 from tests import brute_force as bf
@@ -97,8 +101,8 @@ def test_both_ways_of_summing_products_agree(sample_rows, monkeypatch):
     [
         (["shop", "kind"], "ridge", 2.0, 1e-9),
         (["shop", "kind"], "ridge", 0.0, 1e-9),
-        (["shop", "kind", "clerk"], "ridge", 2.0, 1e-3),
-        (["shop", "kind"], "lasso", 0.01, 1e-3),
+        (["shop", "kind", "clerk"], "ridge", 2.0, 1e-9),
+        (["shop", "kind"], "lasso", 0.01, 1e-7),
     ],
 )
 def test_linear_models_over_long_vocabularies(
@@ -169,6 +173,32 @@ def test_held_out_labels_never_affect_the_trees(data, sample_rows):
     assert predictions(first, sample_rows) == predictions(second, sample_rows)
 
 
+def test_trees_do_not_depend_on_how_the_rows_are_stored(sample_rows, monkeypatch):
+    monkeypatch.setattr(training_set, "MIN_ROWS_PER_TASK", 100)
+    regressor = Regressor("gbdt", n_estimators=3, subsample=0.5, max_bin=8)
+    rows = sample_rows.drop("clerk")
+    layouts = rows.coalesce(1), rows.repartition(7).sortWithinPartitions(F.desc("y"))
+    first, second = (predictions(regressor.fit(unscaled(stored)), rows) for stored in layouts)
+    assert first == pytest.approx(second, rel=1e-12)
+
+
+def test_parameters_at_their_neutral_values_change_nothing(data, sample_rows):
+    neutral = {"gamma": 0, "reg_alpha": 0.0, "min_split_gain": 0, "min_samples_split": 2}
+    variants = {}, {"colsample_bytree": 1}, {"colsample_bytree": 1.0, **neutral}
+    models = [Regressor("xgboost", n_estimators=2, max_depth=2, **v).fit(data) for v in variants]
+    assert len({tuple(predictions(model, sample_rows)) for model in models}) == 1
+    assert neutral.items() <= models[-1].metadata["model_params"].items()
+    assert Regressor("ridge", solver="auto").learner == Regressor("ridge").learner
+
+
+def test_importance_is_the_share_of_the_error_that_splits_remove(spark):
+    rows = spark.range(400).selectExpr("id", "id % 2 AS a", "id DIV 2 % 2 AS b")
+    data = unscaled(rows.selectExpr("*", "4 * a + 2 * b AS y"))
+    # The first stump removes a variance of 4. The second, at half weight, removes 3/4 of 1.
+    model = Regressor("gbdt", n_estimators=2, max_depth=1, learning_rate=0.5).fit(data)
+    assert_rows(model.feature_importance(spark), [(0, "a", 4 / 4.75), (1, "b", 0.75 / 4.75)])
+
+
 def test_constant_labels_give_trees_without_splits(spark):
     rows = spark.range(50).selectExpr("id", "id AS x", "7D AS y")
     model = Regressor("gbdt", n_estimators=2).fit(unscaled(rows))
@@ -214,6 +244,10 @@ def test_parameters_can_be_read_and_changed():
         ("lasso", {"alpha": -1}, "alpha"),
         ("gbdt", {"loss": "quantile"}, "loss"),
         ("gbdt", {"learning_rate": 0}, "learning_rate"),
+        ("gbdt", {"min_samples_split": 9}, "min_samples_split=9 cannot be honoured"),
+        ("xgboost", {"reg_lambda": 5}, "reg_lambda=5 cannot be honoured"),
+        ("ridge", {"solver": "sag"}, "solver"),
+        (7, {}, "something that can fit"),
     ],
 )
 def test_bad_settings_are_refused(name, params, message):
@@ -246,6 +280,33 @@ def test_saving_replaces_the_model_and_the_folder_can_move(spark, data, sample_r
     assert predictions(loaded, sample_rows) == predictions(model, sample_rows)
 
 
+def test_saving_again_removes_only_parts_that_this_process_wrote(spark, data, tmp_path):
+    (tmp_path / "parts" / "from-another-run").mkdir(parents=True)
+    model = Regressor("gbdt", n_estimators=1).fit(data)
+    for _ in range(4):
+        model.save(spark, str(tmp_path))
+    for _ in range(3):
+        model.features.save(spark, str(tmp_path))
+    names = sorted(part.name.split("-")[0] for part in (tmp_path / "parts").iterdir())
+    assert names == ["from", "model", "model"]
+    assert Model.load(spark, str(tmp_path)).metadata == model.metadata
+
+
+@pytest.mark.slow
+def test_trees_load_in_a_new_process(spark, data, sample_rows, tmp_path):
+    model = Regressor("gbdt", n_estimators=2).fit(data)
+    model.save(spark, str(tmp_path))
+    script = f"""
+from foldwise import Model, build_session
+spark = build_session("local[1]")
+rows = spark.read.parquet(*{sample_rows.inputFiles()})
+scored = Model.load(spark, {str(tmp_path)!r}).predict(rows)
+print([row.prediction for row in scored.orderBy("id").collect()])
+"""
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1])
+    assert json.loads(printed.splitlines()[-1]) == predictions(model, sample_rows)
+
+
 def test_a_save_that_stops_halfway_leaves_the_earlier_model_whole(
     spark, data, sample_rows, tmp_path, monkeypatch
 ):
@@ -310,12 +371,63 @@ def test_features_are_a_stage_of_an_mllib_pipeline(sample, sample_rows, x, tmp_p
     assert column(scored, "prediction") == pytest.approx(expected, rel=1e-3)
 
 
-def test_cross_validation_leaves_a_fitted_model_unchanged(data, sample_rows):
-    regressor = Regressor("ridge")
-    model = regressor.fit(data)
+class ShiftedMean:
+    """A model that knows nothing of MLlib and changes itself when fitted."""
+
+    shift = 0.0
+
+    def get_params(self):
+        return {"shift": self.shift}
+
+    def set_params(self, shift):
+        self.shift = shift
+
+    def fit(self, rows):
+        self.level = rows.agg(F.avg("label")).first()[0] + self.shift
+        return self
+
+    def predict(self, rows):
+        return rows.withColumn("prediction", F.lit(self.level))
+
+
+def test_a_callers_own_model_is_cross_validated_and_saved(spark, data, sample, x, tmp_path):
+    own = ShiftedMean()
+    regressor = Regressor(own, shift=2.0)
+    folds = bf.folds_of(sample.id, 3)
+    expected = bf.fold_table(lambda x, y: (np.zeros(5), y.mean() + 2), x, sample.y, folds)
+    assert_rows(cross_validate(data, regressor), expected)
+    regressor.fit(data).save(spark, str(tmp_path))
+    loaded = Model.load(spark, str(tmp_path))
+    assert loaded.metadata["model_params"] == {"shift": 2.0} and vars(own) == {}
+    assert_rows(cross_validate(data, loaded), expected)
+
+
+def test_a_pipeline_is_cross_validated_beside_columns_of_its_names(sample, sample_rows, x):
+    rows = sample_rows.selectExpr("*", "'a' AS features", "'b' AS label", "'c' AS few")
+    data = TrainingSet(rows, Preprocessor(*KINDS).fit(rows), "y", FOLDS)
+    slicer = VectorSlicer(inputCol="features", outputCol="few", names=["level"])
+    chain = Pipeline(stages=[slicer, LinearRegression(featuresCol="few")])
+    regressor = Regressor(chain, stage0__names=["hours", "kind_b.c"])
+    expected = bf.fold_table(bf.least_squares, x[:, [0, 3]], sample.y, bf.folds_of(sample.id, 3))
+    assert_rows(cross_validate(data, regressor), expected)
+    assert regressor.get_params()["stage1__regParam"] == 0 and slicer.getNames() == ["level"]
+    with pytest.raises(ValueError, match="stage2__names"):
+        regressor.set_params(stage2__names=[])
+
+
+def test_cross_validation_refits_a_fitted_model_and_leaves_it_unchanged(
+    data, sample, sample_rows, x
+):
+    model = Regressor("ridge", alpha=50).fit(data)
     before = predictions(model, sample_rows)
-    out_of_fold_predictions(data, regressor).collect()
-    assert predictions(model, sample_rows) == before
+    found = column(out_of_fold_predictions(data, model).orderBy("id"), "prediction")
+    fit = functools.partial(bf.ridge, alpha=50)
+    assert found == pytest.approx(bf.out_of_fold(fit, x, sample.y, bf.folds_of(sample.id, 3)))
+    assert predictions(model, sample_rows) == before != found
+
+    estimator = LinearRegression(regParam=0.5, featuresCol="x", labelCol="y")
+    fitted = estimator.fit(data.features.transform(sample_rows, "x"))
+    assert_rows(cross_validate(data, fitted), cross_validate(data, estimator))
 
 
 def test_an_empty_fold_stops_cross_validation(spark):
