@@ -17,9 +17,11 @@ from foldwise.exams.tables import (
     saved_baseline,
     table_path,
 )
+from foldwise.operators.features.fitted import FEATURES_DOCUMENT, FittedFeatures
 from foldwise.operators.features.preprocessor import Preprocessor
-from foldwise.operators.models.regressor import Regressor
-from foldwise.runtime import new_folder
+from foldwise.operators.models.regressor import MODEL_DOCUMENT, Regressor
+from foldwise.runtime import local_table, new_folder
+from foldwise.sources.storage import exists
 from foldwise.streaming import monitoring, refit, scoring
 from foldwise.streaming.feeds import read_feed
 
@@ -64,8 +66,10 @@ def stream_input_quality(
 ) -> DataFrame:
     """Gaps and unseen categories in the requests, for each day and feature."""
     folder = output_dir or new_folder(spark, "input-quality")
-    known = Preprocessor(categorical_features=CATEGORICAL).fit(load(spark, data_dir, "exam_train"))
-    requests = _requests(spark, data_dir)
+    if not exists(spark, f"{folder}/{FEATURES_DOCUMENT}"):
+        graded = load(spark, data_dir, "exam_train")
+        Preprocessor(categorical_features=CATEGORICAL).fit(graded).save(spark, folder)
+    known, requests = FittedFeatures.load(spark, folder), _requests(spark, data_dir)
     monitoring.watch_inputs(requests, NUMERICAL, known.categorical, folder).awaitTermination()
     return monitoring.daily_input_quality(spark, folder)
 
@@ -98,6 +102,8 @@ def stream_refit_ridge(
     mean_filled = replace(STANDARD, impute_strategy="mean")
     query = refit.keep_model_current(graded, mean_filled, Regressor("ridge"), SCORE, folder)
     query.awaitTermination()
+    if not exists(spark, f"{folder}/model/{MODEL_DOCUMENT}"):
+        return local_table(spark, [], "feature_name string, coefficient double, n_samples bigint")
     model = refit.current_model(spark, folder)
     n_samples = f"bigint({model.metadata['n_samples']}) AS n_samples"
     return model.coefficients(spark).selectExpr("*", n_samples)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.operators.features.preprocessor import Preprocessor
-from foldwise.operators.models.regressor import Model, Regressor
+from foldwise.operators.models.regressor import MODEL_DOCUMENT, Model, Regressor
 from foldwise.operators.models.training_set import TrainingSet
 from foldwise.operators.splitting import NO_FOLDS, Folds, hashed_folds
 from foldwise.operators.validation import ColumnRoles
 from foldwise.runtime import in_parallel
+from foldwise.sources.storage import exists
 
 # exam_train has one row for each graded student, and exam_test one for each student to score.
 FEATURE_TYPES = {
@@ -84,6 +85,11 @@ def exam_training_set(
 
 
 def saved_baseline(spark: SparkSession, data_dir: str, output_dir: str) -> Model:
-    """Fit least squares on all graded students, save it, and load it as a scoring job would."""
-    Regressor("lr").fit(exam_training_set(spark, data_dir)).save(spark, f"{output_dir}/model")
-    return Model.load(spark, f"{output_dir}/model")
+    """The least-squares model in ``output_dir/model``, fitted first if there is none yet.
+
+    A job that resumes thus goes on with the model that gave its earlier output.
+    """
+    path = f"{output_dir}/model"
+    if not exists(spark, f"{path}/{MODEL_DOCUMENT}"):
+        Regressor("lr").fit(exam_training_set(spark, data_dir)).save(spark, path)
+    return Model.load(spark, path)

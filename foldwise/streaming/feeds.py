@@ -1,16 +1,20 @@
 """Reading a feed of Parquet files, and starting a job on it."""
 
+import functools
 import re
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from foldwise.frames import aggregate, require_columns
-from foldwise.functions.sql import quote
+from foldwise.frames import require_columns
+from foldwise.runtime import in_parallel, local_table
 from foldwise.sources.storage import has_data_files, is_file
+from foldwise.streaming.batch_table import BatchTable
 
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
@@ -48,15 +52,34 @@ def read_feed(
 def first_deliveries(feed: DataFrame, key: str) -> DataFrame:
     """Keep one row for each ``key``, in the batch where it first arrives.
 
-    A copy may come at any later time, so there is no watermark and every key is remembered. This
-    is an aggregate because a streaming ``dropDuplicates`` would send a storm of copies to a single
-    task, whereas here they collapse before the shuffle. In a stream, ``current_timestamp()`` is
-    the batch's own time, which a replay repeats.
+    A copy may come at any later time, so there is no watermark and every key is remembered, though
+    nothing else is. Spark would send a storm of copies to a single task, so those that arrive
+    together are collapsed before the shuffle.
     """
-    payload = [f"first({quote(name)}) AS {quote(name)}" for name in feed.columns if name != key]
-    stamped = feed.selectExpr("*", "current_timestamp() AS __batch")
-    seen = aggregate(stamped, [key], *payload, "min(__batch) = max(__batch) AS __is_new")
-    return seen.where("__is_new").drop("__is_new")
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch[key].dictionary_encode(null_encoding="encode").indices
+            yield batch.take(np.unique(codes, return_index=True)[1])
+
+    return feed.mapInArrow(collapse, feed.schema).dropDuplicates([key])
+
+
+def maintain(
+    feed: DataFrame,
+    tables: Mapping[BatchTable, Callable[[DataFrame], DataFrame]],
+    folder: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """:func:`start` a job that gives each table what its function makes of every batch."""
+    for table, rows_for in tables.items():
+        table.create(rows_for(local_table(feed.sparkSession, [], feed.schema)))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        updates = [functools.partial(t.update, tables[t](batch), batch_id) for t in tables]
+        in_parallel(batch.sparkSession, updates)
+
+    return start(feed, apply, folder, interval)
 
 
 def start(

@@ -15,11 +15,15 @@ from foldwise.functions.sql import number, pick
 from foldwise.operators.evaluation.measures import with_labels
 from foldwise.operators.features.vocabulary import Vocabulary, category_sql
 from foldwise.operators.models.regressor import Model
-from foldwise.runtime import cached
+from foldwise.runtime import bucketed, cached, local_table
 from foldwise.streaming.batch_table import BatchTable
-from foldwise.streaming.feeds import first_deliveries, start
+from foldwise.streaming.feeds import first_deliveries, maintain, start
 
 _FINE, _MISSING, _UNSEEN = 0, 1, 2
+_ERROR_SUMS = (
+    "week_start date, forecaster string, n_pairs bigint,"
+    " squared_error double, absolute_error double"
+)
 
 
 def _adding_up(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -55,7 +59,7 @@ def watch_inputs(
     checked = requests.selectExpr("request_id", "date(queued_at)", *checks)
     checked = checked.toDF("request_id", "queued_day", *findings)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def count(batch: DataFrame) -> DataFrame:
         counts = aggregate(
             melt(batch, findings, "queued_day"),
             ["queued_day", "place"],
@@ -64,9 +68,10 @@ def watch_inputs(
             f"count_if(value = {_MISSING}) AS n_missing",
             f"count_if(value = {_UNSEEN}) AS n_unseen",
         )
-        _input_table(folder).update(counts.drop("place"), batch_id)
+        return counts.drop("place")
 
-    return start(first_deliveries(checked, "request_id"), apply, folder, interval)
+    feed = first_deliveries(checked, "request_id")
+    return maintain(feed, {_input_table(folder): count}, folder, interval)
 
 
 def daily_input_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,11 +107,8 @@ def watch_predictions(
         "request_id", "date(coalesce(requested_at, queued_at)) AS request_day", "prediction"
     )
     figures = ["count(*) AS n_requests", *prediction_summary("prediction")]
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        _prediction_table(folder).update(aggregate(batch, ["request_day"], *figures), batch_id)
-
-    return start(first_deliveries(scored, "request_id"), apply, folder, interval)
+    tables = {_prediction_table(folder): lambda batch: aggregate(batch, ["request_day"], *figures)}
+    return maintain(first_deliveries(scored, "request_id"), tables, folder, interval)
 
 
 def daily_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,8 +126,8 @@ def watch_errors(
     """Add up each source's errors by week; read them with :func:`weekly_errors`.
 
     The feed has ``forecast_id``, ``id``, ``forecaster``, ``forecast_at`` and ``forecast``, and
-    ``labelled`` has the label of each ``id``. The join runs batch by batch, where the size of the
-    label table can be checked and frequent ids can be salted.
+    ``labelled`` has the label of each ``id``. The labels are bucketed by id as the job starts, so
+    a batch shuffles only its own distinct ids to meet them, and frequent ids are salted afterwards.
     """
     usable = forecasts.selectExpr(
         "forecast_id",
@@ -135,21 +137,31 @@ def watch_errors(
         f"{number('forecast')} AS forecast",
     ).where("id IS NOT NULL AND forecast IS NOT NULL")
 
+    def pair(guesses: DataFrame, truths: DataFrame) -> DataFrame:
+        return with_labels(guesses, truths, "id", "truth").selectExpr(
+            "week_start",
+            "forecaster",
+            "bigint(truth IS NOT NULL) AS n_pairs",
+            "(truth - forecast) * (truth - forecast) AS squared_error",
+            "abs(truth - forecast) AS absolute_error",
+        )
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.drop("forecast_id")) as guesses:
-            error = f"({number(label)} - forecast)"
-            pairs = with_labels(guesses, labelled, "id", label).selectExpr(
-                "week_start",
-                "forecaster",
-                f"bigint({error} IS NOT NULL) AS n_pairs",
-                f"{error} * {error} AS squared_error",
-                f"abs({error}) AS absolute_error",
-            )
-            _error_table(folder).update(pairs, batch_id)
+            with cached(labels_of(guesses, labels)) as truths:
+                _error_table(folder).update(pair(guesses, truths), batch_id)
 
+    spark = forecasts.sparkSession
+    labels = bucketed(labelled.selectExpr("id", f"{number(label)} AS truth"), "id", "labels")
+    _error_table(folder).create(local_table(spark, [], _ERROR_SUMS))
     return start(first_deliveries(usable, "forecast_id"), apply, folder, interval)
 
 
+def labels_of(guesses: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of bucketed ``labels`` that a batch needs, without shuffling or sorting them."""
+    return guesses.select("id").distinct().hint("shuffle_hash").join(labels, "id")
+
+
 def weekly_errors(spark: SparkSession, folder: str) -> DataFrame:
     """RMSE and MAE for each week and source that has a forecast with a known label."""
     sums = _error_table(folder).read(spark).where("n_pairs > 0")

@@ -10,9 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foldwise.frames import aggregate
 from foldwise.operators.models.regressor import Model
-from foldwise.runtime import in_parallel
 from foldwise.streaming.batch_table import BatchTable
-from foldwise.streaming.feeds import first_deliveries, start
+from foldwise.streaming.feeds import first_deliveries, maintain
 
 
 def _history(folder: str) -> BatchTable:
@@ -24,7 +23,8 @@ def append_predictions(
 ) -> StreamingQuery:
     """Append one prediction for each distinct request; read them with :func:`all_predictions`."""
     scored = model.predict(requests).select("request_id", "id", "prediction")
-    return start(first_deliveries(scored, "request_id"), _history(folder).update, folder, interval)
+    tables = {_history(folder): lambda batch: batch}
+    return maintain(first_deliveries(scored, "request_id"), tables, folder, interval)
 
 
 def all_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,18 +54,12 @@ def upsert_predictions(
     greatest ``request_id``. Taking a maximum is indifferent to order and to copies, so the job
     needs no state. Requests without an ``id`` go to :func:`unidentified_requests`.
     """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        narrow = batch.select("id", "requested_at", "request_id", "prediction")
-        in_parallel(
-            batch.sparkSession,
-            [
-                lambda: _current_table(folder).update(narrow.where("id IS NOT NULL"), batch_id),
-                lambda: _unidentified_table(folder).update(batch.where("id IS NULL"), batch_id),
-            ],
-        )
-
-    return start(model.predict(requests), apply, folder, interval)
+    narrow = ["id", "requested_at", "request_id", "prediction"]
+    tables = {
+        _current_table(folder): lambda batch: batch.where("id IS NOT NULL").select(narrow),
+        _unidentified_table(folder): lambda batch: batch.where("id IS NULL"),
+    }
+    return maintain(model.predict(requests), tables, folder, interval)
 
 
 def current_predictions(spark: SparkSession, folder: str) -> DataFrame:

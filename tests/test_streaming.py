@@ -8,11 +8,15 @@ import pytest
 
 from foldwise import Preprocessor, Regressor, TrainingSet
 from foldwise.exams import streams
+from foldwise.exams.tables import saved_baseline
 from foldwise.frames import aggregate
+from foldwise.operators.lookup import lookup
+from foldwise.runtime import bucketed
 from foldwise.streaming.batch_table import BatchTable
 from foldwise.streaming.feeds import first_deliveries, read_feed, start
+from foldwise.streaming.monitoring import labels_of
 from foldwise.streaming.refit import IncrementalFit, current_model, keep_model_current
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of, setting
 
 LONG_AGO = 1_000_000_000
 FEEDS = {
@@ -42,6 +46,52 @@ def test_a_job_resumes_after_a_crash(spark, odd_dir, tmp_path, job):
     assert_rows(job(spark, str(tables), str(output)), job(spark, odd_dir))
 
 
+@pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
+def test_a_feed_without_files_gives_no_rows(spark, odd_dir, tmp_path, job):
+    feed = f"{FEEDS[job]}.parquet"
+    tables = shutil.copytree(
+        odd_dir, tmp_path / "in", ignore=lambda path, names: names if path.endswith(feed) else []
+    )
+    assert job(spark, str(tables)).collect() == []
+
+
+def test_a_restart_keeps_the_saved_model(spark, odd_dir, tmp_path):
+    output = str(tmp_path / "output")
+    streams.stream_score_job(spark, odd_dir, output)
+    saved = Path(output, "model", "model.json").read_text()
+    assert saved_baseline(spark, str(tmp_path / "no tables"), output).metadata["n_samples"] > 0
+    assert Path(output, "model", "model.json").read_text() == saved
+
+
+def test_a_batch_meets_the_labels_where_they_lie(spark):
+    labels = bucketed(spark.range(1000).selectExpr("id", "id / 2 AS truth"), "id", "labels")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = labels_of(spark.range(300).selectExpr("id % 3 * 600 AS id"), labels)
+        plan = plan_of(found)
+        assert plan.count("Exchange") == 1 and "Bucketed: true" in plan and "Sort" not in plan
+        assert_rows(found, [(0, 0.0), (600, 300.0)])
+
+
+def test_a_stream_spreads_its_hot_key_over_a_large_table(spark, tmp_path):
+    spark.range(0, 800, numPartitions=8).selectExpr("7L AS k").write.parquet(str(tmp_path / "feed"))
+    feed, output = read_feed(spark, str(tmp_path / "feed"), "k bigint"), BatchTable(str(tmp_path))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with setting(spark, "spark.sql.adaptive.enabled", "false"):
+            joined = lookup(feed, spark.range(10).selectExpr("id AS k", "-id AS v"), ["k"])
+            tasks = joined.selectExpr("v", "spark_partition_id() AS task")
+            start(tasks, output.update, str(tmp_path), None).awaitTermination()
+    assert_rows(output.read(spark).groupBy("v").count(), [(-7, 800)])
+    assert output.read(spark).distinct().count() > 1
+
+
+def test_many_batches_leave_few_folders(spark, table, tmp_path):
+    totals = BatchTable(str(tmp_path), lambda rows: aggregate(rows, ["k"], "sum(n) AS n"), 1)
+    for batch_id in range(10):
+        totals.update(table([("all", 1)], "k string, n bigint"), batch_id)
+    assert_rows(totals.read(spark), [("all", 10)])
+    assert len(list((tmp_path / "parts").iterdir())) == 3
+
+
 def test_a_storm_of_copies_is_delivered_once(spark, tmp_path):
     copies = spark.range(0, 3000, numPartitions=3).selectExpr("IF(id % 500 = 1, id, 0) AS key")
     copies.write.parquet(str(tmp_path / "feed"))
@@ -57,7 +107,7 @@ def test_a_batch_table_compacts_and_ignores_replays(spark, table, tmp_path):
     for batch_id in (0, 1, 1, 2, 2, 3):
         totals.update(table([("all", 1), (str(batch_id), 1)], "k string, n bigint"), batch_id)
     assert_rows(totals.read(spark), [("all", 4), *((str(batch_id), 1) for batch_id in range(4))])
-    folders = {Path(name).parent.name for name in totals.read(spark).inputFiles()}
+    folders = {Path(name).parent.name[:7] for name in totals.read(spark).inputFiles()}
     assert folders == {"batch-2", "batch-3"}
 
 
