@@ -29,6 +29,7 @@ _INTEGER_PATTERN = r"\A *[+-]?[0-9]+ *\z"
 _NUMBER_PATTERN = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _BOOLEAN_PATTERN = r"\A(?i:true|false)\z"
 _FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_OPEN_FIELD_PATTERN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 _BYTE_ORDER_MARK = literal("\ufeff")
 _LF = literal("\n")
@@ -100,6 +101,5 @@ def fields_of(line: str) -> str:
 
 
 def leaves_quote_open(line: str) -> str:
-    """Whether a physical line has an odd number of quotes, so that a field runs past its end."""
-    n_quotes = f"octet_length({line}) - octet_length(replace({line}, {_QUOTE}))"
-    return f"({n_quotes}) % 2 = 1"
+    """Whether a physical line ends inside a quoted field. A quote within a field opens none."""
+    return f"(contains({line}, {_QUOTE}) AND {line} RLIKE {literal(_OPEN_FIELD_PATTERN)})"

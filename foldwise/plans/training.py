@@ -97,15 +97,24 @@ def load_tables(
     test_source = job.test_source if test_path is None else test_path
     if train_source is None or not job.roles.target_column:
         raise ValueError("Training needs data.train_path and data.target_column")
-    readers = {"train": functools.partial(read_table, spark, train_source, reread=True)}
+    tables = {"train": read_table(spark, train_source, reread=True)}
+    job.roles.require(tables["train"], has_target=True)
     if test_source is not None:
-        readers["test"] = functools.partial(read_table, spark, test_source)
-    tables = dict(zip(readers, in_parallel(spark, readers.values())))
-    for name, table in tables.items():
-        job.roles.require(table, has_target=name == "train")
+        tables["test"] = read_table(spark, test_source, _scoring_types(job, tables["train"]))
+        job.roles.require(tables["test"], has_target=False)
     return tables
 
 
+def _scoring_types(job: JobConfig, rows: DataFrame) -> dict[str, str]:
+    """The types in which a CSV file is read to be scored: training's, with numbers as doubles."""
+    features = job.roles.features_of(rows)
+    candidates = [name for name in features if name not in job.target_encoded]
+    kinds = job.preprocessor.with_kinds_detected(rows, candidates)
+    used = {job.roles.id_column, *features, *kinds.categorical_features, *job.target_encoded}
+    types = {name: data_type for name, data_type in rows.dtypes if name in used}
+    return types | dict.fromkeys(kinds.numerical_features, "double")
+
+
 def prepare(job: JobConfig, rows: DataFrame) -> TrainingSet:
     """Fit the configured features and fold the rows.
 

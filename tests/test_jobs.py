@@ -11,11 +11,14 @@ import pytest
 
 from foldwise import EmptyFoldError, Model, load_config, runtime, score, train
 from foldwise.__main__ import main
+from foldwise.exams import tuning
+from foldwise.plans import sweep
 from foldwise.plans.config import JobConfig
 from tests import brute_force as bf
 from tests.support import assert_rows
 
 KINDS = (["hours", "level"], ["kind"])
+CODES = {"01": 10, "02": 20, "x": 60}
 
 
 @pytest.fixture
@@ -144,3 +147,18 @@ def test_only_a_single_machine_may_do_without_a_shared_folder(master):
             runtime.shared_folder(session)
     session.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert runtime.new_folder(session, "job").startswith("hdfs:///shared/foldwise/job-")
+
+
+def test_a_test_file_takes_the_types_of_training(spark, config, tmp_path):
+    records = (f"{n},{code},{n % 2},{y}" for n, (code, y) in enumerate([*CODES.items()] * 9))
+    (tmp_path / "train.csv").write_text("\n".join(["id,code,hours,y", *records]))
+    (tmp_path / "test.csv").write_text("id,code,hours\n1,01,0.5\n2,02,1\n")
+    predicted = train(spark, config).predict_test().select("id", "prediction")
+    assert_rows(predicted, [(1, 10.0), (2, 20.0)])
+    assert_rows(score(spark, config).predictions, predicted)
+
+
+def test_a_sweep_in_several_lots_equals_one(spark, odd_dir, monkeypatch):
+    expected = tuning.linear_config_sweep(spark, odd_dir)
+    monkeypatch.setattr(sweep, "RUNS_AT_A_TIME", 5)
+    assert_rows(tuning.linear_config_sweep(spark, odd_dir), expected)

@@ -14,7 +14,7 @@ from foldwise.operators.validation import missing_percent, role_report
 from foldwise.runtime import local_table
 from foldwise.sources.csv_files import read_csv, write_csv
 from foldwise.sources.uploads import UploadLayout, load_uploads, parse_records
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, setting
 
 UPLOADS = "upload_id bigint, has_target boolean, csv_text string"
 
@@ -81,6 +81,26 @@ def test_csv_parts_with_different_headers_stop_the_job(spark, csv_file, tmp_path
         read_csv(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("first", ["1,2,70", '1,"2\n",70'])
+def test_a_long_record_stops_the_job_whatever_is_selected(spark, csv_file, first):
+    path = csv_file(f"id,hours,y\n{first}\n2,4,5,80\n")
+    for read in (lambda: read_csv(spark, path), lambda: read_csv(spark, path, {}).select("y")):
+        with pytest.raises(Exception, match="more than the 3 fields of the header: 2,4,5"):
+            read().collect()
+
+
+def test_a_short_record_has_gaps(spark, csv_file):
+    assert_rows(read_csv(spark, csv_file('a,b,c\n"x,y,z,w",1\n'), {}), [("x,y,z,w", "1", None)])
+
+
+def test_a_stray_quote_keeps_the_file_split(spark, csv_file):
+    path = csv_file("id,size\n" + '1,5" inch\n' + '2,"a ""b"""\n' * 400)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1500"):
+        rows = read_csv(spark, path, {"id": "bigint"})
+        assert rows.rdd.getNumPartitions() == 4
+        assert_rows(rows.distinct(), [(1, '5" inch'), (2, 'a "b"')])
+
+
 def test_an_unknown_format_is_refused(spark):
     with pytest.raises(ValueError, match="xlsx"):
         read_table(spark, {"format": "xlsx", "path": "book"})
