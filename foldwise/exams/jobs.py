@@ -1,25 +1,44 @@
-"""End-to-end runs of the training and scoring jobs that differ only in their configuration."""
+"""End-to-end runs of the training and scoring jobs."""
 
+import functools
+from dataclasses import replace
 from typing import Any
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise.exams.loading import STUDENT_FILES
+from foldwise.exams.own_models import BandMeans, Ridge, StrongestFeatures
 from foldwise.exams.tables import (
+    CATEGORICAL,
+    EXAM_FOLDS,
+    EXAM_ROLES,
     FEATURES,
     GRADE,
+    NUMERICAL,
     RESPONSE_FEATURES,
     RESPONSE_ID,
     SCHOOL,
     SCORE,
+    STANDARD,
+    exam_training_set,
     load,
+    load_train_and_test,
     saved_baseline,
     table_path,
 )
 from foldwise.frames import stack
-from foldwise.plans.scoring import mismatched_ids, score, score_uploads
+from foldwise.operators.evaluation.measures import evaluate
+from foldwise.operators.lookup import lookup
+from foldwise.operators.models.group_models import GroupModels
+from foldwise.operators.models.regressor import Model, Regressor
+from foldwise.plans.feature_tables import write_feature_tables
+from foldwise.plans.retraining import keep_better_model, merge_newest
+from foldwise.plans.scoring import mismatched_ids, score, score_uploads, write_predictions
 from foldwise.plans.training import train
-from foldwise.runtime import local_table, new_folder
-from foldwise.sources.storage import read_json
+from foldwise.runtime import in_parallel, local_table, materialize, new_folder
+from foldwise.sources.storage import read_json, replace_table
+from foldwise.sources.uploads import load_uploads
 
 HEADLINE_METRICS = ("rmse", "mae", "r2")
 # For runs that only want the model: a linear fit knows these two metrics without another pass.
@@ -132,3 +151,81 @@ def upload_score_job(
     folder = output_dir or new_folder(spark, "upload-scores")
     model = saved_baseline(spark, data_dir, folder)
     return score_uploads(load(spark, data_dir, "csv_uploads"), model, "id", folder)
+
+
+def custom_model_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The training job with an estimator, a chain of stages and a fitted model of the caller's.
+
+    Folds 1 to 5 are cross-validated. Fold 0 is the saved model of all rows, measured as reloaded.
+    """
+    folder = output_dir or new_folder(spark, "own-models")
+    by_study_hours = BandMeans(feature=NUMERICAL.index("study_hours"), width=1.0)
+    stages = [StrongestFeatures(count=10), Ridge(vector="strongest", alpha=1.0)]
+    supplied = {
+        "own": {"type": by_study_hours, "params": {"width": 0.5}},
+        "chain": {"type": Pipeline(stages=stages)},
+        "prefitted": {"type": Regressor("ridge").fit(exam_training_set(spark, data_dir))},
+    }
+
+    def run(name: str) -> DataFrame:
+        changes = {"data": {"test_path": None}, "model": supplied[name]}
+        config = exam_config(data_dir, f"{folder}/{name}", **changes)
+        folds = train(spark, config).scores.table(spark).where("fold > 0")
+        reloaded = Model.load(spark, config["output"]["artifacts_dir"])
+        fitted = reloaded.predict(load(spark, data_dir, "exam_train"))
+        return folds.union(evaluate(fitted, SCORE, metrics=HEADLINE_METRICS).selectExpr("0", "*"))
+
+    tables = in_parallel(spark, [functools.partial(run, name) for name in supplied])
+    return stack(dict(zip(supplied, tables)), "model_name")
+
+
+def feature_table_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Both student tables written with a named column for each feature, and those described."""
+    tables = dict(zip(("train", "test"), load_train_and_test(spark, data_dir)))
+    folder = output_dir or new_folder(spark, "feature-tables")
+    return write_feature_tables(STANDARD.fit(tables["train"]), tables, "id", SCORE, folder)
+
+
+def retrain_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ridge with and without the schools' uploaded grades; the better one is kept for scoring."""
+    folder = output_dir or new_folder(spark, "retraining")
+    graded = EXAM_ROLES.select(load(spark, data_dir, "exam_train"))
+    uploads = load(spark, data_dir, "csv_uploads")
+    records = load_uploads(uploads, replace(STUDENT_FILES, filled=["id", SCORE]), folder)
+    dated = lookup(records, uploads.select("upload_id", "uploaded_at"), ["upload_id"])
+    merged = merge_newest(graded, dated, "id", ["uploaded_at", "upload_id", "record_no"])
+    replace_table(merged, f"{folder}/merged")
+    merged, ridge = spark.read.parquet(f"{folder}/merged"), Regressor("ridge")
+    return keep_better_model(graded, merged, STANDARD, ridge, SCORE, EXAM_FOLDS, folder)
+
+
+def school_models_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_rows: int = 100
+) -> DataFrame:
+    """Each student scored by the ridge model of their school, if sizeable, or else of all."""
+    folder = output_dir or new_folder(spark, "school-models")
+    graded, students = load_train_and_test(spark, data_dir)
+
+    def fit_schools() -> None:
+        fitted = GroupModels.fit(graded, SCHOOL, NUMERICAL, CATEGORICAL, SCORE, min_rows)
+        fitted.save(spark, f"{folder}/schools")
+
+    def fit_overall() -> None:
+        Regressor("ridge").fit(exam_training_set(spark, data_dir)).save(spark, f"{folder}/overall")
+
+    in_parallel(spark, [fit_schools, fit_overall])
+    overall = Model.load(spark, f"{folder}/overall")
+    schools = GroupModels.load(spark, f"{folder}/schools")
+    scored = schools.predict(overall.predict(students, "overall"), "own", "n_own").selectExpr(
+        "id",
+        "IF(n_own IS NULL, 'overall', 'school') AS model_scope",
+        f"coalesce(n_own, {overall.metadata['n_samples']}) AS n_samples",
+        "coalesce(own, overall) AS prediction",
+    )
+    scored = materialize(scored, "school-scores")
+    write_predictions(scored.selectExpr("id", f"prediction AS {SCORE}"), f"{folder}/submission.csv")
+    return scored
