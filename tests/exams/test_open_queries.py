@@ -1,6 +1,7 @@
 """Queries without one fixed answer are held to their guarantees."""
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -86,15 +87,25 @@ def test_assign_folds(spark, data_dir, students):
 
 
 def test_domain_features_are_saved_and_take_training_fills(spark, data_dir, students, tmp_path):
-    def engaged_hours(rows):
-        possible = rows.study_hours.between(0, 24) & rows.class_attendance.between(0, 100)
-        return (rows.study_hours * rows.class_attendance / 100).where(possible)
+    def derived(rows):
+        study = rows.study_hours.where(rows.study_hours.between(0, 24))
+        sleep = rows.sleep_hours.where(rows.sleep_hours.between(1, 24))
+        attendance = rows.class_attendance.where(rows.class_attendance.between(0, 100))
+        bands = pd.cut(attendance, [0, 60, 85, 101], right=False, labels=["low", "regular", "high"])
+        return rows[["id"]].assign(
+            engaged_hours=study * attendance / 100,
+            study_sleep_ratio=study / sleep,
+            sleep_debt=(8 - sleep).clip(0),
+            restful_sleep=sleep * rows.sleep_quality.map({"poor": 0.5, "average": 0.75, "good": 1}),
+            attendance_band=bands.astype(object),
+        )
 
     result = features.domain_features(spark, data_dir, str(tmp_path))
     assert result.dropna().count() == len(students.train) + len(students.test)
     scored = result.where("dataset = 'test'").drop("dataset")
-    expected = engaged_hours(students.test).fillna(engaged_hours(students.train).median())
-    assert_rows(scored.select("id", "engaged_hours"), zip(students.test.id, expected))
+    learned = derived(students.train)
+    fills = dict(learned.median(numeric_only=True), attendance_band=learned.iloc[:, -1].mode()[0])
+    assert_rows(scored, derived(students.test).fillna(fills))
 
     raw = spark.read.parquet(f"{data_dir}/exam_test.parquet")
     assert_rows(FittedFeatures.load(spark, str(tmp_path)).clean(raw).select(scored.columns), scored)
