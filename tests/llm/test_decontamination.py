@@ -59,7 +59,8 @@ def test_near_misses_and_equal_hashes_are_not_hits(table, monkeypatch):
     texts = [passage, passage[:12], passage[1:], [*passage[:6], passage[0], *passage[7:]]]
     texts += [[*passage, *["x"] * 247], [*passage, *["x"] * 248]]
     rows = table([(n, " ".join(own), None, None) for n, own in enumerate(texts)], DOCUMENTS)
-    found = sorted(benchmark_overlap(rows, table([(1, "-".join(passage).upper())], ITEMS)).collect())
+    benchmark = table([(1, "-".join(passage).upper())], ITEMS)
+    found = sorted(benchmark_overlap(rows, benchmark).collect())
     assert [row.n_hit for row in found] == [13, 0, 0, 0, 13, 13]
     assert [row.doc_id for row in found if row.contaminated] == [0, 4]
 

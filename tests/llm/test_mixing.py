@@ -63,7 +63,8 @@ def test_inclusion_follows_importance(spark, table):
 
 def test_layout_and_join_strategy_change_nothing(spark, sized):
     def allocate(rows):
-        return Mixture(rows, repeating_weights(rows, (1, 2)), F.col("n"), 0.7).allocation().collect()
+        weights = repeating_weights(rows, (1, 2))
+        return Mixture(rows, weights, F.col("n"), 0.7).allocation().collect()
 
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         shuffled = allocate(sized.repartition(5))

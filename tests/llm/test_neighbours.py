@@ -68,7 +68,7 @@ def test_ties_among_many_copies_go_to_the_smaller_id(table):
 
 def test_odd_vectors_take_no_part_and_fewer_candidates_are_all_returned(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
-    usable = [(1, [1.0, 0.0]), (2, [-1e100, 1.0]), (3, [2.0, 2.0]), (3, [2.0, 2.0]), (3, [1.0, 9.0])]
+    usable = [(1, [1.0, 0.0]), (2, [-1e100, 1.0]), *[(3, [2.0, 2.0])] * 2, (3, [1.0, 9.0])]
     rows = [*enumerate(unusable, 10), *usable, (None, [9.0, 9.0]), (4, [1.0, 1.0, 1.0])]
     rows = with_clashing_columns(table(rows, VECTORS))
     found = VectorIndex.build(rows).search(rows.where("vec_id NOT IN (2, 3)"), 5, skip_own_id=True)

@@ -45,7 +45,7 @@ def test_fingerprints_equal_a_plain_vote(n):
     assert found.tolist() == [plain_fingerprint(text, n) for text in texts]
 
 
-@pytest.mark.parametrize(("radius", "cell_rows", "tile_rows"), [(2, 256, 9), (3, 0.02, 3), (0, 1, 9)])
+@pytest.mark.parametrize("radius, cell_rows, tile_rows", [(2, 256, 9), (3, 0.02, 3), (0, 1, 9)])
 def test_tiles_lose_no_link(table, monkeypatch, radius, cell_rows, tile_rows):
     monkeypatch.setattr(simhash, "MIN_CELL_ROWS", cell_rows)
     monkeypatch.setattr(simhash, "TILE_ROWS", tile_rows)
