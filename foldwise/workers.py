@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from foldwise.runtime import new_folder
 from foldwise.sources.storage import write_bytes
 
-_PACKAGE = Path(__file__).resolve().parents[1]
+_PACKAGE = Path(__file__).resolve().parent
 _supplied = weakref.WeakSet()
 
 
