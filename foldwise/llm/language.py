@@ -51,7 +51,7 @@ class LanguageModel:
     spreads: np.ndarray
 
     def identify(
-        self, documents: DataFrame, max_distance: float = 0.6, text: str = "text"
+        self, documents: DataFrame, max_distance: float = 0.5, text: str = "text"
     ) -> DataFrame:
         """Add ``lang_pred``, ``score``, ``distance`` and ``rejected``, from the whole text alone.
 
@@ -69,7 +69,7 @@ class LanguageModel:
         return unpack(judged, "row", *_VERDICT.names, "rejected")
 
     def drop_rejected(
-        self, documents: DataFrame, max_distance: float = 0.6, text: str = "text"
+        self, documents: DataFrame, max_distance: float = 0.5, text: str = "text"
     ) -> DataFrame:
         """The rows that :meth:`identify` does not reject, unchanged and without a shuffle."""
         distance = self._verdict(documents.sparkSession, text)["distance"]
