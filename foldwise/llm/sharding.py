@@ -11,16 +11,17 @@ import json
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.rows import column, unpack
-from foldwise.runtime import new_folder
+from foldwise.runtime import materialize, new_folder
 from foldwise.sources.storage import write_text
 
 MIN_PARTITION_ROWS = 1024
 MAX_PARTITIONS = 2048
 MAX_MATRIX_CELLS = 1 << 24
+MAX_IMBALANCE = 2
 
 
 def shuffle_into_shards(
@@ -28,11 +29,14 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the row's place in its shard, gapless from 0.
 
-    Shard sizes differ by at most one row, the first shards being the larger. The ``keys`` should
-    tell rows apart. They and the seed decide the order, so neither the layout of the input nor a
-    retried task changes it. Rows with equal keys, null or not, each get a slot of their own, but
-    land near each other. Other columns, texts of any length included, are carried along; those
-    named ``shard`` or ``slot`` are replaced. An empty table gives no rows.
+    Shard sizes differ by at most one row, the first shards being the larger. The rows and the seed
+    decide the order, so neither the layout of the input nor a retried task changes it. The ``keys``
+    deal the rows to senders. If one key is so frequent that it would overload its sender, the rows
+    are dealt by their position instead, and written down first.
+
+    Null and repeated keys and whole repeated rows are shuffled like any others. Other columns,
+    texts of any length included, are carried along; those named ``shard`` or ``slot`` are replaced.
+    An empty table gives no rows.
     """
     if not 1 <= n_shards <= MAX_MATRIX_CELLS:
         raise ValueError(f"There must be between 1 and {MAX_MATRIX_CELLS} shards, not {n_shards}")
@@ -42,23 +46,14 @@ def shuffle_into_shards(
     per_shard = -(-n_senders // n_shards)
     slots_each = max(1, -(-n_rows // (n_shards * per_shard)))
 
-    draws = [F.xxhash64(F.lit(seed), F.lit(use), *map(column, keys)) for use in range(3)]
-    placed = rows.select(
-        F.struct("*").alias("row"),
-        F.pmod(draws[0], F.lit(n_senders)).alias("sender"),
-        draws[1].alias("sending_order"),
-        draws[2].alias("final_order"),
-    )
-    sent = np.zeros(n_senders, np.int64)
-    for sender, count in placed.groupBy("sender").count().collect():
-        sent[sender] = count
+    placed, sent = _deal(rows, keys, n_senders)
     shard_sizes = (n_rows - np.arange(n_shards) + n_shards - 1) // n_shards
     received = (shard_sizes[:, None] - slots_each * np.arange(per_shard)).clip(0, slots_each)
     matrix = communication_matrix(sent, received.ravel(), np.random.default_rng(seed))
 
-    place = F.row_number().over(Window.partitionBy("sender").orderBy("sending_order")) - 1
-    routed = _route(placed.withColumn("place", place), matrix)
-    arrival = F.row_number().over(Window.partitionBy("receiver").orderBy("final_order")) - 1
+    routed = _route(_permute_locally(placed, seed), matrix)
+    routed = routed.withColumn("draw", F.xxhash64(F.lit(seed), "sender", "place"))
+    arrival = F.row_number().over(Window.partitionBy("receiver").orderBy("draw")) - 1
     first_slot = (F.col("receiver") % per_shard).cast("long") * slots_each
     shard = F.expr(f"int(receiver DIV {per_shard})")
     sharded = routed.select("row", shard.alias("shard"), (first_slot + arrival).alias("slot"))
@@ -89,6 +84,36 @@ def _hypergeometric(urn: np.ndarray, n_draws: int, rng: np.random.Generator) ->
     return drawn
 
 
+def _deal(rows: DataFrame, keys: Sequence[str], n_senders: int) -> tuple[DataFrame, np.ndarray]:
+    """Each ``row`` with its ``sender``, and the number of rows that each sender has."""
+
+    def dealt_by(*values: Column) -> DataFrame:
+        sender = F.pmod(F.xxhash64(*values), F.lit(n_senders))
+        return rows.select(F.struct("*").alias("row"), sender.alias("sender"))
+
+    def sizes(placed: DataFrame) -> np.ndarray:
+        counts = dict(placed.groupBy("sender").count().collect())
+        return np.array([counts.get(sender, 0) for sender in range(n_senders)])
+
+    placed = dealt_by(*map(column, keys))
+    if (sent := sizes(placed)).max() <= MAX_IMBALANCE * sent.mean():
+        return placed, sent
+    placed = materialize(dealt_by(F.monotonically_increasing_id()), "senders")
+    return placed, sizes(placed)
+
+
+def _permute_locally(placed: DataFrame, seed: int) -> DataFrame:
+    """Add a random ``place`` within the sender. Equal rows are numbered so that they part."""
+    by_sender = Window.partitionBy("sender")
+    by_content = by_sender.orderBy("content")
+    copy = F.row_number().over(by_content) - F.rank().over(by_content)
+    return (
+        placed.withColumn("content", F.xxhash64(F.to_json("row")))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "content", copy))
+        .withColumn("place", F.row_number().over(by_sender.orderBy("draw")) - 1)
+    )
+
+
 def _route(placed: DataFrame, matrix: np.ndarray) -> DataFrame:
     """Add ``receiver``, by a binary search for the row's place among its sender's cuts."""
     routed = placed.join(_cuts(placed.sparkSession, matrix), "sender")

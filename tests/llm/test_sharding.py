@@ -33,6 +33,15 @@ def test_the_order_is_shuffled_and_follows_the_seed(spark):
     assert np.abs(np.corrcoef(series) - np.eye(5)).max() < 0.05
 
 
+@pytest.mark.parametrize("key", ["id DIV 2", "IF(id % 3 = 0, 0, id)"])
+def test_copies_of_a_row_are_spread_evenly(spark, key):
+    sharded = shuffle_into_shards(spark.range(9000).selectExpr(f"{key} AS id"), 3, ["id"])
+    assert_rows(sharded.select("shard", "slot"), places(9000, 3))
+    ids = sharded.toPandas().sort_values(["shard", "slot"]).id
+    by_chance = sum(n * (n - 1) for n in ids.value_counts()) / 9000
+    assert (ids.diff() == 0).sum() == pytest.approx(by_chance, rel=0.08, abs=5)
+
+
 def test_the_matrix_follows_the_hypergeometric_law():
     rng, sent, received = np.random.default_rng(0), np.array([5, 4, 3]), np.array([2, 6, 4])
     seen = Counter(communication_matrix(sent, received, rng)[1, 1] for _ in range(4000))
