@@ -57,8 +57,8 @@ def write_token_files(
     new file once its current one has ``tokens_per_file`` ids; a document is never split.
 
     A null or empty text gives the end id alone. Null ids come last. Rows that share an id are all
-    written, in the order of their texts. Other columns are ignored. An empty table gives an empty
-    manifest. A folder that already holds a corpus is refused.
+    written, ordered by the CRC-32 of their texts. Other columns are ignored. An empty table gives
+    an empty manifest. A folder that already holds a corpus is refused.
     """
     if not 0 < percentile <= 100 or not 0 <= end_id < 2**32:
         raise ValueError("The percentile must lie in (0, 100] and the end id must fit 32 bits")
@@ -91,11 +91,13 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([entry])
             place += 1
 
-    by_id = F.asc_nulls_last("doc_id")
+    # Ranges may cut through a frequent id, and by their origin even through equal rows.
+    order = F.asc_nulls_last("doc_id"), "digest"
     written = (
         documents.select(column(id_column).cast("long").alias("doc_id"), utf8(text).alias("text"))
-        .repartitionByRange(by_id)
-        .sortWithinPartitions(by_id, "text")
+        .withColumns({"digest": F.crc32("text"), "origin": F.spark_partition_id()})
+        .repartitionByRange(*order, "origin")
+        .sortWithinPartitions(*order)
         .mapInArrow(write_range, _WRITTEN)
     )
     files = with_running_total(materialize(written, "token-files"), "place", "n_tokens", "end")

@@ -95,7 +95,8 @@ def test_files_hold_every_row_in_id_order(spark, odd_documents, tokenizer, tmp_p
     folder = str(tmp_path / "a corpus")
     write_token_files(odd_documents, folder, end_id=2)
     expected, start = [], 0
-    for doc_id, text, *_ in sorted(ODD_ROWS, key=lambda r: (r[0] is None, r[0], r[1] or "")):
+    by_digest = sorted(ODD_ROWS, key=lambda row: zlib.crc32((row[1] or "").encode()))
+    for doc_id, text, *_ in sorted(by_digest, key=lambda row: (row[0] is None, row[0])):
         ids = [*ids_of(tokenizer, text), 2]
         expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")), ids))
         start += len(ids)
