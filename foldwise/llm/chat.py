@@ -125,7 +125,7 @@ class PartVisitor:
         return _piece(kind, placeholder, part["uri"], n_tokens)
 
 
-def format_conversations(
+def format_turns(
     messages: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     trained_roles: Sequence[str] = ("assistant",),
@@ -134,53 +134,79 @@ def format_conversations(
     role: str = "role",
     parts: str = "parts",
 ) -> DataFrame:
-    """One training text for each conversation. ``parts`` holds arrays of :func:`content_part`.
-
-    Columns: the conversation's id; ``formatted``; ``loss_mask``, which gives for each turn its
-    ``start`` and the stretch from ``loss_start`` up to ``loss_end`` that is trained on;
-    ``attachments``, in order, each with ``kind``, ``uri``, the ``offset`` of its placeholder and
-    its expanded ``n_tokens``; and ``attachment_tokens``, their sum. Offsets count code points
-    from 0. The mask covers the content of the ``trained_roles`` and is empty in other turns.
-
-    Turns are ordered by number, null last, then by role and content; repeated rows are separate
-    turns. Null roles, texts, parts and part lists are empty. Rows without a conversation id form
-    one conversation. Texts are never cut, so a conversation must fit Spark's limit for one string.
-    Other columns are ignored. An empty table gives no rows.
+    """Each message as its stretch of a training text. ``parts`` holds :func:`content_part` arrays.
+
+    Columns: ``conv_id``, ``turn``, ``role`` and the unescaped ``content``; ``formatted``;
+    ``loss_start`` and ``loss_end``, which enclose the content of the ``trained_roles`` and are
+    equal in other turns; and ``attachments``, in order, each with ``kind``, ``uri``, the ``offset``
+    of its placeholder and its expanded ``n_tokens``. Offsets count code points from 0.
+
+    Nothing is shuffled or gathered, so conversations may have any length. Null roles, texts, parts
+    and part lists are empty. Texts are never cut. Repeated rows are separate turns. Other columns
+    are ignored. An empty table gives no rows.
     """
     template = visitor.template
+    head = F.concat(
+        F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end)
+    )
     turns = messages.select(
-        column(conversation).alias("id"),
+        column(conversation).alias("conv_id"),
         column(turn).alias("turn"),
         F.coalesce(column(role), F.lit("")).alias("role"),
         F.coalesce(F.transform(column(parts), visitor.visit), F.array()).alias("pieces"),
-    )
-    head = F.concat(
-        F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end)
-    )
-    content = F.array_join("pieces.text", "")
-    turns = turns.withColumns(
-        {"n_head": F.length(head), "text": F.concat(head, content, F.lit(template.turn_end))}
-    )
-    in_order = Window.partitionBy("id").orderBy(F.asc_nulls_last("turn"), "role", "pieces")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    turns = turns.withColumn("start", F.zeroifnull(F.sum(F.length("text")).over(earlier)))
-
-    loss_start = F.col("start") + F.col("n_head")
-    content_end = F.col("start") + F.length("text") - len(template.turn_end)
-    loss_end = F.when(F.col("role").isin(*trained_roles), content_end).otherwise(loss_start)
-    rendered = F.struct(
-        F.struct("start", loss_start.alias("loss_start"), loss_end.alias("loss_end")).alias("mask"),
-        "text",
+    ).withColumns({"head": head, "content": F.array_join("pieces.text", "")})
+    loss_start = F.length("head").cast("long")
+    n_trained = F.when(F.col("role").isin(*trained_roles), F.length("content")).otherwise(0)
+    return turns.select(
+        "conv_id",
+        "turn",
+        "role",
+        template.unescape(F.col("content")).alias("content"),
+        F.concat("head", "content", F.lit(template.turn_end)).alias("formatted"),
+        loss_start.alias("loss_start"),
+        (loss_start + n_trained).alias("loss_end"),
         _attachments(F.col("pieces"), loss_start).alias("attachments"),
     )
+
+
+def join_turns(turns: DataFrame, max_chars: int | None = None) -> DataFrame:
+    """Join the rows of :func:`format_turns` into one training text for each conversation.
+
+    Columns: ``conv_id``; ``section``; ``formatted``; ``loss_mask``, with each turn's ``start``,
+    ``loss_start`` and ``loss_end``; ``attachments``; and ``attachment_tokens``, their total.
+
+    A whole conversation, section 0, must fit Spark's limit for one string. With ``max_chars`` it
+    is cut between turns instead: section ``i`` has those that begin in its ``i``-th stretch of so
+    many characters. Turns are ordered by number, null last, then by role and content. Rows without
+    a conversation id form one conversation.
+    """
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "content")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    placed = turns.withColumn("start", F.zeroifnull(F.sum(F.length("formatted")).over(earlier)))
+    section = F.expr(f"start DIV {max_chars}" if max_chars else "0L").alias("section")
+    carried = F.struct("start", "formatted", "loss_start", "loss_end", "attachments")
+
+    def start_of(turn: Column) -> Column:
+        return turn["start"] - F.col("first")
+
+    def mask(turn: Column) -> Column:
+        bounds = [(start_of(turn) + turn[name]).alias(name) for name in ("loss_start", "loss_end")]
+        return F.struct(start_of(turn).alias("start"), *bounds)
+
+    def attachments(turn: Column) -> Column:
+        return F.transform(
+            turn["attachments"], lambda own: own.withField("offset", start_of(turn) + own["offset"])
+        )
+
     return (
-        turns.groupBy("id")
-        .agg(F.sort_array(F.collect_list(rendered)).alias("turns"))
+        placed.groupBy("conv_id", section)
+        .agg(F.min("start").alias("first"), F.sort_array(F.collect_list(carried)).alias("turns"))
         .select(
-            F.col("id").alias(conversation),
-            F.array_join("turns.text", "").alias("formatted"),
-            F.col("turns.mask").alias("loss_mask"),
-            F.flatten("turns.attachments").alias("attachments"),
+            "conv_id",
+            "section",
+            F.array_join("turns.formatted", "").alias("formatted"),
+            F.transform("turns", mask).alias("loss_mask"),
+            F.flatten(F.transform("turns", attachments)).alias("attachments"),
         )
         .withColumn("attachment_tokens", _total(F.col("attachments.n_tokens")))
     )

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.chat import ChatTemplate, content_part, format_conversations, read_turns
+from foldwise.llm.chat import ChatTemplate, content_part, format_turns, join_turns, read_turns
 from foldwise.llm.decontamination import benchmark_overlap
 from foldwise.llm.language import LanguageModel, fit_language_model
 from foldwise.llm.mixing import Mixture, repeating_weights
@@ -55,7 +55,7 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     parsed = read_turns(F.col("formatted"), F.col("loss_mask"), ChatTemplate())
     transcript = "transform(turns, turn -> concat(turn.role, chr(10), turn.content, chr(10)))"
     return (
-        format_conversations(messages)
+        join_turns(format_turns(messages))
         .withColumn("turns", parsed)
         .selectExpr(
             "conv_id",

@@ -10,7 +10,8 @@ from foldwise.llm.chat import (
     PART_FIELDS,
     ChatTemplate,
     PartVisitor,
-    format_conversations,
+    format_turns,
+    join_turns,
     read_turns,
 )
 from foldwise.llm.queries import chat_round_trip
@@ -27,6 +28,10 @@ def said(*texts):
     return [{"type": "text", "text": text} for text in texts]
 
 
+def format_conversations(*arguments):
+    return join_turns(format_turns(*arguments))
+
+
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
@@ -99,6 +104,18 @@ def test_odd_turns_read_back_in_a_defined_order(table):
     assert "Python" not in plan_of(result)
 
 
+def test_a_long_conversation_can_be_cut_into_sections_without_loss(table):
+    rows = [(1, n, "assistant", [*said(f"turn {n}"), {"type": "audio"}]) for n in range(200)]
+    turns = format_turns(table(rows, MESSAGES))
+    sections = join_turns(turns, max_chars=500).orderBy("section").collect()
+    assert "".join(row.formatted for row in sections) == join_turns(turns).first().formatted
+    assert max(len(row.formatted) for row in sections) < 550
+    trained = [row.formatted[m.loss_start : m.loss_end] for row in sections for m in row.loss_mask]
+    assert trained == [f"turn {n}<|audio|>" for n in range(200)]
+    placed = [row.formatted[own.offset :][:9] for row in sections for own in row.attachments]
+    assert placed == ["<|audio|>"] * 200
+
+
 def test_null_part_lists_and_empty_tables(table):
     (result,) = format_conversations(table([(1, 0, "user", None)], MESSAGES)).collect()
     assert (result.formatted, result.attachments) == ("<s>user<|says|></s>", [])
