@@ -5,7 +5,6 @@ an open encoding, and a task that fits a group sees only those sums and the grou
 A group's own vocabularies must be short enough for a dense matrix.
 """
 
-import functools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -75,6 +74,7 @@ class GroupModels:
         sizes = aggregate(distinct, [_GROUP], "sum(n) AS size").where(f"size >= {min_rows}")
         sizes = materialize(sizes, "group-sizes")
 
+        # The constant at the end counts all rows, also of a group that has no numbers.
         values = melt(lookup(keyed, sizes, [_GROUP]).where("size > 0"), [*numbers, "0D"], _GROUP)
         figures = aggregate(
             summarize_groups(values.where("value IS NOT NULL"), [_GROUP, "place"]),
@@ -91,9 +91,11 @@ class GroupModels:
             .cogroup(for_chunks.groupBy(_GROUP, "chunk"))
             .applyInPandas(lambda a, b: _sum_chunk(a, b, numbers, words), f"{key}, {_SUMS}")
         )
-        solve = functools.partial(_solve, numbers=numbers, words=words, alpha=alpha)
-        table = sums.groupBy(_GROUP).cogroup(figures.groupBy(_GROUP))
-        table = table.applyInPandas(lambda a, b: solve(a, b), f"{key}, {_MODEL}")
+        table = (
+            sums.groupBy(_GROUP)
+            .cogroup(figures.groupBy(_GROUP))
+            .applyInPandas(lambda a, b: _solve(a, b, numbers, words, alpha), f"{key}, {_MODEL}")
+        )
         return GroupModels(group, list(numerical), list(categorical), materialize(table, "groups"))
 
     def predict(self, rows: DataFrame, output: str, n_samples: str) -> DataFrame:
@@ -168,6 +170,7 @@ def _solve(
     n_rows, statistics = int(products[0, 0]), TableStatistics({}, {})
     for name, entry in _known_numbers(figures, numbers):
         n, spread, median = entry["n_rows"], np.nan_to_num(entry["std"] or 0.0), entry["median"]
+        # Of a summary's bounds it matters here only whether they are equal.
         squares, bounds = spread**2 * (n - 1), (median - spread, median + spread)
         summary = Summary(n, n_rows - n, entry["mean"], squares, *bounds)
         statistics.numerical[name] = NumericStatistics(summary, median)
