@@ -81,7 +81,7 @@ class VectorIndex:
         self,
         queries: DataFrame,
         k: int,
-        beam_width: int = 128,
+        beam_width: int | None = 128,
         skip_own_id: bool = False,
         id_column: str = "vec_id",
         vector: str = "embedding",
@@ -89,9 +89,9 @@ class VectorIndex:
         """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         The score is the inner product of the original vectors in double precision. Ranks count
-        from 1, and ties go to the smaller id. A wider beam finds more and costs more. Unusable
-        queries, as in :meth:`build`, give no rows. A query meets only vectors of its own length.
-        Where an id has several vectors, on either side, its best score counts.
+        from 1, and ties go to the smaller id. A wider beam finds more and costs more, and ``None``
+        compares with every row. Unusable queries, as in :meth:`build`, give no rows. A query meets
+        only vectors of its own length. Where an id has several vectors, its best score counts.
         """
         if k < 1:
             raise ValueError(f"A search needs at least one neighbour, not {k}")
@@ -122,6 +122,12 @@ class VectorIndex:
             .where(F.col("rank") <= k)
         )
 
+    def recall(self, queries: DataFrame, k: int, **settings) -> float | None:
+        """The share of the true neighbours that :meth:`search` finds; None if there are none."""
+        exact = self.search(queries, k, **{**settings, "beam_width": None}).drop("rank")
+        found = exact.join(self.search(queries, k, **settings), ["query_id", "vec_id"], "left")
+        return found.agg(F.try_divide(F.count("rank"), F.count("*"))).first()[0]
+
 
 def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     return rows.select(
@@ -194,9 +200,13 @@ def _search(
     graph = Graph(_in_single_precision(vectors, None), layers)
     best = []
     for first in range(0, len(queries), BATCH_ROWS):
-        batch = _in_single_precision(queries[first : first + BATCH_ROWS], 1)
+        batch = queries[first : first + BATCH_ROWS]
+        if beam_width is None:
+            found = np.argsort(-batch @ vectors.T, axis=1)
+        else:
+            found = graph.search(_in_single_precision(batch, 1), max(beam_width, k + 1))
         # Twice as many as needed are scored exactly, since single precision can misorder them.
-        found = graph.search(batch, max(beam_width, k + 1))[:, : 2 * k + 1]
+        found = found[:, : 2 * k + 1]
         askers, nodes = first + np.nonzero(found != NONE)[0], found[found != NONE]
         scores = sum(queries[askers, at] * vectors[nodes, at] for at in range(vectors.shape[1]))
         needed = np.minimum(n_copies[nodes], k + 1)

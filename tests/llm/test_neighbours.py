@@ -57,7 +57,8 @@ def test_merged_shards_reach_the_recall_with_exact_scores(spark, table, monkeypa
     products[range(120), range(0, 6000, 50)] = -np.inf
     exact = {(50 * q, v) for q, best in enumerate(np.argsort(-products)[:, :20]) for v in best}
     assert len(found) == len(exact)
-    assert len(exact & set(zip(found.query_id, found.vec_id))) >= 0.95 * len(exact)
+    recall = len(exact & set(zip(found.query_id, found.vec_id))) / len(exact)
+    assert index.recall(rows.where("vec_id % 50 = 0"), 20, skip_own_id=True) == recall >= 0.95
 
 
 def test_ties_among_many_copies_go_to_the_smaller_id(table):
