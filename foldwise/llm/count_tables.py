@@ -16,6 +16,7 @@ from pyspark.sql.types import StructField, StructType
 
 from foldwise.llm.rows import column, utf8
 from foldwise.llm.texts import slices
+from foldwise.runtime import materialize
 from foldwise.workers import ship_package
 
 CHUNK_BYTES = 24 << 20
@@ -78,10 +79,20 @@ def score_in_chunks(
 
 
 def _chunks(rows: DataFrame) -> GroupedData:
-    n_bytes = rows.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
-    n_chunks = max(-(-n_bytes // CHUNK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
-    chunk = F.pmod(F.xxhash64("id", "text"), F.lit(n_chunks))
-    return rows.withColumn("chunk", chunk).groupBy("chunk")
+    rows, n_chunks = _spreadable(rows)
+    return rows.withColumn("chunk", F.pmod(F.xxhash64("*"), F.lit(n_chunks))).groupBy("chunk")
+
+
+def _spreadable(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, numbered if repeats of one would overfill a chunk, and the chunks they need."""
+    size = F.max(F.octet_length("text")).cast("long") + ROW_BYTES
+    digest = F.xxhash64("id", "text")
+    distinct = rows.groupBy(digest).agg(F.count("*").alias("n"), size.alias("size"))
+    n_bytes, repeated = distinct.selectExpr("sum(n * size)", "max((n - 1) * size)").first()
+    if repeated and repeated > CHUNK_BYTES:
+        rows = materialize(rows.withColumn("number", F.monotonically_increasing_id()), "numbered")
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows, max(-(-(n_bytes or 0) // CHUNK_BYTES), n_cores)
 
 
 def _text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[list[bytes]]:
