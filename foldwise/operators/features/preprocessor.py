@@ -92,20 +92,29 @@ class Preprocessor:
             categorical_features=tuple(dict.fromkeys(categorical)),
         )
 
+    def input_types(self, column_types: Mapping[str, str]) -> dict[str, str]:
+        """The raw columns that the listed features need, with numerical ones as doubles."""
+        used = {*self.numerical_features, *self.categorical_features}
+        formulas = " ".join(self.derived_features.values())
+        return {
+            name: "double" if name in self.numerical_features else data_type
+            for name, data_type in column_types.items()
+            if name in used or _mentions(formulas, name)
+        }
+
     def from_statistics(
         self, statistics: TableStatistics, column_types: Mapping[str, str]
     ) -> FittedFeatures:
         """The features that these settings give for known statistics and raw column types."""
-        used = {*statistics.numerical, *statistics.categorical}
-        formulas = " ".join(self.derived_features.values())
+        listed = replace(
+            self,
+            numerical_features=tuple(statistics.numerical),
+            categorical_features=tuple(statistics.categorical),
+        )
         return FittedFeatures(
             numerical=tuple(self._numerical(*entry) for entry in statistics.numerical.items()),
             categorical=tuple(statistics.categorical.values()),
-            input_types={
-                name: "double" if name in statistics.numerical else data_type
-                for name, data_type in column_types.items()
-                if name in used or _mentions(formulas, name)
-            },
+            input_types=listed.input_types(column_types),
             derived=dict(self.derived_features),
             interactions=self.interactions,
         )

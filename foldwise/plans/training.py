@@ -107,12 +107,10 @@ def load_tables(
 
 def _scoring_types(job: JobConfig, rows: DataFrame) -> dict[str, str]:
     """The types in which a CSV file is read to be scored: training's, with numbers as doubles."""
-    features = job.roles.features_of(rows)
-    candidates = [name for name in features if name not in job.target_encoded]
-    kinds = job.preprocessor.with_kinds_detected(rows, candidates)
-    used = {job.roles.id_column, *features, *kinds.categorical_features, *job.target_encoded}
-    types = {name: data_type for name, data_type in rows.dtypes if name in used}
-    return types | dict.fromkeys(kinds.numerical_features, "double")
+    candidates = [name for name in job.roles.features_of(rows) if name not in job.target_encoded]
+    kinds, known = job.preprocessor.with_kinds_detected(rows, candidates), dict(rows.dtypes)
+    keys = [name for name in (job.roles.id_column, *job.target_encoded) if name in known]
+    return {name: known[name] for name in keys} | kinds.input_types(known)
 
 
 def prepare(job: JobConfig, rows: DataFrame) -> TrainingSet:

@@ -89,6 +89,11 @@ def test_a_long_record_stops_the_job_whatever_is_selected(spark, csv_file, first
             read().collect()
 
 
+def test_an_empty_file_is_refused(spark, csv_file):
+    with pytest.raises(ValueError, match="no header"):
+        read_csv(spark, csv_file(""))
+
+
 def test_a_short_record_has_gaps(spark, csv_file):
     assert_rows(read_csv(spark, csv_file('a,b,c\n"x,y,z,w",1\n'), {}), [("x,y,z,w", "1", None)])
 
