@@ -45,3 +45,16 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
         AS base_score
 FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
 """
+
+EXACT_NEAREST_NEIGHBOURS = """
+WITH usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE list_bool_or([x <> 0 FOR x IN embedding])
+        AND list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+)
+SELECT asked.vec_id AS query_id, found.vec_id
+FROM usable asked JOIN usable found ON asked.vec_id % 20 = 0 AND asked.vec_id <> found.vec_id
+QUALIFY 20 >= row_number() OVER (
+    PARTITION BY query_id ORDER BY list_dot_product(asked.vector, found.vector) DESC, found.vec_id
+)
+"""

@@ -55,12 +55,7 @@ def test_shuffled_shards(spark, given_dir, documents):
 
 
 def test_nearest_neighbours_against_brute_force(spark, given_dir):
-    exact = """
-        SELECT q.vec_id, c.vec_id FROM embeddings q JOIN embeddings c ON q.vec_id <> c.vec_id
-        WHERE q.vec_id % 20 = 0 AND q.embedding IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY q.vec_id
-            ORDER BY list_dot_product(q.embedding, c.embedding) DESC, c.vec_id) <= 20"""
-    expected = set(run_sql(given_dir, exact)[1])
+    expected = set(run_sql(given_dir, queries_sql.EXACT_NEAREST_NEIGHBOURS)[1])
     found = set(as_rows(queries.nearest_neighbours(spark, given_dir).select("query_id", "vec_id")))
     assert len(found) == len(expected) and len(found & expected) >= 0.95 * len(expected)
 
