@@ -25,7 +25,9 @@ def word_count(text: str) -> Column:
 
 def row_key(id_column: str, text: str) -> Column:
     """A join key that tells documents apart even where their ids are null or repeated."""
-    return F.struct(column(id_column).alias("id"), F.xxhash64(utf8(text)).alias("digest"))
+    # The digest is nullable as it is in a written table; a cast between the two costs a shuffle.
+    digest = F.when(column(text).isNotNull(), F.xxhash64(column(text)))
+    return F.struct(column(id_column).alias("id"), digest.alias("digest"))
 
 
 def uniform(seed: int, *keys: Column) -> Column:

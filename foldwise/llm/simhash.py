@@ -76,7 +76,7 @@ def drop_near_duplicates(
     rows = documents.select(F.struct("*").alias("row"), row_key(id_column, text).alias("key"))
     others = [F.col("row")[name].cast("string") for name in documents.columns if name != text]
     nth = F.row_number().over(Window.partitionBy("key").orderBy(*others))
-    return unpack(rows.join(kept, "key", "left_semi").withColumn("n", nth).where("n = 1"), "row")
+    return unpack(rows.join(kept, "key").withColumn("n", nth).where("n = 1"), "row")
 
 
 def fingerprints_of(texts: list[bytes], shingle_words: int) -> np.ndarray:

@@ -5,7 +5,7 @@ import xxhash
 from foldwise.llm import components, simhash
 from foldwise.llm.components import connected_components
 from tests.llm.samples import DOCUMENTS, ODD_ROWS, prose, spaced_words
-from tests.support import assert_rows
+from tests.support import assert_rows, column, plan_of, setting
 
 
 def plain_fingerprint(text, n=3):
@@ -90,6 +90,14 @@ def test_odd_rows_are_classed_and_one_of_each_class_stays(odd_documents):
     assert_rows(survivors, {row[1:] for row in expected})
 
 
+def test_a_third_of_copies_leave_one_and_texts_are_shuffled_once(spark, table):
+    rows = table([(n, prose(n % 3 and n, 40), None, None) for n in range(900)], DOCUMENTS)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        kept = simhash.drop_near_duplicates(rows)
+        assert plan_of(kept).count("Exchange") == 2
+        assert sorted(column(kept, "doc_id")) == [n for n in range(900) if n % 3 or not n]
+
+
 def test_an_empty_table_has_no_classes(no_documents):
     assert simhash.near_duplicate_classes(no_documents).count() == 0
     assert simhash.drop_near_duplicates(no_documents).count() == 0
