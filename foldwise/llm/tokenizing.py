@@ -1,13 +1,13 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import functools
-import itertools
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,8 +18,8 @@ from foldwise.workers import ship_package
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ENCODING_SLICE_BYTES = 1 << 21
-MAX_CACHE_BYTES = 96 << 20
-CACHE_ENTRY_BYTES = 130
+MAX_CACHE_BYTES = 32 << 20
+LEAST_BATCH_BYTES = 1 << 17
 PIECES_PER_CALL = 4096
 
 # The code points with Unicode's White_Space property, and the four ASCII separators.
@@ -28,6 +28,7 @@ WHITE_SPACE = [
     *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 ]
 
+_IDS = pa.large_list(pa.uint32())
 _SPACE_ENDINGS = {chr(point).encode()[-1] for point in WHITE_SPACE}
 _ENDS_SOLID = np.array([byte not in _SPACE_ENDINGS for byte in range(256)])
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
@@ -89,45 +90,49 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._piecewise = _encodes_piecewise(json.loads(vocabulary))
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
+        self._cache: list[pa.RecordBatch] = []
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of these texts, and how many each text has."""
+        """All ids of these texts, and how many each has."""
         if not self._piecewise:
-            encoded = self._packed_ids(texts)
-            return np.frombuffer(b"".join(encoded), np.uint32), lengths_of(encoded) // 4
+            ids = self._ids(texts)
+            return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
         data, text_offsets = b"".join(texts), offsets_of(lengths_of(texts))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = is_cut[_piece_starts(data)] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
-        encoded = self._cached_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = pa.LargeListArray.from_arrays(
-            offsets_of(lengths_of(encoded) // 4), np.frombuffer(b"".join(encoded), np.uint32)
-        ).take(pieces.indices)
+        ids = self._cached_ids(pieces.dictionary).take(pieces.indices)
         id_offsets = ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
         return ids.flatten().to_numpy(), np.diff(id_offsets)
 
-    def _cached_ids(self, pieces: list[bytes]) -> list[bytes]:
-        if self._cache_bytes > MAX_CACHE_BYTES:
-            # Frequent pieces were met early, so the newer half is the one to forget.
-            while self._cache_bytes > MAX_CACHE_BYTES // 2:
-                self._cache_bytes -= CACHE_ENTRY_BYTES + sum(map(len, self._cache.popitem()))
-        unknown = list(itertools.filterfalse(self._cache.__contains__, pieces))
-        for piece, ids in zip(unknown, self._packed_ids(unknown)):
-            self._cache[piece] = ids
-            self._cache_bytes += CACHE_ENTRY_BYTES + len(piece) + len(ids)
-        return list(map(self._cache.__getitem__, pieces))
-
-    def _packed_ids(self, texts: list[bytes]) -> list[bytes]:
-        packed = []
+    def _cached_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. In Arrow the cache takes a fraction of a dict's memory."""
+        known = pa.chunked_array([batch["piece"] for batch in self._cache], pieces.type)
+        matches = pc.index_in(known, pieces).fill_null(-1).to_numpy()
+        is_needed = np.split(matches >= 0, np.cumsum(lengths_of(self._cache)))
+        found = [batch["ids"].filter(needed) for batch, needed in zip(self._cache, is_needed)]
+        places = matches[matches >= 0]
+        unknown = np.delete(np.arange(len(pieces)), places)
+        found.append(self._ids(pieces.take(unknown).to_numpy(zero_copy_only=False)))
+        if len(unknown):
+            self._remember(pa.record_batch({"piece": pieces.take(unknown), "ids": found[-1]}))
+        return pa.concat_arrays(found).take(np.argsort(np.append(places, unknown)))
+
+    def _remember(self, batch: pa.RecordBatch) -> None:
+        self._cache.append(batch)
+        while sum(max(held.nbytes, LEAST_BATCH_BYTES) for held in self._cache) > MAX_CACHE_BYTES:
+            # The oldest pieces are the frequent ones, and the newest suit the texts at hand.
+            del self._cache[len(self._cache) // 2]
+
+    def _ids(self, texts: Sequence[bytes]) -> pa.Array:
+        encoded = []
         for first in range(0, len(texts), PIECES_PER_CALL):
             batch = texts[first : first + PIECES_PER_CALL]
             batch = [text.decode(errors="replace") for text in batch]
             encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            packed += [np.array(encoding.ids, np.uint32).tobytes() for encoding in encodings]
-        return packed
+            encoded.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+        return pa.chunked_array(encoded, _IDS).combine_chunks()
 
 
 @functools.lru_cache(maxsize=1)
