@@ -191,7 +191,8 @@ def _winnowed(text: Column, window: int, spans: Sequence[int], wanted: Broadcast
         split = (split_words(some, ALPHANUMERIC) for some in slices(texts))
         return pa.concat_arrays([_seeds(words, window, spans, bitmap) for words in split])
 
-    return winnowed(text)
+    # Catalyst would otherwise run it a second time, in a second worker, for the filters it infers.
+    return winnowed.asNondeterministic()(text)
 
 
 def _seeds(words: Words, window: int, spans: Sequence[int], bitmap: np.ndarray | None) -> pa.Array:
