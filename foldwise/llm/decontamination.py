@@ -16,10 +16,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.rows import column, row_key, unused_name, utf8
+from foldwise.llm.rows import column, prepare_workers, row_key, unused_name, utf8
 from foldwise.llm.texts import ALPHANUMERIC, Words, list_array, ranges, slices, split_words
 from foldwise.runtime import materialize
-from foldwise.workers import ship_package
 
 FILTER_BITS_PER_HASH = 4096
 MAX_FILTER_BITS = 1 << 28
@@ -116,7 +115,7 @@ def _overlap(
 ) -> DataFrame:
     if window < 1:
         raise ValueError(f"A window needs at least one word, not {window}")
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     items = materialize(_item_seeds(benchmark, window, item_id, item_text), "item-seeds")
     n_seeds, spans = items.agg(F.count("*"), F.collect_set("span")).first()
     winnowed = _winnowed(utf8(text), window, spans or [window], _hash_filter(items, n_seeds))

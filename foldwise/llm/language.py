@@ -20,10 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldwise.llm.rows import column, uniform, unpack, utf8
+from foldwise.llm.rows import column, prepare_workers, uniform, unpack, utf8
 from foldwise.llm.texts import lengths_of, list_array, slices
 from foldwise.runtime import materialize
-from foldwise.workers import ship_package
 
 UNDETERMINED = "und"
 MAX_NGRAM = 3
@@ -76,7 +75,7 @@ class LanguageModel:
         return documents.where(~_is_rejected(distance, max_distance))
 
     def _verdict(self, spark: SparkSession, text: str) -> Column:
-        ship_package(spark)
+        prepare_workers(spark)
         model = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang_pred string, score double, distance double")
@@ -114,7 +113,7 @@ def fit_language_model(
     """
     if min(max_texts_per_language, centroids_per_language) < 1:
         raise ValueError("Each language needs at least one text and one centroid")
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     rows = labelled.where(column(label).isNotNull() & column(text).rlike(r"\p{L}")).select(
         column(label).cast("string").alias("language"), utf8(text).alias("text")
     )

@@ -1,11 +1,25 @@
-"""Column expressions that the corpus operators share."""
+"""Column expressions and small plan steps that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql import quote
+from foldwise.workers import ship_package
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and have texts reach Python in small batches unless the session says how.
+
+    Spark's default suits narrow rows. With texts, each task would hold several copies of 64 MB
+    outside the heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
 def column(name: str) -> Column:

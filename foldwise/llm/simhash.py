@@ -18,11 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.components import connected_components, spanning_links
-from foldwise.llm.rows import column, row_key, unpack, utf8
+from foldwise.llm.rows import column, prepare_workers, row_key, unpack, utf8
 from foldwise.llm.texts import NOT_SPACE, offsets_of, ranges, slices, split_words
 from foldwise.operators.lookup import lookup
 from foldwise.runtime import materialize
-from foldwise.workers import ship_package
 
 HASH_SEED = 42
 TILE_ROWS = 512
@@ -109,7 +108,7 @@ def fingerprint_links(distinct: DataFrame, radius: int) -> DataFrame:
 
     ``distinct`` has a ``fingerprint`` column without repeats and is read several times.
     """
-    ship_package(distinct.sparkSession)
+    prepare_workers(distinct.sparkSession)
     n_segments = _segments_for(distinct.count(), radius)
     cells = distinct.select("fingerprint", _population_counts(n_segments).alias("cell"))
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias("n_tiles"))
@@ -153,7 +152,7 @@ def _classify(
     """Each row's key and fingerprint; each fingerprint's least key and that of its class."""
     if shingle_words < 1 or not 0 <= radius <= 64:
         raise ValueError("A shingle needs a word, and the radius must lie between 0 and 64")
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:

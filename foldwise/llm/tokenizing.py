@@ -12,9 +12,9 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from foldwise.llm.rows import prepare_workers
 from foldwise.llm.texts import binary_array, lengths_of, offsets_of, slices
 from foldwise.sources.storage import read_text
-from foldwise.workers import ship_package
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ENCODING_SLICE_BYTES = 1 << 21
@@ -37,7 +37,7 @@ _MAY_START_PIECE = bytes(byte in b" \n.," for byte in range(256))
 
 def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a vocabulary file to the executors; by default the one in ``$TOKENIZER_DIR``."""
-    ship_package(spark)
+    prepare_workers(spark)
     path = str(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     location = path if "://" in path else f"file://{os.path.abspath(path)}"
     return spark.sparkContext.broadcast(read_text(spark, location))
