@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from foldwise.llm.texts import ranges
+
 NONE = -1
 BATCH_ROWS = 256
 EXPANSIONS_PER_STEP = 4
@@ -57,7 +59,7 @@ class Graph:
                 among = self.vectors[members] @ self.vectors[members].T
                 peers = members[np.argsort(-among, axis=1)[:, : layer.shape[1] // 2]]
                 candidates = np.hstack([found[: len(members)], peers])
-                layer[members] = self._select(members, candidates, layer.shape[1])
+                self._relink(layer, members, candidates, layer.shape[1] // 2)
                 self._link_back(layer, members)
 
     def _search_layer(
@@ -105,7 +107,9 @@ class Graph:
         keys[places] = (bits ^ bits >> 31 & 0x7FFFFFFF) << 32 | present << 1
         return keys.reshape(nodes.shape)
 
-    def _select(self, nodes: np.ndarray, candidates: np.ndarray, width: int) -> np.ndarray:
+    def _relink(
+        self, layer: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, n_links: int
+    ) -> None:
         """Prefer candidates that are nearer to the node than to any better one already preferred.
 
         That keeps links leading out of a dense group. The nearest of the rest fill free places.
@@ -121,26 +125,30 @@ class Graph:
         for place in range(candidates.shape[1] - 1):
             later = slice(place + 1, None)
             passed_over[:, later] |= covers[:, place, later] & ~passed_over[:, place, None]
-        order = np.argsort(passed_over, axis=1, kind="stable")[:, :width]
-        chosen = np.full((len(nodes), width), NONE)
-        chosen[:, : order.shape[1]] = np.take_along_axis(candidates, order, axis=1)
-        return chosen
+        order = np.argsort(passed_over, axis=1, kind="stable")[:, :n_links]
+        layer[nodes] = NONE
+        layer[nodes, : order.shape[1]] = np.take_along_axis(candidates, order, axis=1)
 
     def _link_back(self, layer: np.ndarray, nodes: np.ndarray) -> None:
-        """Offer each new node to its neighbours, which choose their links afresh."""
+        """Link each new node's neighbours to it. One without room chooses afresh, leaving some."""
         sources, places = np.nonzero(layer[nodes] != NONE)
-        targets = layer[nodes[sources], places]
+        targets, width = layer[nodes[sources], places], layer.shape[1]
         by_target = np.argsort(targets, kind="stable")
         sources = nodes[sources[by_target]]
         targets, firsts, counts = np.unique(targets[by_target], True, return_counts=True)
-        sizes = 1 << np.frexp(counts - 1)[1]
-        for size in np.unique(sizes):
+        n_links = np.count_nonzero(layer[targets] != NONE, axis=1)
+        fits = n_links + counts <= width
+        free_places = ranges(targets[fits] * width + n_links[fits], counts[fits])
+        layer.put(free_places, sources[ranges(firsts[fits], counts[fits])])
+
+        sizes = np.where(fits, 0, 1 << np.frexp(counts - 1)[1])
+        for size in np.unique(sizes[~fits]):
             alike, slots = np.flatnonzero(sizes == size), np.arange(size)
             for rows in np.array_split(alike, -(-len(alike) // BATCH_ROWS)):
                 offers = sources.take(firsts[rows, None] + slots, mode="clip")
                 offers[slots >= counts[rows, None]] = NONE
                 candidates = np.hstack([layer[targets[rows]], offers])
-                layer[targets[rows]] = self._select(targets[rows], candidates, layer.shape[1])
+                self._relink(layer, targets[rows], candidates, width - width // 8)
 
 
 def _nodes_of(keys: np.ndarray) -> np.ndarray:

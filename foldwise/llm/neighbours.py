@@ -20,7 +20,7 @@ from foldwise.llm.texts import offsets_of, ranges
 from foldwise.runtime import new_folder
 from foldwise.workers import ship_package
 
-VALUES_PER_SHARD = 1 << 21
+VALUES_PER_SHARD = 1 << 20
 VALUES_PER_QUERY_BLOCK = 1 << 20
 ROW_VALUES = 16
 MIN_SHARDS = 6
@@ -81,7 +81,7 @@ class VectorIndex:
         self,
         queries: DataFrame,
         k: int,
-        beam_width: int | None = 128,
+        beam_width: int | None = 160,
         skip_own_id: bool = False,
         id_column: str = "vec_id",
         vector: str = "embedding",
