@@ -9,12 +9,12 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from foldwise.llm.rows import column, utf8
+from foldwise.llm.rows import column, task_for_each, utf8
 from foldwise.llm.texts import slices
 from foldwise.runtime import materialize
 from foldwise.workers import ship_package
@@ -71,18 +71,16 @@ def score_in_chunks(
     id_field = StructField("id", documents.schema[id_column].dataType)
     result = StructType([id_field, *StructType.fromDDL(schema)])
     arrow_schema, key_type = to_arrow_schema(result), dict(table.dtypes)["key"]
-    chunks = _chunks(documents.select(column(id_column).alias("id"), utf8(text).alias("text")))
-    requests = chunks.applyInArrow(request, f"asker long, key {key_type}")
-    answers = requests.join(table, "key").groupBy("asker")
+    rows = documents.select(column(id_column).alias("id"), utf8(text).alias("text"))
+    rows, n_chunks = _spreadable(rows)
+    chunk = F.pmod(F.xxhash64("*"), F.lit(n_chunks)).cast("int")
+    chunks = task_for_each(rows, "chunk", chunk, n_chunks)
+    requests = chunks.applyInArrow(request, f"asker int, key {key_type}")
+    answers = task_for_each(requests.join(table, "key"), "asker", F.col("asker"), n_chunks)
     scores = chunks.cogroup(answers).applyInArrow(score_chunk, result)
     return scores.withColumnRenamed("id", id_column)
 
 
-def _chunks(rows: DataFrame) -> GroupedData:
-    rows, n_chunks = _spreadable(rows)
-    return rows.withColumn("chunk", F.pmod(F.xxhash64("*"), F.lit(n_chunks))).groupBy("chunk")
-
-
 def _spreadable(rows: DataFrame) -> tuple[DataFrame, int]:
     """The rows, numbered if repeats of one would overfill a chunk, and the chunks they need."""
     size = F.max(F.octet_length("text")).cast("long") + ROW_BYTES

@@ -11,11 +11,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.hnsw import BATCH_ROWS, NONE, Graph
-from foldwise.llm.rows import column
+from foldwise.llm.rows import column, task_for_each
 from foldwise.llm.texts import offsets_of, ranges
 from foldwise.runtime import new_folder
 from foldwise.workers import ship_package
@@ -68,7 +68,7 @@ class VectorIndex:
             return pa.Table.from_pylist([shard | graph for graph in graphs])
 
         path = path or new_folder(spark, "vector-index")
-        shards = _task_for_each(usable, "shard", _hashed_part(n_shards), n_shards)
+        shards = task_for_each(usable, "shard", _hashed_part(n_shards), n_shards)
         shards.applyInArrow(build_shard, _SHARD).write.parquet(path)
         return cls.load(spark, path)
 
@@ -102,8 +102,8 @@ class VectorIndex:
         n_tasks, first_task = n_blocks * n_shards, _hashed_part(n_blocks) * n_shards
         every_block = F.explode(F.sequence("shard", F.lit(n_tasks - 1), F.lit(n_shards)))
         every_shard = F.explode(F.sequence(first_task, first_task + n_shards - 1))
-        shards = _task_for_each(self.shards, "task", every_block, n_tasks)
-        blocks = _task_for_each(usable, "task", every_shard, n_tasks)
+        shards = task_for_each(self.shards, "task", every_block, n_tasks)
+        blocks = task_for_each(usable, "task", every_shard, n_tasks)
 
         def search_shard(graphs: pa.Table, block: pa.Table) -> pa.Table:
             found = [_FOUND.empty_table()]
@@ -148,11 +148,6 @@ def _hashed_part(n_parts: int) -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(n_parts)).cast("int")
 
 
-def _task_for_each(rows: DataFrame, name: str, number: Column, n_tasks: int) -> GroupedData:
-    """Group rows by a number below ``n_tasks``; hashing it would leave some tasks with several."""
-    return rows.withColumn(name, number).repartitionById(n_tasks, name).groupBy(name)
-
-
 def _by_length(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The ids, ascending, and the vectors of the rows of each vector length."""
     rows = rows.sort_by("id")

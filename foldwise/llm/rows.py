@@ -1,6 +1,6 @@
 """Column expressions and small plan steps that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql import quote
@@ -64,3 +64,8 @@ def unpack(frame: DataFrame, packed: str, *added: str) -> DataFrame:
     """
     fields = [name for name in frame.schema[packed].dataType.names if name.lower() not in added]
     return frame.select(*(F.col(packed)[name].alias(name) for name in fields), *added)
+
+
+def task_for_each(rows: DataFrame, name: str, number: Column, n_tasks: int) -> GroupedData:
+    """Group rows by a number below ``n_tasks``; hashing it would leave some tasks with several."""
+    return rows.withColumn(name, number).repartitionById(n_tasks, name).groupBy(name)
