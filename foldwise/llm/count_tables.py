@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from foldwise.llm.rows import column, task_for_each, utf8
+from foldwise.llm.rows import column, prepare_workers, task_for_each, utf8
 from foldwise.llm.texts import slices
 from foldwise.runtime import materialize
-from foldwise.workers import ship_package
 
 CHUNK_BYTES = 24 << 20
 ROW_BYTES = 64
@@ -30,7 +29,7 @@ Scorer = Callable[[list[bytes]], dict]
 
 def count_keys(documents: DataFrame, text: str, keys_of: KeysOf, key_type: str) -> DataFrame:
     """``key`` and ``count`` over all texts. Tasks add up their own keys before the shuffle."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _tally(map(keys_of, _text_slices(batches)))
@@ -67,7 +66,7 @@ def score_in_chunks(
         scores = [pa.table(score_texts(some)) for some in _text_slices(rows.to_batches())]
         return pa.concat_tables(scores).add_column(0, "id", rows["id"]).cast(arrow_schema)
 
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     id_field = StructField("id", documents.schema[id_column].dataType)
     result = StructType([id_field, *StructType.fromDDL(schema)])
     arrow_schema, key_type = to_arrow_schema(result), dict(table.dtypes)["key"]
