@@ -2,7 +2,8 @@
 
 A byte is predicted from the longest context that training saw. If it never followed that context,
 an escape is coded and the next shorter context is tried, without the bytes that the longer one has
-ruled out. Below the empty context all remaining symbols are equally likely.
+ruled out. Below the empty context all remaining symbols are equally likely. :class:`PpmModel` is
+trained on a corpus, while :func:`adaptive_scores` learns from each text as it codes it.
 
 The trie is a table with a row for each context. A key packs the path from the root, latest byte
 lowest, at nine bits a symbol: 1 to 256 for bytes and ``BOUNDARY`` before the start and at the end
@@ -11,6 +12,7 @@ of a text. No symbol is 0, so dropping the highest one gives the parent.
 
 import functools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.count_tables import count_keys, score_in_chunks
-from foldwise.llm.texts import lengths_of, offsets_of, ranges
+from foldwise.llm.rows import column, prepare_workers, utf8
+from foldwise.llm.texts import lengths_of, offsets_of, ranges, slices
 from foldwise.runtime import materialize
 
 SYMBOL_BITS = 9
 BOUNDARY = N_SYMBOLS = 257
 MAX_ORDER = 6
+ADAPTIVE_SLICE_BYTES = 1 << 15
 
 # For each distinct symbol of a context: what its count gives up, and what the escape gains.
 # Method C is that of Moffat (1990), and D that of Howard (1993).
@@ -48,8 +52,7 @@ class PpmModel:
         ``fold_case`` puts A to Z in lower case, here and in scoring. A null text is empty, and
         repeats count each time. An empty table gives a model in which all symbols are alike.
         """
-        if not 0 <= order <= MAX_ORDER:
-            raise ValueError(f"The order must lie between 0 and {MAX_ORDER}, not {order}")
+        _require_order(order)
         grams_of = functools.partial(_grams, order=order, fold_case=fold_case)
         longest = F.shiftright("key", SYMBOL_BITS)
         path = F.array(*(longest.bitwiseAND(_mask(depth)) for depth in range(order + 1)))
@@ -74,8 +77,7 @@ class PpmModel:
         row, also if its id is null or repeated. Other columns are ignored. An empty table gives no
         rows.
         """
-        if escape not in ESCAPE_METHODS:
-            raise ValueError(f"The escape method is one of {list(ESCAPE_METHODS)}, not {escape!r}")
+        _require_escape(escape)
         settings = {"order": self.order, "fold_case": self.fold_case}
         scores = score_in_chunks(
             documents,
@@ -86,7 +88,67 @@ class PpmModel:
             functools.partial(_Coder, escape=escape, **settings),
             "n_bytes long, code_bits double",
         )
-        return scores.withColumn("score", -math.log10(2) * F.col("code_bits"))
+        return _with_score(scores)
+
+
+def adaptive_scores(
+    documents: DataFrame,
+    order: int = 4,
+    escape: str = "D",
+    fold_case: bool = False,
+    id_column: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """Like :meth:`PpmModel.score`, but each text is coded with a trie of its own earlier bytes.
+
+    This measures how far a text repeats itself, in any language, without training or a shuffle.
+    Long texts are coded whole, and a null or empty text is its end alone. Each input row gets a
+    row, also if its id is null or repeated. Other columns are ignored. An empty table gives no
+    rows.
+    """
+    _require_order(order)
+    _require_escape(escape)
+    prepare_workers(documents.sparkSession)
+
+    @F.arrow_udf("double")
+    def code_bits(texts: pa.Array) -> pa.Array:
+        batches = slices(texts, ADAPTIVE_SLICE_BYTES)
+        bits = [_adaptive_bits(some, order, fold_case, escape) for some in batches]
+        return pa.chunked_array(bits, pa.float64()).combine_chunks()
+
+    scores = documents.select(
+        column(id_column),
+        F.octet_length(utf8(text)).cast("long").alias("n_bytes"),
+        code_bits(utf8(text)).alias("code_bits"),
+    )
+    return _with_score(scores)
+
+
+def _require_order(order: int) -> None:
+    if not 0 <= order <= MAX_ORDER:
+        raise ValueError(f"The order must lie between 0 and {MAX_ORDER}, not {order}")
+
+
+def _require_escape(escape: str) -> None:
+    if escape not in ESCAPE_METHODS:
+        raise ValueError(f"The escape method is one of {list(ESCAPE_METHODS)}, not {escape!r}")
+
+
+def _with_score(scores: DataFrame) -> DataFrame:
+    return scores.withColumn("score", -math.log10(2) * F.col("code_bits"))
+
+
+def _step_probabilities(
+    counts: np.ndarray, open_total: np.ndarray, n_open: np.ndarray, escape: str
+) -> np.ndarray:
+    """The chance of each symbol in one context, or of the escape where its count is zero.
+
+    The open followers are those that no longer context ruled out. Without any, escape is certain.
+    """
+    discount, escape_weight = ESCAPE_METHODS[escape]
+    mass = open_total + (escape_weight - discount) * n_open
+    weight = np.where(counts > 0, counts - discount, escape_weight * n_open)
+    return np.divide(weight, mass, np.ones(len(mass)), where=n_open > 0)
 
 
 def _mask(n_symbols: int) -> int:
@@ -148,17 +210,15 @@ class _Coder:
         return {"n_bytes": lengths, "code_bits": totals}
 
     def _probabilities(self, grams: np.ndarray) -> np.ndarray:
-        discount, escape_weight = ESCAPE_METHODS[self._escape]
         probabilities, pending = np.ones(len(grams)), np.arange(len(grams))
         n_excluded, excluded_total = np.zeros((2, len(grams)))
         for depth in range(self._order, -1, -1):
             edges = grams[pending] & _mask(depth + 1)
             counts = self._counts[edges]
             total, n_followers, total_in_parent = self._nodes[edges >> SYMBOL_BITS].T
-            n_open = n_followers - n_excluded
-            mass = total - excluded_total + (escape_weight - discount) * n_open
-            weight = np.where(counts > 0, counts - discount, escape_weight * n_open)
-            probabilities[pending] *= np.divide(weight, mass, np.ones(len(mass)), where=n_open > 0)
+            probabilities[pending] *= _step_probabilities(
+                counts, total - excluded_total, n_followers - n_excluded, self._escape
+            )
             escaped = counts == 0
             pending = pending[escaped]
             n_excluded, excluded_total = n_followers[escaped], total_in_parent[escaped]
@@ -176,3 +236,65 @@ class _SortedMap:
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         places = np.searchsorted(self._keys, keys)
         return self._values.take(np.where(self._keys[places] == keys, places, -1), axis=0)
+
+
+def _adaptive_bits(texts: list[bytes], order: int, fold_case: bool, escape: str) -> np.ndarray:
+    """The code length of each text. All symbols descend through the context lengths together."""
+    grams, n_symbols = _grams(texts, order, fold_case).to_numpy(), lengths_of(texts) + 1
+    owners = np.repeat(np.arange(len(texts)), n_symbols)
+    probabilities, pending, longer = np.ones(len(grams)), np.arange(len(grams)), None
+    for depth in range(order, -1, -1):
+        level = _GrowingLevel(grams & _mask(depth + 1), owners)
+        counts, total, n_open = level.before(pending)
+        if longer:
+            for rows, followers in longer.earlier_followers(pending):
+                total[rows] -= level.occurrences(followers, before=pending[rows])
+                n_open[rows] -= 1
+        probabilities[pending] *= _step_probabilities(counts, total, n_open, escape)
+        pending, longer = pending[counts == 0], level
+    *_, n_excluded = longer.before(pending)
+    probabilities[pending] /= N_SYMBOLS - n_excluded
+    return np.add.reduceat(-np.log2(probabilities), offsets_of(n_symbols)[:-1])
+
+
+class _GrowingLevel:
+    """One level of each text's trie, as it stood before any place of that text.
+
+    ``edges`` has the context and symbol at each place. A stable sort lists equal ones in the order
+    of the text, so their count at some place is a rank within that run.
+    """
+
+    def __init__(self, edges: np.ndarray, owners: np.ndarray):
+        by_edge, self._edge_starts, self._counts = _runs(edges, owners)
+        self._timeline = self._edge_starts[by_edge] * len(edges) + by_edge
+        by_context, context_starts, self._totals = _runs(edges >> SYMBOL_BITS, owners)
+        is_debut = self._counts[by_context] == 0
+        n_debuts = offsets_of(is_debut)
+        self._debuts, self._first_debut = by_context[is_debut], n_debuts[context_starts]
+        self._n_followers = n_debuts[context_starts + self._totals] - self._first_debut
+
+    def before(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The counts of each place's edge and context so far, and the context's followers."""
+        return self._counts[places], self._totals[places], self._n_followers[places]
+
+    def earlier_followers(self, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each ``n``: which ``places`` have an ``n``th follower, and where it first came."""
+        rows, n_followers = np.arange(len(places)), self._n_followers[places]
+        for nth in range(n_followers.max(initial=0)):
+            rows = rows[n_followers[rows] > nth]
+            yield rows, self._debuts[self._first_debut[places[rows]] + nth]
+
+    def occurrences(self, places: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """How often the edge at each of ``places`` occurs ahead of the matching place."""
+        starts = self._edge_starts[places]
+        return np.searchsorted(self._timeline, starts * len(self._timeline) + before) - starts
+
+
+def _runs(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places in runs of one key and text; and for each place, its run's start and its rank."""
+    order, steps = np.argsort(keys, kind="stable"), np.arange(len(keys))
+    is_first = (np.diff(keys[order], prepend=-1) != 0) | (np.diff(owners[order], prepend=-1) != 0)
+    firsts = np.maximum.accumulate(steps * is_first)
+    starts, ranks = np.empty((2, len(keys)), np.int64)
+    starts[order], ranks[order] = firsts, steps - firsts
+    return order, starts, ranks

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from foldwise.llm import count_tables
-from foldwise.llm.ppm import PpmModel
+from foldwise.llm.ppm import PpmModel, adaptive_scores
 from foldwise.llm.unigram import UnigramModel
 from tests.llm.samples import DOCUMENTS, ODD_ROWS, prose, spaced_words, with_clashing_columns
 from tests.support import assert_rows
@@ -19,7 +19,7 @@ def events(text, order):
         yield [symbols[at - depth : at] for depth in range(order, -1, -1)], symbols[at]
 
 
-def plain_code_bits(training, text, order, escape):
+def plain_code_bits(training, text, order, escape, adaptive=False):
     trie, bits = defaultdict(Counter), 0.0
     for contexts, symbol in (event for known in training for event in events(known, order)):
         for context in contexts:
@@ -37,6 +37,9 @@ def plain_code_bits(training, text, order, escape):
             excluded |= weights.keys()
         else:
             bits += math.log2(257 - len(excluded))
+        if adaptive:
+            for context in contexts:
+                trie[context][symbol] += 1
     return bits
 
 
@@ -53,6 +56,24 @@ def test_code_lengths_equal_a_plain_coder(table, monkeypatch, order, escape):
     assert_rows(model.score(with_clashing_columns(table(SHORT_ROWS, DOCUMENTS)), escape), expected)
 
 
+@pytest.mark.parametrize(("order", "escape"), [(0, "C"), (2, "C"), (4, "D"), (6, "D")])
+def test_adaptive_code_lengths_equal_a_plain_coder(table, order, escape):
+    rows = [*SHORT_ROWS, (70, prose(5, 6000), None, None), (71, "\0a\0a\0\0", None, None)]
+    expected = [
+        (doc_id, len((text or "").encode()), bits, -bits * math.log10(2))
+        for doc_id, text, *_ in rows
+        for bits in [plain_code_bits([], text, order, escape, adaptive=True)]
+    ]
+    documents = with_clashing_columns(table(rows, DOCUMENTS)).coalesce(1)
+    assert_rows(adaptive_scores(documents, order, escape), expected)
+
+
+def test_a_text_that_repeats_itself_has_a_short_adaptive_code(table):
+    rows = [(1, prose(3, 2000), None, None), (2, prose(3, 20) * 3000, None, None)]
+    varied, looping = sorted(adaptive_scores(table(rows, DOCUMENTS)).collect())
+    assert looping.code_bits / looping.n_bytes < varied.code_bits / varied.n_bytes / 5
+
+
 def test_exclusion_in_a_case_worked_by_hand(table):
     model = PpmModel.fit(table([(1, "aab", None, None)], DOCUMENTS), order=1)
     # "b" escapes the start (1/2) and, with "a" ruled out, has 1 of 2 + 2; the end then has 1/2.
@@ -86,3 +107,4 @@ def test_empty_tables(table, no_documents):
     assert PpmModel.fit(no_documents).score(rows).first().score == pytest.approx(-7.2297994)
     assert_rows(UnigramModel.fit(no_documents).score(rows), [(1, 2, 0, 0.0)])
     assert PpmModel.fit(rows).score(no_documents).count() == 0
+    assert adaptive_scores(no_documents).collect() == []
