@@ -1,5 +1,6 @@
 """Exploratory reports over whole tables: distributions, gaps, and how features meet the label."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,10 @@ from foldwise.functions.sql import chain, literal, number, pick, quote, without_
 from foldwise.operators.ranking import with_running_total
 from foldwise.operators.stats.group_medians import summarize_groups
 from foldwise.operators.stats.quantiles import histograms, quantiles, values_at_ranks
-from foldwise.runtime import local_table
+from foldwise.runtime import fetch, local_table
 
 QUARTILES = (0.25, 0.5, 0.75)
+MAX_LISTED_BINS = 4096
 
 
 def _share_of(count: str, table: DataFrame) -> Column:
@@ -25,11 +27,21 @@ def _categories(table: DataFrame, columns: Sequence[str], *carried: str) -> Data
     return melt(table, [f"string({without_nan(name, types[name])})" for name in columns], *carried)
 
 
+def _accumulate_bins(counts: DataFrame) -> DataFrame:
+    """Add ``reached``, the rows up to each bin. Only very many bins are worth a range shuffle."""
+    bins = fetch(counts.orderBy("bin_start").limit(MAX_LISTED_BINS + 1))
+    if len(bins) > MAX_LISTED_BINS:
+        return with_running_total(counts, "bin_start", "n_rows", "reached")
+    totals = itertools.accumulate(n_rows for _, n_rows in bins)
+    rows = [(*counted, total) for counted, total in zip(bins, totals)]
+    return local_table(counts.sparkSession, rows, "bin_start bigint, n_rows bigint, reached bigint")
+
+
 def histogram(table: DataFrame, column: str, width: int) -> DataFrame:
     """Rows in each non-empty bin of the given width, with their share and cumulative share."""
     binned = table.selectExpr(f"{width} * floor({number(column)} / {width}) AS bin_start")
     counts = aggregate(binned, ["bin_start"], "count(*) AS n_rows")
-    return with_running_total(counts, "bin_start", "n_rows", "reached").select(
+    return _accumulate_bins(counts).select(
         "bin_start",
         "n_rows",
         _share_of("n_rows", table).alias("row_share"),

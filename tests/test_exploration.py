@@ -2,6 +2,9 @@
 
 import math
 
+import pytest
+
+from foldwise.operators.stats import exploration
 from foldwise.operators.stats.correlation import pairwise_correlations
 from foldwise.operators.stats.exploration import find_unseen, label_by_quantile
 from tests.support import assert_rows
@@ -13,6 +16,14 @@ def test_each_pair_is_correlated_over_its_own_rows(table):
     assert_rows(found, [("a", "b", 3, 0.5), ("a", "c", 3, -30 / 912**0.5), ("b", "c", 2, None)])
 
 
+@pytest.mark.parametrize("max_listed_bins", [2, 3])
+def test_shares_add_up_alike_over_few_and_many_bins(table, monkeypatch, max_listed_bins):
+    monkeypatch.setattr(exploration, "MAX_LISTED_BINS", max_listed_bins)
+    found = exploration.histogram(table([(100.0,), (5.0,), (-0.5,), (9.9,)], "y double"), "y", 5)
+    assert_rows(found, [(-5, 1, 0.25, 0.25), (5, 2, 0.5, 0.75), (100, 1, 0.25, 1.0)])
+    assert exploration.histogram(table([], "y double"), "y", 5).isEmpty()
+
+
 def test_equal_values_share_a_bin_and_gaps_have_their_own(table):
     rows = [(1.0, 10.0), (1.0, 20.0), (1.0, 60.0), (2.0, 5.0), (3.0, 7.0), (None, 1.0)]
     found = label_by_quantile(table([*rows, (math.nan, 3.0)], "x double, y double"), ["x"], "y", 2)
