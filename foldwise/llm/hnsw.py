@@ -15,6 +15,7 @@ NONE = -1
 BATCH_ROWS = 256
 EXPANSIONS_PER_STEP = 4
 GATHER_VALUES = 1 << 17
+MAX_DOUBLINGS = 4
 
 _EMPTY = np.iinfo(np.int64).max
 
@@ -48,6 +49,22 @@ class Graph:
             found = self._search_layer(layer, queries, found, EXPANSIONS_PER_STEP)
         return self._search_layer(self.layers[0], queries, found, beam_width)
 
+    def recall(self, queries: np.ndarray, k: int, beam_width: int) -> float:
+        """The share of a batch of queries' ``k`` nearest nodes that is found; ties count alike."""
+        k, products = min(k, len(self.vectors)), queries @ self.vectors.T
+        least = np.partition(products, -k, axis=1)[:, [-k]]
+        found = self.search(queries, beam_width)[:, :k]
+        scores = np.take_along_axis(products, found, axis=1)
+        return float(np.mean((found != NONE) & (scores >= least - 1e-6 * np.abs(least))))
+
+    def sufficient_beam(self, probes: np.ndarray, k: int, beam_width: int, recall: float) -> int:
+        """``beam_width``, doubled until the probes reach ``recall`` or ``MAX_DOUBLINGS`` times."""
+        for _ in range(MAX_DOUBLINGS):
+            if beam_width >= len(self.vectors) or self.recall(probes, k, beam_width) >= recall:
+                break
+            beam_width *= 2
+        return beam_width
+
     def _insert(self, nodes: np.ndarray, beam_width: int) -> None:
         found = np.zeros((len(nodes), 1), np.int64)
         for layer in reversed(self.layers):

@@ -3,8 +3,12 @@
 Rows are hashed into shards of bounded size, so a dense group is spread over all of them. A shard is
 one row of flat arrays. Queries travel in blocks, a task searches one shard for one block, and only
 each shard's best few are shuffled to be merged.
+
+The beam that a graph needs grows with its size and with the spread of the vectors. Each task
+therefore compares ``N_PROBES`` of its queries with brute force first, and widens its beam to suit.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,13 +24,14 @@ from foldwise.llm.texts import offsets_of, ranges
 from foldwise.runtime import new_folder
 from foldwise.workers import ship_package
 
-VALUES_PER_SHARD = 1 << 20
-VALUES_PER_QUERY_BLOCK = 1 << 20
+VALUES_PER_SHARD = 1 << 22
+VALUES_PER_QUERY_BLOCK = 1 << 22
 ROW_VALUES = 16
 MIN_SHARDS = 6
+N_PROBES = 64
 
 _SHARD = (
-    "shard int, dimensions int, vectors array<double>, neighbours array<array<int>>, "
+    "shard int, dimensions int, vectors binary, neighbours array<array<int>>, "
     "degrees array<long>, ids array<long>, n_copies array<long>"
 )
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -85,13 +90,15 @@ class VectorIndex:
         skip_own_id: bool = False,
         id_column: str = "vec_id",
         vector: str = "embedding",
+        target_recall: float = 0.95,
     ) -> DataFrame:
         """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         The score is the inner product of the original vectors in double precision. Ranks count
-        from 1, and ties go to the smaller id. A wider beam finds more and costs more, and ``None``
-        compares with every row. Unusable queries, as in :meth:`build`, give no rows. A query meets
-        only vectors of its own length. Where an id has several vectors, its best score counts.
+        from 1, and ties go to the smaller id. The beam starts at ``beam_width`` and grows, up to
+        sixteen times, in shards whose probes miss ``target_recall``; ``None`` compares with every
+        row. Unusable queries, as in :meth:`build`, give no rows. A query meets only vectors of its
+        own length. Where an id has several vectors, its best score counts.
         """
         if k < 1:
             raise ValueError(f"A search needs at least one neighbour, not {k}")
@@ -105,12 +112,18 @@ class VectorIndex:
         shards = task_for_each(self.shards, "task", every_block, n_tasks)
         blocks = task_for_each(usable, "task", every_shard, n_tasks)
 
+        # Rows are dealt at random, so a shard seldom holds over twice its share of the nearest.
+        n_probed = min(k, 2 * -(-k // n_shards)) + skip_own_id
+
         def search_shard(graphs: pa.Table, block: pa.Table) -> pa.Table:
             found = [_FOUND.empty_table()]
             for ids, vectors in _by_length(block):
                 stored = graphs.filter(graphs["dimensions"].to_numpy() == vectors.shape[1])
                 if len(stored):
-                    found.append(_search(stored, ids, vectors, k, beam_width, skip_own_id))
+                    shard, width = _Shard(stored), beam_width
+                    if width is not None:
+                        width = shard.beam_for(vectors, n_probed, max(width, k + 1), target_recall)
+                    found.append(shard.search(ids, vectors, k, width, skip_own_id))
             return pa.concat_tables(found)
 
         schema = "query_id long, vec_id long, score double"
@@ -130,13 +143,15 @@ class VectorIndex:
 
 
 def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
+    """Vectors in single precision stay so, which halves what is shuffled and stored."""
+    is_single = rows.select(column(vector)).dtypes[0][1] == "array<float>"
+    largest = F.greatest(F.abs(F.array_max("vector")), F.abs(F.array_min("vector")))
+    # A null component leaves it unknown whether the vector holds NaN, which fails the filter too.
+    is_complete = ~F.array_contains("vector", F.lit(math.nan).cast("float"))
     return rows.select(
         column(id_column).cast("long").alias("id"),
-        column(vector).cast("array<double>").alias("vector"),
-    ).where(
-        "id IS NOT NULL AND exists(vector, x -> x <> 0)"
-        " AND forall(vector, x -> abs(x) < double('inf'))"
-    )
+        column(vector).cast("array<float>" if is_single else "array<double>").alias("vector"),
+    ).where(F.isnotnull("id") & (largest > 0) & (largest < math.inf) & is_complete)
 
 
 def _parts_needed(usable: DataFrame, values_per_part: int) -> int:
@@ -171,7 +186,7 @@ def _index(ids: np.ndarray, vectors: np.ndarray, degree: int, beam_width: int, s
     nodes, ids = np.unique(np.stack([nodes, ids]), axis=1).copy()
     return {
         "dimensions": np.int32(vectors.shape[1]),
-        "vectors": distinct.ravel(),
+        "vectors": distinct.tobytes(),
         "neighbours": [layer.ravel() for layer in graph.layers],
         "degrees": [layer.shape[1] for layer in graph.layers],
         "ids": ids,
@@ -179,41 +194,54 @@ def _index(ids: np.ndarray, vectors: np.ndarray, degree: int, beam_width: int, s
     }
 
 
-def _search(
-    stored: pa.Table,
-    query_ids: np.ndarray,
-    queries: np.ndarray,
-    k: int,
-    beam_width: int,
-    skip_own_id: bool,
-) -> pa.Table:
-    names = ("vectors", "degrees", "ids", "n_copies")
-    vectors, degrees, ids, n_copies = (stored[name][0].values.to_numpy() for name in names)
-    vectors, first_ids = vectors.reshape(-1, queries.shape[1]), offsets_of(n_copies)
-    flat_layers = (layer.values.to_numpy() for layer in stored["neighbours"][0])
-    layers = [layer.reshape(-1, degree) for layer, degree in zip(flat_layers, degrees)]
-    graph = Graph(_in_single_precision(vectors, None), layers)
-    best = []
-    for first in range(0, len(queries), BATCH_ROWS):
-        batch = queries[first : first + BATCH_ROWS]
+class _Shard:
+    """One stored graph, with the original vectors and the ids of each node."""
+
+    def __init__(self, stored: pa.Table):
+        names = ("degrees", "ids", "n_copies")
+        degrees, self.ids, self.n_copies = (stored[name][0].values.to_numpy() for name in names)
+        self.first_ids = offsets_of(self.n_copies)
+        shape = len(self.n_copies), stored["dimensions"][0].as_py()
+        packed = stored["vectors"][0].as_py()
+        self.vectors = np.frombuffer(packed, f"f{len(packed) // math.prod(shape)}").reshape(shape)
+        flat_layers = (layer.values.to_numpy() for layer in stored["neighbours"][0])
+        layers = [layer.reshape(-1, degree) for layer, degree in zip(flat_layers, degrees)]
+        self.graph = Graph(_in_single_precision(self.vectors, None), layers)
+
+    def beam_for(self, queries: np.ndarray, k: int, beam_width: int, recall: float) -> int:
+        probes = _in_single_precision(queries[:: -(-len(queries) // N_PROBES)], 1)
+        return self.graph.sufficient_beam(probes, k, beam_width, recall)
+
+    def search(
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        beam_width: int | None,
+        skip_own_id: bool,
+    ) -> pa.Table:
+        best = []
+        for first in range(0, len(queries), BATCH_ROWS):
+            batch = queries[first : first + BATCH_ROWS].astype(np.float64)
+            # Twice as many as needed are scored exactly, since single precision can misorder them.
+            found = self._candidates(batch, 2 * k + 1, beam_width)
+            askers, nodes = np.nonzero(found != NONE)[0], found[found != NONE]
+            scores = sum(own[askers] * held[nodes] for own, held in zip(batch.T, self.vectors.T))
+            needed = np.minimum(self.n_copies[nodes], k + 1)
+            hits = pd.DataFrame(
+                {
+                    "query_id": np.repeat(query_ids[first + askers], needed),
+                    "vec_id": self.ids[ranges(self.first_ids[nodes], needed)],
+                    "score": np.repeat(scores, needed),
+                }
+            )
+            best.append(_nearest(hits[hits.query_id != hits.vec_id] if skip_own_id else hits, k))
+        return pa.Table.from_pandas(_nearest(pd.concat(best), k), _FOUND, preserve_index=False)
+
+    def _candidates(self, queries: np.ndarray, count: int, beam_width: int | None) -> np.ndarray:
         if beam_width is None:
-            found = np.argsort(-batch @ vectors.T, axis=1)
-        else:
-            found = graph.search(_in_single_precision(batch, 1), max(beam_width, k + 1))
-        # Twice as many as needed are scored exactly, since single precision can misorder them.
-        found = found[:, : 2 * k + 1]
-        askers, nodes = first + np.nonzero(found != NONE)[0], found[found != NONE]
-        scores = sum(queries[askers, at] * vectors[nodes, at] for at in range(vectors.shape[1]))
-        needed = np.minimum(n_copies[nodes], k + 1)
-        hits = pd.DataFrame(
-            {
-                "query_id": np.repeat(query_ids[askers], needed),
-                "vec_id": ids[ranges(first_ids[nodes], needed)],
-                "score": np.repeat(scores, needed),
-            }
-        )
-        best.append(_nearest(hits[hits.query_id != hits.vec_id] if skip_own_id else hits, k))
-    return pa.Table.from_pandas(_nearest(pd.concat(best), k), _FOUND, preserve_index=False)
+            return np.argsort(-queries @ self.vectors.T, axis=1)[:, :count]
+        return self.graph.search(_in_single_precision(queries, 1), beam_width)[:, :count]
 
 
 def _nearest(hits: pd.DataFrame, k: int) -> pd.DataFrame:

@@ -44,6 +44,25 @@ def test_a_graph_finds_the_neighbours_of_new_queries(make):
     assert np.mean([len(set(a) & set(b)) for a, b in zip(found, exact)]) >= 9
 
 
+def test_a_beam_that_is_too_narrow_is_widened(table):
+    vectors = unit_vectors(np.random.default_rng(2), 6000)
+    rows = table(enumerate(vectors.tolist()), VECTORS)
+    index, asked = VectorIndex.build(rows, degree=6), rows.where("vec_id % 50 = 0")
+    narrow = {"k": 10, "beam_width": 11, "skip_own_id": True}
+    assert index.recall(asked, **narrow, target_recall=0) < 0.8
+    assert index.recall(asked, **narrow) > 0.9
+
+
+def test_single_precision_vectors_are_stored_so_and_scored_in_double(table):
+    vectors = uneven_norms(np.random.default_rng(3), 300).astype(np.float32)
+    rows = table(enumerate(vectors.tolist()), "vec_id long, embedding array<float>")
+    index = VectorIndex.build(rows)
+    assert index.shards.selectExpr("sum(length(vectors))").first()[0] == vectors.nbytes
+    found = index.search(rows, 3).toPandas()
+    terms = vectors[found.query_id].astype(float) * vectors[found.vec_id]
+    assert len(found) == 900 and (found.score == terms.cumsum(axis=1)[:, -1]).all()
+
+
 def test_merged_shards_reach_the_recall_with_exact_scores(spark, table, monkeypatch, tmp_path):
     monkeypatch.setattr(neighbours, "VALUES_PER_QUERY_BLOCK", 5000)
     vectors = a_third_near_copies(np.random.default_rng(1), 6000)
