@@ -9,6 +9,7 @@ Each attempt of a task writes under fresh names, and only the files of the attem
 commits reach the manifest. A lost executor can therefore leave stray files, but never wrong ids.
 """
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -165,6 +166,11 @@ def open_token_file(path: str) -> Iterator[TokenFile]:
         yield TokenFile(source)
 
 
+def arrow_uri(path: str) -> str:
+    """A path of Hadoop's as Arrow spells it: escaped, and with one scheme for all S3 connectors."""
+    return path if path.startswith("/") else quote(re.sub("^s3[an]:", "s3:", path), safe="/:@")
+
+
 class _FileWriter:
     """Streams blocks out as documents arrive, and holds only the two indexes back."""
 
@@ -222,4 +228,4 @@ def _blocks_for(n_tokens: int) -> int:
 
 
 def _file_system(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
+    return FileSystem.from_uri(arrow_uri(path))

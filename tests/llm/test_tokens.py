@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from foldwise.llm import pfor, token_counts, tokenizing
-from foldwise.llm.token_files import open_token_file, read_token_files, write_token_files
+from foldwise.llm.token_files import arrow_uri, open_token_file, read_token_files, write_token_files
 from tests.llm.samples import DOCUMENTS, ODD_ROWS, prose
 from tests.support import assert_rows
 
@@ -130,3 +130,10 @@ def test_a_failed_attempt_leaves_the_corpus_unharmed(spark, table, tmp_path):
 def test_an_empty_corpus_reads_back_empty(spark, no_documents, tmp_path):
     assert write_token_files(no_documents, str(tmp_path), 2).count() == 0
     assert read_token_files(spark, str(tmp_path)).count() == 0
+
+
+def test_hadoop_paths_are_spelled_for_arrow():
+    # The bucket and host names are made up for the test.
+    assert arrow_uri("s3a://corpus/s3a:v 1/x.pfor") == "s3://corpus/s3a:v%201/x.pfor"
+    assert arrow_uri("hdfs://names:8020/100%") == "hdfs://names:8020/100%25"
+    assert arrow_uri("/data/v 1") == "/data/v 1"
