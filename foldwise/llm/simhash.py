@@ -68,14 +68,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each class of :func:`near_duplicate_classes`, with all its columns.
 
-    The row with the smallest id stays. Among rows that share it, their content decides.
+    The row with the smallest id stays. Among rows that share it, their content decides. Texts are
+    shuffled once. They are sorted only if rows repeat, so that repeats collapse before the shuffle.
     """
-    _, leaders = _classify(documents, shingle_words, radius, id_column, text)
+    prints, leaders = _classify(documents, shingle_words, radius, id_column, text)
     kept = leaders.where("key = leader").select("key")
     rows = documents.select(F.struct("*").alias("row"), row_key(id_column, text).alias("key"))
-    others = [F.col("row")[name].cast("string") for name in documents.columns if name != text]
-    nth = F.row_number().over(Window.partitionBy("key").orderBy(*others))
-    return unpack(rows.join(kept, "key").withColumn("n", nth).where("n = 1"), "row")
+    if not prints.groupBy("key").count().where("count > 1").isEmpty():
+        others = [F.col("row")[name].cast("string") for name in documents.columns if name != text]
+        nth = F.row_number().over(Window.partitionBy("key").orderBy(*others))
+        rows = rows.withColumn("n", nth).where("n = 1")
+    return unpack(rows.join(kept.hint("shuffle_hash"), "key", "left_semi"), "row")
 
 
 def fingerprints_of(texts: list[bytes], shingle_words: int) -> np.ndarray:

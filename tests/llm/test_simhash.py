@@ -94,10 +94,18 @@ def test_a_third_of_copies_leave_one_and_texts_are_shuffled_once(spark, table):
     rows = table([(n, prose(n % 3 and n, 40), None, None) for n in range(900)], DOCUMENTS)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         kept = simhash.drop_near_duplicates(rows)
-        assert plan_of(kept).count("Exchange") == 2
+        assert plan_of(kept).count("Exchange") == 2 and "Sort" not in plan_of(kept)
         assert sorted(column(kept, "doc_id")) == [n for n in range(900) if n % 3 or not n]
 
 
+def test_a_row_that_fills_a_third_of_the_table_collapses_before_the_shuffle(table):
+    rows = [(n % 3 and n, prose(n % 3 and n, 40), None, f"{n % 7}") for n in range(900)]
+    kept = simhash.drop_near_duplicates(table(rows, DOCUMENTS))
+    _, ahead_of_shuffle, _ = plan_of(kept).split("Exchange")
+    assert "WindowGroupLimit" in ahead_of_shuffle
+    assert_rows(kept, [row for n, row in enumerate(rows) if n % 3 or not n])
+
+
 def test_an_empty_table_has_no_classes(no_documents):
     assert simhash.near_duplicate_classes(no_documents).count() == 0
     assert simhash.drop_near_duplicates(no_documents).count() == 0
