@@ -165,6 +165,14 @@ class FittedFeatures:
                 encoded = vocabulary.with_slot(encoded, slots[-1])
         return encoded, slots
 
+    def with_compact_columns(self, encoded: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Encoded rows, and SQL for each number and each category's slot, which is -1 if unseen."""
+        rows, slots = self._with_all_slots(encoded)
+        columns, listed = list(self.design.numbers), iter(self.design.slots)
+        for slot, vocabulary in zip(slots, self.categorical):
+            columns.append(next(listed) if vocabulary.is_listed else f"nvl({slot}, -1) AS {slot}")
+        return rows, columns
+
     def with_vector(self, encoded: DataFrame, output: str) -> DataFrame:
         """Add an MLlib vector of encoded rows' features: with their names, or sparse if wide."""
         if self.width <= MAX_DENSE_VECTOR and not self.tabled:

@@ -1,33 +1,23 @@
 """A fitted ensemble of boosted trees."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from typing import ClassVar, NamedTuple
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressionModel
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from foldwise.frames import with_columns
-from foldwise.functions.sql import literal
 from foldwise.operators.features.fitted import FittedFeatures
-from foldwise.operators.models.mllib import IMPORTANCE_SCHEMA, get_object, put_object
-from foldwise.operators.models.training_set import VECTOR
-from foldwise.runtime import fetch, local_table, new_folder
+from foldwise.operators.models.mllib import IMPORTANCE_SCHEMA, get_object
+from foldwise.operators.models.tree_bins import INDICATOR_THRESHOLD, Bins, Node, Tree
+from foldwise.runtime import fetch, local_table
 from foldwise.sources.storage import ArtifactFolder
+from foldwise.workers import ship_package
 
-RAW_PREDICTION = "__raw_prediction"
-
-
-class _Node(NamedTuple):
-    tree_no: int
-    node_no: int
-    feature_index: int | None
-    threshold: float | None
-    leaf_value: float | None
-    n_rows: int
-    gain: float | None
-
+TREES_DOCUMENT = "trees.json"
 
 _NODE_SCHEMA = (
     "tree_no int, node_no int, feature_index int, threshold double, leaf_value double,"
@@ -37,77 +27,89 @@ _NODE_SCHEMA = (
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A model of ``(label - center) / scale``. Its first tree is the starting estimate."""
+    """Trees whose leaf values add up to a prediction. The first is the starting estimate."""
 
     kind: ClassVar[str] = "boosted_trees"
     notes: ClassVar[tuple[str, ...]] = ()
 
-    model: GBTRegressionModel
-    center: float
-    scale: float
+    trees: Sequence[Tree]
 
     @property
     def n_trees(self) -> int:
         """The number of trees."""
-        return self.model.getNumTrees
+        return len(self.trees)
 
     def predict(self, encoded: DataFrame, features: FittedFeatures, output: str) -> DataFrame:
         """Add the prediction for encoded rows."""
-        raw = self.model.transform(features.with_vector(encoded, VECTOR))
-        prediction = f"{literal(self.center)} + {literal(self.scale)} * {RAW_PREDICTION}"
-        return with_columns(raw, {output: prediction}).drop(VECTOR, RAW_PREDICTION)
-
-    def first(self, spark: SparkSession, n_trees: int) -> "BoostedTrees":
-        """The first trees alone, through a public constructor that PySpark does not wrap."""
-        gateway = spark.sparkContext._gateway
-        package = gateway.jvm.org.apache.spark.ml.regression
-        trees = gateway.new_array(package.DecisionTreeRegressionModel, n_trees)
-        weights = gateway.new_array(gateway.jvm.double, n_trees)
-        for index, tree, weight in zip(range(n_trees), self.model.trees, self.model.treeWeights):
-            trees[index], weights[index] = tree._java_obj, weight
-        model = GBTRegressionModel(package.GBTRegressionModel(self.model.uid, trees, weights))
-        return replace(self, model=model.setFeaturesCol(VECTOR).setPredictionCol(RAW_PREDICTION))
+        ship_package(encoded.sparkSession)
+        trees = self.trees
+        bins = Bins.used_by(self._nodes(), len(features.design.numbers), features.block_starts)
+
+        @F.arrow_udf("double")
+        def add_leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            score = bins.scorer(trees)
+            for batch in batches:
+                yield pa.array(score(bins.encode(batch.flatten())))
+
+        rows, columns = features.with_compact_columns(encoded)
+        predicted = rows.withColumn(output, add_leaves(F.expr(f"struct({', '.join(columns)})")))
+        return predicted.drop(*set(rows.columns).difference(encoded.columns))
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """One row for each node; see :meth:`foldwise.Model.tree_nodes`."""
-        return local_table(spark, self._nodes(spark), _NODE_SCHEMA)
+        return local_table(spark, self._nodes(), _NODE_SCHEMA)
 
     def importance(self, spark: SparkSession, features: FittedFeatures) -> DataFrame:
         """Each feature's share of the error reduction from splits, by ``feature_index``."""
         gains = np.zeros(features.width)
-        for node in self._nodes(spark):
+        for node in self._nodes():
             if node.gain is not None:
                 gains[node.feature_index] += node.gain
         return local_table(spark, enumerate(gains / (gains.sum() or 1.0)), IMPORTANCE_SCHEMA)
 
-    def _nodes(self, spark: SparkSession) -> Iterator[_Node]:
-        # PySpark shows a tree's nodes only as text, or in the table that it saves.
-        path = new_folder(spark, "trees")
-        self.model.save(path)
-        saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-        columns = "treeID", "id", "prediction", "rawCount", "gain", "leftChild", "rightChild"
-        stored = {row[:2]: row[2:] for row in fetch(saved.select(*columns, "split.*"))}
-        for tree, weight in enumerate(self.model.treeWeights):
-            start = 0.0 if tree else self.center
-            # Later trees fit twice the residual, so this share of their gain comes off the error.
-            realized = self.scale**2 * (weight * (1 - weight) if tree else 1.0)
-            pending = [(0, 1)]
-            for node, number in pending:
-                value, n_rows, gain, left, right, feature, cut, _ = stored[tree, node]
-                if left < 0:
-                    value = start + self.scale * weight * value
-                    yield _Node(tree + 1, number, None, None, value, n_rows, None)
-                else:
-                    gain *= realized * n_rows
-                    yield _Node(tree + 1, number, feature, cut[0], None, n_rows, gain)
-                    pending += [(left, 2 * number), (right, 2 * number + 1)]
+    def _nodes(self) -> list[Node]:
+        return [node for tree in self.trees for node in tree.values()]
 
     def to_document(self, folder: ArtifactFolder) -> dict:
         """The JSON form; the trees are written to ``folder``."""
-        return {**vars(self), "model": put_object(folder, self.model)}
+        part = folder.new_part("model")
+        folder.put_document(f"{part}/{TREES_DOCUMENT}", self._nodes())
+        return {"part": part}
 
     @staticmethod
     def from_document(document: dict, folder: ArtifactFolder) -> "BoostedTrees":
-        """The inverse of :meth:`to_document`."""
-        model = get_object(folder, document["model"])
-        return BoostedTrees(model, document["center"], document["scale"])
+        """The inverse of :meth:`to_document`; also reads trees saved in MLlib's format."""
+        if "part" in document:
+            nodes = map(Node._make, folder.get_document(f"{document['part']}/{TREES_DOCUMENT}"))
+        else:
+            nodes = _mllib_nodes(document, folder)
+        trees = defaultdict(dict)
+        for node in nodes:
+            trees[node.tree_no][node.node_no] = node
+        return BoostedTrees(list(trees.values()))
+
+
+def _mllib_nodes(document: dict, folder: ArtifactFolder) -> Iterable[Node]:
+    """The nodes of a saved MLlib model of ``(label - center) / scale``."""
+    path, scale = folder.locate(document["model"]["part"]), document["scale"]
+    saved = folder.spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    columns = "treeID", "id", "prediction", "rawCount", "gain", "leftChild", "rightChild"
+    stored = {row[:2]: row[2:] for row in fetch(saved.select(*columns, "split.*"))}
+    for tree, weight in enumerate(get_object(folder, document["model"]).treeWeights):
+        start = 0.0 if tree else document["center"]
+        # Later trees fit twice the residual, so this share of their gain comes off the error.
+        realized = scale**2 * (weight * (1 - weight) if tree else 1.0)
+        pending = [(0, 1)]
+        for node, number in pending:
+            value, n_rows, gain, left, right, feature, cut, n_categories = stored[tree, node]
+            if left < 0:
+                value = start + scale * weight * value
+                yield Node(tree + 1, number, None, None, value, n_rows, None)
+                continue
+            threshold = cut[0]
+            if n_categories > 0:
+                # A split on a sparse indicator names the value that goes left.
+                left, right = (right, left) if cut[0] else (left, right)
+                threshold = INDICATOR_THRESHOLD
+            yield Node(tree + 1, number, feature, threshold, None, n_rows, gain * realized * n_rows)
+            pending += [(left, 2 * number), (right, 2 * number + 1)]

@@ -1,26 +1,35 @@
-"""Gradient-boosted trees (Friedman 2001) on MLlib's distributed tree learner.
+"""Gradient-boosted trees (Friedman 2001), grown from sums that Spark takes over binned rows.
 
-MLlib starts from a first tree at full weight, not from a constant, and applies the learning rate
-from the second tree on.
+Each level of a tree is one pass. It sums the smaller child of every split, and the other child is
+what remains of their parent. Boosting starts from a first tree at full weight, not from a constant,
+and applies the learning rate from the second tree on.
 """
 
+import functools
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from contextlib import closing
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+import numpy as np
 
 from foldwise.errors import EmptyFoldError
-from foldwise.frames import with_columns
-from foldwise.functions.sql import literal
-from foldwise.operators.models.boosted_trees import RAW_PREDICTION, BoostedTrees
-from foldwise.operators.models.training_set import FOLD, LABEL, VECTOR, TrainingSet
+from foldwise.operators.models.boosted_trees import BoostedTrees
+from foldwise.operators.models.residuals import BinnedRows, Residuals
+from foldwise.operators.models.training_set import FOLD, LABEL, TrainingSet
+from foldwise.operators.models.tree_bins import Node, Tree
 from foldwise.operators.stats.quantiles import histograms, quantiles
 
-LOSSES = {"squared_error": "squared", "absolute_error": "absolute"}
-# Early stopping tries this many times its patience in trees, and then as many times more.
-TRIAL_GROWTH = 3
+LOSSES = ("squared_error", "absolute_error")
+MAX_DEPTH = 30
+_FEATURE_COUNTS = {
+    "all": float,
+    "auto": float,
+    "sqrt": math.sqrt,
+    "log2": math.log2,
+    "onethird": lambda width: width / 3,
+}
 
 
 class Stage(NamedTuple):
@@ -31,6 +40,45 @@ class Stage(NamedTuple):
     validation_rmse: float
 
 
+class _Target(NamedTuple):
+    """What trees are fitted to: labels around ``center``, in whole multiples of a tiny ``unit``.
+
+    Sums of such multiples are exact in any order, so files and cluster have no say in the trees.
+    Under absolute error, the first tree sees labels clipped at ``reach``, and later ones see a
+    ``step`` in the direction of each residual.
+    """
+
+    center: float
+    unit: float
+    step: float | None = None
+    reach: float | None = None
+
+    def rounded(self, values: np.ndarray | float) -> np.ndarray:
+        return np.rint(values / self.unit) * self.unit
+
+    def start(self, labels: np.ndarray) -> np.ndarray:
+        return self.rounded(labels - self.center)
+
+    def gradient(self, tree_no: int, residuals: np.ndarray) -> np.ndarray:
+        if self.step is None:
+            return residuals
+        if tree_no == 1:
+            return self.rounded(residuals.clip(-self.reach, self.reach))
+        return ((residuals >= 0) - 0.5) * (2 * self.rounded(self.step))
+
+    def model(self, trees: Sequence[Tree]) -> BoostedTrees:
+        first = dict(trees[0])
+        for node_no, node in trees[0].items():
+            if node.leaf_value is not None:
+                first[node_no] = node._replace(leaf_value=node.leaf_value + self.center)
+        return BoostedTrees([first, *trees[1:]])
+
+
+def _unit(size: float, n_rows: int) -> float:
+    """The power of two in whose multiples up to a billion values of this size add up exactly."""
+    return math.ldexp(1.0, math.frexp(size)[1] + min(n_rows.bit_length(), 30) - 51)
+
+
 @dataclass(frozen=True)
 class BoostingLearner:
     """Boosting settings under their customary names.
@@ -58,6 +106,8 @@ class BoostingLearner:
             raise ValueError("learning_rate and subsample must be above 0 and at most 1")
         if min(self.n_estimators, self.min_samples_leaf, self.depth) < 1:
             raise ValueError("n_estimators, min_samples_leaf and the depth must be at least 1")
+        if self.max_bin < 2 or self.depth > MAX_DEPTH:
+            raise ValueError(f"max_bin must be at least 2, and the depth at most {MAX_DEPTH}")
 
     @property
     def depth(self) -> int:
@@ -73,81 +123,123 @@ class BoostingLearner:
         if self.num_leaves:
             notes.append(f"num_leaves={self.num_leaves} is applied as a depth of {self.depth}")
         if self.reg_lambda:
-            notes.append(f"The leaf penalty of {self.reg_lambda} is left out, as MLlib has none")
+            notes.append(f"The leaf penalty of {self.reg_lambda} is left out")
         return notes
 
-    def _booster(self) -> GBTRegressor:
-        # Under squared error, MLlib fits its trees to twice the residual.
-        step = self.learning_rate / 2 if self.loss == "squared_error" else self.learning_rate
-        return GBTRegressor(
-            featuresCol=VECTOR,
-            labelCol=LABEL,
-            predictionCol=RAW_PREDICTION,
-            maxIter=self.n_estimators,
-            stepSize=step,
-            lossType=LOSSES[self.loss],
-            maxDepth=self.depth,
-            maxBins=self.max_bin,
-            minInstancesPerNode=math.ceil(self.min_samples_leaf),
-            subsamplingRate=self.subsample,
-            featureSubsetStrategy=str(self.max_features or "all"),
-            seed=self.random_state,
-        )
-
     def fit(self, data: TrainingSet, held_out: int | None = None) -> BoostedTrees:
         """Fit on all rows outside the fold ``held_out``."""
-        labels, rows = data.labels(held_out), data.snapshot(held_out)
-        center, scale = labels.mean, labels.deviation() or 1.0
-        if self.loss == "absolute_error":
-            rows, center, scale = self._for_sign_steps(rows, scale)
-        model = self._booster().fit(_input(data, rows, center, scale))
-        return BoostedTrees(model, center, scale)
-
-    def _for_sign_steps(self, rows: DataFrame, deviation: float) -> tuple[DataFrame, float, float]:
-        """Rows, center and scale for a loss whose gradient is a bare sign.
-
-        The scale sets the size of a step. Labels beyond the reach of all steps together are
-        clipped, which changes no sign but keeps outliers out of the starting estimate.
-        """
-        (found,) = quantiles(rows, histograms(rows, [LABEL]), [0.25, 0.5, 0.75], rank_error=0.02)
-        median, scale = found[1], (found[2] - found[0]) / 2 or deviation
-        reach = 2 * scale * (1 + self.n_estimators * self.learning_rate)
-        clipped = f"greatest(least({LABEL}, {literal(median + reach)}), {literal(median - reach)})"
-        return with_columns(rows, {LABEL: clipped}), median, scale
+        target = self._target(data, held_out)
+        with closing(Residuals(self._binned(data, held_out), target.start)) as rows:
+            for _ in range(self.n_estimators):
+                rows.trees.append(self._grow(rows, target, data.features.width))
+        return target.model(rows.trees)
 
     def fit_until_stalled(
         self, data: TrainingSet, held_out: int, patience: int
     ) -> tuple[BoostedTrees, list[Stage]]:
         """Add trees until ``patience`` in succession bring no new lowest error on ``held_out``.
 
-        Returns the trees up to the best one, and the errors after every tree up to the end. MLlib
-        has no patience and cannot resume, so the rule is applied to the error curve of a trial
-        fit. If it has not struck by then, a longer trial repeats those trees and goes on.
+        Returns the trees up to the best one, and the errors after every tree up to the end.
         """
-        if not data.fold_sizes()[held_out - 1]:
+        sizes = data.n_rows(held_out), data.fold_sizes()[held_out - 1]
+        if not sizes[1]:
             raise EmptyFoldError("Early stopping needs validation rows")
-        n_trees = max(patience, 1)
-        while True:
-            n_trees = min(TRIAL_GROWTH * n_trees, self.n_estimators)
-            trial = replace(self, n_estimators=n_trees).fit(data, held_out)
-            stages = _error_curve(trial, data, held_out)
-            best = stages[0]
-            for stage in stages:
-                best = stage if stage.validation_rmse < best.validation_rmse else best
-                if stage.n_trees in (best.n_trees + patience, self.n_estimators):
-                    return trial.first(data.spark, best.n_trees), stages[: stage.n_trees]
-
-
-def _input(data: TrainingSet, rows: DataFrame, center: float, scale: float) -> DataFrame:
-    scaled = with_columns(rows, {LABEL: f"({LABEL} - {literal(center)}) / {literal(scale)}"})
-    return data.features.with_vector(scaled, VECTOR)
-
-
-def _error_curve(trees: BoostedTrees, data: TrainingSet, held_out: int) -> list[Stage]:
-    rows = _input(data, data.snapshot(), trees.center, trees.scale)
-    sides = (rows.where(f"{FOLD} <> {held_out}"), rows.where(f"{FOLD} = {held_out}"))
-    curves = [trees.model.evaluateEachIteration(side, "squared") for side in sides]
-    return [
-        Stage(n_trees, *(trees.scale * math.sqrt(error) for error in errors))
-        for n_trees, errors in enumerate(zip(*curves), 1)
-    ]
+        target, stages = self._target(data, held_out), []
+        with closing(Residuals(self._binned(data, held_out, True), target.start)) as rows:
+            for n_trees in range(1, self.n_estimators + 1):
+                rows.trees.append(self._grow(rows, target, data.features.width))
+                stages.append(Stage(n_trees, *np.sqrt(rows.squared_errors() / sizes).tolist()))
+                best = min(stages, key=lambda stage: stage.validation_rmse)
+                if n_trees == best.n_trees + patience:
+                    break
+        return target.model(rows.trees[: best.n_trees]), stages
+
+    def _binned(
+        self, data: TrainingSet, held_out: int | None, with_held_out: bool = False
+    ) -> BinnedRows:
+        # Only a draw of rows depends on their places, which the snapshot fixes.
+        source = data.snapshot if self.subsample < 1 else data.training_rows
+        rows = source(None if with_held_out else held_out)
+        side = f"{FOLD} = {held_out}" if with_held_out else "false"
+        return BinnedRows.of(rows, data.features, LABEL, data.n_rows(held_out), self.max_bin, side)
+
+    def _target(self, data: TrainingSet, held_out: int | None) -> _Target:
+        labels = data.labels(held_out)
+        deviation = labels.deviation() or 1.0
+        if self.loss == "squared_error":
+            if not math.isfinite(labels.mean + deviation):
+                raise ValueError("The label has infinite values")
+            # The last digits of a mean depend on the order of the rows.
+            coarse = math.ldexp(1.0, math.frexp(deviation)[1])
+            center = np.clip(round(labels.mean / coarse) * coarse, labels.minimum, labels.maximum)
+            return _Target(float(center), _unit(deviation, labels.n_values))
+        rows = data.training_rows(held_out)
+        (found,) = quantiles(rows, histograms(rows, [LABEL]), [0.25, 0.5, 0.75], rank_error=0.02)
+        step = (found[2] - found[0]) / 2 or deviation
+        # Clipping labels beyond the reach of all steps keeps outliers out of the starting estimate.
+        reach = 2 * step * (1 + self.n_estimators * self.learning_rate)
+        return _Target(found[1], _unit(reach, labels.n_values), step, reach)
+
+    def _grow(self, rows: Residuals, target: _Target, width: int) -> Tree:
+        """The next tree. Nodes wait for their sums beside those of their parent."""
+        tree_no, tree = len(rows.trees) + 1, {}
+        seed = (self.random_state or 0) % 2**64, tree_no
+        gradient = functools.partial(target.gradient, tree_no)
+        (features, thresholds), n_drawn = rows.bins.splits(), self._n_features_drawn(width)
+        rate = realized = 1.0
+        if tree_no > 1:
+            # A shrunk tree takes only this share of its gain off the error.
+            rate = self.learning_rate
+            realized = rate * ((2 if self.loss == "squared_error" else 1) - rate)
+
+        def add_leaf(node_no: int, total: complex) -> None:
+            value = float(target.rounded(rate * total.real / max(total.imag, 1)))
+            tree[node_no] = Node(tree_no, node_no, None, None, value, int(total.imag), None)
+
+        def add_node(node_no: int, sums: np.ndarray) -> None:
+            gains, total = _gains(sums, self.min_samples_leaf), sums[-1]
+            if n_drawn < width:
+                drawn = np.random.default_rng([*seed, node_no]).choice(width, n_drawn, False)
+                gains[~np.isin(features, drawn)] = 0
+            if not gains.any():
+                return add_leaf(node_no, total)
+            best = gains.argmax()
+            split = int(features[best]), float(thresholds[best])
+            gain = float(realized * gains[best])
+            tree[node_no] = Node(tree_no, node_no, *split, None, int(total.imag), gain)
+            left, right = sums[best], total - sums[best]
+            if node_no.bit_length() < self.depth:
+                waiting.append((2 * node_no + int(right.imag < left.imag), sums))
+            else:
+                add_leaf(2 * node_no, left)
+                add_leaf(2 * node_no + 1, right)
+
+        waiting = [(1, None)]
+        while waiting:
+            lot = waiting[-rows.nodes_per_pass :]
+            del waiting[-len(lot) :]
+            found = rows.sums(tree, [node_no for node_no, _ in lot], gradient, self.subsample, seed)
+            for (node_no, parent), sums in zip(lot, found):
+                add_node(node_no, sums)
+                if parent is not None:
+                    add_node(node_no ^ 1, parent - sums)
+        return dict(sorted(tree.items()))
+
+    def _n_features_drawn(self, width: int) -> int:
+        wanted = str(self.max_features or "all").lower()
+        if wanted in _FEATURE_COUNTS:
+            return max(1, math.ceil(_FEATURE_COUNTS[wanted](width)))
+        if wanted.isdigit():
+            return int(wanted)
+        if not 0 < float(wanted) <= 1:
+            raise ValueError(f"max_features={wanted} is neither a count nor a fraction")
+        return math.ceil(float(wanted) * width)
+
+
+def _gains(sums: np.ndarray, min_rows: int) -> np.ndarray:
+    """The squared error that each split of a node removes; 0 if it leaves a side too small."""
+    left, right = sums[:-1], sums[-1] - sums[:-1]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        apart = left.real / left.imag - right.real / right.imag
+        gains = apart**2 * (left.imag * right.imag / sums[-1].imag)
+    return np.where(np.minimum(left.imag, right.imag) >= min_rows, gains, 0.0)
