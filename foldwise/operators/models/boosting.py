@@ -157,11 +157,17 @@ class BoostingLearner:
     def _binned(
         self, data: TrainingSet, held_out: int | None, with_held_out: bool = False
     ) -> BinnedRows:
-        # Only a draw of rows depends on their places, which the snapshot fixes.
-        source = data.snapshot if self.subsample < 1 else data.training_rows
-        rows = source(None if with_held_out else held_out)
-        side = f"{FOLD} = {held_out}" if with_held_out else "false"
-        return BinnedRows.of(rows, data.features, LABEL, data.n_rows(held_out), self.max_bin, side)
+        """The binned rows, which all candidates for the same split and bins share."""
+        is_drawn, n_rows = self.subsample < 1, data.n_rows(held_out)
+
+        def make() -> BinnedRows:
+            # Only a draw of rows depends on their places, which the snapshot fixes.
+            source = data.snapshot if is_drawn else data.training_rows
+            rows = source(None if with_held_out else held_out)
+            side = f"{FOLD} = {held_out}" if with_held_out else "false"
+            return BinnedRows.of(rows, data.features, LABEL, n_rows, self.max_bin, side)
+
+        return data.shared((BinnedRows, held_out, with_held_out, self.max_bin, is_drawn), make)
 
     def _target(self, data: TrainingSet, held_out: int | None) -> _Target:
         labels = data.labels(held_out)

@@ -2,8 +2,9 @@
 
 import copy
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import replace
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -81,6 +82,11 @@ class TrainingSet:
         self._products = once(self._sum_products)
         self._labels = once(self._summarize_labels)
         self._snapshot = once(self._take_snapshot)
+        self._shared: dict[Hashable, Callable[[], Any]] = {}
+
+    def shared(self, key: Hashable, action: Callable[[], Any]) -> Any:
+        """The result of a pass that is made once for all fits that name the same ``key``."""
+        return self._shared.setdefault(key, once(action))()
 
     def with_features(self, features: FittedFeatures) -> "TrainingSet":
         """The raw rows that this set was made from, with its folds, under other features."""

@@ -1,7 +1,5 @@
 """Boosted trees over binned rows: their results, and the work that they take."""
 
-import uuid
-
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
@@ -12,6 +10,7 @@ from foldwise.operators.models.boosted_trees import BoostedTrees
 from foldwise.operators.models.mllib import put_object
 from foldwise.operators.models.training_set import LABEL, VECTOR
 from foldwise.operators.models.tree_bins import cut_points
+from foldwise.plans.selection import select_by_holdout
 from foldwise.sources.storage import ArtifactFolder
 from tests import brute_force as bf
 from tests.support import column
@@ -28,6 +27,17 @@ def by_id(predicted):
     return np.array(column(predicted.orderBy("id"), "prediction"))
 
 
+def calls_of(monkeypatch, owner, name):
+    calls, original = [], getattr(owner, name)
+
+    def record(*arguments):
+        calls.append(arguments)
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, name, record)
+    return calls
+
+
 def test_rows_are_held_as_one_small_code_and_a_label(sample_rows):
     data = training_set(sample_rows)
     blocks = residuals.BinnedRows.of(data.rows, data.features, LABEL, 900, 64).blocks.collect()
@@ -76,3 +86,12 @@ def test_trees_equal_those_of_mllib_whose_saved_models_load(
     for trees in (fitted, BoostedTrees.from_document(document, folder)):
         found = by_id(trees.predict(data.rows, data.features, "prediction"))
         assert found == pytest.approx(expected, rel=1e-9)
+
+
+def test_a_search_bins_once_for_its_candidates_and_once_for_the_refit(
+    sample_rows, tmp_path, monkeypatch
+):
+    calls = calls_of(monkeypatch, residuals, "cut_points")
+    candidates = [Regressor("gbdt", n_estimators=1, max_depth=depth) for depth in (1, 2, 3)]
+    scores = select_by_holdout(training_set(sample_rows), candidates, str(tmp_path))
+    assert len(calls) == 2 and [score.is_best for score in scores] == [False, False, True]
