@@ -18,7 +18,7 @@ from foldwise.operators.features.target_encoding import DEFAULT_SMOOTHING, Targe
 from foldwise.operators.models.moments import Moments, design_products
 from foldwise.operators.splitting import NO_FOLDS, Folds
 from foldwise.operators.stats.summaries import Summary, summarize
-from foldwise.runtime import checkpoint, once
+from foldwise.runtime import checkpoint, materialize, once
 
 LABEL = "__label"
 FOLD = "__fold"
@@ -81,6 +81,7 @@ class TrainingSet:
         self._fold_sizes: list[int] | None = None
         self._products = once(self._sum_products)
         self._labels = once(self._summarize_labels)
+        self._stored = once(self._store)
         self._snapshot = once(self._take_snapshot)
         self._shared: dict[Hashable, Callable[[], Any]] = {}
 
@@ -114,17 +115,23 @@ class TrainingSet:
         self._fold_sizes = [summary.n_values for summary in labels]
         return labels
 
-    def _take_snapshot(self) -> DataFrame:
-        design, n_rows = self.features.design, self.labels().n_values
+    def _inputs(self) -> list[str]:
+        design = self.features.design
         tabled = [vocabulary.column for vocabulary in self.features.tabled]
-        inputs = [*design.numbers, *design.slots, *tabled, FOLD, LABEL]
+        return list(map(quote, [*design.numbers, *design.slots, *tabled, FOLD, LABEL]))
+
+    def _store(self) -> DataFrame:
+        return materialize(self.rows.selectExpr(*self._inputs()), "encoded")
+
+    def _take_snapshot(self) -> DataFrame:
+        n_rows = self.labels().n_values
         n_tasks = math.ceil(max(math.sqrt(n_rows / MIN_ROWS_PER_TASK), n_rows / MAX_ROWS_PER_TASK))
         raw, label, *_ = self._source
         flat = [column.name for column in raw.schema if isinstance(column.dataType, AtomicType)]
         # A learner's sampling follows the place of each row. Neither the files, nor the cluster,
         # nor held-out labels have a say in that place.
         order = f"xxhash64({', '.join(quote(name) for name in flat if name != label)}) AS __order"
-        dealt = self.rows.selectExpr(*map(quote, inputs), order).repartition(n_tasks, "__order")
+        dealt = self.rows.selectExpr(*self._inputs(), order).repartition(n_tasks, "__order")
         return checkpoint(dealt.sortWithinPartitions("__order", LABEL).drop("__order"))
 
     def products_by_fold(self) -> np.ndarray:
@@ -160,6 +167,10 @@ class TrainingSet:
         """The encoded rows."""
         return _without_fold(self.rows, held_out)
 
+    def stored(self, held_out: int | None = None) -> DataFrame:
+        """Features, label and fold alone, in no fixed order, encoded and written once."""
+        return _without_fold(self._stored(), held_out)
+
     def snapshot(self, held_out: int | None = None) -> DataFrame:
         """Features, label and fold alone, evenly partitioned and checkpointed once.
 

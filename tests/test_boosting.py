@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
-from foldwise import Preprocessor, Regressor, TrainingSet, hashed_folds
+from foldwise import Preprocessor, Regressor, TrainingSet, cross_validate, hashed_folds
 from foldwise.operators.models import residuals
 from foldwise.operators.models.boosted_trees import BoostedTrees
 from foldwise.operators.models.mllib import put_object
@@ -13,7 +13,7 @@ from foldwise.operators.models.tree_bins import cut_points
 from foldwise.plans.selection import select_by_holdout
 from foldwise.sources.storage import ArtifactFolder
 from tests import brute_force as bf
-from tests.support import column
+from tests.support import column, plan_of
 
 KINDS = (["hours", "level"], ["kind"])
 
@@ -95,3 +95,10 @@ def test_a_search_bins_once_for_its_candidates_and_once_for_the_refit(
     candidates = [Regressor("gbdt", n_estimators=1, max_depth=depth) for depth in (1, 2, 3)]
     scores = select_by_holdout(training_set(sample_rows), candidates, str(tmp_path))
     assert len(calls) == 2 and [score.is_best for score in scores] == [False, False, True]
+
+
+def test_the_fits_of_all_folds_read_rows_that_were_encoded_once(sample_rows, monkeypatch):
+    calls = calls_of(monkeypatch, residuals, "cut_points")
+    cross_validate(training_set(sample_rows), Regressor("gbdt", n_estimators=1, max_depth=1))
+    assert len(calls) == 3 and len({frozenset(rows.inputFiles()) for rows, *_ in calls}) == 1
+    assert not any("md5" in plan_of(rows) for rows, *_ in calls)
