@@ -102,3 +102,13 @@ def test_the_fits_of_all_folds_read_rows_that_were_encoded_once(sample_rows, mon
     cross_validate(training_set(sample_rows), Regressor("gbdt", n_estimators=1, max_depth=1))
     assert len(calls) == 3 and len({frozenset(rows.inputFiles()) for rows, *_ in calls}) == 1
     assert not any("md5" in plan_of(rows) for rows, *_ in calls)
+
+
+def test_early_stopping_grows_each_tree_once(sample, sample_rows, monkeypatch):
+    data, passes = training_set(sample_rows), calls_of(monkeypatch, residuals.Residuals, "sums")
+    stumps = Regressor("gbdt", n_estimators=25, max_depth=1)
+    model, stages = stumps.fit_with_early_stopping(data, held_out=1, patience=3)
+    assert len(passes) == len(stages) == 25
+    found, held = by_id(model.predict(sample_rows)), bf.folds_of(sample.id, 3) == 1
+    errors = [bf.rmse(sample.y[side], found[side]) for side in (~held, held)]
+    assert stages[-1] == pytest.approx((25, *errors), rel=1e-9)
