@@ -7,8 +7,9 @@ and applies the learning rate from the second tree on.
 
 import functools
 import math
-from collections.abc import Sequence
-from contextlib import closing
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ from foldwise.operators.stats.quantiles import histograms, quantiles
 
 LOSSES = ("squared_error", "absolute_error")
 MAX_DEPTH = 30
+# Fits of one table run side by side while their cached rows stay below this, and else take turns.
+MAX_CACHED_ROWS_PER_CORE = 10_000_000
 _FEATURE_COUNTS = {
     "all": float,
     "auto": float,
@@ -129,7 +132,7 @@ class BoostingLearner:
     def fit(self, data: TrainingSet, held_out: int | None = None) -> BoostedTrees:
         """Fit on all rows outside the fold ``held_out``."""
         target = self._target(data, held_out)
-        with closing(Residuals(self._binned(data, held_out), target.start)) as rows:
+        with self._residuals(data, target, held_out) as rows:
             for _ in range(self.n_estimators):
                 rows.trees.append(self._grow(rows, target, data.features.width))
         return target.model(rows.trees)
@@ -145,7 +148,7 @@ class BoostingLearner:
         if not sizes[1]:
             raise EmptyFoldError("Early stopping needs validation rows")
         target, stages = self._target(data, held_out), []
-        with closing(Residuals(self._binned(data, held_out, True), target.start)) as rows:
+        with self._residuals(data, target, held_out, with_held_out=True) as rows:
             for n_trees in range(1, self.n_estimators + 1):
                 rows.trees.append(self._grow(rows, target, data.features.width))
                 stages.append(Stage(n_trees, *np.sqrt(rows.squared_errors() / sizes).tolist()))
@@ -154,9 +157,18 @@ class BoostingLearner:
                     break
         return target.model(rows.trees[: best.n_trees]), stages
 
-    def _binned(
-        self, data: TrainingSet, held_out: int | None, with_held_out: bool = False
-    ) -> BinnedRows:
+    @contextmanager
+    def _residuals(
+        self, data: TrainingSet, target: _Target, held_out: int | None, with_held_out: bool = False
+    ) -> Iterator[Residuals]:
+        room = MAX_CACHED_ROWS_PER_CORE * data.spark.sparkContext.defaultParallelism
+        turn = data.shared(Residuals, lambda: threading.Semaphore(room // data.n_rows() or 1))
+        with turn:
+            binned = self._binned(data, held_out, with_held_out)
+            with closing(Residuals(binned, target.start)) as rows:
+                yield rows
+
+    def _binned(self, data: TrainingSet, held_out: int | None, with_held_out: bool) -> BinnedRows:
         """The binned rows, which all candidates for the same split and bins share."""
         is_drawn, n_rows = self.subsample < 1, data.n_rows(held_out)
 

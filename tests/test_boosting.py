@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 
 from foldwise import Preprocessor, Regressor, TrainingSet, cross_validate, hashed_folds
-from foldwise.operators.models import residuals
+from foldwise.operators.models import boosting, residuals
 from foldwise.operators.models.boosted_trees import BoostedTrees
 from foldwise.operators.models.mllib import put_object
 from foldwise.operators.models.training_set import LABEL, VECTOR
@@ -112,3 +112,11 @@ def test_early_stopping_grows_each_tree_once(sample, sample_rows, monkeypatch):
     found, held = by_id(model.predict(sample_rows)), bf.folds_of(sample.id, 3) == 1
     errors = [bf.rmse(sample.y[side], found[side]) for side in (~held, held)]
     assert stages[-1] == pytest.approx((25, *errors), rel=1e-9)
+
+
+def test_fits_of_a_large_table_take_turns_in_the_cache(sample_rows, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_CACHED_ROWS_PER_CORE", 1)
+    passes = calls_of(monkeypatch, residuals.Residuals, "sums")
+    cross_validate(training_set(sample_rows), Regressor("gbdt", n_estimators=1))
+    owners = [owner for owner, *_ in passes]
+    assert len(set(owners)) == 3 and owners == [own for own in owners[::3] for _ in range(3)]
