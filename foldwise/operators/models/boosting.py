@@ -191,7 +191,7 @@ class BoostingLearner:
             coarse = math.ldexp(1.0, math.frexp(deviation)[1])
             center = np.clip(round(labels.mean / coarse) * coarse, labels.minimum, labels.maximum)
             return _Target(float(center), _unit(deviation, labels.n_values))
-        rows = data.training_rows(held_out)
+        rows = data.stored(held_out)
         (found,) = quantiles(rows, histograms(rows, [LABEL]), [0.25, 0.5, 0.75], rank_error=0.02)
         step = (found[2] - found[0]) / 2 or deviation
         # Clipping labels beyond the reach of all steps keeps outliers out of the starting estimate.

@@ -120,3 +120,9 @@ def test_fits_of_a_large_table_take_turns_in_the_cache(sample_rows, monkeypatch)
     cross_validate(training_set(sample_rows), Regressor("gbdt", n_estimators=1))
     owners = [owner for owner, *_ in passes]
     assert len(set(owners)) == 3 and owners == [own for own in owners[::3] for _ in range(3)]
+
+
+def test_absolute_error_takes_its_quartiles_from_the_stored_rows(sample_rows, monkeypatch):
+    data, calls = training_set(sample_rows), calls_of(monkeypatch, boosting, "histograms")
+    Regressor("gbdt", loss="absolute_error", n_estimators=2, max_depth=1).fit(data, held_out=1)
+    assert [set(rows.inputFiles()) for rows, _ in calls] == [set(data.stored().inputFiles())]
