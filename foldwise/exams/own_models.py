@@ -1,20 +1,58 @@
 """Models that the application brings itself, as ordinary ``pyspark.ml`` stages."""
 
+import itertools
+
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param import Param, Params
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from foldwise.functions.sql import literal
 
 # Correlations that agree to this many digits tie, like the two halves of a yes/no column.
 _TIE_DIGITS = 11
 
 
+def _is_array(dataset: DataFrame, column: str) -> bool:
+    return isinstance(dataset.schema[column].dataType, ArrayType)
+
+
+def _values(dataset: DataFrame, column: str) -> Column:
+    return F.col(column) if _is_array(dataset, column) else vector_to_array(column)
+
+
+def _means_and_scatter(
+    dataset: DataFrame, column: str, between_features: bool = True
+) -> tuple[np.ndarray, np.ndarray]:
+    """The means of the features and then the label, and their centered products, from one pass.
+
+    Without ``between_features``, the products of two different features are left at zero.
+    """
+    rows = dataset.select(_values(dataset, column).alias("x"), "label")
+    # Sums around one of the rows keep their precision, and are exactly zero for a constant.
+    origin = np.append(*rows.first())
+    width = len(origin)
+    sources = [*(f"x[{at}]" for at in range(width - 1)), "label"]
+    pairs = itertools.combinations_with_replacement(range(width), 2)
+    pairs = [(a, b) for a, b in pairs if between_features or b in (a, width - 1)]
+    shifted = [f"{source} - {literal(origin[at])} AS x{at}" for at, source in enumerate(sources)]
+    totals = [f"sum(x{at})" for at in range(width)] + [f"sum(x{a} * x{b})" for a, b in pairs]
+    n_rows, *sums = rows.selectExpr(*shifted).selectExpr("count(*)", *totals).first()
+    scatter = np.zeros((width, width))
+    for (a, b), product in zip(pairs, sums[width:]):
+        scatter[a, b] = scatter[b, a] = product - sums[a] * sums[b] / n_rows
+    return origin + np.array(sums[:width]) / n_rows, scatter
+
+
 class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
+    takes_arrays = True
+
     def __init__(self, **params):
         super().__init__()
         self._set(**params)
@@ -24,8 +62,8 @@ class _Banded(_Stage):
     feature = Param(Params._dummy(), "feature", "the index of the feature that is cut into bands")
     width = Param(Params._dummy(), "width", "the width of a band")
 
-    def _band(self) -> Column:
-        value = vector_to_array("features")[self.getOrDefault("feature")]
+    def _band(self, dataset: DataFrame) -> Column:
+        value = _values(dataset, "features")[self.getOrDefault("feature")]
         return F.floor(value / self.getOrDefault("width"))
 
 
@@ -36,7 +74,7 @@ class BandMeans(Estimator, _Banded):
     """
 
     def _fit(self, dataset: DataFrame) -> "BandMeansModel":
-        found = dataset.groupBy(self._band()).agg(F.avg("label"), F.count("*")).collect()
+        found = dataset.groupBy(self._band(dataset)).agg(F.avg("label"), F.count("*")).collect()
         bands, means, counts = map(list, zip(*sorted(found)))
         overall = float(np.average(means, weights=counts))
         return self._copyValues(BandMeansModel(bands=bands, means=means, overall=overall))
@@ -51,7 +89,7 @@ class BandMeansModel(Model, _Banded):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         bands, means, overall = map(self.getOrDefault, ("bands", "means", "overall"))
-        known = F.try_element_at(F.map_from_arrays(F.lit(bands), F.lit(means)), self._band())
+        known = F.try_element_at(F.map_from_arrays(F.lit(bands), F.lit(means)), self._band(dataset))
         return dataset.withColumn("prediction", F.coalesce(known, F.lit(overall)))
 
 
@@ -60,30 +98,59 @@ class StrongestFeatures(Estimator, _Stage):
 
     count = Param(Params._dummy(), "count", "the number of features to keep")
 
-    def _fit(self, dataset: DataFrame) -> VectorSlicer:
-        spreads = F.stddev_pop("col") * F.stddev_pop("label")
-        strength = F.zeroifnull(F.abs(F.try_divide(F.covar_pop("col", "label"), spreads)))
-        strongest = (
-            dataset.select("label", F.posexplode(vector_to_array("features")))
-            .groupBy("pos")
-            .agg(F.round(strength, _TIE_DIGITS).alias("strength"))
-            .orderBy(F.desc("strength"), "pos")
-            .take(self.getOrDefault("count"))
-        )
-        indices = sorted(row.pos for row in strongest)
+    def _fit(self, dataset: DataFrame) -> "ChosenFeatures | VectorSlicer":
+        _, scatter = _means_and_scatter(dataset, "features", between_features=False)
+        lengths = np.sqrt(scatter.diagonal().clip(0))
+        spreads = lengths[:-1] * lengths[-1]
+        strength = np.abs(scatter[-1, :-1]) / np.where(spreads > 0, spreads, np.inf)
+        ranked = np.argsort(-strength.round(_TIE_DIGITS), kind="stable")
+        indices = sorted(ranked[: self.getOrDefault("count")].tolist())
+        if _is_array(dataset, "features"):
+            return ChosenFeatures(indices=indices)
         return VectorSlicer(inputCol="features", outputCol="strongest", indices=indices)
 
 
-class Ridge(Estimator, _Stage):
-    """Minimizes ``SSE + alpha |w|^2``, where MLlib would scale the penalty with the rows."""
+class ChosenFeatures(Model, _Stage):
+    """The result of :class:`StrongestFeatures` on arrays."""
+
+    indices = Param(Params._dummy(), "indices", "the features to keep")
 
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        values = _values(dataset, "features")
+        chosen = [values[index] for index in self.getOrDefault("indices")]
+        return dataset.withColumn("strongest", F.array(*chosen))
+
+
+class _Linear(_Stage):
     vector = Param(Params._dummy(), "vector", "the column that holds the features")
+
+
+class Ridge(Estimator, _Linear):
+    """Minimizes ``SSE + alpha |w|^2``, where MLlib would scale the penalty with the rows."""
+
     alpha = Param(Params._dummy(), "alpha", "the penalty")
 
-    def _fit(self, dataset: DataFrame) -> LinearRegressionModel:
-        n_rows, spread = dataset.agg(F.count("*"), F.stddev_pop("label")).first()
-        return LinearRegression(
-            featuresCol=self.getOrDefault("vector"),
-            regParam=self.getOrDefault("alpha") * spread / n_rows,
-            standardization=False,
-        ).fit(dataset)
+    def _fit(self, dataset: DataFrame) -> "RidgeModel":
+        means, scatter = _means_and_scatter(dataset, self.getOrDefault("vector"))
+        penalty = self.getOrDefault("alpha") * np.eye(len(means) - 1)
+        weights = np.linalg.lstsq(scatter[:-1, :-1] + penalty, scatter[-1, :-1])[0]
+        intercept = float(means[-1] - weights @ means[:-1])
+        return self._copyValues(RidgeModel(weights=weights.tolist(), intercept=intercept))
+
+
+class RidgeModel(Model, _Linear):
+    """The result of :class:`Ridge`."""
+
+    weights = Param(Params._dummy(), "weights", "the weight of each feature")
+    intercept = Param(Params._dummy(), "intercept", "the prediction where all features are zero")
+
+    @property
+    def coefficients(self) -> DenseVector:
+        """The weights, under the name that MLlib's linear models give them."""
+        return DenseVector(self.extractParamMap().get(self.weights, []))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        vector, weights, intercept = map(self.getOrDefault, ("vector", "weights", "intercept"))
+        values = _values(dataset, vector)
+        terms = (weight * values[index] for index, weight in enumerate(weights))
+        return dataset.withColumn("prediction", sum(terms, F.lit(intercept)))

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,6 +198,12 @@ class FittedFeatures:
         assembler = VectorAssembler(inputCols=[*self.design.numbers, *blocks], outputCol=output)
         return assembler.transform(rows).selectExpr(*map(quote, [*encoded.columns, output]))
 
+    def with_array(self, encoded: DataFrame, output: str) -> DataFrame:
+        """Add the features as an array of doubles, of which a query computes only what it reads."""
+        if self.width <= MAX_DENSE_VECTOR and not self.tabled:
+            return with_columns(encoded, {output: array(self.design.spelled_out())})
+        return self.with_vector(encoded, output).withColumn(output, vector_to_array(quote(output)))
+
     def transform(self, rows: DataFrame, output: str = "features") -> DataFrame:
         """Add the features of raw rows as an MLlib vector, for use with any MLlib estimator."""
         return self.without_encoding(self.with_vector(self.encode(rows), output))

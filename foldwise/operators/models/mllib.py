@@ -3,18 +3,22 @@
 It follows MLlib's convention, as regressors and pipelines do: ``fit`` takes a DataFrame with the
 vector ``features`` and the ``label``, and returns something whose ``transform`` (or else
 ``predict``) adds a ``prediction`` to such rows.
+
+An estimator or fitted model that works in SQL or NumPy may set ``takes_arrays``, as may all stages
+of a pipeline. Its ``features`` are then an array of doubles and its rows have no fixed order, which
+spares a shuffle, and the conversion of each row to a vector and back in every pass.
 """
 
 import copy
 import importlib
 import pickle
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.ml import Pipeline, regression
+from pyspark.ml import Pipeline, PipelineModel, regression
 from pyspark.ml.param import Params
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
@@ -49,9 +53,18 @@ def get_object(folder: ArtifactFolder, entry: dict) -> Any:
     return getattr(importlib.import_module(module), name).load(path)
 
 
+def _stages(model: Any) -> Sequence:
+    return model.getStages() if isinstance(model, Pipeline) else getattr(model, "stages", ())
+
+
 def _is_writable(model: Any) -> bool:
-    stages = model.getStages() if isinstance(model, Pipeline) else getattr(model, "stages", ())
-    return isinstance(model, MLWritable) and all(map(_is_writable, stages))
+    return isinstance(model, MLWritable) and all(map(_is_writable, _stages(model)))
+
+
+def _takes_arrays(model: Any) -> bool:
+    if isinstance(model, Pipeline | PipelineModel):
+        return all(map(_takes_arrays, _stages(model)))
+    return getattr(model, "takes_arrays", False)
 
 
 @dataclass(frozen=True)
@@ -73,7 +86,8 @@ class MLlibPredictor:
         """Add the prediction for encoded rows."""
         # Inside a struct, the rows' own columns cannot clash with those that the model adds.
         row = f"struct({', '.join(map(quote, encoded.columns))}) AS __row"
-        vectors = features.with_vector(encoded, VECTOR).selectExpr(row, f"{VECTOR} AS features")
+        add = features.with_array if _takes_arrays(self.model) else features.with_vector
+        vectors = add(encoded, VECTOR).selectExpr(row, f"{VECTOR} AS features")
         apply = getattr(self.model, "transform", None) or self.model.predict
         predicted = apply(vectors).selectExpr("__row.*", "double(prediction) AS __predicted")
         return with_columns(predicted, {output: "__predicted"}).drop("__predicted")
@@ -131,7 +145,8 @@ class MLlibLearner:
         known = self.params()
         columns = {name: column for name, column in COLUMNS.items() if name in known}
         estimator = _copy_with(self.estimator, columns)
-        fitted = estimator.fit(data.vectors(held_out).toDF("features", "label"))
+        rows = data.arrays(held_out) if _takes_arrays(estimator) else data.vectors(held_out)
+        fitted = estimator.fit(rows.toDF("features", "label"))
         return MLlibPredictor(estimator if fitted is None else fitted, self.estimator)
 
 
