@@ -126,3 +126,10 @@ def test_absolute_error_takes_its_quartiles_from_the_stored_rows(sample_rows, mo
     data, calls = training_set(sample_rows), calls_of(monkeypatch, boosting, "histograms")
     Regressor("gbdt", loss="absolute_error", n_estimators=2, max_depth=1).fit(data, held_out=1)
     assert [set(rows.inputFiles()) for rows, _ in calls] == [set(data.stored().inputFiles())]
+
+
+def test_kinds_with_the_same_bins_share_them(sample_rows, monkeypatch):
+    data, calls = training_set(sample_rows), calls_of(monkeypatch, residuals, "cut_points")
+    for name in ("gbdt", "gbdt_leafwise", "gbdt_regularized"):
+        Regressor(name, n_estimators=1, max_depth=1).fit(data)
+    assert [max_bin for *_, max_bin in calls] == [255, 256]
