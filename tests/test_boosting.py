@@ -133,3 +133,11 @@ def test_kinds_with_the_same_bins_share_them(sample_rows, monkeypatch):
     for name in ("gbdt", "gbdt_leafwise", "gbdt_regularized"):
         Regressor(name, n_estimators=1, max_depth=1).fit(data)
     assert [max_bin for *_, max_bin in calls] == [255, 256]
+
+
+def test_a_level_is_one_pass_over_at_most_half_the_rows(sample_rows, monkeypatch):
+    passes = calls_of(monkeypatch, residuals.Residuals, "sums")
+    model = Regressor("gbdt_leafwise", n_estimators=1).fit(training_set(sample_rows))
+    (tree,) = model.predictor.trees
+    summed = [sum(tree[at].n_rows for at in node_nos) for _, _, node_nos, *_ in passes]
+    assert len(summed) == 5 and summed[0] == 900 and max(summed[1:]) <= 450
