@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
 
 from foldwise import Preprocessor, Regressor, TrainingSet, cross_validate, hashed_folds
@@ -141,3 +142,11 @@ def test_a_level_is_one_pass_over_at_most_half_the_rows(sample_rows, monkeypatch
     (tree,) = model.predictor.trees
     summed = [sum(tree[at].n_rows for at in node_nos) for _, _, node_nos, *_ in passes]
     assert len(summed) == 5 and summed[0] == 900 and max(summed[1:]) <= 450
+
+
+def test_a_long_fit_keeps_a_short_lineage_and_frees_its_cache(sample_rows, monkeypatch):
+    monkeypatch.setattr(residuals, "TREES_PER_LINEAGE", 2 * residuals.TREES_PER_COPY)
+    data, copies = training_set(sample_rows), calls_of(monkeypatch, RDD, "persist")
+    Regressor("gbdt", n_estimators=13, max_depth=1).fit(data)
+    lengths = [copy.toDebugString().count(b"PythonRDD[") for copy, _ in copies]
+    assert lengths == [1, 2, 1, 2, 1] and not any(copy.is_cached for copy, _ in copies)
