@@ -1,5 +1,8 @@
 """Boosted trees over binned rows: their results, and the work that they take."""
 
+import uuid
+from contextlib import contextmanager
+
 import numpy as np
 import pytest
 from pyspark import RDD
@@ -150,3 +153,21 @@ def test_a_long_fit_keeps_a_short_lineage_and_frees_its_cache(sample_rows, monke
     Regressor("gbdt", n_estimators=13, max_depth=1).fit(data)
     lengths = [copy.toDebugString().count(b"PythonRDD[") for copy, _ in copies]
     assert lengths == [1, 2, 1, 2, 1] and not any(copy.is_cached for copy, _ in copies)
+
+
+@contextmanager
+def no_jobs(spark):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup(group)
+
+
+def test_importance_takes_no_job(spark, sample_rows):
+    model = Regressor("gbdt", n_estimators=1).fit(training_set(sample_rows))
+    with no_jobs(spark):
+        importance = model.feature_importance(spark)
+    assert sum(column(importance, "importance")) == pytest.approx(1)
