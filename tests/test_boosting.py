@@ -8,7 +8,7 @@ import pytest
 from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
 
-from foldwise import Preprocessor, Regressor, TrainingSet, cross_validate, hashed_folds
+from foldwise import Model, Preprocessor, Regressor, TrainingSet, cross_validate, hashed_folds
 from foldwise.operators.models import boosting, residuals
 from foldwise.operators.models.boosted_trees import BoostedTrees
 from foldwise.operators.models.mllib import put_object
@@ -171,3 +171,12 @@ def test_importance_takes_no_job(spark, sample_rows):
     with no_jobs(spark):
         importance = model.feature_importance(spark)
     assert sum(column(importance, "importance")) == pytest.approx(1)
+
+
+def test_saving_loading_and_listing_trees_take_no_job(spark, sample_rows, tmp_path):
+    model = Regressor("gbdt", n_estimators=1, max_depth=2).fit(training_set(sample_rows))
+    with no_jobs(spark):
+        model.save(spark, str(tmp_path))
+        loaded = Model.load(spark, str(tmp_path))
+        nodes = loaded.tree_nodes(spark)
+    assert loaded.predictor == model.predictor and nodes.count() == 7
