@@ -147,10 +147,13 @@ class BoostingLearner:
         sizes = data.n_rows(held_out), data.fold_sizes()[held_out - 1]
         if not sizes[1]:
             raise EmptyFoldError("Early stopping needs validation rows")
-        target, stages = self._target(data, held_out), []
+        target, stages, root = self._target(data, held_out), [], None
         with self._residuals(data, target, held_out, with_held_out=True) as rows:
             for n_trees in range(1, self.n_estimators + 1):
-                rows.trees.append(self._grow(rows, target, data.features.width))
+                rows.trees.append(self._grow(rows, target, data.features.width, root))
+                if n_trees < self.n_estimators:
+                    # The pass that starts the next tree measures this one.
+                    (root,) = self._sums(rows, target, {}, [1])
                 stages.append(Stage(n_trees, *np.sqrt(rows.squared_errors() / sizes).tolist()))
                 best = min(stages, key=lambda stage: stage.validation_rmse)
                 if n_trees == best.n_trees + patience:
@@ -198,11 +201,25 @@ class BoostingLearner:
         reach = 2 * step * (1 + self.n_estimators * self.learning_rate)
         return _Target(found[1], _unit(reach, labels.n_values), step, reach)
 
-    def _grow(self, rows: Residuals, target: _Target, width: int) -> Tree:
-        """The next tree. Nodes wait for their sums beside those of their parent."""
-        tree_no, tree = len(rows.trees) + 1, {}
-        seed = (self.random_state or 0) % 2**64, tree_no
+    def _seed(self, tree_no: int) -> tuple[int, int]:
+        return (self.random_state or 0) % 2**64, tree_no
+
+    def _sums(
+        self, rows: Residuals, target: _Target, tree: Tree, node_nos: Sequence[int]
+    ) -> np.ndarray:
+        tree_no = len(rows.trees) + 1
         gradient = functools.partial(target.gradient, tree_no)
+        return rows.sums(tree, node_nos, gradient, self.subsample, self._seed(tree_no))
+
+    def _grow(
+        self, rows: Residuals, target: _Target, width: int, root: np.ndarray | None = None
+    ) -> Tree:
+        """The next tree, from the sums of its ``root`` if those are known.
+
+        Other nodes wait for their sums beside those of their parent.
+        """
+        tree_no, tree, waiting = len(rows.trees) + 1, {}, []
+        seed = self._seed(tree_no)
         (features, thresholds), n_drawn = rows.bins.splits(), self._n_features_drawn(width)
         rate = realized = 1.0
         if tree_no > 1:
@@ -232,15 +249,14 @@ class BoostingLearner:
                 add_leaf(2 * node_no, left)
                 add_leaf(2 * node_no + 1, right)
 
-        waiting = [(1, None)]
+        add_node(1, self._sums(rows, target, tree, [1])[0] if root is None else root)
         while waiting:
             lot = waiting[-rows.nodes_per_pass :]
             del waiting[-len(lot) :]
-            found = rows.sums(tree, [node_no for node_no, _ in lot], gradient, self.subsample, seed)
+            found = self._sums(rows, target, tree, [node_no for node_no, _ in lot])
             for (node_no, parent), sums in zip(lot, found):
                 add_node(node_no, sums)
-                if parent is not None:
-                    add_node(node_no ^ 1, parent - sums)
+                add_node(node_no ^ 1, parent - sums)
         return dict(sorted(tree.items()))
 
     def _n_features_drawn(self, width: int) -> int:

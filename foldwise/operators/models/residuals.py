@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row
 
 from foldwise.operators.features.fitted import FittedFeatures
 from foldwise.operators.models.tree_bins import NODES_PER_LOOKUP, Bins, Tree, cut_points
-from foldwise.workers import ship_package
+from foldwise.workers import prepare_for_short_tasks, ship_package
 
 ROWS_PER_BLOCK = 30_000
 # A fit runs hundreds of short stages, so it takes one task a core unless that is tiny or huge.
@@ -113,6 +113,7 @@ class Residuals:
         self._source = rows.blocks.map(lambda block: block._replace(values=start(block.values)))
         self._copies: list[RDD] = []
         self._n_applied = 0
+        self._errors_after: dict[int, np.ndarray] = {}
 
     def sums(
         self,
@@ -125,15 +126,18 @@ class Residuals:
         """:meth:`Bins.left_sums` of nodes, over a ``fraction`` of the training rows.
 
         Real parts sum the ``gradient`` of the residuals and imaginary parts count the rows, so
-        that one addition does both.
+        that one addition does both. A root's pass also takes the :meth:`squared_errors`.
         """
-        shared, n_nodes = self._shared, len(node_nos)
+        shared, n_nodes, is_root = self._shared, len(node_nos), not tree
 
         def add_up(blocks: Iterator[Block]) -> np.ndarray:
             bins = shared.value
             locate = bins.locator(tree, node_nos)
             by_code = [np.zeros((n_nodes, n_codes), complex) for n_codes in bins.n_codes]
+            errors = [], []
             for block_no, is_held_out, codes, values in blocks:
+                if is_root:
+                    errors[is_held_out].append(np.square(values).sum())
                 if is_held_out:
                     continue
                 places = locate(codes)
@@ -149,12 +153,17 @@ class Residuals:
                 for sums, line in zip(by_code, codes):
                     cells = line + places * sums.shape[1] if n_nodes > 1 else line
                     np.add.at(sums.ravel(), cells, amounts)
-            return bins.left_sums(by_code)
+            return np.append(bins.left_sums(by_code), list(map(math.fsum, errors)))
 
-        return self._total(add_up, n_nodes * sum(map(len, self.bins.edges)))
+        total = self._total(add_up, n_nodes * sum(map(len, self.bins.edges)), is_root)
+        if is_root:
+            self._errors_after[len(self.trees)] = total[-2:].real.copy()
+        return total[:-2].reshape(n_nodes, -1)
 
     def squared_errors(self) -> np.ndarray:
         """The summed squared residuals of the training rows and of the held-out rows."""
+        if len(self.trees) in self._errors_after:
+            return self._errors_after[len(self.trees)]
 
         def add_up(blocks: Iterator[Block]) -> np.ndarray:
             sides = [], []
@@ -162,21 +171,23 @@ class Residuals:
                 sides[block.is_held_out].append(np.square(block.values).sum())
             return np.array([math.fsum(side) for side in sides])
 
-        return self._total(add_up, 2)
+        return self._total(add_up, 2, with_held_out=True)
 
     def close(self) -> None:
         """Free the executors' memory."""
         while self._copies:
             self._copies.pop().unpersist()
 
-    def _total(self, add_up: Callable[[Iterator[Block]], np.ndarray], n_sums: int) -> np.ndarray:
+    def _total(
+        self, add_up: Callable[[Iterator[Block]], np.ndarray], n_sums: int, with_held_out: bool
+    ) -> np.ndarray:
         if not self._copies or len(self.trees) >= self._n_applied + TREES_PER_COPY:
             self._copy()
         shared, newest = self._shared, self.trees[self._n_applied :]
 
         def run(blocks: Iterator[Block]) -> list[np.ndarray]:
-            # Once malloc has freed a large array, it keeps its pages from one block to the next.
-            np.empty(2**24, np.uint8)
+            prepare_for_short_tasks()
+            blocks = (block for block in blocks if with_held_out or not block.is_held_out)
             # NumPy would otherwise widen the codes anew for every lookup.
             widened = (block._replace(codes=block.codes.astype(np.intp)) for block in blocks)
             return [add_up(_less(shared, newest, widened))]

@@ -1,10 +1,13 @@
-"""Make this package importable in the executors' Python workers."""
+"""Make this package importable in the executors' Python workers, and prepare those."""
 
+import functools
+import gc
 import io
 import weakref
 import zipfile
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 from foldwise.runtime import new_folder
@@ -30,3 +33,13 @@ def ship_package(spark: SparkSession) -> None:
     write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
     _supplied.add(context)
+
+
+@functools.cache
+def prepare_for_short_tasks() -> None:
+    """Lower what each later task costs in this worker, whatever its size. Call it in a task."""
+    # A worker collects garbage after every task, and would search all imported modules each time.
+    gc.collect()
+    gc.freeze()
+    # Once malloc has freed a large array, it keeps its pages from one batch to the next.
+    np.empty(2**24, np.uint8)

@@ -1,5 +1,6 @@
 """Boosted trees over binned rows: their results, and the work that they take."""
 
+import gc
 import uuid
 from contextlib import contextmanager
 
@@ -180,3 +181,31 @@ def test_saving_loading_and_listing_trees_take_no_job(spark, sample_rows, tmp_pa
         loaded = Model.load(spark, str(tmp_path))
         nodes = loaded.tree_nodes(spark)
     assert loaded.predictor == model.predictor and nodes.count() == 7
+
+
+def test_early_stopping_measures_a_tree_in_the_first_pass_of_the_next(
+    sample, sample_rows, monkeypatch
+):
+    data, passes = training_set(sample_rows), calls_of(monkeypatch, RDD, "reduce")
+    regressor = Regressor("gbdt", n_estimators=5, max_depth=2)
+    model, stages = regressor.fit_with_early_stopping(data, held_out=1)
+    assert len(passes) == 5 * 2 + 1 and len(stages) == model.predictor.n_trees == 5
+    held = bf.folds_of(sample.id, 3) == 1
+    for n_trees, *errors in stages:
+        first = BoostedTrees(model.predictor.trees[:n_trees])
+        found = by_id(first.predict(data.rows, data.features, "prediction"))
+        expected = [bf.rmse(sample.y[side], found[side]) for side in (~held, held)]
+        assert errors == pytest.approx(expected, rel=1e-9)
+
+
+def test_workers_do_not_search_their_modules_for_garbage_after_each_pass(sample_rows):
+    def is_spared(values):
+        return np.full(len(values), gc.get_freeze_count() > len(gc.get_objects()))
+
+    data = training_set(sample_rows)
+    rows = residuals.Residuals(
+        residuals.BinnedRows.of(data.rows, data.features, LABEL, 900, 64), np.copy
+    )
+    (sums,) = rows.sums({}, [1], is_spared, 1.0, [0])
+    rows.close()
+    assert sums[-1] == 900 + 900j
