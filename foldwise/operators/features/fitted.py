@@ -170,7 +170,7 @@ class FittedFeatures:
         rows, slots = self._with_all_slots(encoded)
         columns, listed = list(self.design.numbers), iter(self.design.slots)
         for slot, vocabulary in zip(slots, self.categorical):
-            columns.append(next(listed) if vocabulary.is_listed else f"nvl({slot}, -1) AS {slot}")
+            columns.append(next(listed) if vocabulary.is_listed else f"nvl({slot}, -1)")
         return rows, columns
 
     def with_vector(self, encoded: DataFrame, output: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """A fitted ensemble of boosted trees."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 
 from foldwise.operators.features.fitted import FittedFeatures
 from foldwise.operators.models.mllib import IMPORTANCE_SCHEMA, get_object
-from foldwise.operators.models.tree_bins import INDICATOR_THRESHOLD, Bins, Node, Tree
+from foldwise.operators.models.tree_bins import (
+    INDICATOR_THRESHOLD,
+    Bins,
+    Node,
+    Tree,
+    as_lines,
+    as_one_column,
+)
 from foldwise.runtime import fetch, local_table
 from foldwise.sources.storage import ArtifactFolder
-from foldwise.workers import ship_package
+from foldwise.workers import prepare_for_short_tasks, ship_package
 
 TREES_DOCUMENT = "trees.json"
 
@@ -42,17 +49,20 @@ class BoostedTrees:
     def predict(self, encoded: DataFrame, features: FittedFeatures, output: str) -> DataFrame:
         """Add the prediction for encoded rows."""
         ship_package(encoded.sparkSession)
-        trees = self.trees
+        trees, score = self.trees, None
         bins = Bins.used_by(self._nodes(), len(features.design.numbers), features.block_starts)
 
+        # Unlike functions over iterators, those of several models share one transfer of the rows.
         @F.arrow_udf("double")
-        def add_leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            score = bins.scorer(trees)
-            for batch in batches:
-                yield pa.array(score(bins.encode(batch.flatten())))
+        def add_leaves(batch: pa.Array) -> pa.Array:
+            nonlocal score
+            if score is None:
+                prepare_for_short_tasks()
+                score = bins.scorer(trees)
+            return pa.array(score(bins.encode(as_lines(batch))))
 
         rows, columns = features.with_compact_columns(encoded)
-        predicted = rows.withColumn(output, add_leaves(F.expr(f"struct({', '.join(columns)})")))
+        predicted = rows.withColumn(output, add_leaves(F.expr(as_one_column(columns))))
         return predicted.drop(*set(rows.columns).difference(encoded.columns))
 
     def nodes(self, spark: SparkSession) -> DataFrame:

@@ -17,7 +17,14 @@ from pyspark import RDD, Broadcast, StorageLevel, TaskContext
 from pyspark.sql import DataFrame, Row
 
 from foldwise.operators.features.fitted import FittedFeatures
-from foldwise.operators.models.tree_bins import NODES_PER_LOOKUP, Bins, Tree, cut_points
+from foldwise.operators.models.tree_bins import (
+    NODES_PER_LOOKUP,
+    Bins,
+    Tree,
+    as_lines,
+    as_one_column,
+    cut_points,
+)
 from foldwise.workers import prepare_for_short_tasks, ship_package
 
 ROWS_PER_BLOCK = 30_000
@@ -67,13 +74,15 @@ class BinnedRows:
         code_type = np.min_scalar_type(max(bins.n_codes) - 1)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            prepare_for_short_tasks()
             first_no = TaskContext.get().partitionId() << 32
             for block_no, table in enumerate(_tables(batches), first_no):
-                *columns, labels, sides = table.columns
-                codes = shared.value.encode(columns).astype(code_type)
-                for side in sides.unique().to_pylist():
-                    own = sides.to_numpy() == side
-                    content = codes.compress(own, axis=1), labels.to_numpy()[own]
+                lines = as_lines(table.column(0).combine_chunks())
+                codes = shared.value.encode(lines[:-2]).astype(code_type)
+                labels, sides = lines[-2], lines[-1] > 0
+                for side in np.unique(sides).tolist():
+                    own = sides == side
+                    content = codes.compress(own, axis=1), labels[own]
                     block = Block(block_no, side, *(part.tobytes() for part in content))
                     yield pa.RecordBatch.from_pylist([block._asdict()])
 
@@ -83,7 +92,8 @@ class BinnedRows:
 
         rows, columns = features.with_compact_columns(encoded)
         schema = "block_no bigint, is_held_out boolean, codes binary, values binary"
-        packed = rows.selectExpr(*columns, label, held_out).mapInArrow(pack, schema)
+        arrays = rows.selectExpr(f"{as_one_column([*columns, label, held_out])} AS row")
+        packed = arrays.mapInArrow(pack, schema)
         cores = context.defaultParallelism
         n_waves = math.ceil(n_rows * n_groups / (cores * MAX_CODES_PER_TASK))
         n_tasks = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), n_waves * cores)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from foldwise.frames import aggregate, melt
-from foldwise.functions.sql import literal
+from foldwise.functions.sql import array, literal
 from foldwise.runtime import fetch
 
 MAX_SHARED_CODES = 4096
@@ -40,6 +40,16 @@ Tree = Mapping[int, Node]
 Lookup = Callable[[np.ndarray], np.ndarray]
 
 
+def as_one_column(columns: Iterable[str]) -> str:
+    """SQL for an array of doubles, which Spark turns into Arrow sooner than separate columns."""
+    return array(f"double({column})" for column in columns)
+
+
+def as_lines(rows: pa.ListArray) -> np.ndarray:
+    """A line for each column of :func:`as_one_column`, with NULL as NaN."""
+    return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1).T
+
+
 def cut_points(
     rows: DataFrame, numbers: Sequence[str], n_rows: int, max_bin: int
 ) -> list[list[float]]:
@@ -128,19 +138,19 @@ class Bins:
         thresholds = [*cuts, np.full(sum(map(len, slots)), INDICATOR_THRESHOLD)]
         return np.concatenate(features), np.concatenate(thresholds)
 
-    def encode(self, columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    def encode(self, columns: np.ndarray) -> np.ndarray:
         """A line of codes for each group, from the numbers and then the slots (-1 if unseen)."""
         codes = np.zeros((len(self.groups), len(columns[0])), np.intp)
         for line, group in zip(codes, self.groups):
             for column in group:
-                edges, values = self.edges[column], columns[column].to_numpy(zero_copy_only=False)
+                edges, values = self.edges[column], columns[column]
                 line *= self._width(column)
                 if column < self.n_numbers:
                     line += edges.searchsorted(values)
                 else:
                     bin_of = np.full(edges[-1] + 3, len(edges))
                     bin_of[edges + 1] = np.arange(len(edges))
-                    line += bin_of.take(values + 1, mode="clip")
+                    line += bin_of.take(values.astype(np.intp) + 1, mode="clip")
         return codes
 
     def locator(self, tree: Tree, node_nos: Sequence[int]) -> Lookup:

@@ -209,3 +209,14 @@ def test_workers_do_not_search_their_modules_for_garbage_after_each_pass(sample_
     (sums,) = rows.sums({}, [1], is_spared, 1.0, [0])
     rows.close()
     assert sums[-1] == 900 + 900j
+
+
+def test_several_models_share_one_transfer_of_the_rows(sample_rows):
+    data = training_set(sample_rows)
+    models = [Regressor("gbdt", n_estimators=1, max_depth=depth).fit(data) for depth in (1, 2, 3)]
+    scored = data.rows
+    for at, model in enumerate(models):
+        scored = model.predict_encoded(scored, f"model{at}")
+    assert plan_of(scored).count("ArrowEvalPython") == 1
+    for at, model in enumerate(models):
+        assert column(scored.orderBy("id"), f"model{at}") == list(by_id(model.predict(sample_rows)))
