@@ -33,7 +33,7 @@ MIN_ROWS_PER_TASK = 150_000
 MAX_CODES_PER_TASK = 32_000_000
 MAX_SUMS_PER_PASS = 2**20
 MAX_SUMS_COLLECTED = 2**22
-# Each pass applies the newest trees itself, until there are enough to be worth a new cached copy.
+# A pass applies the newest trees to the rows that it sums, until they are worth a new cached copy.
 TREES_PER_COPY = 3
 # A copy is then made from the one before, and now and then from the labels, to keep lineage short.
 TREES_PER_LINEAGE = 7 * TREES_PER_COPY
@@ -48,6 +48,10 @@ class Block(NamedTuple):
     values: np.ndarray
 
 
+# From the codes and cached values of some rows to their residuals under all trees.
+Update = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
 @dataclass(frozen=True)
 class BinnedRows:
     """Labelled rows in blocks, dealt evenly among the tasks."""
@@ -140,13 +144,14 @@ class Residuals:
         """
         shared, n_nodes, is_root = self._shared, len(node_nos), not tree
 
-        def add_up(blocks: Iterator[Block]) -> np.ndarray:
+        def add_up(blocks: Iterator[Block], update: Update) -> np.ndarray:
             bins = shared.value
             locate = bins.locator(tree, node_nos)
             by_code = [np.zeros((n_nodes, n_codes), complex) for n_codes in bins.n_codes]
             errors = [], []
             for block_no, is_held_out, codes, values in blocks:
                 if is_root:
+                    values = update(codes, values)
                     errors[is_held_out].append(np.square(values).sum())
                 if is_held_out:
                     continue
@@ -159,6 +164,8 @@ class Residuals:
                     used = np.flatnonzero(is_used)
                     places, values = places.take(used), values.take(used)
                     codes = codes.take(used, axis=1, mode="wrap")
+                if not is_root:
+                    values = update(codes, values)
                 amounts, places = gradient(values) + 1j, places.astype(np.intp)
                 for sums, line in zip(by_code, codes):
                     cells = line + places * sums.shape[1] if n_nodes > 1 else line
@@ -175,10 +182,10 @@ class Residuals:
         if len(self.trees) in self._errors_after:
             return self._errors_after[len(self.trees)]
 
-        def add_up(blocks: Iterator[Block]) -> np.ndarray:
+        def add_up(blocks: Iterator[Block], update: Update) -> np.ndarray:
             sides = [], []
             for block in blocks:
-                sides[block.is_held_out].append(np.square(block.values).sum())
+                sides[block.is_held_out].append(np.square(update(block.codes, block.values)).sum())
             return np.array([math.fsum(side) for side in sides])
 
         return self._total(add_up, 2, with_held_out=True)
@@ -189,7 +196,10 @@ class Residuals:
             self._copies.pop().unpersist()
 
     def _total(
-        self, add_up: Callable[[Iterator[Block]], np.ndarray], n_sums: int, with_held_out: bool
+        self,
+        add_up: Callable[[Iterator[Block], Update], np.ndarray],
+        n_sums: int,
+        with_held_out: bool,
     ) -> np.ndarray:
         if not self._copies or len(self.trees) >= self._n_applied + TREES_PER_COPY:
             self._copy()
@@ -200,7 +210,7 @@ class Residuals:
             blocks = (block for block in blocks if with_held_out or not block.is_held_out)
             # NumPy would otherwise widen the codes anew for every lookup.
             widened = (block._replace(codes=block.codes.astype(np.intp)) for block in blocks)
-            return [add_up(_less(shared, newest, widened))]
+            return [add_up(widened, _update(shared.value, newest))]
 
         parts = self._copies[-1].mapPartitions(run)
         is_small = n_sums * self._source.getNumPartitions() <= MAX_SUMS_COLLECTED
@@ -218,11 +228,13 @@ class Residuals:
         self._n_applied = len(self.trees)
 
 
-def _less(bins: Broadcast, trees: Sequence[Tree], blocks: Iterator[Block]) -> Iterator[Block]:
+def _update(bins: Bins, trees: Sequence[Tree]) -> Update:
     if not trees:
-        return blocks
-    score = bins.value.scorer(trees)
-    return (
-        block._replace(values=block.values - score(block.codes.astype(np.intp, copy=False)))
-        for block in blocks
-    )
+        return lambda _, values: values
+    score = bins.scorer(trees)
+    return lambda codes, values: values - score(codes.astype(np.intp, copy=False))
+
+
+def _less(bins: Broadcast, trees: Sequence[Tree], blocks: Iterator[Block]) -> Iterator[Block]:
+    update = _update(bins.value, trees)
+    return (block._replace(values=update(block.codes, block.values)) for block in blocks)

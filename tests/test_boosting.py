@@ -14,7 +14,7 @@ from foldwise.operators.models import boosting, residuals
 from foldwise.operators.models.boosted_trees import BoostedTrees
 from foldwise.operators.models.mllib import put_object
 from foldwise.operators.models.training_set import LABEL, VECTOR
-from foldwise.operators.models.tree_bins import cut_points
+from foldwise.operators.models.tree_bins import Bins, cut_points
 from foldwise.plans.selection import select_by_holdout
 from foldwise.sources.storage import ArtifactFolder
 from tests import brute_force as bf
@@ -220,3 +220,20 @@ def test_several_models_share_one_transfer_of_the_rows(sample_rows):
     assert plan_of(scored).count("ArrowEvalPython") == 1
     for at, model in enumerate(models):
         assert column(scored.orderBy("id"), f"model{at}") == list(by_id(model.predict(sample_rows)))
+
+
+def test_a_level_applies_the_newest_trees_only_to_the_rows_that_it_sums(sample_rows, monkeypatch):
+    mapped = calls_of(monkeypatch, RDD, "mapPartitions")
+    model = Regressor("gbdt_leafwise", n_estimators=2, num_leaves=4).fit(training_set(sample_rows))
+    source, last_pass = [call for call in mapped if getattr(call[1], "__name__", "") == "run"][-1]
+    blocks, n_scored = source.collect(), []
+
+    def score(codes):
+        n_scored.append(codes.shape[1])
+        return np.zeros(codes.shape[1])
+
+    monkeypatch.setattr(Bins, "scorer", lambda *_: score)
+    monkeypatch.setattr(gc, "freeze", lambda: None)
+    last_pass(iter(blocks))
+    tree = model.predictor.trees[1]
+    assert sum(n_scored) == min(tree[2].n_rows, tree[3].n_rows)
