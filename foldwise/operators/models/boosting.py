@@ -177,7 +177,7 @@ class BoostingLearner:
 
         def make() -> BinnedRows:
             # Only a draw of rows depends on their places, which the snapshot fixes.
-            source = data.snapshot if is_drawn else data.stored
+            source = data.snapshot if is_drawn else data.rereadable
             rows = source(None if with_held_out else held_out)
             side = f"{FOLD} = {held_out}" if with_held_out else "false"
             return BinnedRows.of(rows, data.features, LABEL, n_rows, self.max_bin, side)

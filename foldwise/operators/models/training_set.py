@@ -171,6 +171,14 @@ class TrainingSet:
         """Features, label and fold alone, in no fixed order, encoded and written once."""
         return _without_fold(self._stored(), held_out)
 
+    def rereadable(self, held_out: int | None = None) -> DataFrame:
+        """Encoded rows in no fixed order, for a few passes.
+
+        A :meth:`stored` copy pays only where it spares those passes the assignment of folds, and
+        the joins of target encodings, which need folds.
+        """
+        return self.stored(held_out) if self.folds.count > 1 else self.training_rows(held_out)
+
     def snapshot(self, held_out: int | None = None) -> DataFrame:
         """Features, label and fold alone, evenly partitioned and checkpointed once.
 

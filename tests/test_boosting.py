@@ -237,3 +237,11 @@ def test_a_level_applies_the_newest_trees_only_to_the_rows_that_it_sums(sample_r
     last_pass(iter(blocks))
     tree = model.predictor.trees[1]
     assert sum(n_scored) == min(tree[2].n_rows, tree[3].n_rows)
+
+
+def test_rows_without_folds_are_binned_without_a_copy(sample_rows, monkeypatch):
+    folded, regressor = training_set(sample_rows), Regressor("gbdt", n_estimators=2)
+    expected, calls = regressor.fit(folded), calls_of(monkeypatch, residuals, "cut_points")
+    model = regressor.fit(TrainingSet(sample_rows, folded.features, "y"))
+    assert [set(rows.inputFiles()) for rows, *_ in calls] == [set(sample_rows.inputFiles())]
+    assert model.predictor == expected.predictor
