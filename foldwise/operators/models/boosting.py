@@ -185,6 +185,9 @@ class BoostingLearner:
         return data.shared((BinnedRows, held_out, with_held_out, self.max_bin, is_drawn), make)
 
     def _target(self, data: TrainingSet, held_out: int | None) -> _Target:
+        if self.subsample == 1:
+            # Any copy that binning needs is written first, so that the labels are read from it.
+            data.rereadable()
         labels = data.labels(held_out)
         deviation = labels.deviation() or 1.0
         if self.loss == "squared_error":

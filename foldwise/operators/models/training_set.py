@@ -79,6 +79,7 @@ class TrainingSet:
         self.folds = folds
         self.rows = folds.assign(encoded, FOLD)
         self._fold_sizes: list[int] | None = None
+        self._labelled = self.rows
         self._products = once(self._sum_products)
         self._labels = once(self._summarize_labels)
         self._stored = once(self._store)
@@ -108,7 +109,7 @@ class TrainingSet:
         return products
 
     def _summarize_labels(self) -> list[Summary]:
-        found = summarize(self.rows, [LABEL], FOLD)
+        found = summarize(self._labelled, [LABEL], FOLD)
         labels = [found.get(fold, [Summary()])[0] for fold in self.folds.numbers]
         if any(summary.n_missing for summary in labels):
             raise ValueError("The label has missing values")
@@ -121,7 +122,8 @@ class TrainingSet:
         return list(map(quote, [*design.numbers, *design.slots, *tabled, FOLD, LABEL]))
 
     def _store(self) -> DataFrame:
-        return materialize(self.rows.selectExpr(*self._inputs()), "encoded")
+        self._labelled = materialize(self.rows.selectExpr(*self._inputs()), "encoded")
+        return self._labelled
 
     def _take_snapshot(self) -> DataFrame:
         n_rows = self.labels().n_values
@@ -148,7 +150,7 @@ class TrainingSet:
         return Moments.from_products(self.products(held_out), self.features.design)
 
     def labels(self, held_out: int | None = None) -> Summary:
-        """A summary of the label."""
+        """A summary of the label, from the :meth:`stored` rows if they have been written."""
         by_fold = enumerate(self._labels(), 1)
         summary = Summary.merge(part for fold, part in by_fold if fold != held_out)
         if not summary.n_values:

@@ -11,6 +11,7 @@ from pyspark.ml.regression import GBTRegressor
 
 from foldwise import Model, Preprocessor, Regressor, TrainingSet, cross_validate, hashed_folds
 from foldwise.operators.models import boosting, residuals
+from foldwise.operators.models import training_set as training_sets
 from foldwise.operators.models.boosted_trees import BoostedTrees
 from foldwise.operators.models.mllib import put_object
 from foldwise.operators.models.training_set import LABEL, VECTOR
@@ -245,3 +246,9 @@ def test_rows_without_folds_are_binned_without_a_copy(sample_rows, monkeypatch):
     model = regressor.fit(TrainingSet(sample_rows, folded.features, "y"))
     assert [set(rows.inputFiles()) for rows, *_ in calls] == [set(sample_rows.inputFiles())]
     assert model.predictor == expected.predictor
+
+
+def test_a_fit_with_a_holdout_hashes_the_keys_once(sample_rows, monkeypatch):
+    data, calls = training_set(sample_rows), calls_of(monkeypatch, training_sets, "summarize")
+    Regressor("gbdt", n_estimators=1, max_depth=1).fit(data, held_out=1)
+    assert ["md5" in plan_of(rows) for rows, *_ in calls] == [False]
