@@ -146,7 +146,7 @@ class Bins:
                 edges, values = self.edges[column], columns[column]
                 line *= self._width(column)
                 if column < self.n_numbers:
-                    line += edges.searchsorted(values)
+                    line += _n_edges_below(edges, values)
                 else:
                     bin_of = np.full(edges[-1] + 3, len(edges))
                     bin_of[edges + 1] = np.arange(len(edges))
@@ -220,6 +220,21 @@ class Bins:
         return np.hstack([*map(by_column.get, sorted(by_column)), totals])
 
 
+def _n_edges_below(edges: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """``edges.searchsorted(values)``, with each halving made for all values at once.
+
+    Searching value by value mispredicts half of its branches.
+    """
+    n_halvings, values = len(edges).bit_length(), np.ascontiguousarray(values)
+    padded = np.full(2**n_halvings, np.inf)
+    padded[: len(edges)] = edges
+    places = np.zeros(len(values), np.min_scalar_type(len(padded) - 1))
+    for bit in reversed(range(n_halvings)):
+        middles = padded[2**bit - 1 :].take(places, mode="wrap")
+        places += ~(values <= middles) * places.dtype.type(2**bit)
+    return np.minimum(places, len(edges))
+
+
 def _edge_of(node: Node, n_numbers: int, block_starts: Sequence[int]) -> tuple[int, float]:
     """The column that a split reads, and the threshold or slot at which it parts the rows."""
     if node.feature_index < n_numbers:

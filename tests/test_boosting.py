@@ -252,3 +252,16 @@ def test_a_fit_with_a_holdout_hashes_the_keys_once(sample_rows, monkeypatch):
     data, calls = training_set(sample_rows), calls_of(monkeypatch, training_sets, "summarize")
     Regressor("gbdt", n_estimators=1, max_depth=1).fit(data, held_out=1)
     assert ["md5" in plan_of(rows) for rows, *_ in calls] == [False]
+
+
+@pytest.mark.parametrize("n_edges", [1, 2, 7, 8, 254, 255, 256, 70_000])
+def test_numbers_find_their_bins_without_a_search_for_each(n_edges):
+    class Unsearchable(np.ndarray):
+        searchsorted = None
+
+    edges = np.append(-np.inf, np.sort(np.random.default_rng(5).normal(size=n_edges - 1)))
+    near = [np.nextafter(edges, side) for side in (-np.inf, np.inf)]
+    values = np.concatenate([edges, *near, [np.nan, np.inf, -0.0, 0.0]])
+    bins = Bins([edges], [], [])
+    bins.edges = [edges.view(Unsearchable)]
+    assert np.array_equal(bins.encode(values[None]), [edges.searchsorted(values)])
