@@ -16,7 +16,7 @@ from foldwise.operators.splitting import balanced_folds, hashed_folds
 from foldwise.operators.validation import ColumnRoles, check_quality, profile
 from foldwise.plans.config import load_config
 from foldwise.plans.scoring import score
-from foldwise.plans.training import train
+from foldwise.plans.training import prepare_training, train
 from foldwise.session import build_session
 from foldwise.sources.tables import read_table
 
@@ -39,6 +39,7 @@ __all__ = [
     "hashed_folds",
     "load_config",
     "out_of_fold_predictions",
+    "prepare_training",
     "profile",
     "read_table",
     "score",

custom_model_job: prepare the table once for all models

Symptom: Training three supplied models on one table repeated all the work that does not depend on the model.
Evidence: On 3 million rows the job made 45 full passes. Features were fitted four times, the table was validated three times and its encoded rows were written twice.
Fix: prepare_training loads, validates and folds the rows once, and train takes its result as "prepared". The job also reuses the features that its already fitted model learned from the same table.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1598 -> 733 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 10.43 -> 3.59 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 6723 -> 2762 s, shuffle 0.26 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 62.52 -> 21.81 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1362 -> 768 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 10.41 -> 3.58 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -35,7 +35,7 @@ from foldwise.operators.models.regressor import Model, Regressor
 from foldwise.plans.feature_tables import write_feature_tables
 from foldwise.plans.retraining import keep_better_model, merge_newest
 from foldwise.plans.scoring import mismatched_ids, score, score_uploads, write_predictions
-from foldwise.plans.training import train
+from foldwise.plans.training import prepare_training, train
 from foldwise.runtime import in_parallel, local_table, materialize, new_folder
 from foldwise.sources.storage import read_json, replace_table
 from foldwise.sources.uploads import load_uploads
@@ -168,11 +168,13 @@ def custom_model_job(
         "chain": {"type": Pipeline(stages=stages)},
         "prefitted": {"type": Regressor("ridge").fit(exam_training_set(spark, data_dir))},
     }
+    common = exam_config(data_dir, folder, data={"test_path": None})
+    prepared = prepare_training(spark, common, features=supplied["prefitted"]["type"].features)
 
     def run(name: str) -> DataFrame:
         changes = {"data": {"test_path": None}, "model": supplied[name]}
         config = exam_config(data_dir, f"{folder}/{name}", **changes)
-        folds = train(spark, config).scores.table(spark).where("fold > 0")
+        folds = train(spark, config, prepared=prepared).scores.table(spark).where("fold > 0")
         reloaded = Model.load(spark, config["output"]["artifacts_dir"])
         fitted = reloaded.predict(load(spark, data_dir, "exam_train"))
         return folds.union(evaluate(fitted, SCORE, metrics=HEADLINE_METRICS).selectExpr("0", "*"))

@@ -16,11 +16,12 @@ from foldwise.operators.evaluation.cross_validation import (
     predict_with_fold_models,
 )
 from foldwise.operators.evaluation.fold_scores import FoldScores
+from foldwise.operators.features.fitted import FittedFeatures
 from foldwise.operators.models.regressor import Model
 from foldwise.operators.models.training_set import TrainingSet
 from foldwise.operators.splitting import NO_FOLDS, Folds, balanced_folds, hashed_folds
 from foldwise.operators.validation import QualityReport, check_quality
-from foldwise.plans.config import JobConfig
+from foldwise.plans.config import JobConfig, section
 from foldwise.runtime import in_parallel
 from foldwise.sources.storage import replace_table, write_json
 from foldwise.sources.tables import Source, read_table
@@ -28,6 +29,17 @@ from foldwise.sources.tables import Source, read_table
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Preparation:
+    """The part of training that does not depend on the model, and the ``settings`` behind it."""
+
+    settings: Mapping[str, Any]
+    data: TrainingSet
+    quality: Mapping[str, QualityReport]
+    encoded_test: DataFrame | None
+    id_type: str | None
+
+
 @dataclass(frozen=True)
 class TrainingRun:
     """The outcome of training. ``encoded_test`` is the transformed test table, if any."""
@@ -58,23 +70,26 @@ def train(
     train_path: Source | None = None,
     test_path: Source | None = None,
     artifacts_dir: str | None = None,
+    prepared: Preparation | None = None,
 ) -> TrainingRun:
     """Run every stage of training. Arguments override the configuration.
 
     The artifact folder receives the model, its features and metadata, the fold table and its
     summary, and the data quality report, each in place of an earlier run's. A test table is
     validated and transformed, so that a mismatch shows before any model is fitted.
+
+    Runs that differ only in model, metrics or artifact folder can share the passes over their
+    tables: give each the same result of :func:`prepare_training` as ``prepared``.
     """
     job = JobConfig.parse(config)
-    tables = load_tables(spark, job, train_path, test_path)
-    data, quality = in_parallel(
-        spark, [lambda: prepare(job, tables["train"]), lambda: _check_quality(spark, job, tables)]
-    )
-    encoded_test = data.features.encode(tables["test"]) if "test" in tables else None
+    if prepared is None:
+        prepared = prepare_training(spark, config, train_path, test_path)
+    elif prepared.settings != _preparation_settings(config, train_path, test_path):
+        raise ValueError("The preparation was made for other tables, features or folds")
+    data, quality, encoded_test = prepared.data, prepared.quality, prepared.encoded_test
 
     fitted = fit_and_measure(job, data)
-    id_type = dict(tables["train"].dtypes).get(job.roles.id_column)
-    model = replace(fitted.model, metadata={**fitted.model.metadata, "id_type": id_type})
+    model = replace(fitted.model, metadata={**fitted.model.metadata, "id_type": prepared.id_type})
     for row in fitted.scores.rows:
         log.info("fold %d: %s", row.fold, {metric: row[metric] for metric in job.metrics})
 
@@ -86,6 +101,34 @@ def train(
     return TrainingRun(model, fitted.scores, quality, data, fitted.fold_models, encoded_test)
 
 
+def prepare_training(
+    spark: SparkSession,
+    config: Mapping[str, Any],
+    train_path: Source | None = None,
+    test_path: Source | None = None,
+    features: FittedFeatures | None = None,
+) -> Preparation:
+    """Load and validate the tables, fit features and fold the rows, for any number of models.
+
+    Pass the configured ``features`` if they have been fitted on these training rows already.
+    """
+    job = JobConfig.parse(config)
+    tables = load_tables(spark, job, train_path, test_path)
+    rows = tables["train"]
+    data, quality = in_parallel(
+        spark, [lambda: prepare(job, rows, features), lambda: _check_quality(spark, job, tables)]
+    )
+    encoded_test = data.features.encode(tables["test"]) if "test" in tables else None
+    id_type = dict(rows.dtypes).get(job.roles.id_column)
+    settings = _preparation_settings(config, train_path, test_path)
+    return Preparation(settings, data, quality, encoded_test, id_type)
+
+
+def _preparation_settings(config: Mapping[str, Any], *paths: Source | None) -> dict[str, Any]:
+    settings = {name: section(config, name) for name in ("data", "preprocessing", "training")}
+    return settings | {"paths": paths, "unlabelled": section(config, "output")["unlabelled_dir"]}
+
+
 def load_tables(
     spark: SparkSession,
     job: JobConfig,
@@ -113,8 +156,8 @@ def _scoring_types(job: JobConfig, rows: DataFrame) -> dict[str, str]:
     return {name: known[name] for name in keys} | kinds.input_types(known)
 
 
-def prepare(job: JobConfig, rows: DataFrame) -> TrainingSet:
-    """Fit the configured features and fold the rows.
+def prepare(job: JobConfig, rows: DataFrame, features: FittedFeatures | None = None) -> TrainingSet:
+    """Fit the configured features, unless they are given, and fold the rows.
 
     Unlabelled rows stop the later fit, unless the configuration names a folder to set them aside.
     """
@@ -123,7 +166,7 @@ def prepare(job: JobConfig, rows: DataFrame) -> TrainingSet:
         replace_table(rows.where(f"{number(label)} IS NULL"), job.unlabelled_dir)
         rows = labelled(rows, label)
     candidates = [name for name in job.roles.features_of(rows) if name not in job.target_encoded]
-    features = job.preprocessor.fit(rows, candidates)
+    features = features or job.preprocessor.fit(rows, candidates)
     folds = _folds(job, rows)
     return TrainingSet(rows, features, label, folds, job.target_encoded, job.target_smoothing)
 

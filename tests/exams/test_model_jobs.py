@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 from foldwise import FittedFeatures, Model, Preprocessor
 from foldwise.exams import jobs, loading
 from foldwise.exams.tables import CATEGORICAL, FEATURES, NUMERICAL, SCHOOL, SCORE
-from foldwise.operators.models import group_models
+from foldwise.operators.models import group_models, training_set
 from foldwise.operators.models.group_models import GroupModels
+from foldwise.plans import training
 from foldwise.plans.feature_tables import write_feature_tables
 from tests import brute_force as bf
-from tests.support import assert_rows, read
+from tests.support import assert_rows, calls_to, read
 
 METRICS = ("rmse", "mae", "r2")
 
@@ -48,6 +49,23 @@ def test_custom_model_job(spark, data_dir, students, tmp_path):
     assert len(pd.read_csv(tmp_path / "chain" / "artifacts" / "cv_results.csv")) == 5
 
 
+def test_supplied_models_share_their_preparation(spark, odd_dir, tmp_path, monkeypatch):
+    fits = calls_to(monkeypatch, Preprocessor, "fit")
+    checks = calls_to(monkeypatch, training, "check_quality")
+    copies = calls_to(monkeypatch, training_set, "materialize")
+    jobs.custom_model_job(spark, odd_dir, str(tmp_path))
+    assert (len(fits), len(checks), len(copies)) == (1, 1, 1)
+
+    config = jobs.exam_config(odd_dir, str(tmp_path / "alone"), data={"test_path": None})
+    alone = training.train(spark, config)
+    for name in ("own", "chain", "prefitted"):
+        folder = tmp_path / name / "artifacts"
+        saved = FittedFeatures.load(spark, str(folder))
+        assert_rows(saved.catalog(spark), alone.model.features.catalog(spark))
+        quality = json.loads((folder / "data_quality.json").read_text())
+        assert quality == {"train": vars(alone.quality["train"])}
+
+
 def test_feature_table_job(spark, data_dir, students, tmp_path):
     names, expected = students.encode.names, []
     for dataset, x in {"train": students.x, "test": students.encode(students.test)}.items():

@@ -68,3 +68,15 @@ def setting(spark, key, value):
 
 def column(frame, name):
     return frame.toArrow()[name].to_pylist()
+
+
+def calls_to(monkeypatch, owner, name):
+    """A list that receives the positional arguments of each later call of ``owner.name``."""
+    calls, original = [], getattr(owner, name)
+
+    def recorded(*args, **kwargs):
+        calls.append(args)
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, recorded)
+    return calls

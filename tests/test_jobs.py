@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foldwise import EmptyFoldError, Model, load_config, runtime, score, train
+from foldwise import EmptyFoldError, Model, load_config, prepare_training, runtime, score, train
 from foldwise.__main__ import main
 from foldwise.exams import tuning
 from foldwise.plans import sweep
@@ -95,6 +95,22 @@ def test_without_an_id_folds_come_from_whole_rows(spark, sample_rows, tmp_path):
     assert_rows(first.scores.rows, second.scores.rows)
 
 
+def test_a_shared_preparation_gives_the_scores_of_separate_runs(spark, config, sample_rows):
+    rows = sample_rows.selectExpr("nullif(id, 7) AS id", "hours", "level", "kind", "y")
+    rows = rows.union(rows.where("id IS NULL OR id < 50"))
+    prepared = prepare_training(spark, config, rows)
+    for kind in ("ridge", "lasso"):
+        own = config | {"model": {"type": kind}}
+        shared = train(spark, own, rows, prepared=prepared)
+        assert_rows(shared.scores.rows, train(spark, own, rows).scores.rows)
+        assert shared.model.metadata["id_type"] == "bigint"
+
+    with pytest.raises(ValueError, match="preparation"):
+        train(spark, config | {"training": {"cv_folds": 3}}, rows, prepared=prepared)
+    with pytest.raises(ValueError, match="preparation"):
+        train(spark, config, sample_rows, prepared=prepared)
+
+
 def test_bad_tables_stop_training_before_anything_is_saved(spark, config, sample_rows, tmp_path):
     rows = sample_rows.drop("shop", "clerk")
     with pytest.raises(ValueError, match="target"):
