custom_model_job: let all folds share a stage's pass

Symptom: Each stage of a supplied model read the whole table six times, once for every fold and once for the final fit.
Evidence: On 3 million rows the band means, the feature choice and the ridge stage made 18 of the job's 32 full passes, though all three learn only from sums over rows.
Fix: An estimator may offer sum_by_fold and fit_sums. Its rows are then summed by fold once, and each fit gets the sums of its training folds. Folds whose earlier stages differ still get their own pass, and other estimators are fitted as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1598 -> 733 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 10.43 -> 3.59 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 6723 -> 2762 s, shuffle 0.26 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 62.52 -> 21.81 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1362 -> 768 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 10.41 -> 3.58 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -1,22 +1,27 @@
 """Models that the application brings itself, as ordinary ``pyspark.ml`` stages."""
 
 import itertools
+from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from foldwise.frames import aggregate
 from foldwise.functions.sql import literal
+from foldwise.operators.models.moments import Moments
 
 # Correlations that agree to this many digits tie, like the two halves of a yes/no column.
 _TIE_DIGITS = 11
+_ROWS_PER_LOOK = 100
 
 
 def _is_array(dataset: DataFrame, column: str) -> bool:
@@ -27,27 +32,61 @@ def _values(dataset: DataFrame, column: str) -> Column:
     return F.col(column) if _is_array(dataset, column) else vector_to_array(column)
 
 
+def _origin(rows: DataFrame, folds: Sequence[int]) -> np.ndarray:
+    """The features and label to sum around: the median of one row from each fold.
+
+    From three folds on, it lies among the training values whichever fold is held out.
+    """
+    found = {}
+    while wanted := set(folds).difference(found):
+        first = rows.where(F.col("fold").isin(wanted)).head(_ROWS_PER_LOOK)
+        if not first:
+            raise ValueError("There are no rows to train on")
+        found |= {fold: np.append(x, label) for fold, x, label in first}
+    return np.median(list(found.values()), axis=0)
+
+
 def _means_and_scatter(
-    dataset: DataFrame, column: str, between_features: bool = True
-) -> tuple[np.ndarray, np.ndarray]:
-    """The means of the features and then the label, and their centered products, from one pass.
+    dataset: DataFrame, column: str, folds: Sequence[int], between_features: bool = True
+) -> dict[int, Moments]:
+    """Each fold's means and centered products of the features and then the label, from one pass.
 
-    Without ``between_features``, the products of two different features are left at zero.
+    Without ``between_features``, the products of two different features are not summed.
     """
-    rows = dataset.select(_values(dataset, column).alias("x"), "label")
-    # Sums around one of the rows keep their precision, and are exactly zero for a constant.
-    origin = np.append(*rows.first())
+    rows = dataset.select("fold", _values(dataset, column).alias("x"), "label")
+    if len(folds) != 2:
+        return _sum_around(_origin(rows, folds), rows, between_features)
+    # Two folds may have no value in common, so each is summed around a row of its own.
+    apart = {fold: rows.where(f"fold = {fold}") for fold in folds}
+    return {
+        fold: _sum_around(_origin(own, [fold]), own, between_features)[fold]
+        for fold, own in apart.items()
+    }
+
+
+def _sum_around(origin: np.ndarray, rows: DataFrame, between_features: bool) -> dict[int, Moments]:
+    # Sums around a typical value keep their precision, and are exactly zero for a constant.
     width = len(origin)
     sources = [*(f"x[{at}]" for at in range(width - 1)), "label"]
     pairs = itertools.combinations_with_replacement(range(width), 2)
     pairs = [(a, b) for a, b in pairs if between_features or b in (a, width - 1)]
     shifted = [f"{source} - {literal(origin[at])} AS x{at}" for at, source in enumerate(sources)]
     totals = [f"sum(x{at})" for at in range(width)] + [f"sum(x{a} * x{b})" for a, b in pairs]
-    n_rows, *sums = rows.selectExpr(*shifted).selectExpr("count(*)", *totals).first()
-    scatter = np.zeros((width, width))
-    for (a, b), product in zip(pairs, sums[width:]):
-        scatter[a, b] = scatter[b, a] = product - sums[a] * sums[b] / n_rows
-    return origin + np.array(sums[:width]) / n_rows, scatter
+    by_fold = aggregate(rows.selectExpr("fold", *shifted), ["fold"], "count(*)", *totals)
+    moments = {}
+    for fold, n_rows, *sums in by_fold.collect():
+        scatter = np.zeros((width, width))
+        for (a, b), product in zip(pairs, sums[width:]):
+            scatter[a, b] = scatter[b, a] = product - sums[a] * sums[b] / n_rows
+        moments[fold] = Moments(n_rows, origin + np.array(sums[:width]) / n_rows, scatter)
+    return moments
+
+
+def _pooled(parts: Sequence[Moments]) -> tuple[np.ndarray, np.ndarray]:
+    """The means and centered products of several folds together."""
+    origin, sizes = parts[0].mean, [part.n_rows for part in parts]
+    means = origin + np.average([part.mean - origin for part in parts], axis=0, weights=sizes)
+    return means, sum(part.products_around(means) for part in parts)
 
 
 class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
@@ -58,6 +97,14 @@ class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         self._set(**params)
 
 
+class _SumsEstimator(Estimator):
+    """Learns through ``sum_by_fold`` and ``fit_sums``, so that all folds share its pass."""
+
+    def _fit(self, dataset: DataFrame) -> Transformer:
+        (sums,) = self.sum_by_fold(dataset.withColumn("fold", F.lit(1)), [1]).values()
+        return self.fit_sums([sums])
+
+
 class _Banded(_Stage):
     feature = Param(Params._dummy(), "feature", "the index of the feature that is cut into bands")
     width = Param(Params._dummy(), "width", "the width of a band")
@@ -67,16 +114,27 @@ class _Banded(_Stage):
         return F.floor(value / self.getOrDefault("width"))
 
 
-class BandMeans(Estimator, _Banded):
+class BandMeans(_SumsEstimator, _Banded):
     """Predicts the mean label in the row's band of one feature, or else the overall mean.
 
     The feature is standardized, which leaves ``n`` rows on the order of ``n^(1/3)`` bands at most.
     """
 
-    def _fit(self, dataset: DataFrame) -> "BandMeansModel":
-        found = dataset.groupBy(self._band(dataset)).agg(F.avg("label"), F.count("*")).collect()
-        bands, means, counts = map(list, zip(*sorted(found)))
-        overall = float(np.average(means, weights=counts))
+    def sum_by_fold(self, dataset: DataFrame, folds: Sequence[int]) -> dict[int, list[Row]]:
+        """For each fold, the summed label and the row count of each band."""
+        banded = dataset.select("fold", self._band(dataset).alias("band"), "label")
+        found = aggregate(banded, ["fold", "band"], "sum(label)", "count(*)").collect()
+        return {fold: [row for row in found if row.fold == fold] for fold in folds}
+
+    def fit_sums(self, parts: Sequence[list[Row]]) -> "BandMeansModel":
+        """The model of the folds behind ``parts``."""
+        totals, counts = Counter(), Counter()
+        for _, band, total, count in itertools.chain(*parts):
+            totals[band] += total
+            counts[band] += count
+        bands = sorted(counts)
+        means = [totals[band] / counts[band] for band in bands]
+        overall = totals.total() / counts.total()
         return self._copyValues(BandMeansModel(bands=bands, means=means, overall=overall))
 
 
@@ -93,20 +151,29 @@ class BandMeansModel(Model, _Banded):
         return dataset.withColumn("prediction", F.coalesce(known, F.lit(overall)))
 
 
-class StrongestFeatures(Estimator, _Stage):
+class StrongestFeatures(_SumsEstimator, _Stage):
     """Copies the features that correlate most with the label to ``strongest``; ties by index."""
 
     count = Param(Params._dummy(), "count", "the number of features to keep")
 
-    def _fit(self, dataset: DataFrame) -> "ChosenFeatures | VectorSlicer":
-        _, scatter = _means_and_scatter(dataset, "features", between_features=False)
+    def sum_by_fold(self, dataset: DataFrame, folds: Sequence[int]) -> dict[int, Moments]:
+        """For each fold, the spread of each feature and its product with the label."""
+        return _means_and_scatter(dataset, "features", folds, between_features=False)
+
+    def fit_sums(self, parts: Sequence[Moments]) -> "ChosenFeatures":
+        """The choice for the folds behind ``parts``."""
+        _, scatter = _pooled(parts)
         lengths = np.sqrt(scatter.diagonal().clip(0))
         spreads = lengths[:-1] * lengths[-1]
         strength = np.abs(scatter[-1, :-1]) / np.where(spreads > 0, spreads, np.inf)
         ranked = np.argsort(-strength.round(_TIE_DIGITS), kind="stable")
-        indices = sorted(ranked[: self.getOrDefault("count")].tolist())
+        return ChosenFeatures(indices=sorted(ranked[: self.getOrDefault("count")].tolist()))
+
+    def _fit(self, dataset: DataFrame) -> "ChosenFeatures | VectorSlicer":
+        chosen = super()._fit(dataset)
         if _is_array(dataset, "features"):
-            return ChosenFeatures(indices=indices)
+            return chosen
+        indices = chosen.getOrDefault("indices")
         return VectorSlicer(inputCol="features", outputCol="strongest", indices=indices)
 
 
@@ -125,13 +192,18 @@ class _Linear(_Stage):
     vector = Param(Params._dummy(), "vector", "the column that holds the features")
 
 
-class Ridge(Estimator, _Linear):
+class Ridge(_SumsEstimator, _Linear):
     """Minimizes ``SSE + alpha |w|^2``, where MLlib would scale the penalty with the rows."""
 
     alpha = Param(Params._dummy(), "alpha", "the penalty")
 
-    def _fit(self, dataset: DataFrame) -> "RidgeModel":
-        means, scatter = _means_and_scatter(dataset, self.getOrDefault("vector"))
+    def sum_by_fold(self, dataset: DataFrame, folds: Sequence[int]) -> dict[int, Moments]:
+        """For each fold, the moments of the features and the label."""
+        return _means_and_scatter(dataset, self.getOrDefault("vector"), folds)
+
+    def fit_sums(self, parts: Sequence[Moments]) -> "RidgeModel":
+        """The model of the folds behind ``parts``."""
+        means, scatter = _pooled(parts)
         penalty = self.getOrDefault("alpha") * np.eye(len(means) - 1)
         weights = np.linalg.lstsq(scatter[:-1, :-1] + penalty, scatter[-1, :-1])[0]
         intercept = float(means[-1] - weights @ means[:-1])

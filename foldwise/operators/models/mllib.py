@@ -7,12 +7,18 @@ vector ``features`` and the ``label``, and returns something whose ``transform``
 An estimator or fitted model that works in SQL or NumPy may set ``takes_arrays``, as may all stages
 of a pipeline. Its ``features`` are then an array of doubles and its rows have no fixed order, which
 spares a shuffle, and the conversion of each row to a vector and back in every pass.
+
+If such an estimator learns from sums over rows, the fits of all folds can share one pass. It then
+has ``sum_by_fold(rows, folds)``, which maps each of the ``folds`` in the column ``fold`` to the
+sums of its rows, and ``fit_sums(parts)``, which gives the model for a list of those sums. It only
+ever gets those of the training folds.
 """
 
 import copy
+import functools
 import importlib
 import pickle
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
@@ -20,7 +26,7 @@ import numpy as np
 from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel, regression
 from pyspark.ml.param import Params
-from pyspark.ml.util import MLWritable
+from pyspark.ml.util import DefaultParamsWritable, MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.frames import with_columns
@@ -67,6 +73,18 @@ def _takes_arrays(model: Any) -> bool:
     return getattr(model, "takes_arrays", False)
 
 
+def _fits_from_sums(estimator: Any) -> bool:
+    stages = estimator.getStages() if isinstance(estimator, Pipeline) else [estimator]
+    return _takes_arrays(estimator) and all(hasattr(stage, "sum_by_fold") for stage in stages)
+
+
+def _state_of(model: Any) -> Hashable:
+    """A key that two fitted stages share only if they are known to transform rows alike."""
+    if isinstance(model, DefaultParamsWritable):
+        return type(model), cloudpickle.dumps(_params_of(model))
+    return object()
+
+
 @dataclass(frozen=True)
 class MLlibPredictor:
     """A caller's fitted model, with the estimator that can fit it afresh."""
@@ -111,7 +129,7 @@ class MLlibPredictor:
         return MLlibPredictor(model, estimator)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class MLlibLearner:
     """Fits copies of an estimator, which itself stays untouched."""
 
@@ -145,10 +163,27 @@ class MLlibLearner:
         known = self.params()
         columns = {name: column for name, column in COLUMNS.items() if name in known}
         estimator = _copy_with(self.estimator, columns)
+        if _fits_from_sums(estimator):
+            return MLlibPredictor(self._fit_from_sums(estimator, data, held_out), self.estimator)
         rows = data.arrays(held_out) if _takes_arrays(estimator) else data.vectors(held_out)
         fitted = estimator.fit(rows.toDF("features", "label"))
         return MLlibPredictor(estimator if fitted is None else fitted, self.estimator)
 
+    def _fit_from_sums(self, estimator: Any, data: TrainingSet, held_out: int | None) -> Any:
+        """Fit stage by stage. Folds share a stage's pass if the stages before came out the same."""
+        rows = data.arrays(with_fold=True).toDF("features", "label", "fold")
+        if not data.n_rows(held_out):
+            raise ValueError("There are no rows to train on")
+        folds = [fold for fold, size in enumerate(data.fold_sizes(), 1) if size]
+        is_chain, models = isinstance(estimator, Pipeline), []
+        for stage in estimator.getStages() if is_chain else [estimator]:
+            if models:
+                rows = models[-1].transform(rows)
+            key = self, *map(_state_of, models)
+            sums = data.shared(key, functools.partial(stage.sum_by_fold, rows, folds))
+            models.append(stage.fit_sums([sums[fold] for fold in folds if fold != held_out]))
+        return PipelineModel(models) if is_chain else models[0]
+
 
 def _params_of(estimator: Any) -> dict[str, Any]:
     if isinstance(estimator, Pipeline):

@@ -192,10 +192,11 @@ class TrainingSet:
         """The features as an MLlib vector, and the label."""
         return self.features.with_vector(self.snapshot(held_out), VECTOR).select(VECTOR, LABEL)
 
-    def arrays(self, held_out: int | None = None) -> DataFrame:
+    def arrays(self, held_out: int | None = None, with_fold: bool = False) -> DataFrame:
         """The features as an array, and the label, in no fixed order. Missing labels stop this."""
         self.labels(held_out)
-        return self.features.with_array(self.stored(held_out), VECTOR).select(VECTOR, LABEL)
+        columns = [VECTOR, LABEL, FOLD] if with_fold else [VECTOR, LABEL]
+        return self.features.with_array(self.stored(held_out), VECTOR).select(columns)
 
 
 def _without_fold(rows: DataFrame, held_out: int | None) -> DataFrame:

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.ml import Pipeline
 
-from foldwise import Preprocessor, Regressor, TrainingSet
+from foldwise import EmptyFoldError, Preprocessor, Regressor, TrainingSet, cross_validate
+from foldwise.exams import own_models
 from foldwise.exams.own_models import BandMeans, Ridge, StrongestFeatures
-from tests.support import column, plan_of
+from foldwise.operators.splitting import Folds, hashed_folds
+from tests.support import assert_rows, calls_to, column, plan_of
 
 MODELS = {
     "bands": lambda: BandMeans(feature=0, width=0.5),
@@ -26,3 +28,63 @@ def test_stages_fit_and_score_without_vectors_to_the_same_result(sample_rows, mo
     scored = model.predict(sample_rows)
     assert column(scored.orderBy("id"), "prediction") == pytest.approx(expected, rel=1e-10)
     assert "UDF" not in plan_of(scored)
+
+
+def folded(rows, folds):
+    return TrainingSet(rows, Preprocessor(["hours", "level"], ["kind"]).fit(rows), "y", folds)
+
+
+def assert_fits_as_on_training_rows_alone(regressor, data):
+    for fold in (*data.folds.numbers, None):
+        shared = regressor.fit(data, fold).predictor.model
+        alone = regressor.learner.estimator.fit(data.arrays(fold).toDF("features", "label"))
+        rows = data.arrays().toDF("features", "label")
+        found, expected = (column(model.transform(rows), "prediction") for model in (shared, alone))
+        assert found == pytest.approx(expected, rel=1e-9)
+
+
+def test_all_folds_share_one_pass_for_each_stage(sample_rows, monkeypatch):
+    data = folded(sample_rows, hashed_folds(["id"]))
+    scatters = calls_to(monkeypatch, own_models, "_means_and_scatter")
+    cross_validate(data, MODELS["chain"]())
+    assert len(scatters) == 2
+
+    passes = calls_to(monkeypatch, BandMeans, "sum_by_fold")
+    regressor = Regressor(MODELS["bands"]())
+    narrow = column(cross_validate(data, regressor), "rmse")
+    assert len(passes) == 1
+    wide = column(cross_validate(data, regressor.set_params(width=4.0)), "rmse")
+    assert len(passes) == 2 and sum(wide) > sum(narrow)
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_shared_passes_with_gaps_copies_null_ids_and_an_empty_fold(sample_rows, name):
+    rows = sample_rows.selectExpr("nullif(id, 7) AS id", "hours", "level", "kind", "y")
+    rows = rows.union(rows.where("id IS NULL OR id < 50")).orderBy("id")
+    data = folded(rows, Folds(4, "CASE WHEN id < 300 THEN 1 WHEN id < 600 THEN 3 ELSE 4 END"))
+    assert_fits_as_on_training_rows_alone(Regressor(MODELS[name]()), data)
+    with pytest.raises(EmptyFoldError):
+        cross_validate(data, MODELS[name]())
+    with pytest.raises(ValueError, match="no rows to train on"):
+        Regressor(MODELS[name]()).fit(data.subset("id < 300", data.folds), 1)
+
+
+def test_folds_that_choose_other_features_get_sums_of_their_own(sample_rows):
+    label = "IF(id % 2 = 0, nvl(hours, 5), nvl(level, 2)) AS y"
+    data = folded(sample_rows.drop("y").selectExpr("*", label), Folds(2, "int(id % 2 + 1)"))
+    regressor = Regressor(MODELS["chain"](), stage0__count=1)
+    choices = [regressor.fit(data, fold).predictor.model.stages[0] for fold in (1, 2)]
+    assert [choice.getOrDefault("indices") for choice in choices] == [[1], [0]]
+    assert_fits_as_on_training_rows_alone(regressor, data)
+
+
+@pytest.mark.parametrize("training", [[2], [2, 3], [2, 3, 4]])
+def test_a_held_out_outlier_leaves_a_constant_feature_without_weight(table, training):
+    rows = [(1, [1e12, 3.0], 1e12)]
+    rows += [(fold, [0.1, float(n)], 2.0 * n) for fold in training for n in range(fold, 9)]
+    rows = table(rows, "fold int, features array<double>, label double")
+    ridge = Ridge(vector="features", alpha=0.0)
+    sums = ridge.sum_by_fold(rows, [1, *training])
+    parts = [sums[fold] for fold in training]
+    assert not any(part.scatter[0].any() for part in parts)
+    assert_rows([ridge.fit_sums(parts).getOrDefault("weights")], [(0.0, 2.0)], 1e-12)
