retrain_job: fit both models from one stored merge

Symptom: The current and the candidate model each scanned their own table to fit features, although the two tables share every row that no upload replaced.
Evidence: On 3 million rows feature fitting made six full passes, and each of the ten passes after the merge hashed every id again to find its fold.
Fix: merge_newest can keep replaced rows and mark what became of each row. The job stores that table once with its fold, writes the merged table from it, and counts the statistics of both models in the same three passes.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 622 -> 539 s, shuffle 0.36 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.57 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 106 -> 119 MB; at 6 GB of input CPU 2948 -> 2190 s, shuffle 14.77 -> 14.75 GB, spill 0.00 -> 0.00 GB, read 23.64 -> 15.07 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 666 -> 518 s, shuffle 0.36 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.57 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 106 -> 119 MB.

@@ -33,7 +33,13 @@ from foldwise.operators.lookup import lookup
 from foldwise.operators.models.group_models import GroupModels
 from foldwise.operators.models.regressor import Model, Regressor
 from foldwise.plans.feature_tables import write_feature_tables
-from foldwise.plans.retraining import keep_better_model, merge_newest
+from foldwise.plans.retraining import (
+    after_merge,
+    before_merge,
+    fit_before_and_after,
+    keep_better_model,
+    merge_newest,
+)
 from foldwise.plans.scoring import mismatched_ids, score, score_uploads, write_predictions
 from foldwise.plans.training import prepare_training, train
 from foldwise.runtime import in_parallel, local_table, materialize, new_folder
@@ -199,10 +205,15 @@ def retrain_job(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     uploads = load(spark, data_dir, "csv_uploads")
     records = load_uploads(uploads, replace(STUDENT_FILES, filled=["id", SCORE]), folder)
     dated = lookup(records, uploads.select("upload_id", "uploaded_at"), ["upload_id"])
-    merged = merge_newest(graded, dated, "id", ["uploaded_at", "upload_id", "record_no"])
-    replace_table(merged, f"{folder}/merged")
-    merged, ridge = spark.read.parquet(f"{folder}/merged"), Regressor("ridge")
-    return keep_better_model(graded, merged, STANDARD, ridge, SCORE, EXAM_FOLDS, folder)
+    newest_by = ["uploaded_at", "upload_id", "record_no"]
+    history = merge_newest(graded, dated, "id", newest_by, with_history=True)
+    # Both models read this one table, whose stored fold spares each pass the hashing of ids.
+    history = materialize(EXAM_FOLDS.assign(history, "fold"), "merge-history")
+    folds = replace(EXAM_FOLDS, sql="fold")
+    current, merged = before_merge(history), after_merge(history)
+    replace_table(merged.drop("fold"), f"{folder}/merged")
+    features, ridge = fit_before_and_after(history, STANDARD, folds), Regressor("ridge")
+    return keep_better_model(current, merged, STANDARD, ridge, SCORE, folds, folder, features)
 
 
 def school_models_job(

@@ -1,29 +1,65 @@
 """Retrain on corrected and added records, and keep the new model only if it validates better."""
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from foldwise.errors import EmptyFoldError
-from foldwise.frames import aggregate, select
+from foldwise.frames import aggregate, select, with_columns
 from foldwise.functions.sql import quote
 from foldwise.operators.evaluation.measures import evaluate
+from foldwise.operators.features.fitted import FittedFeatures
 from foldwise.operators.features.preprocessor import Preprocessor
 from foldwise.operators.models.regressor import Model, Regressor
 from foldwise.operators.models.training_set import TrainingSet
 from foldwise.operators.splitting import Folds
 from foldwise.runtime import in_parallel, local_table
 
+_CHANGE = "__change"
+_UNTOUCHED, _ADDED, _REPLACED = 0, 1, 2
+
 
 def merge_newest(
-    table: DataFrame, records: DataFrame, key: str, newest_by: Sequence[str]
+    table: DataFrame,
+    records: DataFrame,
+    key: str,
+    newest_by: Sequence[str],
+    with_history: bool = False,
 ) -> DataFrame:
-    """``table`` with the newest record of each key in place of its row, or added to it."""
+    """``table`` with the newest record of each key in place of its row, or added to it.
+
+    ``with_history`` keeps the replaced rows too, and marks what became of each row.
+    :func:`before_merge` and :func:`after_merge` then give the two tables.
+    """
     row, recency = (", ".join(map(quote, names)) for names in (table.columns, newest_by))
     newest = aggregate(records, [key], f"max_by(struct({row}), struct({recency})) AS __newest")
-    untouched = table.join(select(records, [key]).distinct(), key, "left_anti")
-    return untouched.unionByName(newest.select("__newest.*"))
+    replaced = select(records, [key]).distinct().selectExpr("*", f"{_REPLACED} AS {_CHANGE}")
+    matched = table.join(replaced, key, "left")
+    old = with_columns(matched, {_CHANGE: f"coalesce({_CHANGE}, {_UNTOUCHED})"})
+    history = old.unionByName(newest.selectExpr("__newest.*", f"{_ADDED} AS {_CHANGE}"))
+    return history if with_history else after_merge(history)
+
+
+def before_merge(history: DataFrame) -> DataFrame:
+    """The rows that the table had before the merge."""
+    return history.where(f"{_CHANGE} <> {_ADDED}").drop(_CHANGE)
+
+
+def after_merge(history: DataFrame) -> DataFrame:
+    """The merged table."""
+    return history.where(f"{_CHANGE} <> {_REPLACED}").drop(_CHANGE)
+
+
+def fit_before_and_after(
+    history: DataFrame, preprocessor: Preprocessor, folds: Folds
+) -> dict[str, FittedFeatures]:
+    """The features of the ``current`` and the ``candidate`` model, in the scans of a single fit."""
+    training, columns = history.where(f"NOT ({folds.held_out})"), history.drop(_CHANGE).columns
+    # Added and replaced rows are the two folds. Untouched ones are in neither, so both fits
+    # count them.
+    current, candidate = preprocessor.fit_without_each_fold(training, Folds(2, _CHANGE), columns)
+    return {"current": current, "candidate": candidate}
 
 
 def keep_better_model(
@@ -34,17 +70,20 @@ def keep_better_model(
     label: str,
     folds: Folds,
     output_dir: str,
+    features: Mapping[str, FittedFeatures] | None = None,
 ) -> DataFrame:
     """Fit on the training side of each table, and measure on the merged table's held-out side.
 
     The two models go to ``output_dir/current`` and ``output_dir/candidate`` and are measured as
     reloaded. The one with the lower RMSE, the current one on a tie, becomes ``output_dir/model``.
+    Pass ``features`` if :func:`fit_before_and_after` has fitted those of both models already.
     """
     spark, validation = current_rows.sparkSession, merged_rows.where(folds.held_out)
 
     def compete(name: str, rows: DataFrame) -> tuple:
         training, path = rows.where(f"NOT ({folds.held_out})"), f"{output_dir}/{name}"
-        regressor.fit(TrainingSet(training, preprocessor.fit(training), label)).save(spark, path)
+        own = features[name] if features else preprocessor.fit(training)
+        regressor.fit(TrainingSet(training, own, label)).save(spark, path)
         model = Model.load(spark, path)
         errors = evaluate(model.predict(validation), label, metrics=["rmse", "mae"]).first()
         if not errors.n_rows:

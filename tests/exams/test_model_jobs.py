@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 from foldwise import FittedFeatures, Model, Preprocessor
 from foldwise.exams import jobs, loading
 from foldwise.exams.tables import CATEGORICAL, FEATURES, NUMERICAL, SCHOOL, SCORE
+from foldwise.operators.features import preprocessor
 from foldwise.operators.models import group_models, training_set
 from foldwise.operators.models.group_models import GroupModels
 from foldwise.plans import training
 from foldwise.plans.feature_tables import write_feature_tables
 from tests import brute_force as bf
-from tests.support import assert_rows, calls_to, read
+from tests.support import assert_rows, calls_to, plan_of, read
 
 METRICS = ("rmse", "mae", "r2")
 
@@ -115,6 +116,15 @@ def test_retrain_job(spark, data_dir, students, tmp_path):
     assert Model.load(spark, str(tmp_path / "model")).metadata["n_samples"] == best[1]
 
 
+def test_retraining_gathers_statistics_and_hashes_ids_once(spark, odd_dir, tmp_path, monkeypatch):
+    statistics = calls_to(monkeypatch, preprocessor, "gather_statistics")
+    products = calls_to(monkeypatch, training_set, "design_products")
+    jobs.retrain_job(spark, odd_dir, str(tmp_path))
+    assert len(statistics) == 1
+    assert not any("md5(" in plan_of(rows) for rows, *_ in statistics + products)
+    assert pq.read_table(tmp_path / "merged").column_names == ["id", *FEATURES, SCORE]
+
+
 def test_school_models_job(spark, data_dir, students, tmp_path, monkeypatch):
     monkeypatch.setattr(group_models, "ROWS_PER_CHUNK", 40)
     test = students.test
