retrain_job: validate both models in one pass

Symptom: The two reloaded models were measured on the same held-out rows in separate scans of the merged table.
Evidence: On 3 million rows the job ended with two like stages that each read 3.2 million rows.
Fix: Both models add their prediction to the same rows, and the new evaluate_each measures them together. An empty validation side still stops the job, and the current model still wins a tie.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 622 -> 539 s, shuffle 0.36 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.57 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 106 -> 119 MB; at 6 GB of input CPU 2948 -> 2190 s, shuffle 14.77 -> 14.75 GB, spill 0.00 -> 0.00 GB, read 23.64 -> 15.07 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 666 -> 518 s, shuffle 0.36 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.57 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 106 -> 119 MB.

@@ -1,12 +1,12 @@
 """Measure predictions, with or without the true labels."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from foldwise.frames import aggregate, with_columns
+from foldwise.frames import aggregate, melt, with_columns
 from foldwise.functions.metrics import metric_columns, prediction_summary
-from foldwise.functions.sql import literal, number, quote
+from foldwise.functions.sql import literal, number, pick, quote
 from foldwise.operators.lookup import lookup
 
 _TRUTH, _GUESS = "__truth", "__guess"
@@ -32,6 +32,22 @@ def evaluate(
     return aggregate(pairs, by, "count(*) AS n_rows", *columns)
 
 
+def evaluate_each(
+    rows: DataFrame,
+    label: str,
+    predictions: Mapping[str, str],
+    metrics: Iterable[str] | None = None,
+) -> DataFrame:
+    """:func:`evaluate` for several models in one pass, with a row for each ``model_name``.
+
+    ``predictions`` maps each model's name to its column. Without rows, the result is empty.
+    """
+    melted = melt(rows, list(map(quote, predictions.values())), quote(label))
+    pairs = melted.toDF("label", "place", "prediction")
+    scores = evaluate(pairs, "label", metrics=metrics, by=["place"])
+    return scores.selectExpr(f"{pick(predictions, 'place')} AS model_name", "*").drop("place")
+
+
 def evaluate_pairs(
     rows: DataFrame,
     label: str,

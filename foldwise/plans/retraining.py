@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from foldwise.errors import EmptyFoldError
 from foldwise.frames import aggregate, select, with_columns
 from foldwise.functions.sql import quote
-from foldwise.operators.evaluation.measures import evaluate
+from foldwise.operators.evaluation.measures import evaluate_each
 from foldwise.operators.features.fitted import FittedFeatures
 from foldwise.operators.features.preprocessor import Preprocessor
 from foldwise.operators.models.regressor import Model, Regressor
@@ -80,26 +80,28 @@ def keep_better_model(
     """
     spark, validation = current_rows.sparkSession, merged_rows.where(folds.held_out)
 
-    def compete(name: str, rows: DataFrame) -> tuple:
+    def fit_and_reload(name: str, rows: DataFrame) -> Model:
         training, path = rows.where(f"NOT ({folds.held_out})"), f"{output_dir}/{name}"
         own = features[name] if features else preprocessor.fit(training)
         regressor.fit(TrainingSet(training, own, label)).save(spark, path)
-        model = Model.load(spark, path)
-        errors = evaluate(model.predict(validation), label, metrics=["rmse", "mae"]).first()
-        if not errors.n_rows:
-            raise EmptyFoldError("The validation side has no rows")
-        return name, model, errors
+        return Model.load(spark, path)
 
     tables = {"current": current_rows, "candidate": merged_rows}
-    results = in_parallel(spark, [functools.partial(compete, *entry) for entry in tables.items()])
-    _, kept, _ = min(results, key=lambda result: result[-1].rmse)
-    kept.save(spark, f"{output_dir}/model")
+    fits = [functools.partial(fit_and_reload, *entry) for entry in tables.items()]
+    models = dict(zip(tables, in_parallel(spark, fits)))
+    predictions = {name: f"__{name}" for name in models}
+    for name, model in models.items():
+        validation = model.predict(validation, predictions[name])
+    measured = evaluate_each(validation, label, predictions, ["rmse", "mae"])
+    errors = {row.model_name: row for row in measured.collect()}
+    if not errors:
+        raise EmptyFoldError("The validation side has no rows")
+    kept = min(models, key=lambda name: errors[name].rmse)
+    models[kept].save(spark, f"{output_dir}/model")
+    sizes = {name: (own.metadata["n_samples"], own.features.width) for name, own in models.items()}
     return local_table(
         spark,
-        [
-            (name, model.metadata["n_samples"], model.features.width, *errors, model is kept)
-            for name, model, errors in results
-        ],
+        [(name, *sizes[name], *errors[name][1:], name == kept) for name in models],
         "model_name string, n_samples bigint, n_features int, n_validation bigint,"
         " rmse double, mae double, is_kept boolean",
     )

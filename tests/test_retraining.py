@@ -2,7 +2,8 @@
 
 import pytest
 
-from foldwise import EmptyFoldError, Preprocessor, Regressor, hashed_folds
+from foldwise import EmptyFoldError, Model, Preprocessor, Regressor, evaluate, hashed_folds
+from foldwise.operators.evaluation import measures
 from foldwise.operators.splitting import Folds
 from foldwise.plans.retraining import (
     after_merge,
@@ -11,7 +12,7 @@ from foldwise.plans.retraining import (
     keep_better_model,
     merge_newest,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, calls_to, plan_of
 
 FOLDS = hashed_folds(["id"])
 SETTINGS = Preprocessor(["hours", "level"], ["kind"])
@@ -54,3 +55,32 @@ def test_no_model_is_kept_without_validation_rows(sample_rows, tmp_path):
     with pytest.raises(EmptyFoldError):
         keep_better_model(sample_rows, sample_rows, SETTINGS, ridge, "y", none_held_out, tmp_path)
     assert not (tmp_path / "model").exists()
+
+
+def test_both_models_are_validated_in_one_scan(spark, sample_rows, tmp_path, monkeypatch):
+    passes = calls_to(monkeypatch, measures, "aggregate")
+    few = sample_rows.where("id < 20")
+    found = keep_better_model(few, sample_rows, SETTINGS, Regressor("ridge"), "y", FOLDS, tmp_path)
+    assert [plan_of(rows).count("FileScan") for rows, *_ in passes] == [1]
+
+    held_out, expected = sample_rows.where(FOLDS.held_out), []
+    for name in ("current", "candidate"):
+        scored = Model.load(spark, str(tmp_path / name)).predict(held_out)
+        errors = evaluate(scored, "y", metrics=["rmse", "mae"]).first()
+        expected.append((name, *errors, name == "candidate"))
+    assert_rows(found.drop("n_samples", "n_features"), expected)
+
+
+def test_the_current_model_is_kept_on_a_tie(sample_rows, tmp_path):
+    rows = sample_rows.selectExpr("id", "hours", "clerk", "0D AS y")
+    settings = Preprocessor(["hours"], ["clerk"])
+    found = keep_better_model(rows, rows, settings, Regressor("ridge"), "y", FOLDS, tmp_path)
+    expected = [("current", 0.0, True), ("candidate", 0.0, False)]
+    assert_rows(found.select("model_name", "rmse", "is_kept"), expected)
+
+
+@pytest.mark.parametrize("row", [(None, 1.0, 1.0), (1.0, 1.0, None), (1.0, float("nan"), 1.0)])
+def test_a_gap_in_the_label_or_in_any_prediction_stops_validation(table, row):
+    rows = table([(1.0, 2.0, 3.0), row], "y double, a double, b double")
+    with pytest.raises(Exception, match="has missing values"):
+        measures.evaluate_each(rows, "y", {"first": "a", "second": "b"}).collect()
