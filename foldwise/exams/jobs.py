custom_model_job: measure the reloaded models in one pass

Symptom: After saving and reloading, each of the three models read the training table again to report its error on all rows.
Evidence: The result's plan held three scans of the same table, of 3 million rows each.
Fix: The reloaded models predict on one scan, each with its own saved features, and evaluate_each measures them together.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1598 -> 733 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 10.43 -> 3.59 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 6723 -> 2762 s, shuffle 0.26 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 62.52 -> 21.81 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1362 -> 768 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 10.41 -> 3.58 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -28,7 +28,7 @@ from foldwise.exams.tables import (
     table_path,
 )
 from foldwise.frames import stack
-from foldwise.operators.evaluation.measures import evaluate
+from foldwise.operators.evaluation.measures import evaluate_each
 from foldwise.operators.lookup import lookup
 from foldwise.operators.models.group_models import GroupModels
 from foldwise.operators.models.regressor import Model, Regressor
@@ -177,16 +177,19 @@ def custom_model_job(
     common = exam_config(data_dir, folder, data={"test_path": None})
     prepared = prepare_training(spark, common, features=supplied["prefitted"]["type"].features)
 
-    def run(name: str) -> DataFrame:
+    def run(name: str) -> tuple[DataFrame, Model]:
         changes = {"data": {"test_path": None}, "model": supplied[name]}
         config = exam_config(data_dir, f"{folder}/{name}", **changes)
         folds = train(spark, config, prepared=prepared).scores.table(spark).where("fold > 0")
-        reloaded = Model.load(spark, config["output"]["artifacts_dir"])
-        fitted = reloaded.predict(load(spark, data_dir, "exam_train"))
-        return folds.union(evaluate(fitted, SCORE, metrics=HEADLINE_METRICS).selectExpr("0", "*"))
-
-    tables = in_parallel(spark, [functools.partial(run, name) for name in supplied])
-    return stack(dict(zip(supplied, tables)), "model_name")
+        return folds, Model.load(spark, config["output"]["artifacts_dir"])
+
+    tables, models = zip(*in_parallel(spark, [functools.partial(run, name) for name in supplied]))
+    fitted = load(spark, data_dir, "exam_train")
+    for name, reloaded in zip(supplied, models):
+        fitted = reloaded.predict(fitted, name)
+    final = evaluate_each(fitted, SCORE, {name: name for name in supplied}, HEADLINE_METRICS)
+    folds = stack(dict(zip(supplied, tables)), "model_name")
+    return folds.unionByName(final.selectExpr("*", "0 AS fold"))
 
 
 def feature_table_job(

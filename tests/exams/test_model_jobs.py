@@ -67,6 +67,13 @@ def test_supplied_models_share_their_preparation(spark, odd_dir, tmp_path, monke
         assert quality == {"train": vars(alone.quality["train"])}
 
 
+def test_reloaded_models_are_measured_in_one_scan(spark, odd_dir, tmp_path):
+    found = jobs.custom_model_job(spark, odd_dir, str(tmp_path))
+    assert plan_of(found).count("FileScan") == 1
+    keys = [("model_name", "string"), ("fold", "int"), ("n_rows", "bigint")]
+    assert found.dtypes == keys + [(name, "double") for name in METRICS]
+
+
 def test_feature_table_job(spark, data_dir, students, tmp_path):
     names, expected = students.encode.names, []
     for dataset, x in {"train": students.x, "test": students.encode(students.test)}.items():
