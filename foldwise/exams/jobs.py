custom_model_job: cross-validate on the stored encoded rows

Symptom: The job wrote its encoded rows to the shared folder, yet five other passes still started from the raw table.
Evidence: The label check, the ridge sums and the three scoring passes hashed every id again, and all but the first encoded every row again. On 3 million rows, scoring the chain alone took 19 s of JVM CPU.
Fix: TrainingSet.materialized gives a training set whose passes read the copy that is written anyway, and the job trains on it. The reloaded models are still measured on the raw table.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1598 -> 733 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 10.43 -> 3.59 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 6723 -> 2762 s, shuffle 0.26 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 62.52 -> 21.81 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1362 -> 768 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 10.41 -> 3.58 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -176,6 +176,7 @@ def custom_model_job(
     }
     common = exam_config(data_dir, folder, data={"test_path": None})
     prepared = prepare_training(spark, common, features=supplied["prefitted"]["type"].features)
+    prepared = replace(prepared, data=prepared.data.materialized())
 
     def run(name: str) -> tuple[DataFrame, Model]:
         changes = {"data": {"test_path": None}, "model": supplied[name]}

@@ -102,6 +102,16 @@ class TrainingSet:
         part._start(self.rows.where(condition), folds)
         return part
 
+    def materialized(self) -> "TrainingSet":
+        """This set for many passes, which read its :meth:`stored` rows instead of encoding anew.
+
+        Its ``rows`` no longer have the raw columns, so it serves to fit and measure models.
+        """
+        encoded = copy.copy(self)
+        encoded.rows = self.stored()
+        encoded._products = once(encoded._sum_products)
+        return encoded
+
     def _sum_products(self) -> np.ndarray:
         design = self.features.design
         products = design_products(self.rows, design, LABEL, f"{FOLD} - 1", self.folds.count)

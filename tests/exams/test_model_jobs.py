@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from foldwise import FittedFeatures, Model, Preprocessor
 from foldwise.exams import jobs, loading
 from foldwise.exams.tables import CATEGORICAL, FEATURES, NUMERICAL, SCHOOL, SCORE
+from foldwise.operators.evaluation import fold_scores
 from foldwise.operators.features import preprocessor
 from foldwise.operators.models import group_models, training_set
 from foldwise.operators.models.group_models import GroupModels
@@ -67,6 +68,15 @@ def test_supplied_models_share_their_preparation(spark, odd_dir, tmp_path, monke
         assert quality == {"train": vars(alone.quality["train"])}
 
 
+def test_supplied_models_are_validated_on_the_stored_rows(spark, odd_dir, tmp_path, monkeypatch):
+    scores = calls_to(monkeypatch, fold_scores, "aggregate")
+    labels = calls_to(monkeypatch, training_set, "summarize")
+    products = calls_to(monkeypatch, training_set, "design_products")
+    jobs.custom_model_job(spark, odd_dir, str(tmp_path))
+    assert len(scores) == 3
+    assert not any("md5(" in plan_of(rows) for rows, *_ in scores + labels + products)
+
+
 def test_reloaded_models_are_measured_in_one_scan(spark, odd_dir, tmp_path):
     found = jobs.custom_model_job(spark, odd_dir, str(tmp_path))
     assert plan_of(found).count("FileScan") == 1

@@ -430,6 +430,20 @@ def test_cross_validation_refits_a_fitted_model_and_leaves_it_unchanged(
     assert_rows(cross_validate(data, fitted), cross_validate(data, estimator))
 
 
+def test_a_materialized_set_gives_the_same_scores_and_refusals(sample_rows):
+    rows = sample_rows.selectExpr("nullif(id, 7) AS id", "hours", "level", "kind", "y")
+    rows = rows.union(rows.where("id IS NULL OR id < 50"))
+    features = Preprocessor(*KINDS).fit(rows)
+    for model in (Regressor("ridge"), ShiftedMean()):
+        stored = TrainingSet(rows, features, "y", FOLDS).materialized()
+        expected = cross_validate(TrainingSet(rows, features, "y", FOLDS), model)
+        assert_rows(cross_validate(stored, model), expected)
+        with pytest.raises(ValueError, match="label has missing"):
+            cross_validate(TrainingSet(rows, features, "hours", FOLDS).materialized(), model)
+        with pytest.raises(ValueError, match="no rows"):
+            cross_validate(TrainingSet(rows.limit(0), features, "y", FOLDS).materialized(), model)
+
+
 def test_an_empty_fold_stops_cross_validation(spark):
     rows = spark.range(6).selectExpr("id", "id AS x", "id AS y")
     with pytest.raises(EmptyFoldError):
